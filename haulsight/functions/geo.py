@@ -25,38 +25,36 @@ def wkt_point(lon: ColumnOrName, lat: ColumnOrName) -> Column:
     )
 
 
-def _between(text: ColumnOrName, prefix: str, suffix: str) -> Column:
-    return F.substring(text, len(prefix) + 1, F.length(text) - len(prefix + suffix))
-
-
 def _lon_lat(pair: Column) -> tuple[Column, Column]:
-    lon, lat = (F.substring_index(pair, " ", side).try_cast("double") for side in (1, -1))
-    return lon, lat
+    """The two numbers of ``lon lat``, with or without ``POINT(`` and ``)`` around them."""
+    lon = F.substring_index(F.substring_index(pair, " ", 1), "(", -1)
+    lat = F.substring_index(F.substring_index(pair, " ", -1), ")", 1)
+    return lon.try_cast("double"), lat.try_cast("double")
 
 
-def _parse_point(location: ColumnOrName) -> tuple[Column, Column, Column]:
-    well_formed = column(location).rlike(rf"\APOINT\({_PAIR}\)\z")
-    return well_formed, *_lon_lat(_between(location, "POINT(", ")"))
+def _parse_point(location: ColumnOrName) -> tuple[Column, Column]:
+    lon, lat = _lon_lat(column(location))
+    return F.when(column(location).rlike(rf"\APOINT\({_PAIR}\)\z"), lon), lat
 
 
 def is_valid_point(location: ColumnOrName) -> Column:
-    """Whether the text is exactly ``POINT(lon lat)`` with both numbers in range; null for null."""
-    well_formed, lon, lat = _parse_point(location)
-    return well_formed & on_globe(lon, lat)
+    """Whether the text is exactly ``POINT(lon lat)`` with both numbers in range."""
+    return on_globe(*_parse_point(location)).eqNullSafe(True)
 
 
 def with_coordinates(rows: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat`` from ``location``; both are null unless it is a valid point."""
-    well_formed, lon, lat = _parse_point("location")
-    parsed = rows.withColumns({"lon": F.when(well_formed, lon), "lat": lat})
+    lon, lat = _parse_point("location")
     valid = on_globe("lon", "lat")
+    parsed = rows.withColumns({"lon": lon, "lat": lat})
     return parsed.withColumns({name: F.when(valid, F.col(name)) for name in ("lon", "lat")})
 
 
 def located(rows: DataFrame) -> DataFrame:
     """The rows whose ``location`` is a valid point, with its ``lon`` and ``lat``."""
-    well_formed, lon, lat = _parse_point("location")
-    return rows.where(well_formed & on_globe(lon, lat)).withColumns({"lon": lon, "lat": lat})
+    # A generator keeps Catalyst from copying the parse into the filter, which would run it twice.
+    parsed = F.inline(F.array(F.struct(*_parse_point("location")))).alias("lon", "lat")
+    return rows.select("*", parsed).where(on_globe("lon", "lat"))
 
 
 def polygon_ring(boundary: ColumnOrName) -> Column:
@@ -66,8 +64,7 @@ def polygon_ring(boundary: ColumnOrName) -> Column:
         lon, lat = _lon_lat(pair)
         return F.when(pair.rlike(rf"\A{_PAIR}\z"), F.struct(lon.alias("lon"), lat.alias("lat")))
 
-    framed = column(boundary).startswith("POLYGON((") & column(boundary).endswith("))")
-    return F.when(framed, F.transform(F.split(_between(boundary, "POLYGON((", "))"), ", "), corner))
+    return F.transform(F.split(F.regexp_extract(boundary, r"\APOLYGON\(\(([^)]*+)\)\)\z", 1), ", "), corner)
 
 
 def is_valid_ring(ring: ColumnOrName) -> Column:

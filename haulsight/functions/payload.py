@@ -42,18 +42,27 @@ def _parse(payload: Column, object_type: str) -> Column:
     return F.when(F.is_valid_utf8(text), F.from_json(framed, f"body array<{object_type}>, error string", _STRICT))
 
 
+def _object_type(members: dict[str, str]) -> str:
+    return "struct<" + "".join(f"` {name}`: {data_type}, " for name, data_type in members.items()) + "end: string>"
+
+
+def parse_reading(payload: Column) -> Column:
+    """Parse a payload straight into the members' types, which fails if any occurrence of one has another."""
+    return _parse(payload, _object_type(MEMBERS))
+
+
 def parse_declared_members(payload: Column) -> Column:
-    """Parse a payload, keeping the tokens of a reading's members. Unwrap with :func:`single_object`."""
-    return _parse(payload, "struct<" + "".join(f"` {name}`: string, " for name in MEMBERS) + "end: string>")
+    """Parse a payload, keeping a reading's members as tokens. This takes twice as long as :func:`parse_reading`."""
+    return _parse(payload, _object_type(dict.fromkeys(MEMBERS, "string")))
 
 
 def parse_all_members(payload: Column) -> Column:
-    """Parse a payload, keeping the tokens of all top-level members. Unwrap with :func:`single_object`."""
+    """Parse a payload, keeping all top-level members as tokens."""
     return _parse(payload, "map<string, string>")
 
 
 def single_object(parsed: Column) -> Column:
-    """The tokens of a parsed payload; null unless it was exactly one strict JSON object."""
+    """The members of a parsed payload; null unless it was exactly one strict JSON object."""
     body = parsed["body"]
     whole = parsed["error"].isNull() & (F.size(body) == 2) & F.get(body, 1)["end"].isNotNull()
     return F.when(whole, F.get(body, 0))
@@ -73,17 +82,18 @@ def json_type(token: Column) -> Column:
     )
 
 
-def member_values(tokens: Column) -> dict[str, Column]:
-    """Each member of a reading in its declared type; null where the token isn't such a number."""
-    values = {}
-    for name, data_type in MEMBERS.items():
+def member_values(typed: Column, tokens: Column) -> Column:
+    """A struct of the reading's members from either parse; null where a token isn't such a number."""
+
+    def value(name: str, data_type: str) -> Column:
         token = tokens[f" {name}"]
-        values[name] = F.when(~token.startswith(" "), token.try_cast(data_type))
-    return values
+        return F.coalesce(typed[f" {name}"], F.when(~token.startswith(" "), token.try_cast(data_type)))
+
+    return F.struct(*(value(name, data_type).alias(name) for name, data_type in MEMBERS.items()))
 
 
 def members_in_range() -> Column:
-    """Whether the columns made by :func:`member_values` form a possible reading."""
+    """Whether the fields made by :func:`member_values` form a possible reading."""
     checks = (
         F.col("timestamp").between(0, LAST_EPOCH_SECOND),
         F.col("id").isNotNull(),

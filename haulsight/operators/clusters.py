@@ -1,12 +1,11 @@
 """Single-linkage clusters of points, found on a grid instead of among all pairs (Gunawan, 2013)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions import vectors
-from haulsight.functions.geo import great_circle_metres
 from haulsight.operators.graph import connected_components
-from haulsight.operators.joins import lookup
+from haulsight.operators.joins import broadcast_if_small, lookup
 from haulsight.operators.proximity import SLACK_METRES, NeighbourSearch, into_cells
 from haulsight.session import materialize
 
@@ -25,12 +24,12 @@ def with_clusters(points: DataFrame, key: str, metres: float) -> DataFrame:
     side = _CELL_SHARE * vectors.chord_metres(metres)
     placed = points.withColumn("spot", vectors.from_degrees("lon", "lat"))
     placed = placed.withColumn("cell", vectors.grid_cell("spot", side))
+    outermost = (pick("spot", f"spot.{axis}") for axis in vectors.AXES for pick in (F.min_by, F.max_by))
     cells = materialize(
         placed.groupBy("cell")
         .agg(
             F.min(key).alias("node"),
-            F.min_by("lon", key).alias("lon"),
-            F.min_by("lat", key).alias("lat"),
+            F.array_distinct(F.array(*outermost)).alias("outposts"),
             vectors.low_corner("spot").alias("low"),
             vectors.high_corner("spot").alias("high"),
         )
@@ -47,34 +46,38 @@ def _reach(metres: float) -> float:
 
 
 def _nearby_cells(cells: DataFrame, metres: float, block: float) -> DataFrame:
-    """Each pair of cells whose points may be linked; ``settled`` if one point of each shows that they are."""
+    """Each pair of cells whose points may be linked; ``settled`` if their outermost points are."""
     homes = cells.select(F.struct("*").alias("home"), vectors.grid_cell("low", block).alias("block"))
     margin = (1 + _CELL_SHARE) * _reach(metres)
     guests = into_cells(cells.select(F.struct("*").alias("guest")), "block", "guest.low", "guest.high", margin, block)
     in_reach = vectors.gap_between("home.low", "home.high", "guest.low", "guest.high") <= _reach(metres)
     pairs = homes.join(guests, "block").where((F.col("home.node") < F.col("guest.node")) & in_reach)
+    surely_linked = vectors.chord_metres(metres) - SLACK_METRES
+
+    def is_linked_to_guest(spot: Column) -> Column:
+        return F.exists("guest.outposts", lambda other: vectors.distance(spot, other) <= surely_linked)
+
     return pairs.select(
         F.col("home.node").alias("start"),
         F.col("home.tile").alias("start_tile"),
         F.col("guest.node").alias("end"),
         F.col("guest.tile").alias("end_tile"),
-        "guest.low",
-        "guest.high",
-        (great_circle_metres("home.lon", "home.lat", "guest.lon", "guest.lat") <= metres).alias("settled"),
+        F.struct("home.low", "home.high").alias("start_box"),
+        F.struct("guest.low", "guest.high").alias("end_box"),
+        F.exists("home.outposts", is_linked_to_guest).alias("settled"),
     )
 
 
 def _links(nearby: DataFrame, members: DataFrame, metres: float) -> DataFrame:
-    """The linked cells. Only for the pairs that aren't settled are the points of both searched."""
+    """The linked cells. In the few pairs that aren't settled, the points facing each other are searched."""
     link = ("start", "start_tile", "end", "end_tile")
     nearby = materialize(nearby)
-    spots = materialize(members.select(F.col("node").alias("owner"), "lon", "lat", "spot").distinct())
-    probes = (
-        nearby.where("NOT settled")
-        .join(spots, F.col("start") == F.col("owner"))
-        .where(vectors.gap_between("spot", "spot", "low", "high") <= _reach(metres))
-        .select(*link, "lon", "lat", "owner")
-    )
-    targets = spots.select(F.col("owner").alias("end"), "lon", "lat", "owner")
-    found = NeighbourSearch(metres, on=["end"]).pairs(probes, targets).select("probe.*")
-    return nearby.where("settled").select(*link).unionByName(found.select(*link).distinct())
+    doubtful = broadcast_if_small(nearby.where("NOT settled"))
+
+    def facing(end: str, other_box: str) -> DataFrame:
+        gap = vectors.gap_between("spot", "spot", f"{other_box}.low", f"{other_box}.high")
+        in_reach = members.join(doubtful, F.col("node") == F.col(end)).where(gap <= _reach(metres))
+        return materialize(in_reach.select(*link, "lon", "lat", F.col("node").alias("owner")).distinct())
+
+    found = NeighbourSearch(metres, on=["start", "end"]).pairs(facing("start", "end_box"), facing("end", "start_box"))
+    return nearby.where("settled").select(*link).unionByName(found.select("probe.*").select(*link).distinct())

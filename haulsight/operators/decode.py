@@ -21,16 +21,18 @@ def decode(messages: DataFrame) -> DataFrame:
     Adds ``id``, ``timestamp``, ``lon``, ``lat``, ``fuel_level``, ``payload_bytes`` and ``valid``. The reading
     means something only where ``valid``; ``payload`` is kept only where it isn't, for :func:`rejections`.
     """
-    raw = F.col("payload")
-    parsed = with_computed_once(spread(messages), "parsed", payload.parse_declared_members(raw))
-    typed = (
-        parsed.withColumn("tokens", payload.single_object(F.col("parsed")))
-        .transform(with_computed_once, "reading", _reading(F.col("tokens")))
-        .select(*messages.columns, "reading.*")
-        .withColumn("valid", payload.members_in_range())
+    raw, typed, tokens, valid = map(F.col, ("payload", "typed", "tokens", "valid"))
+    parsed = (
+        spread(messages)
+        .withColumn("typed", payload.parse_reading(raw))
+        .withColumn("typed", payload.single_object(typed))
+        # Of a repeated member the last counts, so a payload that failed on a type may still be valid.
+        .withColumn("tokens", F.when(typed.isNull(), payload.parse_declared_members(raw)))
+        .withColumn("tokens", payload.single_object(tokens))
     )
-    valid = F.col("valid")
-    return typed.withColumnsRenamed({"y": "lon", "x": "lat"}).withColumns(
+    members = with_computed_once(parsed, "members", payload.member_values(typed, tokens))
+    checked = members.select(*messages.columns, "members.*").withColumn("valid", payload.members_in_range())
+    return checked.withColumnsRenamed({"y": "lon", "x": "lat"}).withColumns(
         {
             "timestamp": F.timestamp_seconds(F.when(valid, F.col("timestamp"))),
             "payload_bytes": payload.payload_bytes(raw),
@@ -39,10 +41,6 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def _reading(tokens):
-    return F.struct(*(value.alias(name) for name, value in payload.member_values(tokens).items()))
-
-
 def readings(decoded: DataFrame) -> DataFrame:
     """The valid deliveries among decoded messages."""
     return decoded.where("valid").drop("valid", "payload", "payload_bytes")

@@ -15,6 +15,7 @@ from haulsight.functions import vectors
 from haulsight.functions.geo import great_circle_metres
 from haulsight.functions.numbers import ColumnOrName, column, floor_divide
 from haulsight.functions.times import MICROS
+from haulsight.operators.joins import broadcast_if_small
 from haulsight.operators.rows import union_all
 from haulsight.session import CELL_POINTS, materialize
 
@@ -37,6 +38,17 @@ def into_cells(
     return rows.withColumn(name, F.struct(*vectors.AXES)).drop(*vectors.AXES)
 
 
+def _crowds(searching: DataFrame, points: DataFrame, node: list[str], limit: int) -> DataFrame | None:
+    """The cells with over ``limit`` targets in which a plain join would make over ``limit`` squared pairs."""
+    full = materialize(points.groupBy(*node).agg(F.count("*").alias("targets")).where(F.col("targets") > limit))
+    if full.isEmpty():
+        return None
+    visits = searching.join(broadcast_if_small(full), node, "semi").groupBy(*node).agg(F.count("*").alias("probes"))
+    work = F.col("targets").cast("double") * F.coalesce("probes", F.lit(1))
+    crowds = materialize(full.join(visits, node, "left").where(work > limit**2))
+    return None if crowds.isEmpty() else broadcast_if_small(crowds)
+
+
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Find for each probe the nearest ``wanted`` owners, other than its own, within ``radius`` metres.
@@ -64,19 +76,21 @@ class NeighbourSearch:
         searching, points = self._place_probes(probes, side), self._place_targets(targets, side)
         node = [*self.on, "period", "cell"]
         found = []
-        while side > _SMALLEST_BOX_METRES:
-            crowds = materialize(points.groupBy(*node).count().where(F.col("count") > limit).drop("count"))
-            if crowds.isEmpty():
-                break
+        thinned = False
+        while side > _SMALLEST_BOX_METRES and (crowds := _crowds(searching, points, node, limit)) is not None:
             found.append(searching.join(crowds, node, "anti").join(points.join(crowds, node, "anti"), node))
-            searching = materialize(searching.join(crowds, node, "semi"))
-            points = points.join(searching.select(*node).distinct(), node, "semi")
+            searching = searching.join(crowds, node, "semi")
+            points = materialize(points.join(crowds.where("probes > 0"), node, "semi"))
             if "trail" not in node:
-                searching, points = self._separate_trails(searching, self._thin(points, node), node, limit)
+                searching, points = self._separate_trails(searching, points, node, limit)
                 node.append("trail")
+                continue
+            if not thinned:
+                points, thinned = self._thin(points, node), True
             side /= _SPLIT
-            points = materialize(points.withColumn("child", vectors.grid_cell("target.spot", side)))
-            judged = materialize(self._judge(searching.join(materialize(self._boxes(points, node)), node)))
+            points = points.withColumn("child", vectors.grid_cell("target.spot", side))
+            boxes = broadcast_if_small(materialize(self._boxes(points, node)))
+            judged = materialize(self._judge(searching.join(boxes, node)))
             found.append(judged.where("NOT open"))
             searching = judged.where("open").withColumn("cell", F.col("child")).select(*node, "probe", "bound")
             points = points.withColumn("cell", F.col("child")).drop("child")
@@ -142,7 +156,7 @@ class NeighbourSearch:
         shared = F.array().cast("array<bigint>")
         points = points.withColumn("owner", F.col("target.owner"))
         heavy = points.groupBy(*node, "owner").count().where(F.col("count") > limit)
-        trails = materialize(heavy.select(*node, "owner", F.array("owner").alias("trail")))
+        trails = broadcast_if_small(materialize(heavy.select(*node, "owner", F.array("owner").alias("trail"))))
         following = searching.join(trails, node)
         if not self.counting:
             following = following.where(~F.col("owner").eqNullSafe(F.col("probe.owner")))
@@ -170,18 +184,23 @@ class NeighbourSearch:
             "farthest": vectors.farthest_corner("probe.spot", "low", "high"),
             "offer": F.when(is_answer, vectors.distance("probe.spot", "target.spot") + SLACK_METRES),
         }
-        search = Window.partitionBy("probe", "trail")
-        best_of_owner = Window.partitionBy("probe", "trail", "target.owner").orderBy(F.asc_nulls_last("offer"))
-        owners_so_far = F.count("offer").over(search.orderBy("offer"))
-        enough = F.when(F.size("trail") > 0, 1).otherwise(self.wanted)
-        judged = (
-            met.withColumns(distances)
-            .where(in_time & (F.col("nearest") <= (self._reach if self.counting else F.col("bound"))))
+        in_reach = F.col("nearest") <= (self._reach if self.counting else F.col("bound"))
+        offers = (
+            met.withColumns(distances | {"search": F.xxhash64("probe", "trail")})
+            .where(in_time & in_reach)
             .drop("low", "high", "first_at", "last_at")
-            .withColumn("offer", F.when(F.row_number().over(best_of_owner) == 1, F.col("offer")))
-            .withColumn("offer", F.when(owners_so_far >= enough, F.col("offer")))
-            .withColumn("bound", F.least("bound", F.min("offer").over(search)))
+            .repartition("search")
         )
+        search = ("search", "probe", "trail")
+        if self.wanted > 1:
+            # An offer bounds the search only once enough different owners have made one at least as good.
+            is_owners_best = F.row_number().over(
+                Window.partitionBy(*search, "target.owner").orderBy(F.asc_nulls_last("offer"))
+            ) == F.lit(1)
+            owners = F.count("offer").over(Window.partitionBy(*search).orderBy("offer"))
+            for condition in (is_owners_best, (owners >= self.wanted) | (F.size("trail") > 0)):
+                offers = offers.withColumn("offer", F.when(condition, F.col("offer")))
+        judged = offers.withColumn("bound", F.least("bound", F.min("offer").over(Window.partitionBy(*search))))
         may_hold_answer = F.col("nearest") <= F.col("bound")
         if self.counting:
             on_the_rim = F.col("farthest") > self._reach - 2 * SLACK_METRES

@@ -17,12 +17,13 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous_<column>`` from the row before, and ``slice``.
 
-    The order must be unique within a key, unless ``first_by`` is given: then of the rows that share a
-    position only the one with the lowest ``first_by`` takes part.
+    With ``first_by``, of the rows that share a position only the one with the lowest ``first_by`` takes part.
+    Without it such rows have to be copies of one another. They all stay, unless they would fill a slice.
     """
-    window = Window.partitionBy(slicing.key, SLICE).orderBy(*slicing.order, *([first_by] if first_by else []))
-    if first_by and slicing.has_crowded_position:
-        rows = first_per(rows, [slicing.key, *slicing.order], [first_by])
+    tie_break = [first_by] if first_by else []
+    window = Window.partitionBy(slicing.key, SLICE).orderBy(*slicing.order, *tie_break)
+    if slicing.has_crowded_position:
+        rows = first_per(rows, [slicing.key, *slicing.order], tie_break)
     sliced = slicing.assign_with_echoes(rows)
     if first_by:
         position = F.struct(*slicing.order)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from haulsight.operators.rows import with_computed_once
 from haulsight.session import MIN_SLICE_ROWS, task_slots
 
 SLICE = "slice"
@@ -78,35 +79,32 @@ class Slicing:
         """Add ``slice``."""
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        position, cuts = self._position_and_cuts(rows)
-        return rows.withColumn(SLICE, self._search(position, cuts))
+        return with_computed_once(self._search(rows), SLICE, F.col(SLICE)).select(*rows.columns, SLICE)
 
     def assign_with_echoes(self, rows: DataFrame) -> DataFrame:
         """Add ``slice``, and repeat the last row of each slice in the next one with ``echo`` set."""
         if not self.cuts:
             return rows.withColumns({SLICE: F.lit(0), ECHO: F.lit(False)})
-        position, cuts = self._position_and_cuts(rows)
-        is_cut = F.get(cuts, F.col(SLICE) - 1) == position
-        return (
-            rows.withColumn(SLICE, self._search(position, cuts))
-            .withColumn(ECHO, F.explode(F.when(is_cut, F.lit([False, True])).otherwise(F.lit([False]))))
-            .withColumn(SLICE, F.col(SLICE) + F.col(ECHO).cast("int"))
-        )
-
-    def _position_and_cuts(self, rows: DataFrame) -> tuple[Column, Column]:
-        position = _position(rows, self.key, self.order)
-        cuts = F.from_json(F.lit(json.dumps(self._records())), ArrayType(rows.select(position).schema))
-        return F.struct(*position), cuts
-
-    def _records(self) -> list[dict]:
-        return [dict(zip((self.key, *self.order), cut)) for cut in self.cuts]
+        copies = F.expr("explode(if(position = get(cuts, slice - 1), array(false, true), array(false)))")
+        echoed = self._search(rows).withColumn(ECHO, copies)
+        return echoed.select(*rows.columns, F.expr("slice + int(echo)").alias(SLICE), ECHO)
 
-    def _search(self, position: Column, cuts: Column) -> Column:
-        """One more than the number of cuts before the row, by binary search; 0 for keys without cuts."""
+    def _search(self, rows: DataFrame) -> DataFrame:
+        """Set ``slice`` to one more than the number of ``cuts`` before the row's ``position``.
 
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, found + stride - 1) < position, found + stride).otherwise(found)
-
-        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+        This is a binary search with one projection per halving, which keeps it in generated code.
+        """
+        parts = _position(rows, self.key, self.order)
+        records = json.dumps([dict(zip((self.key, *self.order), cut)) for cut in self.cuts])
         is_cut_key = F.xxhash64(self.key).isin(sorted({cut[0] for cut in self.cuts}))
-        return F.when(is_cut_key, F.aggregate(F.lit(strides), F.lit(0), advance) + 1).otherwise(0)
+        rows = rows.withColumns(
+            {
+                "cuts": F.from_json(F.lit(records), ArrayType(rows.select(parts).schema)),
+                "position": F.when(is_cut_key, F.struct(*parts)),
+                SLICE: is_cut_key.cast("int"),
+            }
+        )
+        for power in reversed(range(len(self.cuts).bit_length())):
+            stride = 2**power
+            rows = rows.withColumn(SLICE, F.expr(f"slice + if(position > get(cuts, slice + {stride - 2}), {stride}, 0)"))
+        return rows

@@ -14,7 +14,7 @@ ZONE_COLUMNS = ("zone_id", "site", "kind", "speed_limit")
 # Cells per degree. A zone goes into the finest grid in which it spans at most _CELLS_ACROSS cells.
 _GRIDS = (16.0, 1 / 2, 1 / 64)
 _CELLS_ACROSS = 8
-_MAX_BANDS = 64
+_MAX_BANDS = 256
 _EDGE_BYTES = 48
 _CELL_BYTES = 160
 
@@ -43,19 +43,24 @@ def _cells(low: str, high: str) -> Column:
 
 
 def _contains(edges: Column, lon: Column, lat: Column) -> Column:
-    """Even-odd rule with the boundary counted as inside. Edges run from south to north."""
+    """Even-odd rule with the boundary counted as inside. Edges run from south to north.
 
-    def side(edge: Column) -> Column:
-        return (edge.lon2 - edge.lon1) * (lat - edge.lat1) - (lon - edge.lon1) * (edge.lat2 - edge.lat1)
+    The state is 1 outside. Each edge to the east of the point turns its sign, and an edge through the point
+    makes it 0 for good.
+    """
 
-    def is_crossed_eastwards(edge: Column) -> Column:
-        return (edge.lat1 <= lat) & (lat < edge.lat2) & (side(edge) > 0)
-
-    def is_touched(edge: Column) -> Column:
-        between_ends = lon.between(F.least(edge.lon1, edge.lon2), F.greatest(edge.lon1, edge.lon2))
-        return lat.between(edge.lat1, edge.lat2) & between_ends & (side(edge) == 0)
+    def cross(state: Column, edge: Column) -> Column:
+        side = (edge.lon2 - edge.lon1) * (lat - edge.lat1) - (lon - edge.lon1) * (edge.lat2 - edge.lat1)
+        out_of_reach = (lat < edge.lat1) | (lat > edge.lat2) | (lon > F.greatest(edge.lon1, edge.lon2))
+        to_the_east = (lon < F.least(edge.lon1, edge.lon2)) | (side > 0)
+        return (
+            F.when(out_of_reach, state)
+            .when(to_the_east, F.when(lat < edge.lat2, -state).otherwise(state))
+            .when(side == 0, 0)
+            .otherwise(state)
+        )
 
-    return (F.size(F.filter(edges, is_crossed_eastwards)) % 2 == 1) | F.exists(edges, is_touched)
+    return F.aggregate(edges, F.lit(1), cross) <= 0
 
 
 def _edges(ring: Column) -> Column:
@@ -76,7 +81,7 @@ class ZoneIndex:
         extent = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
         layout = {
             "grid": F.coalesce(*(F.when(extent * grid <= _CELLS_ACROSS, grid) for grid in _GRIDS)),
-            "bands": F.least(F.ceil(F.size("ring") / 2), F.lit(_MAX_BANDS)),
+            "bands": F.least(F.size("ring"), F.lit(_MAX_BANDS)),
             "edges": _edges(F.col("ring")),
         }
         shapes = materialize(outlines(zones).withColumns(layout).drop("ring"))

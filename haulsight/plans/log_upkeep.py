@@ -27,7 +27,7 @@ def quality_report(log: DataFrame) -> DataFrame:
         "no_id": F.isnull("id"),
         "no_timestamp": F.isnull("timestamp"),
         "bad_fuel": ~gauge_in_range().eqNullSafe(True),
-        "bad_location": ~is_valid_point("location").eqNullSafe(True),
+        "bad_location": ~is_valid_point("location"),
         "ahead": F.col("timestamp") > F.col("loaded_at"),
         "late": F.col("loaded_at") > plus_seconds("timestamp", HOUR),
         "unenriched": F.isnull("type") & F.isnull("brand") & F.isnull("year"),

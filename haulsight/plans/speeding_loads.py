@@ -110,9 +110,9 @@ class LateRowUpsert(DailyJob):
         hour = ["id", "hour"]
         ends = self._hour_ends.read()
         reopened = broadcast_if_small(materialize(new.select(*hour).distinct().join(ends, hour, "semi")))
-        neighbours = union_all([old.join(reopened, hour, "semi"), ends.join(reopened, hour, "anti")])
-        marked = (new.withColumn("is_new", F.lit(True)), neighbours.withColumn("is_new", F.lit(False)))
-        return materialize(union_all(marked).select("log_id", "id", "timestamp", "location", "fuel_level", "is_new"))
+        neighbours = ends.join(reopened, hour, "anti").unionByName(old.join(reopened, hour, "semi").select(*ends.columns))
+        marked = {True: new, False: materialize(neighbours)}
+        return union_all(rows.withColumn("is_new", F.lit(is_new)) for is_new, rows in marked.items())
 
     def _changes(self, rows: DataFrame) -> DataFrame:
         affected = log_steps(rows, also_lag=["is_new"]).where("is_new OR previous_is_new")

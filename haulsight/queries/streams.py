@@ -108,7 +108,7 @@ def stream_theft_then_speeding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each time a machine enters or leaves a work zone."""
-    job = motion.ZoneCrossingStream(spark, fresh_folder(spark, "crossing-stream"), Inputs(spark, data_dir).zones())
+    job = motion.ZoneCrossingStream(spark, fresh_folder(spark, "crossing-stream"), Inputs(spark, data_dir).zones)
     job.drain(_messages(spark, data_dir))
     return job.crossings.read()
 

@@ -22,7 +22,7 @@ class Setting:
 
 MIN_SLICE_ROWS = Setting("spark.haulsight.minSliceRows", 5_000)
 BROADCAST_BYTES = Setting("spark.haulsight.broadcastBytes", 64 * 1024 * 1024)
-CELL_POINTS = Setting("spark.haulsight.cellPoints", 256)
+CELL_POINTS = Setting("spark.haulsight.cellPoints", 512)
 
 
 def get_session(name: str = "haulsight", master: str | None = None, conf: dict | None = None) -> SparkSession:

@@ -1,7 +1,6 @@
 """Streams that add register data to each reading and append it to the log."""
 
 import time
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from haulsight.operators.joins import fits_broadcast, lookup
 from haulsight.plans import register
 from haulsight.session import materialize
 from haulsight.sources.tables import AppendTable
-from haulsight.streaming.job import BatchwiseJob
+from haulsight.streaming.job import BatchwiseJob, TableLoader
 
 REFRESH_SECONDS = 3600
 
@@ -22,12 +21,10 @@ STREAM_LOG_SCHEMA = (
     "location string, type string, brand string, year date, publish_time timestamp"
 )
 
-TableLoader = Callable[[], DataFrame]
-
 
 def as_batch_log(stream_log: DataFrame) -> DataFrame:
-    """A log written by a stream, named as the batch jobs expect it. Redeliveries go, so ``log_id`` is unique."""
-    return stream_log.distinct().withColumnsRenamed({"message_id": "log_id", "publish_time": "loaded_at"})
+    """A log written by a stream, named as the batch jobs expect it. A redelivery in it raises no alert."""
+    return stream_log.withColumnsRenamed({"message_id": "log_id", "publish_time": "loaded_at"})
 
 
 class RegisterSnapshot:

@@ -1,6 +1,7 @@
 """The frame that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,9 @@ from haulsight.operators.decode import decode
 
 TRIGGER_SECONDS = 60
 
+# Jobs take a function rather than a DataFrame, whose list of files would be fixed for the life of the stream.
+TableLoader = Callable[[], DataFrame]
+
 
 class StreamJob(ABC):
     """A query over raw messages that keeps its checkpoint and its tables together in ``folder``.

@@ -9,7 +9,7 @@ from haulsight.operators.blocks import into_blocks, out_of_blocks
 from haulsight.operators.rows import union_all
 from haulsight.operators.zones import ZoneIndex
 from haulsight.sources.tables import AppendTable, VersionedTable
-from haulsight.streaming.job import BatchwiseJob
+from haulsight.streaming.job import BatchwiseJob, TableLoader
 from haulsight.streaming.memory import NewestReadings
 from haulsight.thresholds import SPEED_LIMIT, THEFT_DROP
 
@@ -42,10 +42,10 @@ class ZoneCrossingStream(_ForwardStream):
 
     SCHEMA = "message_id bigint, zone_id bigint, id bigint, timestamp timestamp, kind string, direction string"
 
-    def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, load_zones: TableLoader):
         super().__init__(spark, folder)
         self.crossings = AppendTable(spark, self.path("crossings"), self.SCHEMA)
-        self._zones = ZoneIndex(zones)
+        self._zones = ZoneIndex(load_zones())
 
     def process(self, decoded: DataFrame, batch: int) -> None:
         ends = (

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from haulsight.plans import speeding
 from haulsight.plans.register import enrich
-from haulsight.streaming.enrichment import REFRESH_SECONDS, LogStream, TableLoader, as_batch_log
+from haulsight.streaming.enrichment import REFRESH_SECONDS, LogStream, as_batch_log
 from haulsight.streaming.fuel import FuelTheftStream
-from haulsight.streaming.job import BatchwiseJob
+from haulsight.streaming.job import BatchwiseJob, TableLoader
 from haulsight.thresholds import SPEED_LIMIT, THEFT_DROP
 
 
@@ -42,8 +42,7 @@ def run_end_to_end(
     """
     stream = TelemetryStream(messages.sparkSession, folder, load_equipment)
     stream.drain(messages)
-    log = as_batch_log(stream.iot_log.read().select("message_id", "id", "timestamp", "location", "fuel_level"))
-    speeders = speeding.backfill(log, stream.path("speeding"), speed_limit)
+    speeders = speeding.backfill(as_batch_log(stream.iot_log.read()), stream.path("speeding"), speed_limit)
 
     columns = ("kind", "message_id", "id", "timestamp", "value")
     thefts = stream.fuel_theft.read().select(F.lit("fuel_theft"), "message_id", "id", "timestamp", "fuel_diff")
