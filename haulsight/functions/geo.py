@@ -5,13 +5,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.functions.numbers import ColumnOrName, column
+from haulsight.functions.numbers import JSON_NUMBER, ColumnOrName, column
 
 EARTH_RADIUS_METRES = 6_371_010.0
 HALF_CIRCUMFERENCE_METRES = math.pi * EARTH_RADIUS_METRES
 
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_PAIR = f"{_NUMBER} {_NUMBER}"
+_PAIR = f"{JSON_NUMBER} {JSON_NUMBER}"
 
 
 def on_globe(lon: ColumnOrName, lat: ColumnOrName) -> Column:
@@ -73,14 +72,12 @@ def is_valid_ring(ring: ColumnOrName) -> Column:
     return (F.size(ring) >= 4) & readable & (F.get(ring, 0) == F.get(ring, F.size(ring) - 1))
 
 
-def great_circle_metres(lon1: ColumnOrName, lat1: ColumnOrName, lon2: ColumnOrName, lat2: ColumnOrName) -> Column:
-    """Haversine distance; null if either point is missing."""
-    lon1, lat1, lon2, lat2 = map(column, (lon1, lat1, lon2, lat2))
-    north = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
-    east = F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
-    haversine = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
-    known = (lon1 + lat1 + lon2 + lat2).isNotNull()
-    return F.when(known, F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))) * (2 * EARTH_RADIUS_METRES))
+def great_circle_metres(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:
+    """Haversine distance between the points in these columns; null if either point is missing."""
+    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+    east = f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+    metres = f"asin(sqrt(least({north} + {east}, 1))) * {2 * EARTH_RADIUS_METRES}d"
+    return F.expr(f"if({lon1} + {lat1} + {lon2} + {lat2} IS NULL, NULL, {metres})")
 
 
 def wrap_longitude(degrees: Column) -> Column:

@@ -8,16 +8,15 @@ as text a quoted number looks like a number. Two changes to the text before pars
 * The text becomes the first element of an array whose second element is an end marker. The parser finds
   the marker in second place only if the text was exactly one value, and a payload can't forge it because
   its name has no leading space.
-"""
 
-from functools import reduce
-from operator import and_, or_
+That parse would be most of a stream's work, so it is kept for the few payloads that aren't plain JSON as
+trackers write it. One pattern checks and reads all the others.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulsight.functions.geo import on_globe
-from haulsight.functions.numbers import is_finite
+from haulsight.functions.numbers import JSON_NUMBER
 
 # The members of a reading, in the order in which trackers write them. x is the latitude, y the longitude.
 MEMBERS = {"timestamp": "bigint", "id": "bigint", "x": "double", "y": "double", "fuel_level": "double"}
@@ -28,6 +27,16 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_DECLARED_OBJECT = "struct<" + "".join(f"` {name}`: string, " for name in MEMBERS) + "end: string>"
+
+# Plain JSON has no escapes, no arrays, at most one level of nesting, and spaces only after a colon or a comma.
+# U+FFFD is what bytes that aren't UTF-8 turn into.
+_TEXT = r'"[^"\\\x00-\x1f�]*+"'
+_SCALAR = f"(?:{_TEXT}|{JSON_NUMBER}|true|false|null)"
+_FLAT_OBJECT = rf"\{{{_TEXT}: ?+{_SCALAR}(?:, ?+{_TEXT}: ?+{_SCALAR}){{0,32}}\}}"
+_DECLARED_MEMBER = "|".join(f'"{name}": ?+({JSON_NUMBER})' for name in MEMBERS)
+_OTHER_MEMBER = f'(?!"(?:{"|".join(MEMBERS)})"){_TEXT}: ?+(?:{_SCALAR}|{_FLAT_OBJECT})'
+_PLAIN_OBJECT = rf'\{{(?:(?:{_DECLARED_MEMBER}|{_OTHER_MEMBER})(?:, ?+(?=")|(?=\}}))){{5,32}}\}}'
 
 
 def encode_payload(timestamp: Column, machine: Column, lon: Column, lat: Column, fuel_level: Column) -> Column:
@@ -36,36 +45,48 @@ def encode_payload(timestamp: Column, machine: Column, lon: Column, lat: Column,
     return F.to_json(F.struct(*(value.alias(name) for name, value in zip(MEMBERS, values)))).cast("binary")
 
 
-def _parse(payload: Column, object_type: str) -> Column:
+def plain_numbers(payload: Column) -> Column:
+    """The numbers of a plain payload as text, in the order of ``MEMBERS``; empty text for any it can't read."""
+    numbers = F.regexp_replace(payload.cast("string"), rf"\A(?:{_PLAIN_OBJECT}\z|(?s:.*+))", "$1 $2 $3 $4 $5")
+    return F.split(numbers, " ")
+
+
+def _single_object(payload: Column, object_type: str) -> Column:
+    """The payload as ``object_type``; null unless it is UTF-8 text of exactly one strict JSON object."""
+
+    def members(parsed: Column) -> Column:
+        body = parsed["body"]
+        whole = parsed["error"].isNull() & (F.size(body) == 2) & F.get(body, 1)["end"].isNotNull()
+        return F.when(whole, F.get(body, 0))
+
     text = payload.cast("string")
     framed = F.concat(F.lit('{"body":['), F.replace(text, F.lit('"'), F.lit('" ')), F.lit(',{"end":""}]}'))
-    return F.when(F.is_valid_utf8(text), F.from_json(framed, f"body array<{object_type}>, error string", _STRICT))
+    parsed = F.from_json(framed, f"body array<{object_type}>, error string", _STRICT)
+    return F.when(F.is_valid_utf8(text), _with_value(parsed, members))
 
 
-def _object_type(members: dict[str, str]) -> str:
-    return "struct<" + "".join(f"` {name}`: {data_type}, " for name, data_type in members.items()) + "end: string>"
+def _with_value(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def parse_reading(payload: Column) -> Column:
-    """Parse a payload straight into the members' types, which fails if any occurrence of one has another."""
-    return _parse(payload, _object_type(MEMBERS))
+def declared_tokens(payload: Column) -> Column:
+    """The JSON tokens of any payload's ``MEMBERS``, in their order; null unless it is one strict object."""
 
+    def in_order(members: Column) -> Column:
+        return F.when(members.isNotNull(), F.array(*(members[f" {name}"] for name in MEMBERS)))
 
-def parse_declared_members(payload: Column) -> Column:
-    """Parse a payload, keeping a reading's members as tokens. This takes twice as long as :func:`parse_reading`."""
-    return _parse(payload, _object_type(dict.fromkeys(MEMBERS, "string")))
+    return _with_value(_single_object(payload, _DECLARED_OBJECT), in_order)
 
 
-def parse_all_members(payload: Column) -> Column:
-    """Parse a payload, keeping all top-level members as tokens."""
-    return _parse(payload, "map<string, string>")
+def all_tokens(payload: Column) -> Column:
+    """The JSON tokens of all top-level members, in the order written; null unless it is one strict object."""
+    return F.map_values(_single_object(payload, "map<string, string>"))
 
 
-def single_object(parsed: Column) -> Column:
-    """The members of a parsed payload; null unless it was exactly one strict JSON object."""
-    body = parsed["body"]
-    whole = parsed["error"].isNull() & (F.size(body) == 2) & F.get(body, 1)["end"].isNotNull()
-    return F.when(whole, F.get(body, 0))
+def unless_text(token: Column) -> Column:
+    """Null for the token of a string, which a cast would take for the number that it quotes."""
+    return F.when(~token.startswith(" "), token)
 
 
 def json_type(token: Column) -> Column:
@@ -82,47 +103,6 @@ def json_type(token: Column) -> Column:
     )
 
 
-def member_values(typed: Column, tokens: Column) -> Column:
-    """A struct of the reading's members from either parse; null where a token isn't such a number."""
-
-    def value(name: str, data_type: str) -> Column:
-        token = tokens[f" {name}"]
-        return F.coalesce(typed[f" {name}"], F.when(~token.startswith(" "), token.try_cast(data_type)))
-
-    return F.struct(*(value(name, data_type).alias(name) for name, data_type in MEMBERS.items()))
-
-
-def members_in_range() -> Column:
-    """Whether the fields made by :func:`member_values` form a possible reading."""
-    checks = (
-        F.col("timestamp").between(0, LAST_EPOCH_SECOND),
-        F.col("id").isNotNull(),
-        on_globe("y", "x"),
-        is_finite("fuel_level"),
-    )
-    return F.coalesce(reduce(and_, checks), F.lit(False))
-
-
-def rejection_reason(payload: Column, tokens: Column) -> Column:
-    """Why a payload that is known to be invalid was rejected; the most basic fault is named."""
-
-    def any_of(data_type: str, test) -> Column:
-        members = (tokens[f" {name}"] for name, declared in MEMBERS.items() if declared == data_type)
-        return F.exists(F.array(*members), test)
-
-    missing = reduce(or_, (tokens[f" {name}"].isNull() for name in MEMBERS))
-    no_integer = any_of("bigint", lambda token: json_type(token) != "integer")
-    no_number = any_of("double", lambda token: ~json_type(token).isin("integer", "number"))
-    return (
-        F.when(payload_bytes(payload) == 0, "empty")
-        .when(~F.is_valid_utf8(payload.cast("string")), "not_utf8")
-        .when(tokens.isNull(), "not_json_object")
-        .when(missing, "missing_field")
-        .when(no_integer | no_number, "wrong_type")
-        .otherwise("out_of_range")
-    )
-
-
 def payload_bytes(payload: Column) -> Column:
     """The length of a payload; 0 for null."""
     return F.coalesce(F.octet_length(payload), F.lit(0)).cast("bigint")

@@ -14,6 +14,25 @@ READING_SCHEMA = (
 )
 REJECTION_SCHEMA = "message_id bigint, publish_time timestamp, reason string, payload_bytes bigint, payload binary"
 
+_TYPED_MEMBERS = ", ".join(
+    f"try_cast(numbers[{position}] AS {data_type}) AS {name}"
+    for position, (name, data_type) in enumerate(payload.MEMBERS.items())
+)
+_IS_VALID = f"""(
+    timestamp BETWEEN 0 AND {payload.LAST_EPOCH_SECOND} AND id IS NOT NULL
+    AND abs(x) <= 90 AND abs(y) <= 180 AND abs(fuel_level) < double('infinity')
+) IS TRUE"""
+# ``types`` holds the JSON types of the members, of which the first two have to be integers.
+_REASON = """CASE
+    WHEN payload_bytes = 0 THEN 'empty'
+    WHEN NOT is_valid_utf8(string(payload)) THEN 'not_utf8'
+    WHEN types IS NULL THEN 'not_json_object'
+    WHEN array_contains(types, 'null') THEN 'missing_field'
+    WHEN slice(types, 1, 2) != array('integer', 'integer')
+        OR size(array_except(types, array('integer', 'number'))) > 0 THEN 'wrong_type'
+    ELSE 'out_of_range'
+END"""
+
 
 def decode(messages: DataFrame) -> DataFrame:
     """Decode every message, without failing on any.
@@ -21,22 +40,20 @@ def decode(messages: DataFrame) -> DataFrame:
     Adds ``id``, ``timestamp``, ``lon``, ``lat``, ``fuel_level``, ``payload_bytes`` and ``valid``. The reading
     means something only where ``valid``; ``payload`` is kept only where it isn't, for :func:`rejections`.
     """
-    raw, typed, tokens, valid = map(F.col, ("payload", "typed", "tokens", "valid"))
-    parsed = (
+    raw, plain = F.col("payload"), F.col("numbers")
+    parsed = F.transform(payload.declared_tokens(raw), payload.unless_text)
+    numbers = (
         spread(messages)
-        .withColumn("typed", payload.parse_reading(raw))
-        .withColumn("typed", payload.single_object(typed))
-        # Of a repeated member the last counts, so a payload that failed on a type may still be valid.
-        .withColumn("tokens", F.when(typed.isNull(), payload.parse_declared_members(raw)))
-        .withColumn("tokens", payload.single_object(tokens))
+        .withColumn("numbers", payload.plain_numbers(raw))
+        .withColumn("numbers", F.when(F.array_contains(plain, ""), parsed).otherwise(plain))
     )
-    members = with_computed_once(parsed, "members", payload.member_values(typed, tokens))
-    checked = members.select(*messages.columns, "members.*").withColumn("valid", payload.members_in_range())
+    typed = with_computed_once(numbers, "members", F.expr(f"struct({_TYPED_MEMBERS})"))
+    checked = typed.select(*messages.columns, "members.*").withColumn("valid", F.expr(_IS_VALID))
     return checked.withColumnsRenamed({"y": "lon", "x": "lat"}).withColumns(
         {
-            "timestamp": F.timestamp_seconds(F.when(valid, F.col("timestamp"))),
+            "timestamp": F.expr("timestamp_seconds(if(valid, timestamp, NULL))"),
             "payload_bytes": payload.payload_bytes(raw),
-            "payload": F.when(~valid, raw),
+            "payload": F.expr("if(valid, NULL, payload)"),
         }
     )
 
@@ -47,11 +64,10 @@ def readings(decoded: DataFrame) -> DataFrame:
 
 
 def rejections(decoded: DataFrame) -> DataFrame:
-    """The invalid deliveries among decoded messages, with their raw bytes and the ``reason``."""
-    raw = F.col("payload")
-    parsed = with_computed_once(decoded.where(~F.col("valid")), "parsed", payload.parse_declared_members(raw))
-    reason = payload.rejection_reason(raw, payload.single_object(F.col("parsed")))
-    return parsed.select("message_id", "publish_time", reason.alias("reason"), "payload_bytes", "payload")
+    """The invalid deliveries among decoded messages, with their raw bytes and the most basic ``reason``."""
+    types = F.transform(payload.declared_tokens(F.col("payload")), payload.json_type)
+    rejected = decoded.where("NOT valid").withColumn("types", types)
+    return rejected.selectExpr("message_id", "publish_time", f"{_REASON} AS reason", "payload_bytes", "payload")
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulsight.operators.rows import union_all
 from haulsight.operators.sequence import with_greatest_before
 from haulsight.operators.slices import SAMPLES_PER_SLICE, Slicing, slice_sample
-from haulsight.session import BROADCAST_BYTES
+from haulsight.session import BROADCAST_BYTES, looks_small
 
 _BYTES_PER_FIELD = 16
 
@@ -22,8 +22,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast if :func:`fits_broadcast`; beyond that the join shuffles."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    """Hint a broadcast if :func:`fits_broadcast`; beyond that the join shuffles.
+
+    A table that looks small isn't measured and gets no hint: the planner's own size check takes care of it.
+    """
+    return F.broadcast(rows) if not looks_small(rows) and fits_broadcast(rows) else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -40,6 +43,8 @@ def lookup(facts: DataFrame, entries: DataFrame, keys: Sequence[str], small: boo
     they are and only their entries are broadcast.
     """
     keys = list(keys)
+    if small is None and looks_small(facts):
+        return facts.join(entries, keys, "left")
     if fits_broadcast(entries) if small is None else small:
         return facts.join(F.broadcast(entries), keys, "left")
     busy_keys = _busy_key_hashes(facts, keys)

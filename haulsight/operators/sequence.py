@@ -9,24 +9,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsight.operators.rows import first_per
-from haulsight.operators.slices import ECHO, SLICE, Slicing
+from haulsight.operators.slices import ECHO, SLICE, RowWise, Slicing, unchanged
 
 
 def with_previous(
-    rows: DataFrame, slicing: Slicing, columns: Sequence[str], first_by: str | None = None
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    *,
+    first_by: str | None = None,
+    keep: RowWise = unchanged,
+    derive: RowWise = unchanged,
 ) -> DataFrame:
-    """Add ``previous_<column>`` from the row before, and ``slice``.
+    """Add ``previous_<column>`` from the key's row before, and ``slice``.
 
-    With ``first_by``, of the rows that share a position only the one with the lowest ``first_by`` takes part.
-    Without it such rows have to be copies of one another. They all stay, unless they would fill a slice.
+    With ``first_by``, of the rows that share a position in the ``order`` only the one with the lowest
+    ``first_by`` takes part. Without it such rows have to be copies of one another. They all stay, unless they
+    would fill a slice.
+
+    ``keep`` is a costly filter, which the search for oversized keys then applies to its sample alone.
+    ``derive`` adds costly columns. It runs after the shuffle, where all tasks share the work even if the rows
+    come from a few files.
     """
+    slicing = Slicing.plan(rows, key, order, keep)
     tie_break = [first_by] if first_by else []
-    window = Window.partitionBy(slicing.key, SLICE).orderBy(*slicing.order, *tie_break)
-    if slicing.has_crowded_position:
-        rows = first_per(rows, [slicing.key, *slicing.order], tie_break)
-    sliced = slicing.assign_with_echoes(rows)
+    rows = first_per(keep(rows), [key, *order], tie_break) if slicing.has_crowded_position else keep(rows)
+    sliced = derive(slicing.shuffle(slicing.assign_with_echoes(rows)))
+
+    window = Window.partitionBy(key, SLICE).orderBy(*order, *tie_break)
     if first_by:
-        position = F.struct(*slicing.order)
+        position = F.struct(*order)
         repeated = position.eqNullSafe(F.lag(position).over(window))
         sliced = sliced.withColumn("repeated", repeated).where("NOT repeated")
     lagged = sliced.withColumns({f"previous_{name}": F.lag(name).over(window) for name in columns})

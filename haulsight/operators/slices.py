@@ -18,19 +18,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from haulsight.operators.rows import with_computed_once
-from haulsight.session import MIN_SLICE_ROWS, task_slots
+from haulsight.session import MIN_SLICE_ROWS, looks_small, task_slots
 
 SLICE = "slice"
 ECHO = "echo"
 
 # These bound the sample to about 650,000 short rows, and the cuts to 32,768, for a table of any size.
 _MAX_SLICES = 32_768
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
 SAMPLES_PER_SLICE = 20
 
+RowWise = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def slice_sample(rows: DataFrame) -> DataFrame | None:
     """A sample in which ``SAMPLES_PER_SLICE`` rows stand for one slice; None if no key can need cutting."""
+    if looks_small(rows):
+        return None
     spark = rows.sparkSession
     total = rows.count()
     slices = min(_SLICES_PER_TASK * task_slots(spark), _MAX_SLICES, total // MIN_SLICE_ROWS.get(spark))
@@ -56,21 +64,15 @@ class Slicing:
     has_crowded_position: bool = False
 
     @classmethod
-    def plan(
-        cls,
-        rows: DataFrame,
-        key: str,
-        order: Sequence[str],
-        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> "Slicing":
-        """Choose cuts for ``prepare(rows)``, whose ``order`` columns are non-null numbers or timestamps.
-
-        ``prepare`` filters or parses row by row. It is passed separately so that only the sample pays for it.
+    def plan(cls, rows: DataFrame, key: str, order: Sequence[str], keep: RowWise = unchanged) -> "Slicing":
+        """Choose cuts for ``keep(rows)``, whose ``order`` columns are non-null numbers or timestamps.
+
+        ``keep`` filters row by row. It is passed separately so that only the sample pays for it.
         """
         sample = slice_sample(rows)
         if sample is None:
             return cls(key, tuple(order))
-        sample = prepare(sample)
+        sample = keep(sample)
         marks = sorted(map(tuple, sample.select(_position(sample, key, order)).collect()))[::SAMPLES_PER_SLICE]
         cuts = [mark for before, mark in pairwise(marks) if before[0] == mark[0]]
         return cls(key, tuple(order), tuple(sorted(set(cuts))), len(set(marks)) < len(marks))
@@ -89,6 +91,10 @@ class Slicing:
         echoed = self._search(rows).withColumn(ECHO, copies)
         return echoed.select(*rows.columns, F.expr("slice + int(echo)").alias(SLICE), ECHO)
 
+    def shuffle(self, sliced: DataFrame) -> DataFrame:
+        """Bring each slice together. Windows over the key and ``slice`` need no further shuffle after this."""
+        return sliced.repartition(self.key, SLICE) if self.cuts else sliced.repartition(self.key)
+
     def _search(self, rows: DataFrame) -> DataFrame:
         """Set ``slice`` to one more than the number of ``cuts`` before the row's ``position``.
 
@@ -106,5 +112,6 @@ class Slicing:
         )
         for power in reversed(range(len(self.cuts).bit_length())):
             stride = 2**power
-            rows = rows.withColumn(SLICE, F.expr(f"slice + if(position > get(cuts, slice + {stride - 2}), {stride}, 0)"))
+            is_beyond = f"position > get(cuts, slice + {stride - 2})"
+            rows = rows.withColumn(SLICE, F.expr(f"slice + if({is_beyond}, {stride}, 0)"))
         return rows

@@ -1,15 +1,17 @@
 """Nightly loads of fuel changes and theft alerts."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.times import end_of, on_day, start_of
 from haulsight.operators.rows import last_per, union_all
-from haulsight.plans.daily import DailyJob
+from haulsight.plans.daily import DailyJob, load_days
 from haulsight.plans.fuel_theft import theft_alerts
 from haulsight.plans.steps import LOG_ORDER, log_steps
+from haulsight.session import run_concurrently
 from haulsight.sources.inputs import SCHEMAS
 from haulsight.sources.tables import AppendTable, DailyTable, MergeTable
 from haulsight.thresholds import THEFT_DROP
@@ -35,6 +37,10 @@ class FuelDiffLoad(DailyJob):
         used = F.col("previous_fuel_level") - F.col("fuel_level")
         self.fuel_diffs.replace_day(log_steps(taken).withColumns({"run_day": F.lit(day), "fuel_diff": used}), day)
 
+    def catch_up(self, log: DataFrame) -> None:
+        """No run depends on another, so the days are made side by side."""
+        run_concurrently(log.sparkSession, *(partial(self.run, log, day) for day in load_days(log)))
+
 
 class TheftCarryOver(DailyJob):
     """Raise theft alerts from one day's load alone, carrying each machine's last reading over midnight.
@@ -60,11 +66,15 @@ class TheftCarryOver(DailyJob):
 
     def run(self, log: DataFrame, day: dt.date) -> None:
         load = log.where(on_day("loaded_at", day))
-        usable = F.coalesce(F.col("id").isNotNull() & on_day("timestamp", day), F.lit(False))
-        carried = self._last_readings.read(before=day.toordinal())
-        alerts = theft_alerts(union_all([load.where(usable), carried]), self.threshold).withColumns(
-            {"run_day": F.lit(day), "carried": F.col("previous_timestamp") < start_of(day)}
+        usable = F.col("id").isNotNull() & on_day("timestamp", day)
+        run_concurrently(
+            log.sparkSession,
+            lambda: self.fuel_theft.append(self._alerts(load.where(usable), day), day),
+            lambda: self.set_aside.append(load.where(~usable.eqNullSafe(True)), day),
+            lambda: self._last_readings.merge(load.where(usable), day.toordinal()),
         )
-        self.fuel_theft.append(alerts, day)
-        self.set_aside.append(load.where(~usable), day)
-        self._last_readings.merge(load.where(usable), day.toordinal())
+
+    def _alerts(self, rows: DataFrame, day: dt.date) -> DataFrame:
+        carried = self._last_readings.read(before=day.toordinal())
+        alerts = theft_alerts(union_all([rows, carried]), self.threshold)
+        return alerts.withColumns({"run_day": F.lit(day), "carried": F.col("previous_timestamp") < start_of(day)})

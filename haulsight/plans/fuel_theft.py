@@ -9,7 +9,6 @@ from haulsight.functions.times import exact_seconds, period_number, plus_seconds
 from haulsight.operators.decode import ARRIVAL_ORDER, valid_readings
 from haulsight.operators.joins import broadcast_if_small
 from haulsight.operators.sequence import with_previous
-from haulsight.operators.slices import Slicing
 from haulsight.plans.register import first_entries
 from haulsight.plans.steps import log_steps, stamped
 from haulsight.session import materialize
@@ -112,12 +111,9 @@ def order_audit(messages: DataFrame, threshold: float = THEFT_DROP) -> DataFrame
     """Compare the alerts in order of arrival with those in the order in which the readings were taken."""
     columns = ("message_id", "publish_time", "id", "timestamp", "fuel_level")
     readings = materialize(valid_readings(messages).select(*columns))
-    as_arrived = Slicing.plan(readings, "id", ARRIVAL_ORDER)
-    as_taken = Slicing.plan(readings, "id", ("timestamp", *ARRIVAL_ORDER))
-
-    arrivals = with_previous(readings, as_arrived, ("timestamp", "fuel_level"), first_by="timestamp")
-    arrivals = arrivals.select(*columns, arrival_fuel_diff().alias("arrival_diff"))
-    both = with_previous(arrivals, as_taken, ["fuel_level"])
+    arrivals = with_previous(readings, "id", ARRIVAL_ORDER, ("timestamp", "fuel_level"), first_by="timestamp")
+    arrivals = materialize(arrivals.select(*columns, arrival_fuel_diff().alias("arrival_diff")))
+    both = with_previous(arrivals, "id", ("timestamp", *ARRIVAL_ORDER), ["fuel_level"])
     both = both.withColumn("event_diff", F.col("fuel_level") - F.col("previous_fuel_level"))
 
     on_arrival, in_order = F.col("arrival_diff") < threshold, F.col("event_diff") < threshold

@@ -33,14 +33,13 @@ class Quarantine:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level members that trackers really send, by JSON type, with when each was first and last seen."""
     raw = F.col("payload")
-    parsed = with_computed_once(spread(messages), "parsed", payload.parse_all_members(raw))
-    tokens = payload.single_object(F.col("parsed"))
+    parsed = with_computed_once(spread(messages), "tokens", payload.all_tokens(raw))
     # Both lists are reversed, so that the first position of a repeated name is the one that counts.
-    objects = parsed.where(tokens.isNotNull()).select(
+    objects = parsed.where("tokens IS NOT NULL").select(
         "message_id",
         "publish_time",
         F.reverse(F.json_object_keys(raw.cast("string"))).alias("names"),
-        F.reverse(F.transform(F.map_values(tokens), payload.json_type)).alias("types"),
+        F.reverse(F.transform("tokens", payload.json_type)).alias("types"),
     )
     layouts = (
         objects.distinct()

@@ -10,7 +10,6 @@ from haulsight.operators.decode import valid_readings
 from haulsight.operators.joins import as_of_join, lookup
 from haulsight.operators.rows import last_per, union_all
 from haulsight.operators.sequence import with_least_after, with_previous, with_running_sums
-from haulsight.operators.slices import Slicing
 from haulsight.session import materialize
 from haulsight.sources.tables import MergeTable, VersionedTable
 
@@ -85,9 +84,9 @@ def history(equipment: DataFrame, updates: DataFrame) -> DataFrame:
     """The periods in which each machine was registered with unchanged values (a type 2 dimension)."""
     moment = F.coalesce(F.unix_micros("changed_at"), F.lit(-(2**63)))
     entry = F.when(~F.col("removed"), F.struct(*ENTRY))
-    states = materialize(changes(equipment, updates).select("id", "changed_at", moment.alias("moment"), entry.alias("entry")))
+    states = changes(equipment, updates).select("id", "changed_at", moment.alias("moment"), entry.alias("entry"))
     order = ["moment"]
-    real = with_previous(states, Slicing.plan(states, "id", order), ["entry"]).where("NOT entry <=> previous_entry")
+    real = with_previous(materialize(states), "id", order, ["entry"]).where("NOT entry <=> previous_entry")
     numbered = with_running_sums(real, "id", order, version=F.col("entry").isNotNull().cast("int"))
     periods = with_least_after(numbered, "id", order, valid_to=F.col("changed_at")).where("entry IS NOT NULL")
     return periods.select(
@@ -121,7 +120,7 @@ class StoredRegister:
 
     def apply(self, updates: DataFrame) -> None:
         """Merge one batch of inserts, edits and removals."""
-        self._table.merge(updates, max(self._table.next_step(), 1))
+        self._table.merge(updates, (self._table.last_step() or 0) + 1)
 
     def apply_in_batches(self, updates: DataFrame, batches: int) -> None:
         """Merge a backlog in batches of about equal size, in the order of capture."""

@@ -16,7 +16,6 @@ from haulsight.operators.proximity import into_cells
 from haulsight.operators.routing import route_lengths
 from haulsight.operators.rows import with_computed_once
 from haulsight.operators.sequence import with_previous
-from haulsight.operators.slices import Slicing
 from haulsight.plans.steps import track_steps
 from haulsight.session import materialize
 from haulsight.sources.tables import VersionedTable
@@ -150,7 +149,7 @@ def match_tracks(track: DataFrame, segments: DataFrame, max_offset: float = 40.0
     """
     segments = _with_spots(segments)
     snapped = materialize(_snap(track, segments, max_offset))
-    steps = with_previous(snapped, Slicing.plan(snapped, "id", ["timestamp"]), ["timestamp", "road"])
+    steps = with_previous(snapped, "id", ["timestamp"], ["timestamp", "road"])
     unbroken = F.unix_seconds("timestamp") - F.unix_seconds("previous_timestamp") <= MAX_GAP_SECONDS
     steps = steps.withColumn("previous_road", F.when(unbroken, F.col("previous_road")))
     foot = vectors.between("road.segment.start", "road.segment.end", F.col("road.share"))

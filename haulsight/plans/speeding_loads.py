@@ -11,7 +11,7 @@ from haulsight.operators.rows import last_per, latest_time, union_all
 from haulsight.plans.daily import DailyJob
 from haulsight.plans.speeding import SPEEDING_SCHEMA, speeding_alerts
 from haulsight.plans.steps import log_steps, stamped
-from haulsight.session import materialize
+from haulsight.session import materialize, run_concurrently
 from haulsight.sources.tables import AppendTable, MergeTable
 from haulsight.thresholds import SPEED_LIMIT
 
@@ -65,7 +65,7 @@ class LateRowUpsert(DailyJob):
     CHANGES = (
         "run_day date, log_id bigint, action string, id bigint, timestamp timestamp, speed double, location string"
     )
-    HOUR_ENDS = "id bigint, hour timestamp, timestamp timestamp, log_id bigint, location string"
+    HOUR_ENDS = "id bigint, hour timestamp, timestamp timestamp, log_id bigint, location string, run_day date"
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = SPEED_LIMIT):
         self.changes = AppendTable(spark, f"{folder}/speeding_changes", self.CHANGES)
@@ -84,20 +84,36 @@ class LateRowUpsert(DailyJob):
 
     def processed_through(self) -> dt.date | None:
         """The last load day that is fully reflected in the table."""
-        return max(map(dt.date.fromisoformat, self._hour_ends.loads()), default=None)
+        step = self._alerts.last_step()
+        return None if step is None else dt.date.fromordinal(step)
 
     def run(self, log: DataFrame, day: dt.date) -> None:
         done = self.processed_through()
         if done is not None and day <= done:
             return
+        # A stopped run is finished first: its stored changes hold only for the table as it stands now.
+        for stopped in map(dt.date.fromisoformat, self.changes.loads()):
+            if (done or dt.date.min) < stopped < day:
+                self._advance(log, done, stopped)
+                done = stopped
+        self._advance(log, done, day)
+
+    def _advance(self, log: DataFrame, done: dt.date | None, day: dt.date) -> None:
         rows = stamped(log).withColumn("hour", period_start("timestamp", HOUR))
-        is_old = F.lit(False) if done is None else F.col("loaded_at") < end_of(done)
-        new = rows.where(~is_old & (F.col("loaded_at") < end_of(day)))
-        if not self.changes.has(day):
-            changes = self._changes(self._with_neighbours(new, rows.where(is_old)))
-            self.changes.append(changes.withColumn("run_day", F.lit(day)), day)
+        new = rows.where(F.col("loaded_at") < end_of(day)).withColumn("is_new", F.lit(True))
+        if done is not None:
+            new = new.where(F.col("loaded_at") >= end_of(done))
+
+        def changes() -> DataFrame:
+            judged = new if done is None else union_all([new, self._neighbours(new, rows, done)])
+            return self._changes(judged).withColumn("run_day", F.lit(day))
+
+        run_concurrently(
+            log.sparkSession,
+            lambda: self.changes.has(day) or self.changes.append(changes(), day),
+            lambda: self._hour_ends.append(self._ends_of_hours(new).withColumn("run_day", F.lit(day)), day),
+        )
         self._alerts.merge(self.changes.read(day), day.toordinal())
-        self._hour_ends.append(self._ends_of_hours(new), day)
 
     @staticmethod
     def _ends_of_hours(rows: DataFrame) -> DataFrame:
@@ -105,14 +121,14 @@ class LateRowUpsert(DailyJob):
         ends = rows.groupBy("id", "hour").agg(F.array(F.min(reading), F.max(reading)).alias("ends"))
         return ends.select("id", "hour", F.inline(F.array_distinct("ends")))
 
-    def _with_neighbours(self, new: DataFrame, old: DataFrame) -> DataFrame:
-        """The new rows and enough old ones that each new row lies between its true neighbours."""
+    def _neighbours(self, new: DataFrame, rows: DataFrame, done: dt.date) -> DataFrame:
+        """Enough of the rows loaded through ``done`` that each new row lies between its true neighbours."""
         hour = ["id", "hour"]
-        ends = self._hour_ends.read()
-        reopened = broadcast_if_small(materialize(new.select(*hour).distinct().join(ends, hour, "semi")))
-        neighbours = ends.join(reopened, hour, "anti").unionByName(old.join(reopened, hour, "semi").select(*ends.columns))
-        marked = {True: new, False: materialize(neighbours)}
-        return union_all(rows.withColumn("is_new", F.lit(is_new)) for is_new, rows in marked.items())
+        ends = self._hour_ends.read().where(F.col("run_day") <= done).drop("run_day")
+        reopened = materialize(new.select(*hour).distinct().join(ends, hour, "semi"))
+        old = rows.where(F.col("loaded_at") < end_of(done)).select(*ends.columns)
+        neighbours = ends.unionByName(old.join(broadcast_if_small(reopened), hour, "semi"))
+        return materialize(neighbours).withColumn("is_new", F.lit(False))
 
     def _changes(self, rows: DataFrame) -> DataFrame:
         affected = log_steps(rows, also_lag=["is_new"]).where("is_new OR previous_is_new")

@@ -3,7 +3,7 @@
 All of them take the log and keep its columns. Spark prunes what a report doesn't use, down to the scan.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,12 @@ from haulsight.functions.geo import great_circle_metres, located, with_coordinat
 from haulsight.functions.numbers import finite_difference, is_finite
 from haulsight.functions.times import HOUR, whole_seconds
 from haulsight.operators.sequence import with_previous
-from haulsight.operators.slices import Slicing
 from haulsight.thresholds import MAX_GAP_SECONDS, PLAUSIBLE_SPEED, THEFT_DROP
 
 LOG_ORDER = ("timestamp", "log_id")
 
+_LAGGED = ("log_id", "timestamp", "lon", "lat", "location", "fuel_level")
+
 
 def stamped(log: DataFrame) -> DataFrame:
     """The rows that can be put in a machine's sequence at all."""
@@ -38,30 +39,28 @@ def with_step_measures(rows: DataFrame) -> DataFrame:
     return rows.withColumns(measures).withColumn("speed", F.try_divide("metres", "seconds"))
 
 
-def _steps(
-    log: DataFrame, prepare: Callable[[DataFrame], DataFrame], one_per_instant: bool, also_lag: Sequence[str] = ()
-) -> DataFrame:
-    def taken(rows: DataFrame) -> DataFrame:
-        return prepare(stamped(rows))
-
-    order, first_by = (["timestamp"], "log_id") if one_per_instant else (LOG_ORDER, None)
-    lagged = ("log_id", "timestamp", "lon", "lat", "location", "fuel_level", *also_lag)
-    return with_step_measures(with_previous(taken(log), Slicing.plan(log, "id", order, taken), lagged, first_by))
-
-
 def log_steps(log: DataFrame, also_lag: Sequence[str] = ()) -> DataFrame:
     """Steps between all of a machine's rows, repeats and faulty rows included. Alerts are raised on these."""
-    return _steps(log, with_coordinates, one_per_instant=False, also_lag=also_lag)
+    steps = with_previous(stamped(log), "id", LOG_ORDER, (*_LAGGED, *also_lag), derive=with_coordinates)
+    return with_step_measures(steps)
 
 
 def track_steps(log: DataFrame) -> DataFrame:
     """Steps along a machine's track: its valid positions, the first one loaded for each instant."""
-    return _steps(log, located, one_per_instant=True)
+    steps = with_previous(stamped(log), "id", ["timestamp"], _LAGGED, first_by="log_id", keep=located)
+    return with_step_measures(steps)
 
 
 def gauge_steps(log: DataFrame) -> DataFrame:
     """Steps of a machine's gauge: its possible levels, the first one loaded for each instant."""
-    return _steps(log, lambda rows: with_coordinates(rows.where(gauge_in_range())), one_per_instant=True)
+    levels = stamped(log).where(gauge_in_range())
+    steps = with_previous(levels, "id", ["timestamp"], ("timestamp", "fuel_level"), first_by="log_id")
+    return steps.withColumns(
+        {
+            "seconds": whole_seconds("previous_timestamp", "timestamp"),
+            "fuel_diff": F.col("fuel_level") - F.col("previous_fuel_level"),
+        }
+    )
 
 
 def gauge_levels(log: DataFrame) -> DataFrame:
@@ -82,7 +81,8 @@ def is_observed() -> Column:
 
 def burn_steps(log: DataFrame) -> DataFrame:
     """The observed steps of ordinary consumption, without refills and thefts, with ``burn``, ``hours``, ``km``."""
-    steps = _steps(log, lambda rows: located(rows.where(is_finite("fuel_level"))), one_per_instant=False)
+    gauged = stamped(log).where(is_finite("fuel_level"))
+    steps = with_step_measures(with_previous(gauged, "id", LOG_ORDER, _LAGGED, keep=located))
     units = {
         "burn": F.col("previous_fuel_level") - F.col("fuel_level"),
         "hours": F.col("seconds") / HOUR,

@@ -9,7 +9,7 @@ from haulsight.functions.times import exact_seconds, whole_seconds
 from haulsight.operators.graph import least_values
 from haulsight.operators.rows import first_per
 from haulsight.operators.sequence import merge_runs, with_previous
-from haulsight.operators.slices import SLICE, Slicing
+from haulsight.operators.slices import SLICE
 from haulsight.operators.zones import ZoneIndex
 from haulsight.plans.steps import log_steps, track_steps
 from haulsight.session import materialize
@@ -61,8 +61,8 @@ def haul_legs(log: DataFrame, zones: DataFrame, max_seconds: int = 3600) -> Data
     track = track_steps(log).select("id", "timestamp", "fuel_level", "lon", "lat")
     stops = ZoneIndex(zones.where(F.col("kind").isin("load", "dump"))).join(track)
     stops = materialize(stops.select("id", "timestamp", "fuel_level", "zone_id", "kind"))
-    slicing = Slicing.plan(stops, "id", ["timestamp"])
-    moves = with_previous(stops, slicing, ("timestamp", "fuel_level", "zone_id", "kind"), first_by="zone_id")
+    lagged = ("timestamp", "fuel_level", "zone_id", "kind")
+    moves = with_previous(stops, "id", ["timestamp"], lagged, first_by="zone_id")
     in_time = exact_seconds("previous_timestamp", "timestamp") <= max_seconds
     return moves.where((F.col("previous_kind") == "load") & (F.col("kind") == "dump") & in_time).select(
         "id",

@@ -3,11 +3,16 @@
 import sys
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_MEBIBYTE = 2**20
+_MOST_CONCURRENT_ACTIONS = 8
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -20,8 +25,9 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+SMALL_INPUT_BYTES = Setting("spark.haulsight.smallInputBytes", 10 * _MEBIBYTE)
 MIN_SLICE_ROWS = Setting("spark.haulsight.minSliceRows", 5_000)
-BROADCAST_BYTES = Setting("spark.haulsight.broadcastBytes", 64 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.haulsight.broadcastBytes", 64 * _MEBIBYTE)
 CELL_POINTS = Setting("spark.haulsight.cellPoints", 512)
 
 
@@ -34,6 +40,9 @@ def get_session(name: str = "haulsight", master: str | None = None, conf: dict |
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Daily runs and micro-batches build the same plans again and again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map=defaults | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -48,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="haulsight-")
     if in_use is None:
@@ -67,11 +76,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate says that one task could take all of ``rows``. This runs no job.
+
+    It is only an estimate, so it may spare a precaution against skew but never justifies a broadcast.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) < SMALL_INPUT_BYTES.get(rows.sparkSession)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks a shuffled stage is meant to keep busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that one fills the cores that another leaves idle.
+
+    All actions have ended when this returns their results or raises the first of their errors.
+    """
+    with ThreadPoolExecutor(_MOST_CONCURRENT_ACTIONS) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in outcomes]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so that executors needn't have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

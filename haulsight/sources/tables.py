@@ -170,8 +170,8 @@ class MergeTable(_Table):
     def is_blank(self) -> bool:
         return not self.folder.has_any("step=")
 
-    def next_step(self) -> int:
-        return max(self._steps(), default=-1) + 1
+    def last_step(self) -> int | None:
+        return max(self._steps(), default=None)
 
     def has(self, step: int) -> bool:
         return any(self.folder.exists(f"step={step}{suffix}") for suffix in ("", self._COMBINED))

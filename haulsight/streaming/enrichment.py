@@ -62,9 +62,15 @@ class LogStream(BatchwiseJob):
         self.quarantine = AppendTable(spark, self.path("quarantine"), decode.REJECTION_SCHEMA)
 
     def process(self, decoded: DataFrame, batch: int) -> None:
-        enriched = self._register.enrich(decode.readings(decoded))
-        self.iot_log.append(enriched.withColumn("location", wkt_point("lon", "lat")), batch)
-        self.quarantine.append(decode.rejections(decoded), batch)
+        self.store(self.cache(decoded), batch)
+
+    def store(self, decoded: DataFrame, batch: int) -> None:
+        """Write a micro-batch's cached messages to the two tables."""
+        readings = decode.readings(decoded).withColumn("location", wkt_point("lon", "lat"))
+        self.write_all(
+            lambda: self.iot_log.append(self._register.enrich(readings), batch),
+            lambda: self.quarantine.append(decode.rejections(decoded), batch),
+        )
 
 
 class SnapshotLogStream(BatchwiseJob):
@@ -90,7 +96,7 @@ class SnapshotLogStream(BatchwiseJob):
         self.iot_log = AppendTable(spark, self.path("iot_log"), f"{STREAM_LOG_SCHEMA}, snapshot_at timestamp")
 
     def process(self, decoded: DataFrame, batch: int) -> None:
-        readings = decode.readings(decoded).withColumns(
+        readings = self.cache(decode.readings(decoded)).withColumns(
             {"snapshot_at": period_start("publish_time", self._refresh_seconds), "location": wkt_point("lon", "lat")}
         )
         key = ["id", "snapshot_at"]

@@ -12,7 +12,7 @@ from haulsight.operators.rows import latest_time
 from haulsight.plans.steps import stamped
 from haulsight.sources.tables import AppendTable, VersionedTable
 from haulsight.streaming.job import BatchwiseJob
-from haulsight.streaming.memory import LastMessages, RecentMessages
+from haulsight.streaming.memory import LastLevels, RecentMessages
 from haulsight.thresholds import THEFT_DROP
 
 _BEFORE_FIRST_BATCH = -1
@@ -29,7 +29,7 @@ class FuelTheftStream(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: float = THEFT_DROP):
         super().__init__(spark, folder)
         self.fuel_theft = AppendTable(spark, self.path("fuel_theft"), self.SCHEMA)
-        self._last = LastMessages(spark, self.path("last_messages"))
+        self._last = LastLevels(spark, self.path("last_levels"))
         self._threshold = threshold
 
     def warm_start(self, log: DataFrame) -> None:
@@ -40,18 +40,23 @@ class FuelTheftStream(BatchwiseJob):
         if self._last.is_blank():
             levels = stamped(log).where(is_finite("fuel_level"))
             as_messages = levels.withColumnsRenamed({"loaded_at": "publish_time", "log_id": "message_id"})
-            unplaced = dict.fromkeys(("lon", "lat"), F.lit(None).cast("double"))
-            self._last.remember(as_messages.withColumns(unplaced), _BEFORE_FIRST_BATCH)
+            self._last.remember(as_messages, _BEFORE_FIRST_BATCH)
 
     def process(self, decoded: DataFrame, batch: int) -> None:
-        changes = self._last.with_previous(decode.readings(decoded), batch).withColumns(
-            {
-                "fuel_diff": arrival_fuel_diff(),
-                "location": wkt_point("lon", "lat"),
-                "from_log": F.col("previous_batch") == _BEFORE_FIRST_BATCH,
-            }
+        self.watch(self.cache(decode.readings(decoded)), batch)
+
+    def watch(self, readings: DataFrame, batch: int) -> None:
+        """Store the alerts among a micro-batch's cached readings, and each machine's last level."""
+        self.write_all(
+            lambda: self._last.remember(readings, batch),
+            lambda: self.fuel_theft.append(self._alerts(readings, batch), batch),
+        )
+
+    def _alerts(self, readings: DataFrame, batch: int) -> DataFrame:
+        changes = self._last.with_previous(readings, batch).withColumn("fuel_diff", arrival_fuel_diff())
+        return changes.where(F.col("fuel_diff") < self._threshold).withColumns(
+            {"location": wkt_point("lon", "lat"), "from_log": F.col("previous_batch") == _BEFORE_FIRST_BATCH}
         )
-        self.fuel_theft.append(changes.where(F.col("fuel_diff") < self._threshold), batch)
 
 
 class FuelChangeStream(BatchwiseJob):
@@ -62,12 +67,16 @@ class FuelChangeStream(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, run: int = 1):
         super().__init__(spark, folder)
         self.fuel_changes = AppendTable(spark, self.path("fuel_changes"), self.SCHEMA)
-        self._last = LastMessages(spark, self.path("last_messages"))
+        self._last = LastLevels(spark, self.path("last_levels"))
         self._run = run
 
     def process(self, decoded: DataFrame, batch: int) -> None:
-        steps = self._last.with_previous(decode.readings(decoded), batch)
-        self.fuel_changes.append(steps.withColumns({"run": F.lit(self._run), "fuel_diff": arrival_fuel_diff()}), batch)
+        readings = self.cache(decode.readings(decoded).drop("lon", "lat"))
+        change = {"run": F.lit(self._run), "fuel_diff": arrival_fuel_diff()}
+        self.write_all(
+            lambda: self._last.remember(readings, batch),
+            lambda: self.fuel_changes.append(self._last.with_previous(readings, batch).withColumns(change), batch),
+        )
 
 
 class OrderedFuelTheftStream(BatchwiseJob):
@@ -85,22 +94,25 @@ class OrderedFuelTheftStream(BatchwiseJob):
         self.untimely = AppendTable(spark, self.path("untimely"), decode.READING_SCHEMA)
         self._recent = RecentMessages(spark, self.path("recent_messages"))
         self._waiting = VersionedTable(spark, self.path("waiting"), decode.READING_SCHEMA)
-        self._last = LastMessages(spark, self.path("last_judged"), ("timestamp", *decode.ARRIVAL_ORDER))
+        self._last = LastLevels(spark, self.path("last_judged"), ("timestamp", *decode.ARRIVAL_ORDER))
         self._threshold = threshold
         self._wait_seconds = wait_seconds
 
     def process(self, decoded: DataFrame, batch: int) -> None:
         # Micro-batches take the even step numbers, which leaves room for a flush after any of them.
         step = 2 * batch
-        readings = decode.readings(decoded)
+        readings = self.cache(decode.readings(decoded))
         deadline = plus_seconds("timestamp", self._wait_seconds)
         timely = F.col("publish_time").between(F.col("timestamp"), deadline)
-        self.untimely.append(self._recent.first_deliveries(readings.where(~timely), batch), batch)
-
+        untimely = readings.where(~timely)
         pool = self._waiting.read(before=step).unionByName(readings.where(timely))
-        due = F.coalesce(deadline < latest_time(readings, "publish_time"), F.lit(False))
-        self._judge(pool.where(due), step)
-        self._waiting.replace(pool.where(~due), step)
+        due = (deadline < latest_time(readings, "publish_time")).eqNullSafe(True)
+        self.write_all(
+            lambda: self._recent.remember(untimely, batch),
+            lambda: self.untimely.append(self._recent.first_deliveries(untimely, batch), batch),
+            lambda: self._judge(pool.where(due), step),
+            lambda: self._waiting.replace(pool.where(~due), step),
+        )
 
     def flush(self) -> None:
         """Judge the readings that are still waiting. Call this when a drained input has ended for good."""
@@ -111,6 +123,9 @@ class OrderedFuelTheftStream(BatchwiseJob):
             self._waiting.replace(waiting.limit(0), step + 1)
 
     def _judge(self, readings: DataFrame, step: int) -> None:
-        change = F.col("fuel_level") - F.col("previous_fuel_level")
-        steps = self._last.with_previous(readings, step).withColumn("fuel_diff", change)
-        self.fuel_theft.append(steps.where(F.col("fuel_diff") < self._threshold), step)
+        def alerts() -> DataFrame:
+            change = F.col("fuel_level") - F.col("previous_fuel_level")
+            steps = self._last.with_previous(readings, step).withColumn("fuel_diff", change)
+            return steps.where(F.col("fuel_diff") < self._threshold)
+
+        self.write_all(lambda: self._last.remember(readings, step), lambda: self.fuel_theft.append(alerts(), step))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulsight.operators.decode import decode
+from haulsight.session import run_concurrently
 
 TRIGGER_SECONDS = 60
 
@@ -45,7 +46,7 @@ class StreamJob(ABC):
 
 
 class BatchwiseJob(StreamJob):
-    """A job that decodes each micro-batch once and runs batch operators on it, for any number of tables."""
+    """A job that runs batch operators on each micro-batch, for any number of tables."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -56,16 +57,22 @@ class BatchwiseJob(StreamJob):
         """Handle the decoded messages of micro-batch number ``batch``."""
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` until the end of the current micro-batch. Their lineage stays, in case of a loss."""
+        """Compute ``rows`` now and keep them until the micro-batch ends. Their lineage stays, in case of a loss."""
         self._cached.append(rows.persist())
-        return rows
+        rows.count()
+        # A new DataFrame, because the plan of ``rows`` may have been made before they were cached.
+        return rows.select("*")
+
+    def write_all(self, *writes: Callable[[], None]) -> None:
+        """Make writes that depend only on this micro-batch and on what earlier ones stored."""
+        run_concurrently(self.spark, *writes)
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.foreachBatch(self._handle)
 
     def _handle(self, messages: DataFrame, batch: int) -> None:
         try:
-            self.process(self.cache(decode(messages)), batch)
+            self.process(decode(messages), batch)
         finally:
             while self._cached:
                 self._cached.pop().unpersist()

@@ -6,37 +6,34 @@ has to be remembered lies in tables. It is put in front of each micro-batch, whi
 then process on all executors. A batch reads only what earlier batches wrote, so it can be run again.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.times import plus_seconds
-from haulsight.operators.decode import ARRIVAL_ORDER
+from haulsight.operators.decode import ARRIVAL_ORDER, READING_SCHEMA
 from haulsight.operators.joins import broadcast_if_small
-from haulsight.operators.rows import last_per, latest_time
+from haulsight.operators.rows import last_per, latest_time, union_all
 from haulsight.operators.sequence import with_greatest_before, with_previous
 from haulsight.operators.slices import Slicing
 from haulsight.plans.steps import with_step_measures
 from haulsight.sources.tables import MergeTable, VersionedTable
 
-_MESSAGE_SCHEMA = (
-    "id bigint, batch bigint, publish_time timestamp, message_id bigint, "
-    "timestamp timestamp, lon double, lat double, fuel_level double"
-)
 
+class _MachineMemory(ABC):
+    """One message per machine, kept without expiry."""
 
-class _MachineMemory:
-    """One message per machine."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, _MESSAGE_SCHEMA, self._pick)
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._table = MergeTable(spark, path, f"{schema}, batch bigint", self._pick)
 
+    @abstractmethod
     def _pick(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """The row worth remembering of each machine."""
 
     def _numbered(self, readings: DataFrame, batch: int) -> DataFrame:
-        return readings.withColumn("batch", F.lit(batch).cast("bigint")).select(*self._table.schema.names)
+        return readings.withColumn("batch", F.lit(batch).cast("bigint"))
 
     def is_blank(self) -> bool:
         return self._table.is_blank()
@@ -49,44 +46,50 @@ class _MachineMemory:
         return self._table.read(before)
 
     def _behind_remembered(self, readings: DataFrame, batch: int) -> DataFrame:
-        """Remember ``readings``, and return them with what was remembered of their machines before."""
+        """``readings``, and what earlier batches left of their machines."""
 
         def of_these_machines(rows: DataFrame) -> DataFrame:
             return rows.join(broadcast_if_small(readings.select("id").distinct()), "id", "semi")
 
-        self.remember(readings, batch)
-        return self._numbered(readings, batch).unionByName(self._table.read(batch, of_these_machines))
+        return union_all([self._numbered(readings, batch), self._table.read(batch, of_these_machines)])
+
 
+class LastLevels(_MachineMemory):
+    """Each machine's last message in ``order``, with its fuel level."""
 
-class LastMessages(_MachineMemory):
-    """Each machine's last message in ``order``, kept without expiry."""
+    _SCHEMA = "id bigint, publish_time timestamp, message_id bigint, timestamp timestamp, fuel_level double"
 
     def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = ARRIVAL_ORDER):
         self._order = ("batch", *order)
-        super().__init__(spark, path)
+        super().__init__(spark, path, self._SCHEMA)
 
     def _pick(self, rows: DataFrame) -> DataFrame:
         return last_per(rows, ["id"], self._order)
 
     def with_previous(self, readings: DataFrame, batch: int) -> DataFrame:
         """Each message once, with the ``previous_`` message of its machine from this or any earlier batch."""
-        rows = self._behind_remembered(readings, batch)
         lagged = ("batch", *ARRIVAL_ORDER, "timestamp", "fuel_level")
-        steps = with_previous(rows, Slicing.plan(rows, "id", self._order), lagged, first_by="fuel_level")
+        rows = self._behind_remembered(readings, batch)
+        steps = with_previous(rows, "id", self._order, lagged, first_by="fuel_level")
         redelivered = " AND ".join(f"{name} <=> previous_{name}" for name in ARRIVAL_ORDER)
-        return steps.where((F.col("batch") == batch) & ~F.expr(redelivered))
+        return steps.where(f"batch = {batch} AND NOT ({redelivered})")
 
 
 class NewestReadings(_MachineMemory):
-    """Each machine's newest reading; of several with one timestamp, the first to arrive."""
+    """Each machine's newest reading that isn't dated in the future; of equally new ones, the first to arrive."""
 
     _ORDER = ("batch", *ARRIVAL_ORDER)
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, READING_SCHEMA)
+
     @staticmethod
     def _rank(*values: str) -> Column:
-        arrival = (F.col("batch"), F.unix_micros("publish_time"), F.col("message_id"))
-        earliness = F.struct(*(F.bitwise_not(part).alias(f"part{number}") for number, part in enumerate(arrival)))
-        return F.struct("timestamp", earliness.alias("earliness"), *values)
+        earliness = "struct(~batch, ~unix_micros(publish_time), ~message_id) AS earliness"
+        return F.expr(f"struct(timestamp, {earliness}, {', '.join(values)})")
+
+    def _numbered(self, readings: DataFrame, batch: int) -> DataFrame:
+        return super()._numbered(readings.where("timestamp <= publish_time"), batch)
 
     def _pick(self, rows: DataFrame) -> DataFrame:
         newest = F.max(self._rank(*self._ORDER, "lon", "lat", "fuel_level"))
@@ -98,12 +101,12 @@ class NewestReadings(_MachineMemory):
         Late, repeated and future-dated messages are passed over. The message that a step starts from is the
         one that set the running maximum of the timestamps, so one window finds both.
         """
-        rows = self._behind_remembered(readings.where("timestamp <= publish_time"), batch)
+        rows = self._behind_remembered(readings, batch)
         slicing = Slicing.plan(rows, "id", self._ORDER)
         sliced = slicing.assign(rows.distinct() if slicing.has_crowded_position else rows)
         values = ("lon", "lat", "fuel_level")
         compared = with_greatest_before(sliced, "id", self._ORDER, newest=self._rank(*values))
-        steps = compared.withColumns({f"previous_{name}": F.col("newest")[name] for name in ("timestamp", *values)})
+        steps = compared.withColumns({f"previous_{name}": F.col(f"newest.{name}") for name in ("timestamp", *values)})
         return with_step_measures(steps.where("timestamp > previous_timestamp").drop("newest"))
 
 
@@ -118,14 +121,15 @@ class RecentMessages:
         self._table = VersionedTable(spark, path, "message_id bigint, publish_time timestamp")
         self._horizon_seconds = horizon_seconds
 
-    def seen_before(self, deliveries: DataFrame, batch: int) -> DataFrame:
-        """Remember ``deliveries``, and return the ``message_id`` of those that earlier batches had."""
-        seen = self._table.read(before=batch)
-        known = seen.unionByName(deliveries.select(*ARRIVAL_ORDER))
+    def remember(self, deliveries: DataFrame, batch: int) -> None:
+        known = self._table.read(before=batch).unionByName(deliveries.select(*ARRIVAL_ORDER))
         horizon = plus_seconds(latest_time(known, "publish_time"), -self._horizon_seconds)
         self._table.replace(known.where(F.col("publish_time") >= horizon).distinct(), batch)
-        return seen.select("message_id")
+
+    def recall(self, before: int) -> DataFrame:
+        """The ``message_id`` of the recent messages of earlier batches."""
+        return self._table.read(before).select("message_id")
 
     def first_deliveries(self, deliveries: DataFrame, batch: int) -> DataFrame:
-        """Each message once in the life of the stream."""
-        return deliveries.distinct().join(self.seen_before(deliveries, batch), "message_id", "anti")
+        """Each message once in the life of the stream, provided that every batch is remembered."""
+        return deliveries.distinct().join(self.recall(before=batch), "message_id", "anti")

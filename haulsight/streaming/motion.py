@@ -1,5 +1,7 @@
 """Streams that follow each machine from one position to the next as its messages arrive."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +17,22 @@ from haulsight.thresholds import SPEED_LIMIT, THEFT_DROP
 
 
 class _ForwardStream(BatchwiseJob):
+    """A job on the steps between the messages that move their machine's clock forward."""
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._newest = NewestReadings(spark, self.path("newest_readings"))
 
-    def _steps(self, decoded: DataFrame, batch: int) -> DataFrame:
-        return self._newest.forward_steps(decode.readings(decoded), batch)
+    @abstractmethod
+    def _follow(self, steps: DataFrame, batch: int) -> None:
+        """Store what the steps of one micro-batch show."""
+
+    def process(self, decoded: DataFrame, batch: int) -> None:
+        readings = self.cache(decode.readings(decoded))
+        self.write_all(
+            lambda: self._newest.remember(readings, batch),
+            lambda: self._follow(self._newest.forward_steps(readings, batch), batch),
+        )
 
 
 class SpeedingStream(_ForwardStream):
@@ -33,8 +45,8 @@ class SpeedingStream(_ForwardStream):
         self.speeding = AppendTable(spark, self.path("speeding"), self.SCHEMA)
         self._threshold = threshold
 
-    def process(self, decoded: DataFrame, batch: int) -> None:
-        self.speeding.append(self._steps(decoded, batch).where(F.col("speed") > self._threshold), batch)
+    def _follow(self, steps: DataFrame, batch: int) -> None:
+        self.speeding.append(steps.where(F.col("speed") > self._threshold), batch)
 
 
 class ZoneCrossingStream(_ForwardStream):
@@ -47,12 +59,12 @@ class ZoneCrossingStream(_ForwardStream):
         self.crossings = AppendTable(spark, self.path("crossings"), self.SCHEMA)
         self._zones = ZoneIndex(load_zones())
 
-    def process(self, decoded: DataFrame, batch: int) -> None:
+    def _follow(self, steps: DataFrame, batch: int) -> None:
         ends = (
             F.struct(F.col(f"{prefix}lon").alias("lon"), F.col(f"{prefix}lat").alias("lat"), F.lit(sign).alias("sign"))
             for prefix, sign in (("", 1), ("previous_", -1))
         )
-        points = self._steps(decoded, batch).select("message_id", "id", "timestamp", F.inline(F.array(*ends)))
+        points = steps.select("message_id", "id", "timestamp", F.inline(F.array(*ends)))
         crossings = (
             self._zones.join(points)
             .groupBy("message_id", "zone_id", "id", "timestamp", "kind")
@@ -79,12 +91,12 @@ class GetawayStream(_ForwardStream):
         )
         self._within_seconds = within_seconds
 
-    def process(self, decoded: DataFrame, batch: int) -> None:
+    def _follow(self, steps: DataFrame, batch: int) -> None:
         is_theft, is_speeding = F.col("fuel_diff") < THEFT_DROP, F.col("speed") > SPEED_LIMIT
-        new = self._steps(decoded, batch).where(is_theft | is_speeding).select(*self._unpaired.schema.names, "speed")
+        new = steps.where(is_theft | is_speeding).select(*self._unpaired.schema.names, "speed")
         alerts = union_all([new, self._unpaired.read(before=batch)])
 
-        speeding = F.struct(F.col("timestamp").alias("speeding_at"), F.col("message_id").alias("speeding_message_id"), "speed")
+        speeding = F.expr("struct(timestamp AS speeding_at, message_id AS speeding_message_id, speed)")
         later = Window.partitionBy("id", "block").orderBy(F.desc("micros")).rowsBetween(Window.unboundedPreceding, -1)
         followed = into_blocks(alerts, look_ahead=self._within_seconds).withColumn(
             "partner", F.min(F.when(is_speeding, speeding)).over(later)
@@ -92,9 +104,12 @@ class GetawayStream(_ForwardStream):
         thefts = self.cache(out_of_blocks(followed).where(is_theft).drop("speed"))
 
         deadline = plus_seconds("timestamp", self._within_seconds)
-        paired = F.coalesce(F.col("partner.speeding_at") <= deadline, F.lit(False))
+        paired = (F.col("partner.speeding_at") <= deadline).eqNullSafe(True)
         pairs = thefts.where(paired).withColumnsRenamed({"message_id": "theft_message_id", "timestamp": "theft_at"})
-        self.getaways.append(pairs.select("*", "partner.*"), batch)
-
-        clocks = self._newest.recall(before=batch + 1).select("id", F.col("timestamp").alias("machine_clock"))
-        self._unpaired.replace(thefts.where(~paired).join(clocks, "id").where(F.col("machine_clock") < deadline), batch)
+        # A theft stays on the list until a batch begins with its machine's clock past the deadline.
+        clocks = self._newest.recall(before=batch).select("id", F.col("timestamp").alias("machine_clock"))
+        expired = (F.col("machine_clock") >= deadline).eqNullSafe(True)
+        self.write_all(
+            lambda: self.getaways.append(pairs.select("*", "partner.*"), batch),
+            lambda: self._unpaired.replace(thefts.where(~paired).join(clocks, "id", "left").where(~expired), batch),
+        )

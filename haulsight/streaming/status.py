@@ -9,7 +9,7 @@ from haulsight.operators import decode
 from haulsight.operators.rows import last_per, latest_time
 from haulsight.sources.tables import AppendTable, MergeTable
 from haulsight.streaming.job import BatchwiseJob, StreamJob
-from haulsight.streaming.memory import LastMessages
+from haulsight.streaming.memory import LastLevels
 
 
 def _newest(readings: DataFrame) -> DataFrame:
@@ -51,15 +51,17 @@ class SilenceStream(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, silence_seconds: int = 1800):
         super().__init__(spark, folder)
         self.silences = AppendTable(spark, self.path("silences"), self.SCHEMA)
-        self._last = LastMessages(spark, self.path("last_messages"))
+        self._last = LastLevels(spark, self.path("last_levels"))
         self._silence_seconds = silence_seconds
 
     def process(self, decoded: DataFrame, batch: int) -> None:
+        readings = self.cache(decode.readings(decoded).drop("lon", "lat"))
+        self._last.remember(readings, batch)
         columns = ("message_id", "publish_time", "fuel_level")
-        steps = self._last.with_previous(decode.readings(decoded), batch)
+        steps = self._last.with_previous(readings, batch)
         broken = steps.where(F.col("publish_time") > plus_seconds("previous_publish_time", self._silence_seconds))
-        unanswered = self._last.recall(before=batch + 1)
-        last_words = unanswered.select("id", *columns).union(broken.select("id", *(f"previous_{name}" for name in columns)))
+        unanswered = self._last.recall(before=batch + 1).select("id", *columns)
+        last_words = unanswered.union(broken.select("id", *(f"previous_{name}" for name in columns)))
 
         alert_at = plus_seconds("publish_time", self._silence_seconds)
         due = alert_at < latest_time(unanswered, "publish_time")

@@ -86,8 +86,12 @@ class LowFuelStream(BatchwiseJob):
         )
 
     def process(self, decoded: DataFrame, batch: int) -> None:
-        messages = self._recent.first_deliveries(decode.readings(decoded).drop("lon", "lat"), batch)
-        self._minutes.merge(_as_level_summaries(messages).withColumn("minute", period_start("timestamp", MINUTE)), batch)
+        readings = self.cache(decode.readings(decoded).drop("lon", "lat"))
+        messages = _as_level_summaries(self._recent.first_deliveries(readings, batch))
+        self.write_all(
+            lambda: self._recent.remember(readings, batch),
+            lambda: self._minutes.merge(messages.withColumn("minute", period_start("timestamp", MINUTE)), batch),
+        )
 
     def low_fuel(self, below: float = 30.0, window_minutes: int = 5, min_messages: int = 4) -> DataFrame:
         sliding = self._minutes.read().withColumn("window", F.window("minute", f"{window_minutes} minutes", "1 minute"))
@@ -116,10 +120,14 @@ class WorkSessionStream(BatchwiseJob):
         )
 
     def process(self, decoded: DataFrame, batch: int) -> None:
-        messages = self._recent.first_deliveries(decode.readings(decoded).drop("lon", "lat"), batch)
+        readings = self.cache(decode.readings(decoded).drop("lon", "lat"))
+        messages = _as_level_summaries(self._recent.first_deliveries(readings, batch))
         time = F.col("timestamp")
         span = {"period": period_number(time, self._pause_seconds), "started_at": time, "ended_at": time}
-        self._periods.merge(_as_level_summaries(messages).withColumns(span), batch)
+        self.write_all(
+            lambda: self._recent.remember(readings, batch),
+            lambda: self._periods.merge(messages.withColumns(span), batch),
+        )
 
     def sessions(self) -> DataFrame:
         by_day = self._periods.read().withColumn(SLICE, period_number("started_at", DAY))
@@ -151,14 +159,19 @@ class FlowMetricsStream(BatchwiseJob):
         )
 
     def process(self, decoded: DataFrame, batch: int) -> None:
-        self._report(batch, *decoded.agg(F.count("*"), F.count_if(~F.col("valid"))).first())
         delay = F.when(F.col("valid"), F.unix_seconds("publish_time") - F.unix_seconds("timestamp"))
-        messages = decoded.groupBy("message_id").agg(
+        deliveries = self.cache(decoded.select(*decode.ARRIVAL_ORDER, "valid", "payload_bytes", delay.alias("delay")))
+        messages = deliveries.groupBy("message_id").agg(
             period_start(F.min("publish_time"), MINUTE).alias("minute_start"),
             F.count("*").alias("deliveries"),
             F.count_if(~F.col("valid")).alias("rejected"),
             F.sum("payload_bytes").alias("payload_bytes"),
-            F.max(delay).alias("max_delay_seconds"),
+            F.max("delay").alias("max_delay_seconds"),
+        )
+        counted_before = self._recent.recall(before=batch).withColumn("messages", F.lit(0).cast("bigint"))
+        counted = messages.join(counted_before, "message_id", "left").fillna({"messages": 1})
+        self.write_all(
+            lambda: self._recent.remember(deliveries, batch),
+            lambda: self.minutes.merge(counted, batch),
+            lambda: self._report(batch, *deliveries.agg(F.count("*"), F.count_if(~F.col("valid"))).first()),
         )
-        counted_before = self._recent.seen_before(decoded, batch).withColumn("messages", F.lit(0).cast("bigint"))
-        self.minutes.merge(messages.join(counted_before, "message_id", "left").fillna({"messages": 1}), batch)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulsight.operators import decode
 from haulsight.plans import speeding
 from haulsight.plans.register import enrich
 from haulsight.streaming.enrichment import REFRESH_SECONDS, LogStream, as_batch_log
@@ -23,14 +24,16 @@ class TelemetryStream(BatchwiseJob):
         threshold: float = THEFT_DROP,
     ):
         super().__init__(spark, folder)
-        log = LogStream(spark, folder, load_equipment, refresh_seconds)
-        theft = FuelTheftStream(spark, folder, threshold)
-        self._branches = (log, theft)
-        self.iot_log, self.quarantine, self.fuel_theft = log.iot_log, log.quarantine, theft.fuel_theft
+        self._log = LogStream(spark, folder, load_equipment, refresh_seconds)
+        self._theft = FuelTheftStream(spark, folder, threshold)
+        self.iot_log, self.quarantine, self.fuel_theft = self._log.iot_log, self._log.quarantine, self._theft.fuel_theft
 
     def process(self, decoded: DataFrame, batch: int) -> None:
-        for branch in self._branches:
-            branch.process(decoded, batch)
+        decoded = self.cache(decoded)
+        self.write_all(
+            lambda: self._log.store(decoded, batch),
+            lambda: self._theft.watch(decode.readings(decoded), batch),
+        )
 
 
 def run_end_to_end(
