@@ -147,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--once", action="store_true", help="process what is there and stop")
     stream.add_argument("--trigger-seconds", type=int, default=TRIGGER_SECONDS)
 
-    command("end-to-end", _run_end_to_end, "drain the telemetry stream, then rebuild its speeding table", reads_messages)
+    command("end-to-end", _run_end_to_end, "drain the main stream, then rebuild its speeding table", reads_messages)
 
     daily = command("daily", _run_daily, "make one day's run of a daily job", reads_log)
     daily.add_argument("job", choices=DAILY_JOBS)

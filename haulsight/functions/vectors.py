@@ -1,43 +1,40 @@
-"""Points as ``struct<x, y, z>`` in metres from the centre of the earth.
+"""Points as ``struct<x, y, z>`` in metres from the centre of the earth. Arguments are column names.
 
 A grid on these coordinates has no seam at the date line and no crowding at the poles.
 """
 
 import math
-from collections.abc import Callable
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulsight.functions.geo import EARTH_RADIUS_METRES, HALF_CIRCUMFERENCE_METRES
-from haulsight.functions.numbers import ColumnOrName, column
 
 AXES = ("x", "y", "z")
 
 
-def _per_axis(combine: Callable[..., Column], *points: ColumnOrName) -> list[Column]:
-    points = [column(point) for point in points]
-    return [combine(*(point[axis] for point in points)) for axis in AXES]
+def _point(formula: str) -> Column:
+    """The point whose coordinates ``formula`` gives, with ``#`` standing for the axis."""
+    return F.expr("struct(" + ", ".join(f"{formula} AS #".replace("#", axis) for axis in AXES) + ")")
 
 
-def _point(parts) -> Column:
-    return F.struct(*(part.alias(axis) for axis, part in zip(AXES, parts)))
+def _sum(formula: str) -> str:
+    return " + ".join(formula.replace("#", axis) for axis in AXES)
 
 
-def _length(parts: list[Column]) -> Column:
-    return F.sqrt(reduce(add, (part * part for part in parts)))
+def _length(formula: str) -> Column:
+    return F.sqrt(F.expr(_sum(f"({formula}) * ({formula})")))
 
 
-def from_degrees(lon: ColumnOrName, lat: ColumnOrName) -> Column:
-    lon, lat = F.radians(lon), F.radians(lat)
-    from_axis = F.cos(lat) * EARTH_RADIUS_METRES
-    return _point((from_axis * F.cos(lon), from_axis * F.sin(lon), F.sin(lat) * EARTH_RADIUS_METRES))
+def from_degrees(lon: str, lat: str) -> Column:
+    radius = f"{EARTH_RADIUS_METRES}d"
+    from_axis = f"cos(radians({lat})) * {radius}"
+    x, y = f"{from_axis} * cos(radians({lon}))", f"{from_axis} * sin(radians({lon}))"
+    return F.expr(f"struct({x} AS x, {y} AS y, sin(radians({lat})) * {radius} AS z)")
 
 
-def to_degrees(point: ColumnOrName) -> dict[str, Column]:
-    x, y, z = (column(point)[axis] for axis in AXES)
+def to_degrees(point: str) -> dict[str, Column]:
+    x, y, z = (f"{point}.{axis}" for axis in AXES)
     return {"lon": F.degrees(F.atan2(y, x)), "lat": F.degrees(F.atan2(z, F.hypot(x, y)))}
 
 
@@ -47,46 +44,55 @@ def chord_metres(arc_metres: float) -> float:
     return 2 * EARTH_RADIUS_METRES * math.sin(half_angle)
 
 
-def distance(point: ColumnOrName, other: ColumnOrName) -> Column:
-    return _length(_per_axis(lambda here, there: here - there, point, other))
+def distance(point: str, other: str) -> Column:
+    return _length(f"{point}.# - {other}.#")
 
 
-def between(start: ColumnOrName, end: ColumnOrName, share: Column) -> Column:
+def between(start: str, end: str, share: str) -> Column:
     """The point ``share`` of the way from ``start`` to ``end``."""
-    return _point(_per_axis(lambda first, last: first + (last - first) * share, start, end))
+    return _point(f"{start}.# + ({end}.# - {start}.#) * {share}")
 
 
-def nearest_share(point: ColumnOrName, start: ColumnOrName, end: ColumnOrName) -> Column:
+def nearest_share(point: str, start: str, end: str) -> Column:
     """How far along the line from ``start`` to ``end``, from 0 to 1, it comes nearest to ``point``."""
-    along = reduce(add, _per_axis(lambda at, first, last: (at - first) * (last - first), point, start, end))
-    squared_length = reduce(add, _per_axis(lambda first, last: (last - first) * (last - first), start, end))
-    return F.least(F.greatest(F.try_divide(along, squared_length), F.lit(0.0)), F.lit(1.0))
+    along = _sum(f"({point}.# - {start}.#) * ({end}.# - {start}.#)")
+    squared_length = _sum(f"({end}.# - {start}.#) * ({end}.# - {start}.#)")
+    return F.expr(f"least(greatest(try_divide({along}, {squared_length}), 0), 1)")
 
 
-def grid_cell(point: ColumnOrName, side: float) -> Column:
+def grid_cell(point: str, side: float) -> Column:
     """The indices of the cube of that side which holds the point."""
-    return _point(_per_axis(lambda value: F.floor(value / side), point))
+    return _point(f"floor({point}.# / {side}d)")
 
 
-def low_corner(point: ColumnOrName) -> Column:
+def grid_cells_around(corner: str, opposite: str, axis: str, margin: float, side: float) -> Column:
+    """The indices along one axis of the cubes that come within ``margin`` of the box with these corners."""
+    ends = f"{corner}.{axis}, {opposite}.{axis}"
+    first, last = f"(least({ends}) - {margin}d) / {side}d", f"(greatest({ends}) + {margin}d) / {side}d"
+    return F.expr(f"sequence(floor({first}), floor({last}))")
+
+
+def low_corner(point: str) -> Column:
     """Aggregate: the low corner of the points' bounding box."""
-    return _point(_per_axis(F.min, point))
+    return _point(f"min({point}.#)")
 
 
-def high_corner(point: ColumnOrName) -> Column:
+def high_corner(point: str) -> Column:
     """Aggregate: the high corner of the points' bounding box."""
-    return _point(_per_axis(F.max, point))
+    return _point(f"max({point}.#)")
 
 
-def gap_between(low: ColumnOrName, high: ColumnOrName, other_low: ColumnOrName, other_high: ColumnOrName) -> Column:
+def gap_between(low: str, high: str, other_low: str, other_high: str) -> Column:
     """The least distance between two boxes."""
+    return _length(f"greatest({low}.# - {other_high}.#, {other_low}.# - {high}.#, 0)")
 
-    def gap(start: Column, end: Column, other_start: Column, other_end: Column) -> Column:
-        return F.greatest(start - other_end, other_start - end, F.lit(0.0))
 
-    return _length(_per_axis(gap, low, high, other_low, other_high))
+def farthest_corner(point: str, low: str, high: str) -> Column:
+    """The greatest distance from a point to anything in a box."""
+    return _length(f"greatest({point}.# - {low}.#, {high}.# - {point}.#)")
 
 
-def farthest_corner(point: ColumnOrName, low: ColumnOrName, high: ColumnOrName) -> Column:
-    """The greatest distance from a point to anything in a box."""
-    return _length(_per_axis(lambda at, start, end: F.greatest(at - start, end - at), point, low, high))
+def any_within(points: str, others: str, metres: float) -> Column:
+    """Whether some point of one array is at most ``metres`` from some point of another."""
+    squared = _sum("(one.# - other.#) * (one.# - other.#)")
+    return F.expr(f"exists({points}, one -> exists({others}, other -> sqrt({squared}) <= {metres}d))")

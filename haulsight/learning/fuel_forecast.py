@@ -27,9 +27,8 @@ def _features() -> Column:
     def shrunk(value: str, seconds: str) -> Column:
         return F.col(value) / (F.col(seconds) + _PRIOR_SECONDS)
 
-    return feature_vector(
-        shrunk(f"{span}_{value}", f"{span}_seconds") for span in ("lifetime", "recent") for value in ("change", "seconds")
-    )
+    spans, values = ("lifetime", "recent"), ("change", "seconds")
+    return feature_vector(shrunk(f"{span}_{value}", f"{span}_seconds") for span in spans for value in values)
 
 
 def gauge_history(log: DataFrame) -> DataFrame:
@@ -41,7 +40,8 @@ def gauge_history(log: DataFrame) -> DataFrame:
             "seconds": F.when(ordinary, F.col("seconds")).otherwise(0),
         }
     )
-    totals = with_running_sums(steps, "id", ["timestamp"], lifetime_change=F.col("change"), lifetime_seconds=F.col("seconds"))
+    lifetime = {"lifetime_change": F.col("change"), "lifetime_seconds": F.col("seconds")}
+    totals = with_running_sums(steps, "id", ["timestamp"], **lifetime)
 
     last_chance = HORIZON_SECONDS + _TOLERANCE_SECONDS
     recent, ahead = seconds_frame(-HORIZON_SECONDS, 0), seconds_frame(HORIZON_SECONDS, last_chance)
@@ -52,9 +52,7 @@ def gauge_history(log: DataFrame) -> DataFrame:
         "actual_at": F.first("timestamp").over(ahead),
     }
     blocks = into_blocks(totals, look_back=HORIZON_SECONDS, look_ahead=last_chance).withColumns(around)
-    return out_of_blocks(blocks).select(
-        "log_id", "id", "timestamp", "fuel_level", "lifetime_change", "lifetime_seconds", *around
-    )
+    return out_of_blocks(blocks).select("log_id", "id", "timestamp", "fuel_level", *lifetime, *around)
 
 
 def predict(history: DataFrame, folder: str) -> DataFrame:

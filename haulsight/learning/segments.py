@@ -10,6 +10,8 @@ from haulsight.learning.common import feature_vector
 from haulsight.plans.steps import burn_steps
 from haulsight.session import materialize
 
+_MEASURES = ("mean_speed", "burn_per_hour")
+
 
 def machine_usage(log: DataFrame) -> DataFrame:
     """Each machine's mean speed and burn per hour in ordinary operation."""
@@ -20,7 +22,7 @@ def machine_usage(log: DataFrame) -> DataFrame:
 
 
 def _with_vector(usage: DataFrame) -> DataFrame:
-    return usage.withColumn("usage", feature_vector(map(F.col, ("mean_speed", "burn_per_hour"))))
+    return usage.withColumn("usage", feature_vector(map(F.col, _MEASURES)))
 
 
 def _segmented(usage: DataFrame, model: PipelineModel) -> DataFrame:
@@ -33,9 +35,12 @@ def assign(usage: DataFrame, folder: str) -> DataFrame:
 
 
 def train(log: DataFrame, folder: str, segments: int = 4) -> DataFrame:
-    """Cluster the machines with k-means, and store the scaling and the centres in the new ``folder``."""
+    """Cluster the machines with k-means, and store the scaling and the centres in the new ``folder``.
+
+    If no two machines differ there is nothing to cluster: all are in segment 0, and no model is stored.
+    """
     usage = materialize(machine_usage(log))
-    if usage.isEmpty():
+    if not usage.agg(F.min(F.struct(*_MEASURES)) != F.max(F.struct(*_MEASURES))).first()[0]:
         return usage.withColumn("segment", F.lit(0))
     scaler = StandardScaler(inputCol="usage", outputCol="features", withMean=True)
     clusterer = KMeans(k=segments, predictionCol="segment", seed=0, maxIter=100, tol=1e-3)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions.fuel import gauge_in_range
 from haulsight.learning.common import Trained, feature_vector, is_held_out, report_quality
-from haulsight.operators.rows import last_per
-from haulsight.plans.fuel_theft import theft_alerts, with_followers
+from haulsight.plans.fuel_theft import latest_verdicts, theft_alerts, with_followers
 from haulsight.session import materialize
 from haulsight.thresholds import MAX_GAP_SECONDS, MOVING_SPEED, PLAUSIBLE_SPEED, THEFT_DROP
 
@@ -52,12 +51,12 @@ def train(log: DataFrame, reviews: DataFrame, folder: str) -> Trained:
 
     Without both kinds of verdict to learn from there is no model, and every score is 0.5.
     """
-    verdicts = last_per(reviews.where("is_theft IS NOT NULL"), ["log_id"], ["reviewed_at", "review_id"])
-    labels = verdicts.select("log_id", F.col("is_theft").alias("label"))
+    labels = latest_verdicts(reviews).withColumnRenamed("is_theft", "label")
     roles = {"held_out": is_held_out("log_id"), "outcome": F.col("label").cast("double")}
     alerts = materialize(alert_features(log).join(labels, "log_id", "left").withColumns(roles))
     labelled = alerts.where("label IS NOT NULL")
-    sizes = {(held_out, label): size for held_out, label, size in labelled.groupBy("held_out", "label").count().collect()}
+    classes = labelled.groupBy("held_out", "label").count().collect()
+    sizes = {(held_out, label): size for held_out, label, size in classes}
 
     if {(False, True), (False, False)} <= sizes.keys():
         learner = LogisticRegression(labelCol="outcome", regParam=0.01, tol=1e-4)

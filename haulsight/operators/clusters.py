@@ -1,13 +1,13 @@
 """Single-linkage clusters of points, found on a grid instead of among all pairs (Gunawan, 2013)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions import vectors
 from haulsight.operators.graph import connected_components
 from haulsight.operators.joins import broadcast_if_small, lookup
 from haulsight.operators.proximity import SLACK_METRES, NeighbourSearch, into_cells
-from haulsight.session import materialize
+from haulsight.session import materialize, run_concurrently
 
 # Just under 1 / sqrt(3) of the linking distance, so that any two points of a cell are linked.
 _CELL_SHARE = 0.577
@@ -52,11 +52,7 @@ def _nearby_cells(cells: DataFrame, metres: float, block: float) -> DataFrame:
     guests = into_cells(cells.select(F.struct("*").alias("guest")), "block", "guest.low", "guest.high", margin, block)
     in_reach = vectors.gap_between("home.low", "home.high", "guest.low", "guest.high") <= _reach(metres)
     pairs = homes.join(guests, "block").where((F.col("home.node") < F.col("guest.node")) & in_reach)
-    surely_linked = vectors.chord_metres(metres) - SLACK_METRES
-
-    def is_linked_to_guest(spot: Column) -> Column:
-        return F.exists("guest.outposts", lambda other: vectors.distance(spot, other) <= surely_linked)
-
+    surely_linked = vectors.any_within("home.outposts", "guest.outposts", vectors.chord_metres(metres) - SLACK_METRES)
     return pairs.select(
         F.col("home.node").alias("start"),
         F.col("home.tile").alias("start_tile"),
@@ -64,7 +60,7 @@ def _nearby_cells(cells: DataFrame, metres: float, block: float) -> DataFrame:
         F.col("guest.tile").alias("end_tile"),
         F.struct("home.low", "home.high").alias("start_box"),
         F.struct("guest.low", "guest.high").alias("end_box"),
-        F.exists("home.outposts", is_linked_to_guest).alias("settled"),
+        surely_linked.alias("settled"),
     )
 
 
@@ -79,5 +75,8 @@ def _links(nearby: DataFrame, members: DataFrame, metres: float) -> DataFrame:
         in_reach = members.join(doubtful, F.col("node") == F.col(end)).where(gap <= _reach(metres))
         return materialize(in_reach.select(*link, "lon", "lat", F.col("node").alias("owner")).distinct())
 
-    found = NeighbourSearch(metres, on=["start", "end"]).pairs(facing("start", "end_box"), facing("end", "start_box"))
+    probes, targets = run_concurrently(
+        members.sparkSession, lambda: facing("start", "end_box"), lambda: facing("end", "start_box")
+    )
+    found = NeighbourSearch(metres, on=["start", "end"]).pairs(probes, targets)
     return nearby.where("settled").select(*link).unionByName(found.select("probe.*").select(*link).distinct())

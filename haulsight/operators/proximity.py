@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from haulsight.functions import vectors
 from haulsight.functions.geo import great_circle_metres
-from haulsight.functions.numbers import ColumnOrName, column, floor_divide
+from haulsight.functions.numbers import floor_divide
 from haulsight.functions.times import MICROS
 from haulsight.operators.joins import broadcast_if_small
 from haulsight.operators.rows import union_all
@@ -22,19 +22,14 @@ from haulsight.session import CELL_POINTS, materialize
 # Rounding in Cartesian metres is a thousand times less than this, so pruning never loses a pair.
 SLACK_METRES = 1e-5
 
-_CELL_RADII = 4
 _SPLIT = 4
 _SMALLEST_BOX_METRES = 1e-3
 
 
-def into_cells(
-    rows: DataFrame, name: str, corner: ColumnOrName, opposite: ColumnOrName, margin: float, side: float
-) -> DataFrame:
+def into_cells(rows: DataFrame, name: str, corner: str, opposite: str, margin: float, side: float) -> DataFrame:
     """Copy each row into every grid cell, as ``name``, that comes within ``margin`` of the box with these corners."""
     for axis in vectors.AXES:
-        ends = (column(corner)[axis], column(opposite)[axis])
-        span = F.sequence(F.floor((F.least(*ends) - margin) / side), F.floor((F.greatest(*ends) + margin) / side))
-        rows = rows.withColumn(axis, F.explode(span))
+        rows = rows.withColumn(axis, F.explode(vectors.grid_cells_around(corner, opposite, axis, margin, side)))
     return rows.withColumn(name, F.struct(*vectors.AXES)).drop(*vectors.AXES)
 
 
@@ -56,6 +51,8 @@ class NeighbourSearch:
     Probes and targets have ``lon``, ``lat`` and ``owner``; probes also need columns that make them unique.
     Only rows that agree on the ``on`` columns meet and, if ``seconds`` is given, only those whose
     ``timestamp`` differs by at most that. With ``counting``, all targets in range are accounted for as well.
+    The search starts from cells ``cell_radii`` radii wide: wider cells mean fewer copies of each probe but
+    more candidates for it.
     """
 
     radius: float
@@ -63,6 +60,14 @@ class NeighbourSearch:
     on: Sequence[str] = ()
     seconds: int | None = None
     counting: bool = False
+    cell_radii: int = 4
+
+    def near_any(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """The targets that share a cell with some probe. When probes are rare, search these instead of all."""
+        node = [*self.on, "period", "cell"]
+        visited = materialize(self._place_probes(probes, self._side).select(*node).distinct())
+        kept = self._place_targets(targets, self._side).join(broadcast_if_small(visited), node, "semi")
+        return kept.select("target.*").select(*targets.columns)
 
     def pairs(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         """Pairs in range: the structs ``probe`` and ``target``, ``metres`` and ``weight``.
@@ -72,7 +77,7 @@ class NeighbourSearch:
         Both inputs are read more than once, so they should be cheap or materialized.
         """
         limit = CELL_POINTS.get(probes.sparkSession)
-        side = _CELL_RADII * self._reach
+        side = self._side
         searching, points = self._place_probes(probes, side), self._place_targets(targets, side)
         node = [*self.on, "period", "cell"]
         found = []
@@ -105,6 +110,10 @@ class NeighbourSearch:
     def _reach(self) -> float:
         return vectors.chord_metres(self.radius) + SLACK_METRES
 
+    @property
+    def _side(self) -> float:
+        return self.cell_radii * self._reach
+
     @property
     def _micros(self) -> int:
         return (self.seconds or 0) * MICROS

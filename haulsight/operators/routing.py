@@ -4,48 +4,59 @@ import heapq
 from collections import defaultdict
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from haulsight.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The four ways from one segment to another: which end of the first is left, and which end of the second is entered.
+WAYS = (("start", "start"), ("start", "end"), ("end", "start"), ("end", "end"))
+
 
 def _distances(roads: dict, origin: int, goals: set, limit: float) -> dict:
-    """Dijkstra's search from ``origin``, ended once all ``goals`` are settled or ``limit`` is passed."""
-    settled, missing, queue = {}, set(goals), [(0.0, origin)]
-    while queue and missing:
+    """Dijkstra's search from ``origin``, ended once all ``goals`` are found or ``limit`` is passed."""
+    found, settled, queue = {}, set(), [(0.0, origin)]
+    while queue and len(found) < len(goals):
         metres, node = heapq.heappop(queue)
         if node not in settled and metres <= limit:
-            settled[node] = metres
-            missing.discard(node)
+            settled.add(node)
+            if node in goals:
+                found[node] = metres
             for neighbour, length in roads[node]:
-                heapq.heappush(queue, (metres + length, neighbour))
-    return settled
+                if neighbour not in settled:
+                    heapq.heappush(queue, (metres + length, neighbour))
+    return found
 
 
 def route_lengths(requests: DataFrame, segments: DataFrame, limit: float) -> DataFrame:
-    """The ``metres`` of the shortest way from each ``origin`` node to its ``goal``; null if over ``limit``.
+    """Add to each request the length of each of the ``WAYS``, such as ``start_end``; null if over ``limit``.
 
-    ``requests`` are distinct and have the ``tile`` of their origin. ``segments`` (two-way, with ``start``,
-    ``end`` and ``metres``) are listed under every ``tile`` within ``limit`` of them. So a task's input is bounded
-    by the area of a tile, however many tracks asked for the same way.
+    ``requests`` are distinct pairs of ``from_segment`` and ``to_segment``, with the ``tile`` of the first.
+    ``segments`` are two-way, have ``segment_id``, ``start``, ``end`` and ``metres``, and are listed under every
+    ``tile`` within ``limit`` of them. So the area of a tile bounds a task's input, however busy its roads are.
     """
 
     def route_tile(wanted: pa.Table, nearby: pa.Table) -> pa.Table:
-        roads, goals = defaultdict(list), defaultdict(set)
-        for start, end, metres in zip(*(nearby[name].to_pylist() for name in ("start", "end", "metres"))):
-            roads[start].append((end, metres))
-            roads[end].append((start, metres))
-        pairs = list(zip(wanted["origin"].to_pylist(), wanted["goal"].to_pylist()))
-        for origin, goal in pairs:
-            goals[origin].add(goal)
-        lengths = {}
-        for origin, its_goals in goals.items():
-            found = _distances(roads, origin, its_goals, limit)
-            lengths.update(((origin, goal), found.get(goal)) for goal in its_goals)
-        metres = pa.array([lengths[pair] for pair in pairs], pa.float64())
-        return wanted.select(["origin", "goal"]).append_column("metres", metres)
-
-    tiles = requests.groupBy("tile").cogroup(segments.groupBy("tile"))
-    return tiles.applyInArrow(route_tile, "origin bigint, goal bigint, metres double")
+        segment_by_id = {segment["segment_id"]: segment for segment in nearby.to_pylist()}
+        roads = defaultdict(list)
+        for segment in segment_by_id.values():
+            roads[segment["start"]].append((segment["end"], segment["metres"]))
+            roads[segment["end"]].append((segment["start"], segment["metres"]))
+
+        wanted = wanted.drop_columns("tile").filter(pc.is_in(wanted["to_segment"], nearby["segment_id"]))
+        firsts, seconds = ([segment_by_id[key] for key in wanted[name].to_pylist()] for name in wanted.column_names)
+        goals = defaultdict(set)
+        for first, second in zip(firsts, seconds):
+            for leave, enter in WAYS:
+                goals[first[leave]].add(second[enter])
+        found = {origin: _distances(roads, origin, its_goals, limit) for origin, its_goals in goals.items()}
+        for leave, enter in WAYS:
+            metres = [found[first[leave]].get(second[enter]) for first, second in zip(firsts, seconds)]
+            wanted = wanted.append_column(f"{leave}_{enter}", pa.array(metres, pa.float64()))
+        return wanted
+
+    lengths = ", ".join(f"{leave}_{enter} double" for leave, enter in WAYS)
+    tiles = requests.select("tile", "from_segment", "to_segment").groupBy("tile").cogroup(segments.groupBy("tile"))
+    return tiles.applyInArrow(route_tile, f"from_segment bigint, to_segment bigint, {lengths}")

@@ -4,14 +4,22 @@ The results equal those of a window over the whole key; see :mod:`haulsight.oper
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulsight.operators.rows import first_per
 from haulsight.operators.slices import ECHO, SLICE, RowWise, Slicing, unchanged
 
 
+def _one_per_position(rows: DataFrame, position: Sequence[str], first_by: str | None) -> DataFrame:
+    """Each column is picked by an aggregate of its own, so that Spark can drop those that nothing uses."""
+    rest = [name for name in rows.columns if name not in position]
+    picks = ((F.min_by(name, first_by) if first_by else F.any_value(name)).alias(name) for name in rest)
+    return rows.groupBy(*position).agg(*picks).select(*rows.columns) if rest else rows.distinct()
+
+
 def with_previous(
     rows: DataFrame,
     key: str,
@@ -33,14 +41,12 @@ def with_previous(
     come from a few files.
     """
     slicing = Slicing.plan(rows, key, order, keep)
-    tie_break = [first_by] if first_by else []
-    rows = first_per(keep(rows), [key, *order], tie_break) if slicing.has_crowded_position else keep(rows)
+    rows = _one_per_position(keep(rows), [key, *order], first_by) if slicing.has_crowded_position else keep(rows)
     sliced = derive(slicing.shuffle(slicing.assign_with_echoes(rows)))
 
-    window = Window.partitionBy(key, SLICE).orderBy(*order, *tie_break)
+    window = Window.partitionBy(key, SLICE).orderBy(*order, *([first_by] if first_by else []))
     if first_by:
-        position = F.struct(*order)
-        repeated = position.eqNullSafe(F.lag(position).over(window))
+        repeated = reduce(and_, (F.col(name).eqNullSafe(F.lag(name).over(window)) for name in order))
         sliced = sliced.withColumn("repeated", repeated).where("NOT repeated")
     lagged = sliced.withColumns({f"previous_{name}": F.lag(name).over(window) for name in columns})
     return lagged.where(~F.col(ECHO)).drop(ECHO, "repeated")

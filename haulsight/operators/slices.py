@@ -87,7 +87,7 @@ class Slicing:
         """Add ``slice``, and repeat the last row of each slice in the next one with ``echo`` set."""
         if not self.cuts:
             return rows.withColumns({SLICE: F.lit(0), ECHO: F.lit(False)})
-        copies = F.expr("explode(if(position = get(cuts, slice - 1), array(false, true), array(false)))")
+        copies = F.expr("explode(if(slice_position = get(slice_cuts, slice - 1), array(false, true), array(false)))")
         echoed = self._search(rows).withColumn(ECHO, copies)
         return echoed.select(*rows.columns, F.expr("slice + int(echo)").alias(SLICE), ECHO)
 
@@ -96,7 +96,7 @@ class Slicing:
         return sliced.repartition(self.key, SLICE) if self.cuts else sliced.repartition(self.key)
 
     def _search(self, rows: DataFrame) -> DataFrame:
-        """Set ``slice`` to one more than the number of ``cuts`` before the row's ``position``.
+        """Set ``slice`` to one more than the number of cuts before the row's position.
 
         This is a binary search with one projection per halving, which keeps it in generated code.
         """
@@ -105,13 +105,13 @@ class Slicing:
         is_cut_key = F.xxhash64(self.key).isin(sorted({cut[0] for cut in self.cuts}))
         rows = rows.withColumns(
             {
-                "cuts": F.from_json(F.lit(records), ArrayType(rows.select(parts).schema)),
-                "position": F.when(is_cut_key, F.struct(*parts)),
+                "slice_cuts": F.from_json(F.lit(records), ArrayType(rows.select(parts).schema)),
+                "slice_position": F.when(is_cut_key, F.struct(*parts)),
                 SLICE: is_cut_key.cast("int"),
             }
         )
         for power in reversed(range(len(self.cuts).bit_length())):
             stride = 2**power
-            is_beyond = f"position > get(cuts, slice + {stride - 2})"
+            is_beyond = f"slice_position > get(slice_cuts, slice + {stride - 2})"
             rows = rows.withColumn(SLICE, F.expr(f"slice + if({is_beyond}, {stride}, 0)"))
         return rows

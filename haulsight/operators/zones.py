@@ -14,8 +14,10 @@ ZONE_COLUMNS = ("zone_id", "site", "kind", "speed_limit")
 # Cells per degree. A zone goes into the finest grid in which it spans at most _CELLS_ACROSS cells.
 _GRIDS = (16.0, 1 / 2, 1 / 64)
 _CELLS_ACROSS = 8
-_MAX_BANDS = 256
-_EDGE_BYTES = 48
+_BANDS_PER_CORNER = 2
+_MAX_BANDS = 1024
+_EDGE_COLUMNS = ("edge0", "edge1", "edge2", "edge3")
+_EDGE_BYTES = 64
 _CELL_BYTES = 160
 
 
@@ -42,25 +44,24 @@ def _cells(low: str, high: str) -> Column:
     return F.sequence(map_cell(low, F.col("grid")), map_cell(high, F.col("grid")))
 
 
-def _contains(edges: Column, lon: Column, lat: Column) -> Column:
-    """Even-odd rule with the boundary counted as inside. Edges run from south to north.
+def _crossing(edge: str) -> str:
+    """-1 if an edge, running from south to north, passes east of the point; 0 if through it; otherwise 1."""
+    side = "(#.lon2 - #.lon1) * (lat - #.lat1) - (lon - #.lon1) * (#.lat2 - #.lat1)"
+    return f"""CASE
+        WHEN # IS NULL OR lat < #.lat1 OR lat > #.lat2 OR lon > greatest(#.lon1, #.lon2) THEN 1
+        WHEN lon < least(#.lon1, #.lon2) OR {side} > 0 THEN if(lat < #.lat2, -1, 1)
+        WHEN {side} = 0 THEN 0
+        ELSE 1
+    END""".replace("#", edge)
 
-    The state is 1 outside. Each edge to the east of the point turns its sign, and an edge through the point
-    makes it 0 for good.
-    """
 
-    def cross(state: Column, edge: Column) -> Column:
-        side = (edge.lon2 - edge.lon1) * (lat - edge.lat1) - (lon - edge.lon1) * (edge.lat2 - edge.lat1)
-        out_of_reach = (lat < edge.lat1) | (lat > edge.lat2) | (lon > F.greatest(edge.lon1, edge.lon2))
-        to_the_east = (lon < F.least(edge.lon1, edge.lon2)) | (side > 0)
-        return (
-            F.when(out_of_reach, state)
-            .when(to_the_east, F.when(lat < edge.lat2, -state).otherwise(state))
-            .when(side == 0, 0)
-            .otherwise(state)
-        )
+def _is_inside() -> Column:
+    """Even-odd rule, with the boundary counted as inside.
 
-    return F.aggregate(edges, F.lit(1), cross) <= 0
+    A band's first edges have columns of their own, because Spark generates no code for a loop over an array.
+    """
+    rest = f"if(size(more_edges) = 0, 1, aggregate(more_edges, 1, (sign, edge) -> sign * {_crossing('edge')}))"
+    return F.expr(" * ".join([*map(_crossing, _EDGE_COLUMNS), rest])) <= 0
 
 
 def _edges(ring: Column) -> Column:
@@ -81,7 +82,7 @@ class ZoneIndex:
         extent = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
         layout = {
             "grid": F.coalesce(*(F.when(extent * grid <= _CELLS_ACROSS, grid) for grid in _GRIDS)),
-            "bands": F.least(F.size("ring"), F.lit(_MAX_BANDS)),
+            "bands": F.least(F.size("ring") * _BANDS_PER_CORNER, F.lit(_MAX_BANDS)),
             "edges": _edges(F.col("ring")),
         }
         shapes = materialize(outlines(zones).withColumns(layout).drop("ring"))
@@ -93,7 +94,10 @@ class ZoneIndex:
         edges = shapes.withColumn("edge", F.explode("edges"))
         reached = F.sequence(_band(F.col("edge.lat1")), _band(F.col("edge.lat2")))
         banded = edges.select("zone_id", "edge", F.explode(reached).alias("band"))
-        self._bands = hint(banded.groupBy("zone_id", "band").agg(F.collect_list("edge").alias("edges")))
+        bands = banded.groupBy("zone_id", "band").agg(F.collect_list("edge").alias("edges"))
+        own_columns = (F.get("edges", number).alias(name) for number, name in enumerate(_EDGE_COLUMNS))
+        more_edges = F.slice("edges", len(_EDGE_COLUMNS) + 1, F.size("edges")).alias("more_edges")
+        self._bands = hint(bands.select("zone_id", "band", *own_columns, more_edges))
 
     @staticmethod
     def _measure(shapes: DataFrame) -> tuple[list[float], Callable[[DataFrame], DataFrame]]:
@@ -117,6 +121,6 @@ class ZoneIndex:
             .where(lon.between(F.col("west"), F.col("east")) & lat.between(F.col("south"), F.col("north")))
             .withColumn("band", _band(lat))
             .join(self._bands, ["zone_id", "band"])
-            .where(_contains(F.col("edges"), lon, lat))
+            .where(_is_inside())
             .select(*points.columns, *ZONE_COLUMNS)
         )

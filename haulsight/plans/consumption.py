@@ -1,11 +1,13 @@
 """Ordinary fuel consumption, compared across the fleet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions.fuel import gauge_in_range
 from haulsight.operators.joins import broadcast_if_small, join_null_safe
 from haulsight.operators.quantiles import exact_medians
-from haulsight.plans.steps import burn_steps
+from haulsight.operators.rows import last_per
+from haulsight.plans.steps import LOG_ORDER, burn_steps, stamped
 from haulsight.session import materialize
 
 
@@ -22,11 +24,29 @@ def efficiency_rollup(log: DataFrame) -> DataFrame:
     )
 
 
+def _burn_per_hour() -> Column:
+    return (F.sum("burn") / F.sum("hours")).alias("burn_per_hour")
+
+
 def burn_outliers(log: DataFrame, factor: float = 1.5) -> DataFrame:
     """Each machine's burn per hour beside the median of its type. Far more hints at a leak or at skimming."""
-    burn_per_hour = (F.sum("burn") / F.sum("hours")).alias("burn_per_hour")
-    machines = materialize(burn_steps(log).groupBy("id", "type").agg(burn_per_hour))
+    machines = materialize(burn_steps(log).groupBy("id", "type").agg(_burn_per_hour()))
     medians = materialize(exact_medians(machines, "type", "burn_per_hour", unique_by="id"))
     compared = join_null_safe(machines, broadcast_if_small(medians), "type")
     outlier = F.col("burn_per_hour") > factor * F.col("median")
     return compared.withColumn("outlier", outlier).withColumnRenamed("median", "type_median")
+
+
+def fuel_range(log: DataFrame) -> DataFrame:
+    """How many working hours each machine's last level will last at its own ordinary burn.
+
+    Readings dated after their load are ignored, so that a clock running ahead can't pin the level. The rate
+    and the hours are null for a machine that hasn't been seen to burn anything.
+    """
+    levels = stamped(log).where(gauge_in_range() & (F.col("timestamp") <= F.col("loaded_at")))
+    last_levels = last_per(levels.select("id", *LOG_ORDER, "fuel_level"), ["id"], LOG_ORDER)
+    rates = burn_steps(log).groupBy("id").agg(_burn_per_hour()).where("burn_per_hour > 0")
+    hours_left = F.col("fuel_level") / F.col("burn_per_hour")
+    return last_levels.join(rates, "id", "left").select(
+        "id", F.col("timestamp").alias("level_at"), "fuel_level", "burn_per_hour", hours_left.alias("hours_left")
+    )

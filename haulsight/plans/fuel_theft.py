@@ -1,5 +1,7 @@
 """Sudden losses of fuel, and the reports that help to judge them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from haulsight.functions.numbers import is_finite, sum_where
 from haulsight.functions.times import exact_seconds, period_number, plus_seconds, utc_hour
 from haulsight.operators.decode import ARRIVAL_ORDER, valid_readings
 from haulsight.operators.joins import broadcast_if_small
+from haulsight.operators.rows import last_per
 from haulsight.operators.sequence import with_previous
 from haulsight.plans.register import first_entries
 from haulsight.plans.steps import log_steps, stamped
@@ -93,6 +96,33 @@ def circumstances(log: DataFrame, threshold: float = THEFT_DROP) -> DataFrame:
     return totals.select("left_out", *attributes, "alerts", "machines", "fuel_lost")
 
 
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """The last decided ``is_theft`` for each reviewed ``log_id``."""
+    decided = last_per(reviews.where("is_theft IS NOT NULL"), ["log_id"], ["reviewed_at", "review_id"])
+    return decided.select("log_id", "is_theft")
+
+
+def threshold_backtest(
+    log: DataFrame, reviews: DataFrame, thresholds: Sequence[float] = (-5, -10, -15, -20, -25, -30, -40, -50)
+) -> DataFrame:
+    """What each threshold would have raised, and how that compares with the inspectors' verdicts.
+
+    ``precision`` is the share of real thefts among its reviewed alerts. ``recall`` is its share of the real
+    thefts that the loosest threshold finds. A threshold without alerts has no row.
+    """
+    judged = theft_alerts(log, max(thresholds)).join(latest_verdicts(reviews), "log_id", "left")
+    tried = judged.withColumn("threshold", F.explode(F.lit([float(threshold) for threshold in thresholds])))
+    is_alert, is_theft = F.col("fuel_diff") < F.col("threshold"), F.col("is_theft")
+    counts = tried.groupBy("threshold").agg(
+        F.count_if(is_alert).alias("alerts"),
+        F.count_if(is_alert & is_theft.isNotNull()).alias("reviewed"),
+        F.count_if(is_alert & is_theft).alias("thefts"),
+        F.count_if(is_theft).alias("known_thefts"),
+    )
+    shares = {"precision": F.try_divide("thefts", "reviewed"), "recall": F.try_divide("thefts", "known_thefts")}
+    return counts.where("alerts > 0").withColumns(shares).drop("known_thefts")
+
+
 def scorecard(log: DataFrame, equipment: DataFrame) -> DataFrame:
     """One line per reporting machine with its register entry and its record of both kinds of alert."""
     is_theft = F.col("fuel_diff") < THEFT_DROP

@@ -9,12 +9,12 @@ from haulsight.functions.fuel import gauge_in_range
 from haulsight.functions.geo import is_valid_point, with_coordinates, wkt_point
 from haulsight.functions.times import HOUR, period_start, plus_seconds, start_of, utc_day
 from haulsight.operators import decode
-from haulsight.operators.joins import lookup
+from haulsight.operators.joins import broadcast_if_small, lookup
 from haulsight.operators.rows import first_per
 from haulsight.plans.messages import Quarantine
 from haulsight.plans.register import ENTRY, enrich, enrichment_entries
 from haulsight.plans.steps import LOG_ORDER, stamped
-from haulsight.session import materialize
+from haulsight.session import materialize, run_concurrently
 from haulsight.sources.inputs import SCHEMAS
 from haulsight.sources.tables import AppendTable, VersionedTable
 
@@ -35,7 +35,8 @@ def quality_report(log: DataFrame) -> DataFrame:
     counted = {"readings": F.lit(True), **faults, "stamped": ~faults["no_id"] & ~faults["no_timestamp"]}
     loads = log.withColumn("load_day", utc_day("loaded_at"))
     machines = loads.groupBy("load_day", "id").agg(*(F.count_if(test).alias(name) for name, test in counted.items()))
-    days = machines.groupBy("load_day").agg(F.count("id").alias("machines"), *(F.sum(name).alias(name) for name in counted))
+    totals = (F.sum(name).alias(name) for name in counted)
+    days = machines.groupBy("load_day").agg(F.count("id").alias("machines"), *totals)
 
     instants = stamped(loads).groupBy("id", "timestamp").agg(F.min_by("load_day", "log_id").alias("load_day"))
     firsts = instants.groupBy("load_day").agg(F.count("*").alias("firsts"))
@@ -80,8 +81,8 @@ class Retention:
     """
 
     PARTIAL_HOURS = (
-        "id bigint, hour_start timestamp, readings bigint, min_fuel double, max_fuel double, "
-        "fuel_total double, fuel_readings bigint, last_fix struct<timestamp: timestamp, log_id: bigint, location: string>"
+        "id bigint, hour_start timestamp, readings bigint, min_fuel double, max_fuel double, fuel_total double, "
+        "fuel_readings bigint, last_fix struct<timestamp: timestamp, log_id: bigint, location: string>"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -141,14 +142,25 @@ class MergedLog:
     def merge(self, messages: DataFrame, equipment: DataFrame) -> None:
         """Insert the readings that the table lacks, compared by value, and quarantine invalid messages."""
         decoded = materialize(decode.decode(messages))
-        self.quarantine.add(decoded)
-        reading = list(decode.READING)
-        arrived = first_per(decode.readings(decoded), reading, decode.ARRIVAL_ORDER)
-        new = arrived.join(self.table.read().select(*reading).distinct(), reading, "anti")
+        run_concurrently(
+            messages.sparkSession,
+            lambda: self.quarantine.add(decoded),
+            lambda: self._insert(self._missing(decode.readings(decoded)), equipment),
+        )
+
+    def _missing(self, readings: DataFrame) -> DataFrame:
+        """The first delivery of each reading that isn't stored. Only the log's rows of their hours are shuffled."""
+        reading, hour = list(decode.READING), period_start("timestamp", HOUR).alias("hour")
+        hours = broadcast_if_small(readings.select("id", hour).distinct())
+        stored = self.table.read().select(*reading, hour).join(hours, ["id", "hour"], "semi")
+        firsts = first_per(readings, reading, decode.ARRIVAL_ORDER)
+        return firsts.join(stored.select(*reading).distinct(), reading, "anti")
+
+    def _insert(self, readings: DataFrame, equipment: DataFrame) -> None:
         origin = {
             "source": F.lit("message"),
             "source_id": F.col("message_id"),
             "location": wkt_point("lon", "lat"),
             "loaded_at": F.col("publish_time"),
         }
-        self.table.append(enrich(new, equipment).withColumns(origin), f"messages-{len(self.table.loads())}")
+        self.table.append(enrich(readings, equipment).withColumns(origin), f"messages-{len(self.table.loads())}")

@@ -10,7 +10,7 @@ from haulsight.functions.times import utc_day, utc_text
 from haulsight.operators import decode
 from haulsight.operators.rows import spread, with_computed_once
 from haulsight.plans.steps import stamped
-from haulsight.sources.messages import MessageFiles
+from haulsight.sources.messages import MESSAGE_COLUMNS, MessageFiles
 from haulsight.sources.tables import AppendTable
 
 
@@ -59,7 +59,7 @@ def as_messages(log: DataFrame) -> DataFrame:
     """The complete readings of the log as tracker messages, numbered and timed as they were loaded."""
     readings = located(stamped(log).where(is_finite("fuel_level")))
     encoded = payload.encode_payload(*map(F.col, ("timestamp", "id", "lon", "lat", "fuel_level")))
-    return readings.select(F.col("log_id").alias("message_id"), F.col("loaded_at").alias("publish_time"), encoded.alias("payload"))
+    return readings.select("log_id", "loaded_at", encoded).toDF(*MESSAGE_COLUMNS)
 
 
 def publish(log: DataFrame, path: str, load: str = "all", dry_run: bool = False, preview_rows: int = 20) -> None:

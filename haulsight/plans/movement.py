@@ -8,7 +8,8 @@ from haulsight.functions.numbers import finite_difference, sum_where
 from haulsight.functions.times import plus_seconds, utc_day, whole_seconds
 from haulsight.operators.sequence import at_end, at_start, merge_runs, with_running_sums
 from haulsight.plans.steps import as_pieces, is_observed, log_steps, track_steps
-from haulsight.thresholds import MAX_GAP_SECONDS, MOVING_SPEED, SPEED_LIMIT
+from haulsight.session import materialize
+from haulsight.thresholds import MAX_GAP_SECONDS, MOVING_SPEED, PLAUSIBLE_SPEED, REPORTING_SECONDS, SPEED_LIMIT
 
 
 def is_moving() -> Column:
@@ -93,11 +94,38 @@ def reporting_gaps(log: DataFrame, min_seconds: int = MAX_GAP_SECONDS) -> DataFr
     return named.select("id", "silent_from", "silent_until", "seconds", "metres", "fuel_diff")
 
 
+def fast_steps(log: DataFrame, threshold: float = SPEED_LIMIT) -> DataFrame:
+    """The track steps that are faster than ``threshold`` metres per second."""
+    return track_steps(log).where(F.col("speed") > threshold)
+
+
 def position_spikes(log: DataFrame, threshold: float = SPEED_LIMIT) -> DataFrame:
-    """Single wrong fixes: too fast to get there and to get back, but not to go straight past.
+    """Single wrong fixes: too fast to get there and to get back, but not to go straight past."""
+    return _spikes(fast_steps(log, threshold), threshold)
+
+
+def speeding_causes(log: DataFrame, threshold: float = SPEED_LIMIT) -> DataFrame:
+    """Every fast step with its likeliest ``cause``, so that only real speeding needs a person's attention.
 
-    Each fast step is handed to the rows at both of its ends, and a row that receives two is a candidate.
+    It is a ``spike`` if either end is a single wrong fix; ``clock`` if the distance would be lawful over a
+    normal reporting interval, so that a jittering clock explains it; a ``jump`` if no machine can be that
+    fast; and otherwise ``driving``.
     """
+    steps = materialize(fast_steps(log, threshold))
+    spikes = _spikes(steps, threshold)
+    for end in ("log_id", "previous_log_id"):
+        steps = steps.join(spikes.select(F.col("log_id").alias(end), F.lit(True).alias(f"{end}_spikes")), end, "left")
+    cause = (
+        F.when(F.col("log_id_spikes") | F.col("previous_log_id_spikes"), "spike")
+        .when(F.col("metres") <= threshold * REPORTING_SECONDS, "clock")
+        .when(F.col("speed") > PLAUSIBLE_SPEED, "jump")
+        .otherwise("driving")
+    )
+    return steps.select("log_id", "id", "timestamp", "location", "seconds", "speed", cause.alias("cause"))
+
+
+def _spikes(fast: DataFrame, threshold: float) -> DataFrame:
+    """Each fast step is handed to the rows at both of its ends, and a row that receives two is a candidate."""
 
     def end(prefix: str, *more: str) -> Column:
         return F.struct(*(F.col(prefix + name).alias(name) for name in ("timestamp", "lon", "lat")), *more)
@@ -105,9 +133,7 @@ def position_spikes(log: DataFrame, threshold: float = SPEED_LIMIT) -> DataFrame
     step = F.struct("speed", end("previous_").alias("start"), end("", "id", "location").alias("end"))
     ends = F.posexplode(F.array("log_id", "previous_log_id")).alias("is_start", "log_id")
     candidates = (
-        track_steps(log)
-        .where(F.col("speed") > threshold)
-        .select(step.alias("step"), ends)
+        fast.select(step.alias("step"), ends)
         .groupBy("log_id")
         .agg(
             F.max(F.when(F.col("is_start") == 0, F.col("step"))).alias("there"),

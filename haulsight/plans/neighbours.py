@@ -18,13 +18,15 @@ from haulsight.session import materialize
 _SITE_METRES = 20_000.0
 
 
+def _fixes(log: DataFrame, *more: str) -> DataFrame:
+    return located(stamped(log)).select(F.col("id").alias("owner"), "timestamp", "lon", "lat", *more)
+
+
 def close_encounters(log: DataFrame, metres: float = 25.0, window_seconds: int = 30) -> DataFrame:
     """For each machine and window, how many others were within ``metres`` of it, and how close the nearest was."""
-    fixes = located(stamped(log)).select(
-        F.col("id").alias("owner"), period_start("timestamp", window_seconds).alias("window_start"), *LOG_ORDER, "lon", "lat"
-    )
+    fixes = _fixes(log, "log_id").withColumn("window_start", period_start("timestamp", window_seconds))
     positions = materialize(last_per(fixes, ["owner", "window_start"], LOG_ORDER).drop(*LOG_ORDER))
-    pairs = NeighbourSearch(metres, on=["window_start"], counting=True).pairs(positions, positions)
+    pairs = NeighbourSearch(metres, on=["window_start"], counting=True, cell_radii=8).pairs(positions, positions)
     to_other = F.when(F.col("target.owner") != F.col("probe.owner"), F.col("metres"))
     return (
         pairs.groupBy(F.col("probe.owner").alias("id"), "probe.window_start")
@@ -34,14 +36,15 @@ def close_encounters(log: DataFrame, metres: float = 25.0, window_seconds: int =
 
 
 def _alert_places(log: DataFrame) -> DataFrame:
-    return materialize(with_coordinates(theft_alerts(log).select("log_id", "id", "timestamp", "location")).drop("location"))
+    alerts = theft_alerts(log).select("log_id", "id", "timestamp", "location")
+    return materialize(with_coordinates(alerts).drop("location"))
 
 
 def theft_witnesses(log: DataFrame, metres: float = 200.0, seconds: int = 300, places: int = 3) -> DataFrame:
     """For each theft alert, the other machines that came closest to it around that time."""
     alerts = _alert_places(log).where("lon IS NOT NULL").withColumnRenamed("id", "owner")
-    fixes = located(stamped(log)).select(F.col("id").alias("owner"), "timestamp", "lon", "lat")
-    sightings = NeighbourSearch(metres, wanted=places, seconds=seconds).pairs(alerts, fixes)
+    search = NeighbourSearch(metres, wanted=places, seconds=seconds)
+    sightings = search.pairs(alerts, materialize(search.near_any(alerts, _fixes(log))))
     place = F.row_number().over(Window.partitionBy("log_id").orderBy("metres", "witness_id"))
     return (
         sightings.where("target.owner != probe.owner")

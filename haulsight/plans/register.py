@@ -1,5 +1,6 @@
 """The machine register: its one entry per machine, its changes over time, and enrichment from it."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,7 +112,8 @@ class StoredRegister:
     SCHEMA = "id bigint, type string, brand string, year int, update_id bigint, changed_at timestamp, removed boolean"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, self.SCHEMA, lambda rows: last_per(rows, ["id"], ["changed_at", "update_id"]))
+        latest_change = partial(last_per, keys=["id"], order=["changed_at", "update_id"])
+        self._table = MergeTable(spark, path, self.SCHEMA, latest_change)
 
     def start_from(self, equipment: DataFrame) -> None:
         """Fill a new table; an existing one is left as it is."""

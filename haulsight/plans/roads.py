@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions import vectors
+from haulsight.functions.times import exact_seconds
 from haulsight.functions.vectors import AXES
 from haulsight.operators.graph import connected_components
-from haulsight.operators.joins import lookup
+from haulsight.operators.joins import broadcast_if_small, lookup
 from haulsight.operators.proximity import into_cells
-from haulsight.operators.routing import route_lengths
-from haulsight.operators.rows import with_computed_once
+from haulsight.operators.routing import WAYS, route_lengths
 from haulsight.operators.sequence import with_previous
 from haulsight.plans.steps import track_steps
 from haulsight.session import materialize
@@ -26,6 +26,7 @@ SEGMENT_SCHEMA = (
     "start_lat double, end_lon double, end_lat double, metres double, passes bigint"
 )
 
+_ENDS = ("start", "end")
 _CELL_METRES = 50.0
 # Over a longer step the straight line between two fixes says little about the way taken.
 _MAX_TRACED_SECONDS = 45
@@ -34,6 +35,10 @@ _TILE_METRES = 12_800.0
 _MAX_ROUTE_METRES = 3_000.0
 
 
+def _cell(spot: str, side: float) -> Column:
+    return F.xxhash64(vectors.grid_cell(spot, side))
+
+
 def _traffic(steps: DataFrame) -> DataFrame:
     """Sample each driven step every half cell, and total the samples by their cell and the next one's."""
     driven = steps.where((F.col("seconds") <= _MAX_TRACED_SECONDS) & F.col("speed").between(MOVING_SPEED, SPEED_LIMIT))
@@ -43,11 +48,11 @@ def _traffic(steps: DataFrame) -> DataFrame:
         F.ceil(F.col("metres") / (_CELL_METRES / 2)).alias("samples"),
     ).withColumn("sample", F.explode(F.sequence(F.lit(1), F.col("samples"))))
     spots = lines.select(
-        vectors.between("start", "end", (F.col("sample") - 1) / F.col("samples")).alias("here"),
-        vectors.between("start", "end", F.col("sample") / F.col("samples")).alias("next"),
+        vectors.between("start", "end", "(sample - 1) / samples").alias("here"),
+        vectors.between("start", "end", "sample / samples").alias("next"),
     )
-    cells = (F.xxhash64(vectors.grid_cell(spot, _CELL_METRES)).alias(name) for spot, name in (("here", "node"), ("next", "next_node")))
-    return spots.groupBy(*cells).agg(F.count("*").alias("samples"), *(F.sum(f"here.{axis}").alias(axis) for axis in AXES))
+    moves = spots.groupBy(_cell("here", _CELL_METRES).alias("node"), _cell("next", _CELL_METRES).alias("next_node"))
+    return moves.agg(F.count("*").alias("samples"), *(F.sum(f"here.{axis}").alias(axis) for axis in AXES))
 
 
 def infer_segments(steps: DataFrame, min_passes: int = 3) -> DataFrame:
@@ -59,26 +64,27 @@ def infer_segments(steps: DataFrame, min_passes: int = 3) -> DataFrame:
         traffic.groupBy("node")
         .agg(centre.alias("spot"), F.sum(F.when(leaves_cell, F.col("samples"))).alias("passes"))
         .where(F.col("passes") >= min_passes)
-        .select("node", "spot", F.xxhash64(vectors.grid_cell("spot", _TILE_METRES)).alias("tile"))
+        .select("node", "spot", _cell("spot", _TILE_METRES).alias("tile"))
     )
+    nodes = materialize(nodes)
     links = (
         traffic.where(leaves_cell)
         .groupBy(F.least("node", "next_node").alias("start"), F.greatest("node", "next_node").alias("end"))
         .agg(F.sum("samples").alias("passes"))
     )
-    for end in ("start", "end"):
+    for end in _ENDS:
         links = links.join(nodes.toDF(end, f"{end}_spot", f"{end}_tile"), end)
     links = materialize(links)
     networks = connected_components(nodes, links).toDF("start", "network_id")
 
-    place = {f"{end}_{name}": degrees for end in ("start", "end") for name, degrees in vectors.to_degrees(f"{end}_spot").items()}
+    place = {f"{end}_{name}": value for end in _ENDS for name, value in vectors.to_degrees(f"{end}_spot").items()}
     measures = {"segment_id": F.xxhash64("start", "end"), "metres": vectors.distance("start_spot", "end_spot")}
     segments = links.join(networks, "start").withColumns(place | measures)
     return segments.withColumnsRenamed({"start": "start_node", "end": "end_node"})
 
 
 def _with_spots(segments: DataFrame) -> DataFrame:
-    return segments.withColumns({end: vectors.from_degrees(f"{end}_lon", f"{end}_lat") for end in ("start", "end")})
+    return segments.withColumns({end: vectors.from_degrees(f"{end}_lon", f"{end}_lat") for end in _ENDS})
 
 
 def _around(segments: DataFrame, margin: float, side: float, name: str) -> DataFrame:
@@ -87,58 +93,45 @@ def _around(segments: DataFrame, margin: float, side: float, name: str) -> DataF
 
 
 def _snap(track: DataFrame, segments: DataFrame, max_offset: float) -> DataFrame:
-    """Add ``road``: the nearest point on any segment, or null if that is more than ``max_offset`` away."""
-    listed = _around(segments, max_offset, _INDEX_METRES, "cell")
-    segment = F.struct("segment_id", "network_id", "start_node", "end_node", "start", "end", "metres")
-    index = materialize(listed.groupBy("cell").agg(F.collect_list(segment).alias("segments")))
-
-    def projection(candidate: Column) -> Column:
-        share = vectors.nearest_share("spot", candidate.start, candidate.end)
-        return F.struct(share.alias("share"), candidate.alias("segment"))
-
-    def with_offset(match: Column) -> Column:
-        foot = vectors.between(match.segment.start, match.segment.end, match.share)
-        return F.struct(vectors.distance("spot", foot).alias("offset"), match.segment.alias("segment"), match.share.alias("share"))
-
-    spots = track.withColumn("spot", vectors.from_degrees("lon", "lat"))
-    placed = lookup(spots.withColumn("cell", F.xxhash64(vectors.grid_cell("spot", _INDEX_METRES))), index, ["cell"])
-    nearest = F.array_min(F.transform(F.transform("segments", projection), with_offset))
-    snapped = with_computed_once(placed, "road", nearest)
-    return snapped.select("log_id", "id", "timestamp", F.when(F.col("road.offset") <= max_offset, F.col("road")).alias("road"))
-
-
-def _along_roads(steps: DataFrame, segments: DataFrame) -> DataFrame:
-    """Add ``road_metres`` between each ``previous_road`` point and ``road`` point."""
-    keys = {"from_segment": F.col("previous_road.segment.segment_id"), "to_segment": F.col("road.segment.segment_id")}
-    steps = steps.withColumns(keys)
-    ways = [(leave, enter) for leave in ("start", "end") for enter in ("start", "end")]
-
-    def request(leave: str, enter: str) -> Column:
-        return F.struct(
-            F.lit(f"{leave}_{enter}").alias("way"),
-            F.xxhash64(vectors.grid_cell(f"previous_road.segment.{leave}", _TILE_METRES)).alias("tile"),
-            F.col(f"previous_road.segment.{leave}_node").alias("origin"),
-            F.col(f"road.segment.{enter}_node").alias("goal"),
-        )
-
-    moves = steps.where("from_segment != to_segment").select(*keys, F.array(*(request(*way) for way in ways)).alias("ways"))
-    requests = materialize(moves.distinct().select(*keys, F.inline("ways")))
-    nearby = _around(segments, _MAX_ROUTE_METRES, _TILE_METRES, "tile").select(
-        "tile", F.col("start_node").alias("start"), F.col("end_node").alias("end"), "metres"
+    """Each track row's nearest ``segment_id`` within ``max_offset``, and the ``share`` of the way along it."""
+    listed = materialize(_around(segments, max_offset, _INDEX_METRES, "cell").select("cell", "segment_id", *_ENDS))
+    candidates = (
+        track.withColumn("spot", vectors.from_degrees("lon", "lat"))
+        .withColumn("cell", _cell("spot", _INDEX_METRES))
+        .join(broadcast_if_small(listed), "cell", "left")
+        .withColumn("share", vectors.nearest_share("spot", "start", "end"))
+        .withColumn("foot", vectors.between("start", "end", "share"))
+        .withColumn("offset_metres", vectors.distance("spot", "foot"))
+    )
+    # Millimetres first and the segment's number second: one bigint, which a hash aggregate can compare.
+    offset = F.col("offset_metres")
+    rank = F.when(offset <= max_offset, F.floor(offset * 1000) * 2**32 + F.pmod("segment_id", F.lit(2**32)))
+    nearest = (F.min_by(name, "rank").alias(name) for name in ("segment_id", "share", "offset_metres"))
+    return candidates.withColumn("rank", rank).groupBy("log_id", "id", "timestamp").agg(*nearest)
+
+
+def _routes(moves: DataFrame, segments: DataFrame) -> DataFrame:
+    """The ways between each ``from_segment`` and ``to_segment`` that a machine moved between."""
+    origins = segments.select(
+        F.col("segment_id").alias("from_segment"),
+        F.col("metres").alias("from_metres"),
+        _cell("start", _TILE_METRES).alias("tile"),
     )
-    lengths = route_lengths(requests.select("tile", "origin", "goal").distinct(), nearby, _MAX_ROUTE_METRES)
-    names = [f"{leave}_{enter}" for leave, enter in ways]
-    by_way = (F.min(F.when(F.col("way") == name, F.col("metres"))).alias(name) for name in names)
-    routes = materialize(requests.join(lengths, ["origin", "goal"]).groupBy(*keys).agg(*by_way))
+    pairs = moves.where("from_segment != to_segment").select("from_segment", "to_segment").distinct()
+    nearby = _around(segments, _MAX_ROUTE_METRES + 4 * _CELL_METRES, _TILE_METRES, "tile").selectExpr(
+        "tile", "segment_id", "start_node AS start", "end_node AS end", "metres"
+    )
+    lengths = route_lengths(pairs.join(origins, "from_segment"), nearby, _MAX_ROUTE_METRES)
+    return materialize(lengths.join(origins.drop("tile"), "from_segment"))
 
-    def to_node(point: str, end: str) -> Column:
-        share = F.col(f"{point}.share")
-        return (share if end == "start" else 1 - share) * F.col(f"{point}.segment.metres")
 
-    through_nodes = (to_node("previous_road", leave) + F.col(f"{leave}_{enter}") + to_node("road", enter) for leave, enter in ways)
-    on_one_segment = F.abs(to_node("road", "start") - to_node("previous_road", "start"))
-    metres = F.when(F.col("from_segment") == F.col("to_segment"), on_one_segment).otherwise(F.least(*through_nodes))
-    return lookup(steps, routes, list(keys)).withColumn("road_metres", metres)
+def _road_metres() -> Column:
+    """The shortest of the ways from the previous row's point on its segment to this row's."""
+    to_leave = {"start": F.expr("previous_share * from_metres"), "end": F.expr("(1 - previous_share) * from_metres")}
+    from_entry = {"start": F.expr("share * metres"), "end": F.expr("(1 - share) * metres")}
+    ways = (to_leave[leave] + F.col(f"{leave}_{enter}") + from_entry[enter] for leave, enter in WAYS)
+    on_one_segment = F.expr("abs(share - previous_share) * metres")
+    return F.when(F.col("from_segment") == F.col("to_segment"), on_one_segment).otherwise(F.least(*ways))
 
 
 def match_tracks(track: DataFrame, segments: DataFrame, max_offset: float = 40.0) -> DataFrame:
@@ -149,19 +142,21 @@ def match_tracks(track: DataFrame, segments: DataFrame, max_offset: float = 40.0
     """
     segments = _with_spots(segments)
     snapped = materialize(_snap(track, segments, max_offset))
-    steps = with_previous(snapped, "id", ["timestamp"], ["timestamp", "road"])
-    unbroken = F.unix_seconds("timestamp") - F.unix_seconds("previous_timestamp") <= MAX_GAP_SECONDS
-    steps = steps.withColumn("previous_road", F.when(unbroken, F.col("previous_road")))
-    foot = vectors.between("road.segment.start", "road.segment.end", F.col("road.share"))
-    return _along_roads(steps, segments).withColumn("foot", foot).select(
+    unbroken = exact_seconds("previous_timestamp", "timestamp") <= MAX_GAP_SECONDS
+    moves = with_previous(snapped, "id", ["timestamp"], ["timestamp", "segment_id", "share"]).withColumns(
+        {"from_segment": F.when(unbroken, F.col("previous_segment_id")), "to_segment": F.col("segment_id")}
+    )
+    on_roads = lookup(moves, segments.select("segment_id", "network_id", "metres", *_ENDS), ["segment_id"])
+    routed = lookup(on_roads, _routes(moves, segments), ["from_segment", "to_segment"])
+    return routed.withColumn("foot", vectors.between("start", "end", "share")).select(
         "log_id",
         "id",
         "timestamp",
-        "road.segment.network_id",
-        "road.segment.segment_id",
+        "network_id",
+        "segment_id",
         *(degrees.alias(f"road_{name}") for name, degrees in vectors.to_degrees("foot").items()),
-        F.col("road.offset").alias("offset_metres"),
-        "road_metres",
+        "offset_metres",
+        _road_metres().alias("road_metres"),
     )
 
 

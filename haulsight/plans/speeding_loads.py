@@ -104,15 +104,15 @@ class LateRowUpsert(DailyJob):
         if done is not None:
             new = new.where(F.col("loaded_at") >= end_of(done))
 
-        def changes() -> DataFrame:
-            judged = new if done is None else union_all([new, self._neighbours(new, rows, done)])
-            return self._changes(judged).withColumn("run_day", F.lit(day))
-
-        run_concurrently(
-            log.sparkSession,
-            lambda: self.changes.has(day) or self.changes.append(changes(), day),
-            lambda: self._hour_ends.append(self._ends_of_hours(new).withColumn("run_day", F.lit(day)), day),
-        )
+        def store_changes() -> None:
+            if not self.changes.has(day):
+                judged = new if done is None else union_all([new, self._neighbours(new, rows, done)])
+                self.changes.append(self._changes(judged).withColumn("run_day", F.lit(day)), day)
+
+        def store_hour_ends() -> None:
+            self._hour_ends.append(self._ends_of_hours(new).withColumn("run_day", F.lit(day)), day)
+
+        run_concurrently(log.sparkSession, store_changes, store_hour_ends)
         self._alerts.merge(self.changes.read(day), day.toordinal())
 
     @staticmethod
@@ -125,7 +125,7 @@ class LateRowUpsert(DailyJob):
         """Enough of the rows loaded through ``done`` that each new row lies between its true neighbours."""
         hour = ["id", "hour"]
         ends = self._hour_ends.read().where(F.col("run_day") <= done).drop("run_day")
-        reopened = materialize(new.select(*hour).distinct().join(ends, hour, "semi"))
+        reopened = ends.select(*hour).join(new.select(*hour).distinct(), hour, "semi")
         old = rows.where(F.col("loaded_at") < end_of(done)).select(*ends.columns)
         neighbours = ends.unionByName(old.join(broadcast_if_small(reopened), hour, "semi"))
         return materialize(neighbours).withColumn("is_new", F.lit(False))

@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.functions.geo import map_cell
+from haulsight.functions.geo import located, map_cell, with_coordinates
 from haulsight.functions.numbers import finite_difference, is_finite
-from haulsight.functions.times import exact_seconds, whole_seconds
+from haulsight.functions.times import HOUR, MINUTE, exact_seconds, period_start, utc_day, whole_seconds
 from haulsight.operators.graph import least_values
-from haulsight.operators.rows import first_per
+from haulsight.operators.joins import broadcast_if_small
+from haulsight.operators.rows import first_per, union_all
 from haulsight.operators.sequence import merge_runs, with_previous
 from haulsight.operators.slices import SLICE
 from haulsight.operators.zones import ZoneIndex
-from haulsight.plans.steps import log_steps, track_steps
+from haulsight.plans.gauges import refuels
+from haulsight.plans.steps import log_steps, stamped, track_steps
 from haulsight.session import materialize
 from haulsight.thresholds import MAX_GAP_SECONDS, SPEED_LIMIT
 
@@ -75,6 +77,50 @@ def haul_legs(log: DataFrame, zones: DataFrame, max_seconds: int = 3600) -> Data
     )
 
 
+def daily_production(log: DataFrame, zones: DataFrame) -> DataFrame:
+    """The loads that each site delivered per UTC day, with the machines, time and fuel that it took."""
+    sites = zones.select(F.col("zone_id").alias("load_zone_id"), "site")
+    return (
+        haul_legs(log, zones)
+        .join(broadcast_if_small(sites), "load_zone_id")
+        .groupBy("site", utc_day("arrived_at").alias("day"))
+        .agg(
+            F.count("*").alias("loads"),
+            F.count_distinct("id").alias("machines"),
+            F.avg("seconds").alias("mean_leg_seconds"),
+            F.avg(F.when(F.col("fuel_used").between(0, 100), F.col("fuel_used"))).alias("mean_leg_fuel"),
+        )
+    )
+
+
+def hourly_occupancy(log: DataFrame, zones: DataFrame) -> DataFrame:
+    """How crowded each place of loading, dumping or refuelling was per UTC hour, to find where machines queue.
+
+    ``peak_machines`` is the most machines seen there within one minute; ``machine_minutes`` adds up all minutes.
+    """
+    fixes = located(stamped(log)).select("id", period_start("timestamp", MINUTE).alias("minute"), "lon", "lat")
+    inside = ZoneIndex(zones.where(F.col("kind").isin("load", "dump", "fuel"))).join(fixes)
+    zone = ("zone_id", "site", "kind")
+    minutes = inside.groupBy(*zone, "minute").agg(F.count_distinct("id").alias("machines"))
+    return minutes.groupBy(*zone, period_start("minute", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("busy_minutes"),
+        F.sum("machines").alias("machine_minutes"),
+        F.max("machines").alias("peak_machines"),
+    )
+
+
+def refuel_locations(log: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each refuelling with the fuel bay it ended in. Fuel that appears elsewhere came from no pump on record.
+
+    ``at_bay`` is null if the position isn't known. Of overlapping bays the lowest ``zone_id`` is named.
+    """
+    events = materialize(with_coordinates(refuels(log).select("id", "ended_at", "added", "location")))
+    inside = ZoneIndex(zones.where("kind = 'fuel'")).join(events)
+    bays = first_per(inside.select("id", "ended_at", "zone_id", "site"), ["id", "ended_at"], ["zone_id"])
+    at_bay = F.when(F.isnotnull("lon"), F.isnotnull("zone_id"))
+    return events.join(bays, ["id", "ended_at"], "left").withColumn("at_bay", at_bay).drop("lon", "lat")
+
+
 def _cell_number(x: str, y: str, coarser_by: int = 0) -> Column:
     return F.shiftright(x, coarser_by).cast("bigint") * 2**32 + F.shiftright(y, coarser_by)
 
@@ -91,14 +137,19 @@ def travel_time_to_fuel(log: DataFrame, zones: DataFrame) -> DataFrame:
         }
     )
     cell, origin = ("cell_x", "cell_y"), ("from_x", "from_y")
-    moves = materialize(track.groupBy(*cell, *origin).agg(F.min("seconds").alias("cost")))
     bays = ZoneIndex(zones.where("kind = 'fuel'")).join(track.select(*cell, "lon", "lat"))
+    # In one plan, the two summaries of the track share its scan and its shuffle.
+    summaries = [
+        track.groupBy(*cell, *origin).agg(F.min("seconds").alias("cost"), F.lit(False).alias("is_bay")),
+        bays.select(*cell, F.lit(True).alias("is_bay")).distinct(),
+    ]
+    moves = materialize(union_all(summaries))
 
-    seeds = bays.select(
+    seeds = moves.where("is_bay").select(
         _cell_number(*cell).alias("node"),
         _cell_number(*cell, _TILE_BITS).alias("tile"),
         F.lit(0).cast("bigint").alias("value"),
-    ).distinct()
+    )
     backwards = moves.select(
         _cell_number(*cell).alias("start"),
         _cell_number(*cell, _TILE_BITS).alias("start_tile"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsight.plans import fuel_theft, speeding, speeding_loads
+from haulsight.plans import fuel_theft, movement, speeding, speeding_loads
 from haulsight.plans.fuel_loads import FuelDiffLoad, TheftCarryOver
 from haulsight.session import fresh_folder
 from haulsight.sources.inputs import Inputs
@@ -85,3 +85,14 @@ def fleet_alert_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per machine with its register entry and its thefts and speedings."""
     inputs = Inputs(spark, data_dir)
     return fuel_theft.scorecard(inputs.log(), inputs.equipment())
+
+
+def speeding_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell real speeding from wrong fixes and jittering clocks."""
+    return movement.speeding_causes(Inputs(spark, data_dir).log())
+
+
+def theft_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts, precision and recall of looser and stricter theft thresholds, by the inspectors' verdicts."""
+    inputs = Inputs(spark, data_dir)
+    return fuel_theft.threshold_backtest(inputs.log(), inputs.theft_reviews())

@@ -39,3 +39,8 @@ def fuel_efficiency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_burn_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's burn per hour against the median of its type."""
     return consumption.burn_outliers(Inputs(spark, data_dir).log())
+
+
+def fuel_range_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The working hours left in each machine's tank."""
+    return consumption.fuel_range(Inputs(spark, data_dir).log())

@@ -55,3 +55,21 @@ def theft_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def haul_road_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer and store the road networks, and snap every track row to them with its distance along roads."""
     return roads.infer_and_match(Inputs(spark, data_dir).log(), fresh_folder(spark, "roads"))
+
+
+def site_daily_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads delivered per site and day, with the machines, time and fuel they took."""
+    inputs = Inputs(spark, data_dir)
+    return work_zones.daily_production(inputs.log(), inputs.zones())
+
+
+def zone_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many machines crowd each loading zone, dump and fuel bay, hour by hour."""
+    inputs = Inputs(spark, data_dir)
+    return work_zones.hourly_occupancy(inputs.log(), inputs.zones())
+
+
+def refuel_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each refuelling took place in a fuel bay, and in which."""
+    inputs = Inputs(spark, data_dir)
+    return work_zones.refuel_locations(inputs.log(), inputs.zones())

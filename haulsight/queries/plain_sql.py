@@ -1,14 +1,17 @@
 """What each query returns, said in plain single-machine SQL (DuckDB's dialect) over the input tables.
 
-The tests hold the Spark jobs to these statements. A statement may use the views in ``sql/views`` by name.
+The tests hold the Spark jobs to these statements. A statement may select from the views in ``sql/views`` and
+from other statements by name.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _SQL = files(__package__) / "sql"
 
 
+@cache
 def _texts(folder) -> dict[str, str]:
     entries = sorted((entry for entry in folder.iterdir() if entry.name.endswith(".sql")), key=lambda entry: entry.name)
     return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in entries}
@@ -20,12 +23,13 @@ def _views_used(text: str, views: dict[str, str]) -> list[str]:
     return list(dict.fromkeys(name for used in direct for name in (*_views_used(views[used], views), used)))
 
 
-def statements() -> dict[str, str]:
-    """One self-contained statement for each query that SQL can state, by the query's name."""
-    views = _texts(_SQL / "views")
+def with_views(text: str) -> str:
+    """A statement made self-contained, with the views and the other statements that it selects from."""
+    views = _texts(_SQL / "views") | _texts(_SQL)
+    definitions = ",\n".join(f"{name} AS (\n{views[name]})" for name in _views_used(text, views))
+    return f"WITH {definitions}\nSELECT * FROM (\n{text})" if definitions else text
 
-    def complete(text: str) -> str:
-        definitions = ",\n".join(f"{name} AS (\n{views[name]})" for name in _views_used(text, views))
-        return f"WITH {definitions}\nSELECT * FROM (\n{text})" if definitions else text
 
-    return {name: complete(text) for name, text in _texts(_SQL).items()}
+def statements() -> dict[str, str]:
+    """One self-contained statement for each query that SQL can state, by the query's name."""
+    return {name: with_views(text) for name, text in _texts(_SQL).items()}

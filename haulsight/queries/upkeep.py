@@ -1,11 +1,11 @@
-"""Upkeep of the log, the raw messages and the machine register."""
+"""Upkeep of the log, the raw messages, the trackers and the machine register."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.operators.decode import decode
-from haulsight.plans import log_upkeep, messages, register
+from haulsight.plans import log_upkeep, messages, register, trackers
 from haulsight.session import fresh_folder
 from haulsight.sources.inputs import Inputs
 from haulsight.sources.messages import MessageFiles
@@ -99,3 +99,14 @@ def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which machines report without being registered, and which are registered but silent."""
     inputs = Inputs(spark, data_dir)
     return register.coverage(inputs.equipment(), inputs.log(), inputs.messages())
+
+
+def tracker_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each tracker's clock runs ahead, is reset or goes backwards."""
+    return trackers.clock_health(Inputs(spark, data_dir).log())
+
+
+def swapped_axis_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log rows stored with latitude and longitude swapped, with the corrected location."""
+    inputs = Inputs(spark, data_dir)
+    return trackers.swapped_axes(inputs.log(), inputs.zones())

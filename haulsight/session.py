@@ -25,7 +25,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-SMALL_INPUT_BYTES = Setting("spark.haulsight.smallInputBytes", 10 * _MEBIBYTE)
+SMALL_INPUT_BYTES = Setting("spark.haulsight.smallInputBytes", 16 * _MEBIBYTE)
 MIN_SLICE_ROWS = Setting("spark.haulsight.minSliceRows", 5_000)
 BROADCAST_BYTES = Setting("spark.haulsight.broadcastBytes", 64 * _MEBIBYTE)
 CELL_POINTS = Setting("spark.haulsight.cellPoints", 512)
@@ -57,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="haulsight-")
     if in_use is None:

@@ -56,8 +56,12 @@ class _Table:
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         staging = self._staging_name()
-        rows.write.format(self._format).partitionBy(*self._partition_by).save(self.folder.path_of(staging))
-        self.folder.rename(staging, part)
+        try:
+            rows.write.format(self._format).partitionBy(*self._partition_by).save(self.folder.path_of(staging))
+            self.folder.rename(staging, part)
+        except Exception:
+            self.folder.remove(staging)
+            raise
         self._written.append(part)
 
     def _read(self, parts: Sequence[str]) -> DataFrame:

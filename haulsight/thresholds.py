@@ -4,6 +4,9 @@
 THEFT_DROP = -10.0
 SPEED_LIMIT = 40.0
 
+# Trackers report about this often while their machine works.
+REPORTING_SECONDS = 15
+
 # A tracker that says nothing for longer than this was off; what happened meanwhile is unknown.
 MAX_GAP_SECONDS = 300
 
