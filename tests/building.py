@@ -49,7 +49,8 @@ def write_tables(folder, **tables: list) -> str:
 def records(rows) -> list[dict]:
     """A DataFrame's rows with UTC timestamps, whatever the time zones of the session and the machine."""
     table = rows.toArrow()
-    in_utc = (field.with_type(_ARROW_TYPES["timestamp"]) if pa.types.is_timestamp(field.type) else field for field in table.schema)
+    utc = _ARROW_TYPES["timestamp"]
+    in_utc = (field.with_type(utc) if pa.types.is_timestamp(field.type) else field for field in table.schema)
     return table.cast(pa.schema(in_utc)).to_pylist()
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from haulsight.queries.plain_sql import statements
+from haulsight.queries.plain_sql import statements, with_views
 from haulsight.sources.inputs import SCHEMAS
 
 STATEMENTS = statements()
@@ -21,6 +21,11 @@ def run_sql(sql: str, data_dir) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def run_view(sql: str, data_dir) -> pa.Table:
+    """Run a statement that selects from the library's SQL views."""
+    return run_sql(with_views(sql), data_dir)
+
+
 def _respelled(location: str | None) -> str | None:
     """Engines write very small numbers differently: ``1.0E-5``, ``1e-05`` or ``0.00001``."""
     numbers = re.fullmatch(r"POINT\((-?[0-9.]+(?:[eE]-?\d+)?) (-?[0-9.]+(?:[eE]-?\d+)?)\)", location or "")
@@ -41,7 +46,7 @@ def _canonical(table: pa.Table) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding."""
     actual, expected = _canonical(actual), _canonical(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]

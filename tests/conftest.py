@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,21 +9,41 @@ from tests import rough_fleet
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     conf = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         # An offset of hours and minutes with daylight saving: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
+        # Hardly any plan here runs long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     active = session.get_session("haulsight-tests", "local[*]", conf)
     active.sparkContext.setLogLevel("OFF")
     return active
 
 
+def _tuned(spark, settings: dict):
+    tuned = spark.newSession()
+    for setting, value in settings.items():
+        tuned.conf.set(setting.key, value)
+    return tuned
+
+
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session that sends small tables down the paths of large ones: cut keys and no hinted broadcasts."""
+    return _tuned(spark, {session.SMALL_INPUT_BYTES: 0, session.MIN_SLICE_ROWS: 5, session.BROADCAST_BYTES: 0})
+
+
+@pytest.fixture(scope="session")
+def crowded_spark(spark):
+    """A session in which a handful of points already make a map cell crowded."""
+    return _tuned(spark, {session.CELL_POINTS: 6})
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables in three sizes."""
@@ -36,22 +57,26 @@ def rough_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture
-def tune(spark):
-    """Change settings of the library for one test."""
-    changed = []
+@pytest.fixture(scope="session")
+def case_pool(spark):
+    pool = ThreadPoolExecutor(6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
 
-    def change(setting: session.Setting, value: int) -> None:
-        changed.append(setting.key)
-        spark.conf.set(setting.key, value)
 
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
+@pytest.fixture
+def side_by_side(request, case_pool):
+    """``side_by_side(check)`` calls ``check(name)`` for a test that is parametrized by ``name``.
 
+    Small queries spend their time in planning, on one core. So the first case starts all selected cases of
+    the test, and each then waits for its own outcome. ``check`` may use session fixtures only.
+    """
+    pool, outcomes = case_pool
 
-@pytest.fixture
-def as_if_large(tune):
-    """Send small tables down the paths of large ones: cut keys, and no broadcasts of measured tables."""
-    tune(session.MIN_SLICE_ROWS, 5)
-    tune(session.BROADCAST_BYTES, 0)
+    def run(check) -> None:
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in outcomes:
+                outcomes[item.nodeid] = pool.submit(check, item.callspec.params["name"])
+        outcomes[request.node.nodeid].result()
+
+    return run

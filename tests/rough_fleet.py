@@ -16,6 +16,7 @@ MACHINES = [BUSY_MACHINE, 0, 1, 2, 3, 4, 5, -6, 2**63 - 1, -(2**63), 700_000_000
 SITES = [(179.9995, -16.5), (25.0, 89.9), (0.0, 0.0)]
 TYPES = ["Haul Truck", "haul truck ", "Grader", "", "Ätzer", "\U0001f69c", "Ａ", None]
 
+LOAD_DELAYS = [1.5, -5, 3600, 3600.5, DAY]
 BAD_LEVELS = [None, math.nan, math.inf, -math.inf, -1.0, 255.0, 0.0, -0.0, 100.0]
 BAD_LOCATIONS = [
     None,
@@ -89,11 +90,12 @@ def _log(chance: random.Random) -> list[dict]:
                 "type": TYPES[machine % 4 - 1],
                 "brand": chance.choice(["Oxhaul", None]),
                 "year": chance.choice([dt.date(2019, 1, 1), None]),
-                "loaded_at": at(min(time + chance.choices([1.5, -5, 3600, 3600.5, DAY], [30, 1, 1, 1, 4])[0], 5.5 * DAY)),
+                "loaded_at": at(min(time + chance.choices(LOAD_DELAYS, [30, 1, 1, 1, 4])[0], 5.5 * DAY)),
             }
         )
     stuck_clock = {"id": BUSY_MACHINE, "timestamp": dt.datetime(1969, 12, 31, 23, 59, 45, tzinfo=dt.timezone.utc)}
     rows += [row | stuck_clock for row in chance.sample(rows, 200)] + chance.sample(rows, 60)
+    rows += [row | {"location": "POINT(-16.5 179.9)"} for row in rows[:3]]
     chance.shuffle(rows)
     return [row | {"log_id": number - 100} for number, row in enumerate(rows)]
 
@@ -139,7 +141,8 @@ def _zones() -> list[tuple]:
     def ring(site: tuple, east: float, north: float, radius: float, corners: int = 14) -> str:
         """A star, so that it is not convex; corners beyond the date line are pulled back onto it."""
         reaches = ((radius * (1 if turn % 2 else 0.7), 2 * math.pi * turn / corners) for turn in range(corners))
-        places = [_place(site, east + reach * math.cos(angle), north + reach * math.sin(angle)) for reach, angle in reaches]
+        offsets = ((reach * math.cos(angle), reach * math.sin(angle)) for reach, angle in reaches)
+        places = [_place(site, east + eastwards, north + northwards) for eastwards, northwards in offsets]
         pairs = [f"{180.0 if lon < -170 else lon} {lat}" for lon, lat in places]
         return f"POLYGON(({', '.join([*pairs, pairs[0]])}))"
 

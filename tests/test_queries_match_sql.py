@@ -3,20 +3,44 @@
 import pytest
 
 from haulsight.queries.catalog import QUERIES
+from tests.building import write_tables
 from tests.comparing import STATEMENTS, assert_matches_sql, run_sql
 
+NEIGHBOUR_SEARCHES = ("close_encounters", "theft_witnesses", "theft_nearest_fuel_bay", "theft_hotspot_clusters")
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
 
 def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_tables, name):
+def test_on_the_sample_tables(spark, sample_tables, side_by_side, name):
     data_dir = str(sample_tables / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+    side_by_side(lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_rough_tables_treated_as_large(spark, rough_dir, as_if_large, name):
-    assert run_sql(STATEMENTS[name], rough_dir).num_rows > 0
-    assert_matches_sql(QUERIES[name](spark, rough_dir), name, rough_dir)
+def test_on_rough_tables_treated_as_large(large_spark, rough_dir, side_by_side, name):
+    def check(name: str) -> None:
+        assert run_sql(STATEMENTS[name], rough_dir).num_rows > 0
+        assert_matches_sql(QUERIES[name](large_spark, rough_dir), name, rough_dir)
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("name", NEIGHBOUR_SEARCHES)
+def test_on_rough_tables_treated_as_crowded(crowded_spark, rough_dir, side_by_side, name):
+    side_by_side(lambda name: assert_matches_sql(QUERIES[name](crowded_spark, rough_dir), name, rough_dir))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, empty_dir, side_by_side, name):
+    def check(name: str) -> None:
+        assert QUERIES[name](spark, empty_dir).collect() == []
+
+    side_by_side(check)
