@@ -1,12 +1,16 @@
 """Exact neighbour search on the sphere that doesn't pair up all the points of a crowded place.
 
 Points go into a grid of cubes. A probe meets the targets of a cell directly only if there are few of them.
-A crowded cell is split into smaller boxes, level by level, and a probe goes on only into the boxes that can
-still change its answer.
+A crowded cell is split into smaller boxes, level by level. Each probe carries a ``bound``, the distance within
+which its answer is known to lie, and goes on only into the boxes that can still change that answer.
+
+A ``cell`` is named by a hash, so that cells of all levels can share one join on a bigint. Should two distant
+cells get the same name, their pairs merely fail the test of distance.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,17 +37,6 @@ def into_cells(rows: DataFrame, name: str, corner: str, opposite: str, margin: f
     return rows.withColumn(name, F.struct(*vectors.AXES)).drop(*vectors.AXES)
 
 
-def _crowds(searching: DataFrame, points: DataFrame, node: list[str], limit: int) -> DataFrame | None:
-    """The cells with over ``limit`` targets in which a plain join would make over ``limit`` squared pairs."""
-    full = materialize(points.groupBy(*node).agg(F.count("*").alias("targets")).where(F.col("targets") > limit))
-    if full.isEmpty():
-        return None
-    visits = searching.join(broadcast_if_small(full), node, "semi").groupBy(*node).agg(F.count("*").alias("probes"))
-    work = F.col("targets").cast("double") * F.coalesce("probes", F.lit(1))
-    crowds = materialize(full.join(visits, node, "left").where(work > limit**2))
-    return None if crowds.isEmpty() else broadcast_if_small(crowds)
-
-
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Find for each probe the nearest ``wanted`` owners, other than its own, within ``radius`` metres.
@@ -62,49 +55,49 @@ class NeighbourSearch:
     counting: bool = False
     cell_radii: int = 4
 
+    def __post_init__(self):
+        if self.counting and self.seconds is not None:
+            raise ValueError("whole boxes are counted at once, so a count can't be limited in time; use `on`")
+
     def near_any(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         """The targets that share a cell with some probe. When probes are rare, search these instead of all."""
-        node = [*self.on, "period", "cell"]
-        visited = materialize(self._place_probes(probes, self._side).select(*node).distinct())
-        kept = self._place_targets(targets, self._side).join(broadcast_if_small(visited), node, "semi")
+        visited = materialize(self._place_probes(probes).select(*self._cell).distinct())
+        kept = self._place_targets(targets).join(broadcast_if_small(visited), self._cell, "semi")
         return kept.select("target.*").select(*targets.columns)
 
     def pairs(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
         """Pairs in range: the structs ``probe`` and ``target``, ``metres`` and ``weight``.
 
         They include the closest target of each wanted owner, ties going to the lower owner, and may include
-        any others. With ``counting``, a probe's weights add up to the number of targets in its range.
+        others. With ``counting``, a probe's weights add up to the number of targets in its range, and
+        ``metres`` is null in the pairs that are only there to be counted.
         Both inputs are read more than once, so they should be cheap or materialized.
         """
-        limit = CELL_POINTS.get(probes.sparkSession)
-        side = self._side
-        searching, points = self._place_probes(probes, side), self._place_targets(targets, side)
-        node = [*self.on, "period", "cell"]
-        found = []
-        thinned = False
-        while side > _SMALLEST_BOX_METRES and (crowds := _crowds(searching, points, node, limit)) is not None:
-            found.append(searching.join(crowds, node, "anti").join(points.join(crowds, node, "anti"), node))
-            searching = searching.join(crowds, node, "semi")
-            points = materialize(points.join(crowds.where("probes > 0"), node, "semi"))
-            if "trail" not in node:
-                searching, points = self._separate_trails(searching, points, node, limit)
-                node.append("trail")
-                continue
-            if not thinned:
-                points, thinned = self._thin(points, node), True
-            side /= _SPLIT
-            points = points.withColumn("child", vectors.grid_cell("target.spot", side))
-            boxes = broadcast_if_small(materialize(self._boxes(points, node)))
-            judged = materialize(self._judge(searching.join(boxes, node)))
-            found.append(judged.where("NOT open"))
-            searching = judged.where("open").withColumn("cell", F.col("child")).select(*node, "probe", "bound")
-            points = points.withColumn("cell", F.col("child")).drop("child")
-        found.append(searching.join(points, node))
-
-        candidates = union_all(pairs.select("probe", "target", "weight") for pairs in found)
-        close = candidates.where((vectors.distance("probe.spot", "target.spot") <= self._reach) & self._in_time())
-        metres = great_circle_metres("probe.lon", "probe.lat", "target.lon", "target.lat")
-        return close.withColumn("metres", metres).where(F.col("metres") <= self.radius)
+        searching, points, side = self._place_probes(probes), self._place_targets(targets), self._side
+        sparse_probes, sparse_points, whole_boxes = [], [], []
+        for level in count():
+            crowds = self._crowds(searching, points) if side > _SMALLEST_BOX_METRES else None
+            if crowds is None:
+                break
+            sparse_probes.append(searching.join(crowds, self._cell, "anti"))
+            sparse_points.append(points.join(crowds, self._cell, "anti"))
+            searching = searching.join(crowds, self._cell, "semi")
+            points = materialize(points.join(crowds.where("probes > 0"), self._cell, "semi"))
+            if level == 0:
+                searching, points = self._separate_trails(searching, points)
+            else:
+                side /= _SPLIT
+                judged, points = self._split(searching, self._thin(points) if level == 1 else points, side)
+                searching = judged.where("open").select(*searching.columns)
+                whole_boxes.append(judged.where("NOT open"))
+
+        visits = union_all([*sparse_probes, searching]).drop("trail")
+        met = visits.join(union_all([*sparse_points, points]), self._cell)
+        return self._in_range(union_all(rows.select(*met.columns) for rows in (met, *whole_boxes)))
+
+    @property
+    def _cell(self) -> list[str]:
+        return ["cell", *self.on]
 
     @property
     def _reach(self) -> float:
@@ -119,7 +112,13 @@ class NeighbourSearch:
         return (self.seconds or 0) * MICROS
 
     def _in_time(self) -> Column:
-        return F.abs(F.col("probe.at") - F.col("target.at")) <= self._micros
+        return F.expr(f"abs(probe.at - target.at) <= {self._micros}")
+
+    def _matters(self, chord: Column) -> Column:
+        return chord <= (self._reach if self.counting else F.col("bound"))
+
+    def _may_be_out_of_range(self, chord: Column) -> Column:
+        return chord > self._reach - 2 * SLACK_METRES
 
     def _period(self, micros: Column) -> Column:
         return floor_divide(micros, max(self._micros, 1))
@@ -129,89 +128,112 @@ class NeighbourSearch:
         packed = F.struct(*rows.columns, vectors.from_degrees("lon", "lat").alias("spot"), at.alias("at"))
         return rows.select(*self.on, packed.alias(name))
 
-    def _place_targets(self, targets: DataFrame, side: float) -> DataFrame:
-        place = {"period": self._period(F.col("target.at")), "cell": vectors.grid_cell("target.spot", side)}
-        return self._packed(targets, "target").withColumns(place | {"weight": F.lit(1).cast("bigint")})
+    def _place_targets(self, targets: DataFrame) -> DataFrame:
+        cell = F.xxhash64(*self.on, self._period(F.col("target.at")), vectors.grid_cell("target.spot", self._side))
+        return self._packed(targets, "target").withColumns({"cell": cell, "weight": F.lit(1).cast("bigint")})
 
-    def _place_probes(self, probes: DataFrame, side: float) -> DataFrame:
+    def _place_probes(self, probes: DataFrame) -> DataFrame:
         """Copy each probe into every period and cell that its range touches."""
         at = F.col("probe.at")
         periods = F.sequence(self._period(at - self._micros), self._period(at + self._micros))
-        timed = self._packed(probes, "probe").withColumns({"period": F.explode(periods), "bound": F.lit(self._reach)})
-        return into_cells(timed, "cell", "probe.spot", "probe.spot", self._reach, side)
+        timed = self._packed(probes, "probe").withColumn("period", F.explode(periods))
+        return into_cells(timed, "cube", "probe.spot", "probe.spot", self._reach, self._side).select(
+            F.xxhash64(*self.on, "period", "cube").alias("cell"),
+            *self.on,
+            "probe",
+            F.lit(self._reach).alias("bound"),
+            F.lit(None).cast("bigint").alias("trail"),
+        )
 
-    def _thin(self, points: DataFrame, node: Sequence[str]) -> DataFrame:
+    def _crowds(self, searching: DataFrame, points: DataFrame) -> DataFrame | None:
+        """The cells with too many targets in which a plain join would make over that number squared of pairs."""
+        limit, cell = CELL_POINTS.get(points.sparkSession), self._cell
+        full = materialize(points.groupBy(*cell).agg(F.count("*").alias("targets")).where(F.col("targets") > limit))
+        if full.isEmpty():
+            return None
+        visits = searching.join(broadcast_if_small(full), cell, "semi").groupBy(*cell).agg(F.count("*").alias("probes"))
+        work = F.col("targets").cast("double") * F.coalesce("probes", F.lit(1))
+        crowds = materialize(full.join(visits, cell, "left").where(work > limit**2))
+        return None if crowds.isEmpty() else broadcast_if_small(crowds)
+
+    def _separate_trails(self, searching: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Give an owner that crowds a cell alone a cell of its own, which its own probes skip altogether.
+
+        The copy of a probe that searches such a cell names the owner as its ``trail``.
+        """
+        points = points.withColumn("owner", F.col("target.owner"))
+        sizes = points.groupBy(*self._cell, "owner").count()
+        heavy = sizes.where(F.col("count") > CELL_POINTS.get(points.sparkSession))
+        trails = heavy.select(*self._cell, "owner", F.xxhash64("cell", "owner").alias("trail_cell"))
+        trails = broadcast_if_small(materialize(trails))
+        following = searching.join(trails, self._cell)
+        if not self.counting:
+            following = following.where("NOT owner <=> probe.owner")
+        following = following.withColumns({"cell": F.col("trail_cell"), "trail": F.col("owner")})
+        moved = points.join(trails, [*self._cell, "owner"], "left").withColumn("cell", F.coalesce("trail_cell", "cell"))
+        return searching.unionByName(following.select(*searching.columns)), moved.drop("owner", "trail_cell")
+
+    def _thin(self, points: DataFrame) -> DataFrame:
         """No split separates targets that share a spot and an instant, but only their lowest owners can win.
 
         One more than ``wanted`` stay, as one may be the probe's own. The lowest carries the weight of all.
         """
-        spot = [*node, "target.lon", "target.lat", "target.at"]
-        distinct = points.groupBy(*node, "target").agg(F.sum("weight").alias("weight"))
+        spot = [*self._cell, "target.lon", "target.lat", "target.at"]
+        distinct = points.groupBy(*self._cell, "target").agg(F.sum("weight").alias("weight"))
         place = F.row_number().over(Window.partitionBy(*spot).orderBy("target.owner"))
         runners_up = distinct.withColumn("place", place).where(F.col("place").between(2, self.wanted + 1))
         lowest = distinct.groupBy(*spot).agg(
             F.min_by("target", "target.owner").alias("target"), F.sum("weight").alias("weight")
         )
         kept = (lowest, runners_up.withColumn("weight", F.lit(0).cast("bigint")))
-        return materialize(union_all(rows.select(*node, "target", "weight") for rows in kept))
+        return materialize(union_all(rows.select(*points.columns) for rows in kept))
 
-    def _separate_trails(
-        self, searching: DataFrame, points: DataFrame, node: list[str], limit: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """Search apart the points of an owner that crowds a cell alone; its own probes skip them altogether.
-
-        ``trail`` holds that owner, and is empty for everyone else's points.
-        """
-        shared = F.array().cast("array<bigint>")
-        points = points.withColumn("owner", F.col("target.owner"))
-        heavy = points.groupBy(*node, "owner").count().where(F.col("count") > limit)
-        trails = broadcast_if_small(materialize(heavy.select(*node, "owner", F.array("owner").alias("trail"))))
-        following = searching.join(trails, node)
-        if not self.counting:
-            following = following.where(~F.col("owner").eqNullSafe(F.col("probe.owner")))
-        points = points.join(trails, [*node, "owner"], "left").withColumn("trail", F.coalesce("trail", shared))
-        return searching.withColumn("trail", shared).unionByName(following.drop("owner")), points.drop("owner")
-
-    @staticmethod
-    def _boxes(points: DataFrame, node: Sequence[str]) -> DataFrame:
-        """The extent and weight of the targets in each child cell, and one of them to stand in for the rest."""
-        return points.groupBy(*node, "child").agg(
+    def _split(self, searching: DataFrame, points: DataFrame, side: float) -> tuple[DataFrame, DataFrame]:
+        """Move the points into boxes of that side, and pair each probe with the boxes that matter to it."""
+        boxed = points.withColumn("box", F.xxhash64("cell", vectors.grid_cell("target.spot", side)))
+        boxes = boxed.groupBy(*self._cell, "box").agg(
             vectors.low_corner("target.spot").alias("low"),
             vectors.high_corner("target.spot").alias("high"),
             F.min("target.at").alias("first_at"),
             F.max("target.at").alias("last_at"),
             F.sum("weight").alias("weight"),
+            # One target stands in for the rest.
             F.min("target").alias("target"),
         )
+        judged = self._judge(searching.join(broadcast_if_small(materialize(boxes)), self._cell))
+        judged, boxed = (rows.withColumn("cell", F.col("box")) for rows in (judged, boxed))
+        return materialize(judged.select(*searching.columns, "target", "weight", "open")), boxed.drop("box")
 
     def _judge(self, met: DataFrame) -> DataFrame:
         """Decide which boxes a probe has to ``open``, after tightening its ``bound`` with their stand-ins."""
         in_time = F.col("probe.at").between(F.col("first_at") - self._micros, F.col("last_at") + self._micros)
         is_answer = self._in_time() & ~F.col("target.owner").eqNullSafe(F.col("probe.owner"))
-        distances = {
+        measures = {
             "nearest": vectors.gap_between("probe.spot", "probe.spot", "low", "high"),
             "farthest": vectors.farthest_corner("probe.spot", "low", "high"),
             "offer": F.when(is_answer, vectors.distance("probe.spot", "target.spot") + SLACK_METRES),
+            "search": F.xxhash64("probe", "trail"),
         }
-        in_reach = F.col("nearest") <= (self._reach if self.counting else F.col("bound"))
-        offers = (
-            met.withColumns(distances | {"search": F.xxhash64("probe", "trail")})
-            .where(in_time & in_reach)
-            .drop("low", "high", "first_at", "last_at")
-            .repartition("search")
-        )
+        offers = met.withColumns(measures).where(in_time & self._matters(F.col("nearest"))).repartition("search")
         search = ("search", "probe", "trail")
         if self.wanted > 1:
             # An offer bounds the search only once enough different owners have made one at least as good.
-            is_owners_best = F.row_number().over(
-                Window.partitionBy(*search, "target.owner").orderBy(F.asc_nulls_last("offer"))
-            ) == F.lit(1)
+            by_owner = Window.partitionBy(*search, "target.owner").orderBy(F.asc_nulls_last("offer"))
+            is_owners_best = F.row_number().over(by_owner) == 1
             owners = F.count("offer").over(Window.partitionBy(*search).orderBy("offer"))
-            for condition in (is_owners_best, (owners >= self.wanted) | (F.size("trail") > 0)):
+            for condition in (is_owners_best, (owners >= self.wanted) | F.isnotnull("trail")):
                 offers = offers.withColumn("offer", F.when(condition, F.col("offer")))
         judged = offers.withColumn("bound", F.least("bound", F.min("offer").over(Window.partitionBy(*search))))
         may_hold_answer = F.col("nearest") <= F.col("bound")
         if self.counting:
-            on_the_rim = F.col("farthest") > self._reach - 2 * SLACK_METRES
-            return judged.withColumn("open", may_hold_answer | on_the_rim)
+            return judged.withColumn("open", may_hold_answer | self._may_be_out_of_range(F.col("farthest")))
         return judged.where(may_hold_answer).withColumn("open", F.lit(True))
+
+    def _in_range(self, candidates: DataFrame) -> DataFrame:
+        """Sift by the straight distance, which is cheap, and measure along the surface only where it counts."""
+        chord = vectors.distance("probe.spot", "target.spot")
+        is_decisive = (chord <= F.col("bound")) | self._may_be_out_of_range(chord)
+        metres = F.when(is_decisive, great_circle_metres("probe.lon", "probe.lat", "target.lon", "target.lat"))
+        in_range = ~self._may_be_out_of_range(chord) | (metres <= self.radius)
+        found = candidates.where(self._matters(chord) & self._in_time() & in_range)
+        return found.select("probe", "target", metres.alias("metres"), "weight")

@@ -12,7 +12,7 @@ from haulsight.operators.rows import first_per, last_per
 from haulsight.operators.zones import outlines
 from haulsight.plans.fuel_theft import theft_alerts
 from haulsight.plans.steps import LOG_ORDER, stamped
-from haulsight.session import materialize
+from haulsight.session import materialize, run_concurrently
 
 # Nearly every alert is this close to a fuel bay; only the rest are searched for worldwide.
 _SITE_METRES = 20_000.0
@@ -57,20 +57,22 @@ def theft_witnesses(log: DataFrame, metres: float = 200.0, seconds: int = 300, p
 
 def nearest_fuel_bay(log: DataFrame, zones: DataFrame) -> DataFrame:
     """Locate each theft alert by the fuel bay whose centre is nearest, however far that is."""
-    alerts = _alert_places(log)
-    centre = {"lon": (F.col("west") + F.col("east")) / 2, "lat": (F.col("south") + F.col("north")) / 2}
-    bays = outlines(zones.where("kind = 'fuel'")).withColumns(centre)
-    bays = materialize(bays.select(F.col("zone_id").alias("owner"), "site", "lon", "lat"))
+    place = ["lon", "lat"]
+    centres = outlines(zones.where("kind = 'fuel'")).selectExpr(
+        "zone_id AS owner", "site", "(west + east) / 2 AS lon", "(south + north) / 2 AS lat"
+    )
+    alerts, bays = run_concurrently(log.sparkSession, lambda: _alert_places(log), lambda: materialize(centres))
 
     def nearest(search: NeighbourSearch, probes: DataFrame) -> DataFrame:
         pairs = search.pairs(probes, bays)
-        found = pairs.select("probe.log_id", F.col("target.owner").alias("zone_id"), "target.site", "metres")
-        return first_per(found, ["log_id"], ["metres", "zone_id"])
-
-    probes = alerts.where("lon IS NOT NULL").select("log_id", "lon", "lat", F.lit(None).cast("bigint").alias("owner"))
-    on_site = materialize(nearest(NeighbourSearch(_SITE_METRES), probes))
-    far_off = nearest(NeighbourSearch(HALF_CIRCUMFERENCE_METRES), probes.join(on_site, "log_id", "anti"))
-    return alerts.drop("lon", "lat").join(on_site.unionByName(far_off), "log_id", "left")
+        found = pairs.selectExpr("probe.lon", "probe.lat", "target.owner AS zone_id", "target.site", "metres")
+        return materialize(first_per(found, place, ["metres", "zone_id"]))
+
+    # Each place is searched once: trackers without a fix all report the same one, far from every site.
+    places = alerts.where("lon IS NOT NULL").select(*place).distinct().withColumn("owner", F.lit(None).cast("bigint"))
+    on_site = nearest(NeighbourSearch(_SITE_METRES), places)
+    far_off = nearest(NeighbourSearch(HALF_CIRCUMFERENCE_METRES), places.join(on_site, place, "anti"))
+    return lookup(alerts, on_site.unionByName(far_off), place).drop(*place)
 
 
 def theft_hotspots(log: DataFrame, metres: float = 100.0) -> DataFrame:
