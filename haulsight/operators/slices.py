@@ -8,20 +8,20 @@ slice, anywhere in their order. Windows then run over ``(key, slice)``, still in
 ``slice`` is 0 for a key that wasn't cut. For the others it is positive and rises with the order.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from haulsight.operators.rows import with_computed_once
 from haulsight.session import MIN_SLICE_ROWS, looks_small, task_slots
 
 SLICE = "slice"
 ECHO = "echo"
+_POSITION = "slice_position"
 
 # These bound the sample to about 650,000 short rows, and the cuts to 32,768, for a table of any size.
 _MAX_SLICES = 32_768
@@ -60,7 +60,7 @@ class Slicing:
 
     key: str
     order: tuple[str, ...]
-    cuts: tuple[tuple, ...] = ()
+    cuts: pa.StructArray | None = None
     has_crowded_position: bool = False
 
     @classmethod
@@ -73,45 +73,50 @@ class Slicing:
         if sample is None:
             return cls(key, tuple(order))
         sample = keep(sample)
-        marks = sorted(map(tuple, sample.select(_position(sample, key, order)).collect()))[::SAMPLES_PER_SLICE]
-        cuts = [mark for before, mark in pairwise(marks) if before[0] == mark[0]]
-        return cls(key, tuple(order), tuple(sorted(set(cuts))), len(set(marks)) < len(marks))
+        positions = sample.select(_position(sample, key, order)).toArrow()
+        ordered = positions.sort_by([(name, "ascending") for name in positions.column_names])
+        marks = list(zip(*(column.to_numpy()[::SAMPLES_PER_SLICE].tolist() for column in ordered.columns)))
+        cuts = sorted({mark for before, mark in pairwise(marks) if before[0] == mark[0]})
+        if not cuts:
+            return cls(key, tuple(order))
+        return cls(key, tuple(order), pa.array(cuts, pa.struct(positions.schema)), len(set(marks)) < len(marks))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``slice``."""
-        if not self.cuts:
+        if self.cuts is None:
             return rows.withColumn(SLICE, F.lit(0))
-        return with_computed_once(self._search(rows), SLICE, F.col(SLICE)).select(*rows.columns, SLICE)
+        searched = self._search(rows, self._cut_array(rows.sparkSession))
+        return with_computed_once(searched, SLICE, F.col(SLICE)).select(*rows.columns, SLICE)
 
     def assign_with_echoes(self, rows: DataFrame) -> DataFrame:
         """Add ``slice``, and repeat the last row of each slice in the next one with ``echo`` set."""
-        if not self.cuts:
+        if self.cuts is None:
             return rows.withColumns({SLICE: F.lit(0), ECHO: F.lit(False)})
-        copies = F.expr("explode(if(slice_position = get(slice_cuts, slice - 1), array(false, true), array(false)))")
-        echoed = self._search(rows).withColumn(ECHO, copies)
+        cuts = self._cut_array(rows.sparkSession)
+        searched = self._search(rows, cuts).withColumn("ends_slice", F.col(_POSITION) == F.get(cuts, F.col(SLICE) - 1))
+        echoed = searched.withColumn(ECHO, F.expr("explode(if(ends_slice, array(false, true), array(false)))"))
         return echoed.select(*rows.columns, F.expr("slice + int(echo)").alias(SLICE), ECHO)
 
     def shuffle(self, sliced: DataFrame) -> DataFrame:
         """Bring each slice together. Windows over the key and ``slice`` need no further shuffle after this."""
-        return sliced.repartition(self.key, SLICE) if self.cuts else sliced.repartition(self.key)
+        return sliced.repartition(self.key) if self.cuts is None else sliced.repartition(self.key, SLICE)
+
+    def _cut_array(self, spark: SparkSession) -> Column:
+        """The cuts as a subquery. As a literal, thousands of them would be copied all over the plan."""
+        in_one_row = pa.ListArray.from_arrays([0, len(self.cuts)], self.cuts)
+        return spark.createDataFrame(pa.table({"cuts": in_one_row})).scalar()
 
-    def _search(self, rows: DataFrame) -> DataFrame:
+    def _search(self, rows: DataFrame, cuts: Column) -> DataFrame:
         """Set ``slice`` to one more than the number of cuts before the row's position.
 
         This is a binary search with one projection per halving, which keeps it in generated code.
         """
-        parts = _position(rows, self.key, self.order)
-        records = json.dumps([dict(zip((self.key, *self.order), cut)) for cut in self.cuts])
-        is_cut_key = F.xxhash64(self.key).isin(sorted({cut[0] for cut in self.cuts}))
-        rows = rows.withColumns(
-            {
-                "slice_cuts": F.from_json(F.lit(records), ArrayType(rows.select(parts).schema)),
-                "slice_position": F.when(is_cut_key, F.struct(*parts)),
-                SLICE: is_cut_key.cast("int"),
-            }
-        )
+        cut_keys = ", ".join(f"{hashed}L" for hashed in self.cuts.field(self.key).unique().to_pylist())
+        rows = rows.withColumn(SLICE, F.expr(f"int(xxhash64({self.key}) IN ({cut_keys}))"))
+        position = F.struct(*_position(rows, self.key, self.order)).cast(rows.select(cuts[0]).schema[0].dataType)
+        rows = rows.withColumn(_POSITION, F.when(F.col(SLICE) > 0, position))
         for power in reversed(range(len(self.cuts).bit_length())):
             stride = 2**power
-            is_beyond = f"slice_position > get(slice_cuts, slice + {stride - 2})"
-            rows = rows.withColumn(SLICE, F.expr(f"slice + if({is_beyond}, {stride}, 0)"))
+            is_beyond = F.col(_POSITION) > F.get(cuts, F.expr(f"slice + {stride - 2}"))
+            rows = rows.withColumn(SLICE, F.when(is_beyond, F.expr(f"slice + {stride}")).otherwise(F.col(SLICE)))
         return rows
