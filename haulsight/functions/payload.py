@@ -51,6 +51,16 @@ def plain_numbers(payload: Column) -> Column:
     return F.split(numbers, " ")
 
 
+def layout(payload: Column) -> Column:
+    """The payload's text with its numbers cut down, so that ``-36.025`` reads ``-1.01``; null unless it is UTF-8.
+
+    Strings and leading zeros stay. So a layout has the members and types of its payload, and is JSON only if that is.
+    """
+    text = payload.cast("string")
+    up_to_digits = r'\G((?:[^"1-9]++|"(?:[^"\\]++|\\.)*+")*+)[1-9][0-9]*+'
+    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, up_to_digits, r"$1\1"))
+
+
 def _single_object(payload: Column, object_type: str) -> Column:
     """The payload as ``object_type``; null unless it is UTF-8 text of exactly one strict JSON object."""
 

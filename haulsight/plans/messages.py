@@ -31,24 +31,25 @@ class Quarantine:
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """The top-level members that trackers really send, by JSON type, with when each was first and last seen."""
-    raw = F.col("payload")
-    parsed = with_computed_once(spread(messages), "tokens", payload.all_tokens(raw))
-    # Both lists are reversed, so that the first position of a repeated name is the one that counts.
-    objects = parsed.where("tokens IS NOT NULL").select(
-        "message_id",
-        "publish_time",
-        F.reverse(F.json_object_keys(raw.cast("string"))).alias("names"),
-        F.reverse(F.transform("tokens", payload.json_type)).alias("types"),
-    )
+    """The top-level members that trackers really send, by JSON type, with when each was first and last seen.
+
+    Most payloads differ only in their digits. So messages are counted by layout, and each layout is parsed once.
+    """
     layouts = (
-        objects.distinct()
-        .groupBy("names", "types")
+        spread(messages)
+        .select("message_id", "publish_time", payload.layout(F.col("payload")).alias("layout"))
+        .distinct()
+        .groupBy("layout")
         .agg(F.count("*").alias("messages"), F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
     )
+    parsed = with_computed_once(layouts, "tokens", payload.all_tokens(F.col("layout"))).where("tokens IS NOT NULL")
+    # Both lists are reversed, so that the first position of a repeated name is the one that counts.
+    objects = parsed.withColumns(
+        {"names": F.reverse(F.json_object_keys("layout")), "types": F.reverse(F.transform("tokens", payload.json_type))}
+    )
     member = F.col("member")
     return (
-        layouts.withColumn("member", F.explode(F.array_distinct("names")))
+        objects.withColumn("member", F.explode(F.array_distinct("names")))
         .groupBy(member, F.element_at("types", F.array_position("names", member).cast("int")).alias("json_type"))
         .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
         .withColumn("declared", member.isin(*payload.MEMBERS))
