@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsight.plans import fuel_loads, fuel_theft, messages, speeding, speeding_loads
+from haulsight.learning import burn_model, fuel_forecast, segments, theft_classifier, type_inference
+from haulsight.plans import fuel_loads, fuel_theft, log_upkeep, messages, speeding, speeding_loads
 from haulsight.queries.catalog import QUERIES
 from haulsight.session import get_session
 from haulsight.sources.inputs import read_input
 from haulsight.sources.messages import file_stream, kafka_stream
 from haulsight.streaming import deduplicate, enrichment, fuel, motion, status, summaries, telemetry
+from haulsight.streaming.compaction import CompactedLog
 from haulsight.streaming.job import TRIGGER_SECONDS
 
 # Each streaming job with the tables that it reads besides the messages.
@@ -42,12 +44,25 @@ DAILY_JOBS = {
     "fuel-theft": fuel_loads.TheftCarryOver,
 }
 BACKFILLS = {"speeding": speeding.backfill, "fuel-theft": fuel_theft.backfill}
+# For each stored model: how its input is made from the log, and how it is applied to that input.
+PREDICTORS = {
+    "theft": (theft_classifier.alert_features, theft_classifier.score),
+    "type": (type_inference.machine_features, type_inference.predict),
+    "forecast": (fuel_forecast.gauge_history, fuel_forecast.predict),
+    "segments": (segments.machine_usage, segments.assign),
+}
+
+
+def _required(args: argparse.Namespace, option: str):
+    """An option that only some of a command's jobs need."""
+    value = getattr(args, option)
+    if value is None:
+        raise SystemExit(f"this job needs --{option.replace('_', '-')}")
+    return value
 
 
 def _loader(spark: SparkSession, args: argparse.Namespace, table: str) -> Callable[[], DataFrame]:
-    path = getattr(args, table)
-    if path is None:
-        raise SystemExit(f"this job needs --{table.replace('_', '-')}")
+    path = _required(args, table)
     return lambda: read_input(spark, table, path)
 
 
@@ -59,7 +74,7 @@ def _message_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.stream_log:
-        return enrichment.as_batch_log(spark.read.schema(enrichment.STREAM_LOG_SCHEMA).parquet(args.stream_log))
+        return enrichment.as_batch_log(CompactedLog(spark, args.stream_log).read())
     return read_input(spark, "iot_log", args.log)
 
 
@@ -68,6 +83,10 @@ def _list_queries(_: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _describe_query(args: argparse.Namespace) -> None:
+    print(inspect.getdoc(QUERIES[args.name]))
+
+
 def _run_query(args: argparse.Namespace) -> None:
     result = QUERIES[args.name](get_session(args.name), args.data)
     if args.out:
@@ -80,6 +99,10 @@ def _run_stream(args: argparse.Namespace) -> None:
     spark = get_session(f"stream {args.job}")
     job_class, tables = STREAM_JOBS[args.job]
     job = job_class(spark, args.out, *(_loader(spark, args, table) for table in tables))
+    if args.warm_start:
+        if not hasattr(job, "warm_start"):
+            raise SystemExit("--warm-start is for the telemetry and fuel-theft streams")
+        job.warm_start(read_input(spark, "iot_log", args.warm_start))
     if args.once:
         job.drain(_message_stream(spark, args))
     else:
@@ -110,6 +133,56 @@ def _run_publish(args: argparse.Namespace) -> None:
     messages.publish(_log(get_session("publish"), args), args.out, args.load, args.dry_run)
 
 
+def _run_compact(args: argparse.Namespace) -> None:
+    log = CompactedLog(get_session("compact"), args.stream_log)
+    log.compact()
+    print(f"compacted through micro-batch {log.compacted_through()}")
+
+
+def _run_upkeep(args: argparse.Namespace) -> None:
+    spark = get_session(f"upkeep {args.job}")
+    log = _log(spark, args)
+    match args.job:
+        case "deduplicate":
+            log_upkeep.deduplicate(log, args.out)
+        case "reenrich":
+            log_upkeep.reenrich(log, _loader(spark, args, "equipment")(), args.out)
+        case "retain":
+            log_upkeep.Retention(spark, args.out).run(log, _required(args, "keep_from"))
+        case "merge":
+            backlog, equipment = (_loader(spark, args, table)() for table in ("gps_messages", "equipment"))
+            merged = log_upkeep.MergedLog(spark, args.out)
+            merged.start_from(log)
+            merged.merge(backlog, equipment)
+
+
+def _run_train(args: argparse.Namespace) -> None:
+    spark = get_session(f"train {args.model}")
+    log = _log(spark, args)
+    match args.model:
+        case "theft":
+            theft_classifier.train(log, _loader(spark, args, "theft_reviews")(), args.out)
+        case "type":
+            type_inference.train(log, args.out)
+        case "forecast":
+            fuel_forecast.train(log, args.out, _required(args, "test_from"))
+        case "segments":
+            segments.train(log, args.out)
+        case "burn":
+            burn_model.train(log, args.out)
+
+
+def _run_predict(args: argparse.Namespace) -> None:
+    prepare, apply = PREDICTORS[args.model]
+    rows = prepare(_log(get_session(f"predict {args.model}"), args))
+    apply(rows, args.trained).drop("features").write.parquet(args.out)
+
+
+def _add_tables(parser: argparse.ArgumentParser, *tables: str) -> None:
+    for table in tables:
+        parser.add_argument(f"--{table}", metavar="PATH", help="Parquet table, for the jobs that need it")
+
+
 def _parser() -> argparse.ArgumentParser:
     writes = argparse.ArgumentParser(add_help=False)
     writes.add_argument("--out", required=True, help="folder for the job's tables and state")
@@ -124,8 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     reads_messages.add_argument("--format", choices=("parquet", "json"), default="parquet")
     reads_messages.add_argument("--kafka", metavar="SERVERS", help="read from these Kafka brokers")
     reads_messages.add_argument("--max-files", type=int, help="most files in one micro-batch")
-    for table in ("equipment", "equipment-updates", "work-zones"):
-        reads_messages.add_argument(f"--{table}", metavar="PATH", help="Parquet table, for the jobs that need it")
+    _add_tables(reads_messages, "equipment", "equipment-updates", "work-zones")
 
     parser = argparse.ArgumentParser(prog="haulsight", description="Telemetry analytics for equipment fleets.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -137,6 +209,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list_queries, "list the queries")
 
+    describe = command("describe", _describe_query, "say what a query returns and why")
+    describe.add_argument("name", choices=QUERIES, metavar="name")
+
     query = command("query", _run_query, "run one query over a folder of input tables")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder with the input tables as <name>.parquet")
@@ -146,6 +221,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--once", action="store_true", help="process what is there and stop")
     stream.add_argument("--trigger-seconds", type=int, default=TRIGGER_SECONDS)
+    stream.add_argument("--warm-start", metavar="LOG", help="on the first start, take the last levels from this log")
+
+    compact = command("compact", _run_compact, "rewrite a stream's log by day; the stream may keep running")
+    compact.add_argument("--stream-log", required=True, help="the iot_log folder of a streaming job")
 
     command("end-to-end", _run_end_to_end, "drain the main stream, then rebuild its speeding table", reads_messages)
 
@@ -163,6 +242,20 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _run_publish, "publish stored readings as tracker messages", reads_log)
     publish.add_argument("--load", default="all", help="name of this delivery; repeating a name publishes nothing")
     publish.add_argument("--dry-run", action="store_true", help="print the first messages and publish nothing")
+
+    upkeep = command("upkeep", _run_upkeep, "write a cleaned, corrected, shortened or completed log", reads_log)
+    upkeep.add_argument("job", choices=("deduplicate", "reenrich", "retain", "merge"))
+    upkeep.add_argument("--keep-from", type=dt.date.fromisoformat, help="first UTC day that retain keeps whole")
+    _add_tables(upkeep, "equipment", "gps-messages")
+
+    train = command("train", _run_train, "train and test a model, and store it in a new folder", reads_log)
+    train.add_argument("model", choices=(*PREDICTORS, "burn"))
+    train.add_argument("--test-from", type=dt.date.fromisoformat, help="first UTC day that the forecast is tested on")
+    _add_tables(train, "theft-reviews")
+
+    predict = command("predict", _run_predict, "apply a stored model to a log", reads_log)
+    predict.add_argument("model", choices=PREDICTORS)
+    predict.add_argument("--trained", required=True, help="the folder that train wrote")
     return parser
 
 

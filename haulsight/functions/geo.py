@@ -13,63 +13,53 @@ HALF_CIRCUMFERENCE_METRES = math.pi * EARTH_RADIUS_METRES
 _PAIR = f"{JSON_NUMBER} {JSON_NUMBER}"
 
 
-def on_globe(lon: ColumnOrName, lat: ColumnOrName) -> Column:
-    return (F.abs(lon) <= 180) & (F.abs(lat) <= 90)
+def _on_globe(lon: str, lat: str) -> str:
+    return f"(abs({lon}) <= 180 AND abs({lat}) <= 90)"
 
 
-def wkt_point(lon: ColumnOrName, lat: ColumnOrName) -> Column:
-    """``POINT(lon lat)``, with as many digits as it takes to read back the same doubles."""
-    return F.concat(
-        F.lit("POINT("), column(lon).cast("string"), F.lit(" "), column(lat).cast("string"), F.lit(")")
-    )
+def _coordinates(text: str, form: str) -> tuple[str, str]:
+    """SQL for the numbers of ``lon lat``, bare or in brackets. The first is null unless the text has that form."""
+    lon = f"try_cast(substring_index(substring_index({text}, ' ', 1), '(', -1) AS double)"
+    lat = f"try_cast(substring_index(substring_index({text}, ' ', -1), ')', 1) AS double)"
+    return rf"if({text} RLIKE r'\A{form}\z', {lon}, NULL)", lat
 
 
-def _lon_lat(pair: Column) -> tuple[Column, Column]:
-    """The two numbers of ``lon lat``, with or without ``POINT(`` and ``)`` around them."""
-    lon = F.substring_index(F.substring_index(pair, " ", 1), "(", -1)
-    lat = F.substring_index(F.substring_index(pair, " ", -1), ")", 1)
-    return lon.try_cast("double"), lat.try_cast("double")
+_LON, _LAT = _coordinates("location", rf"POINT\({_PAIR}\)")
 
 
-def _parse_point(location: ColumnOrName) -> tuple[Column, Column]:
-    lon, lat = _lon_lat(column(location))
-    return F.when(column(location).rlike(rf"\APOINT\({_PAIR}\)\z"), lon), lat
+def wkt_point(lon: str, lat: str) -> Column:
+    """``POINT(lon lat)``, with as many digits as it takes to read back the same doubles."""
+    return F.expr(f"concat('POINT(', string({lon}), ' ', string({lat}), ')')")
 
 
-def is_valid_point(location: ColumnOrName) -> Column:
-    """Whether the text is exactly ``POINT(lon lat)`` with both numbers in range."""
-    return on_globe(*_parse_point(location)).eqNullSafe(True)
+def has_valid_location() -> Column:
+    """Whether ``location`` is a valid point: exactly ``POINT(lon lat)``, with both numbers in range."""
+    return F.expr(f"{_on_globe(_LON, _LAT)} IS TRUE")
 
 
 def with_coordinates(rows: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat`` from ``location``; both are null unless it is a valid point."""
-    lon, lat = _parse_point("location")
-    valid = on_globe("lon", "lat")
-    parsed = rows.withColumns({"lon": lon, "lat": lat})
-    return parsed.withColumns({name: F.when(valid, F.col(name)) for name in ("lon", "lat")})
+    parsed = rows.withColumns({"lon": F.expr(_LON), "lat": F.expr(_LAT)})
+    return parsed.withColumns({name: F.expr(f"if({_on_globe('lon', 'lat')}, {name}, NULL)") for name in ("lon", "lat")})
 
 
 def located(rows: DataFrame) -> DataFrame:
     """The rows whose ``location`` is a valid point, with its ``lon`` and ``lat``."""
     # A generator keeps Catalyst from copying the parse into the filter, which would run it twice.
-    parsed = F.inline(F.array(F.struct(*_parse_point("location")))).alias("lon", "lat")
-    return rows.select("*", parsed).where(on_globe("lon", "lat"))
-
-
-def polygon_ring(boundary: ColumnOrName) -> Column:
-    """The corners of ``POLYGON((lon lat, ...))`` as structs; a corner that can't be read is null."""
+    return rows.selectExpr("*", f"inline(array(struct({_LON} AS lon, {_LAT} AS lat)))").where(_on_globe("lon", "lat"))
 
-    def corner(pair: Column) -> Column:
-        lon, lat = _lon_lat(pair)
-        return F.when(pair.rlike(rf"\A{_PAIR}\z"), F.struct(lon.alias("lon"), lat.alias("lat")))
 
-    return F.transform(F.split(F.regexp_extract(boundary, r"\APOLYGON\(\(([^)]*+)\)\)\z", 1), ", "), corner)
+def polygon_ring(boundary: str) -> Column:
+    """The corners of ``POLYGON((lon lat, ...))`` as structs; one that can't be read has a null ``lon``."""
+    pairs = rf"split(regexp_extract({boundary}, r'\APOLYGON\(\(([^)]*+)\)\)\z', 1), ', ')"
+    lon, lat = _coordinates("pair", _PAIR)
+    return F.expr(f"transform({pairs}, pair -> struct({lon} AS lon, {lat} AS lat))")
 
 
-def is_valid_ring(ring: ColumnOrName) -> Column:
+def is_valid_ring(ring: str) -> Column:
     """Whether a ring has four or more readable corners on the globe and ends where it began."""
-    readable = F.forall(ring, lambda corner: corner.isNotNull() & on_globe(corner.lon, corner.lat))
-    return (F.size(ring) >= 4) & readable & (F.get(ring, 0) == F.get(ring, F.size(ring) - 1))
+    readable = f"forall({ring}, corner -> {_on_globe('corner.lon', 'corner.lat')} IS TRUE)"
+    return F.expr(f"size({ring}) >= 4 AND {readable} AND get({ring}, 0) = get({ring}, size({ring}) - 1)")
 
 
 def great_circle_metres(lon1: str, lat1: str, lon2: str, lat2: str) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions.times import utc_day
+from haulsight.operators.joins import broadcast_if_small, join_null_safe
 from haulsight.plans.steps import burn_steps
 from haulsight.sources.tables import VersionedTable
 
@@ -33,3 +35,16 @@ def train(log: DataFrame, path: str) -> DataFrame:
     table = VersionedTable(log.sparkSession, path, SCHEMA)
     table.replace(fit(log))
     return table.read()
+
+
+def unexplained_use(log: DataFrame, coefficients: DataFrame) -> DataFrame:
+    """Hold each machine's ordinary burn per UTC day against what its type uses for that time and distance.
+
+    ``unexplained`` is the burn beyond ``expected_burn``. Both are null for a type without coefficients.
+    """
+    totals = (F.sum(name).alias(name) for name in ("hours", "km", "burn"))
+    days = burn_steps(log).groupBy("id", "type", utc_day("timestamp").alias("day")).agg(*totals)
+    expected = F.col("per_hour") * F.col("hours") + F.col("per_km") * F.col("km")
+    return join_null_safe(days, broadcast_if_small(coefficients), "type", "left").select(
+        *days.columns, expected.alias("expected_burn"), (F.col("burn") - expected).alias("unexplained")
+    )

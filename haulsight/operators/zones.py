@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.functions.geo import is_valid_ring, map_cell, polygon_ring
+from haulsight.functions.geo import is_valid_ring, polygon_ring
 from haulsight.operators.rows import with_computed_once
 from haulsight.session import BROADCAST_BYTES, materialize
 
@@ -20,39 +20,47 @@ _EDGE_COLUMNS = ("edge0", "edge1", "edge2", "edge3")
 _EDGE_BYTES = 64
 _CELL_BYTES = 160
 
+# The edges of a ring, each turned to run from south to north.
+_EDGES = """zip_with(
+    slice(ring, 1, size(ring) - 1),
+    slice(ring, 2, size(ring) - 1),
+    (one, next) -> if(
+        one.lat <= next.lat,
+        struct(one.lon AS lon1, one.lat AS lat1, next.lon AS lon2, next.lat AS lat2),
+        struct(next.lon AS lon1, next.lat AS lat1, one.lon AS lon2, one.lat AS lat2)))"""
+# The grid cells that a zone's bounding box touches.
+_GRID_XS = "sequence(floor(west * grid), floor(east * grid))"
+_GRID_YS = "sequence(floor(south * grid), floor(north * grid))"
+
 
 def outlines(zones: DataFrame) -> DataFrame:
     """The zones with a valid boundary, with its ``ring`` and its ``west``, ``east``, ``south`` and ``north``."""
     rings = with_computed_once(zones, "ring", polygon_ring("boundary")).where(is_valid_ring("ring"))
-    return rings.select(
+    return rings.selectExpr(
         *ZONE_COLUMNS,
         "ring",
-        F.array_min("ring.lon").alias("west"),
-        F.array_max("ring.lon").alias("east"),
-        F.array_min("ring.lat").alias("south"),
-        F.array_max("ring.lat").alias("north"),
+        "array_min(ring.lon) AS west",
+        "array_max(ring.lon) AS east",
+        "array_min(ring.lat) AS south",
+        "array_max(ring.lat) AS north",
     )
 
 
-def _band(lat: Column) -> Column:
+def _band(lat: str) -> str:
     """The number of the zone's band that holds a latitude. It never falls as the latitude rises."""
-    share = F.try_divide(lat - F.col("south"), F.col("north") - F.col("south"))
-    return F.floor(F.coalesce(share, F.lit(0.0)) * F.col("bands"))
-
-
-def _cells(low: str, high: str) -> Column:
-    return F.sequence(map_cell(low, F.col("grid")), map_cell(high, F.col("grid")))
+    return f"floor(coalesce(try_divide({lat} - south, north - south), 0) * bands)"
 
 
 def _crossing(edge: str) -> str:
-    """-1 if an edge, running from south to north, passes east of the point; 0 if through it; otherwise 1."""
-    side = "(#.lon2 - #.lon1) * (lat - #.lat1) - (lon - #.lon1) * (#.lat2 - #.lat1)"
+    """-1 if an edge passes east of the point; 0 if through it; otherwise 1."""
+    lon1, lat1, lon2, lat2 = (f"{edge}.{name}" for name in ("lon1", "lat1", "lon2", "lat2"))
+    side = f"({lon2} - {lon1}) * (lat - {lat1}) - (lon - {lon1}) * ({lat2} - {lat1})"
     return f"""CASE
-        WHEN # IS NULL OR lat < #.lat1 OR lat > #.lat2 OR lon > greatest(#.lon1, #.lon2) THEN 1
-        WHEN lon < least(#.lon1, #.lon2) OR {side} > 0 THEN if(lat < #.lat2, -1, 1)
+        WHEN {edge} IS NULL OR lat < {lat1} OR lat > {lat2} OR lon > greatest({lon1}, {lon2}) THEN 1
+        WHEN lon < least({lon1}, {lon2}) OR {side} > 0 THEN if(lat < {lat2}, -1, 1)
         WHEN {side} = 0 THEN 0
         ELSE 1
-    END""".replace("#", edge)
+    END"""
 
 
 def _is_inside() -> Column:
@@ -61,65 +69,55 @@ def _is_inside() -> Column:
     A band's first edges have columns of their own, because Spark generates no code for a loop over an array.
     """
     rest = f"if(size(more_edges) = 0, 1, aggregate(more_edges, 1, (sign, edge) -> sign * {_crossing('edge')}))"
-    return F.expr(" * ".join([*map(_crossing, _EDGE_COLUMNS), rest])) <= 0
-
-
-def _edges(ring: Column) -> Column:
-    def edge(start: Column, end: Column) -> Column:
-        def joining(low: Column, high: Column) -> Column:
-            ends = {"lon1": low.lon, "lat1": low.lat, "lon2": high.lon, "lat2": high.lat}
-            return F.struct(*(value.alias(name) for name, value in ends.items()))
-
-        return F.when(start.lat <= end.lat, joining(start, end)).otherwise(joining(end, start))
-
-    return F.zip_with(F.slice(ring, 1, F.size(ring) - 1), F.slice(ring, 2, F.size(ring) - 1), edge)
+    return F.expr(" * ".join([*map(_crossing, _EDGE_COLUMNS), rest]) + " <= 0")
 
 
 class ZoneIndex:
     """Zones prepared for :meth:`join`. The index is broadcast if its measured size allows it."""
 
     def __init__(self, zones: DataFrame):
-        extent = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
-        layout = {
-            "grid": F.coalesce(*(F.when(extent * grid <= _CELLS_ACROSS, grid) for grid in _GRIDS)),
-            "bands": F.least(F.size("ring") * _BANDS_PER_CORNER, F.lit(_MAX_BANDS)),
-            "edges": _edges(F.col("ring")),
-        }
-        shapes = materialize(outlines(zones).withColumns(layout).drop("ring"))
+        extent = "greatest(east - west, north - south)"
+        fitting = (f"WHEN {extent} * {grid}d <= {_CELLS_ACROSS} THEN {grid}d" for grid in _GRIDS)
+        shapes = outlines(zones).selectExpr(
+            "* EXCEPT (ring)",
+            f"CASE {' '.join(fitting)} END AS grid",
+            f"least(size(ring) * {_BANDS_PER_CORNER}, {_MAX_BANDS}) AS bands",
+            f"{_EDGES} AS edges",
+        )
+        shapes = materialize(shapes)
         self._grids, hint = self._measure(shapes)
 
-        cover = shapes.drop("edges").withColumn("grid_x", F.explode(_cells("west", "east")))
-        self._cover = hint(cover.withColumn("grid_y", F.explode(_cells("south", "north"))))
+        cover = shapes.selectExpr("* EXCEPT (edges)", f"explode({_GRID_XS}) AS grid_x")
+        self._cover = hint(cover.selectExpr("*", f"explode({_GRID_YS}) AS grid_y"))
 
-        edges = shapes.withColumn("edge", F.explode("edges"))
-        reached = F.sequence(_band(F.col("edge.lat1")), _band(F.col("edge.lat2")))
-        banded = edges.select("zone_id", "edge", F.explode(reached).alias("band"))
-        bands = banded.groupBy("zone_id", "band").agg(F.collect_list("edge").alias("edges"))
-        own_columns = (F.get("edges", number).alias(name) for number, name in enumerate(_EDGE_COLUMNS))
-        more_edges = F.slice("edges", len(_EDGE_COLUMNS) + 1, F.size("edges")).alias("more_edges")
-        self._bands = hint(bands.select("zone_id", "band", *own_columns, more_edges))
+        bands = (
+            shapes.withColumn("edge", F.explode("edges"))
+            .selectExpr("zone_id", "edge", f"explode(sequence({_band('edge.lat1')}, {_band('edge.lat2')})) AS band")
+            .groupBy("zone_id", "band")
+            .agg(F.collect_list("edge").alias("edges"))
+        )
+        own_columns = (f"get(edges, {number}) AS {name}" for number, name in enumerate(_EDGE_COLUMNS))
+        more_edges = f"slice(edges, {len(_EDGE_COLUMNS) + 1}, size(edges)) AS more_edges"
+        self._bands = hint(bands.selectExpr("zone_id", "band", *own_columns, more_edges))
 
     @staticmethod
     def _measure(shapes: DataFrame) -> tuple[list[float], Callable[[DataFrame], DataFrame]]:
-        def add_bands(total: Column, edge: Column) -> Column:
-            return total + _band(edge.lat2) - _band(edge.lat1) + 1
-
-        labels = F.octet_length(F.concat_ws("", "site", "kind"))
-        cover_bytes = F.size(_cells("west", "east")) * F.size(_cells("south", "north")) * (labels + _CELL_BYTES)
-        edge_bytes = F.aggregate("edges", F.lit(0).cast("bigint"), add_bands) * _EDGE_BYTES
-        grids, size = shapes.agg(F.collect_set("grid"), F.sum(edge_bytes + cover_bytes)).first()
+        """The grids in use, and the join hint that the size of the index allows."""
+        cell_bytes = f"bigint(octet_length(concat_ws('', site, kind)) + {_CELL_BYTES})"
+        band_edges = f"aggregate(edges, 0L, (total, edge) -> total + {_band('edge.lat2')} - {_band('edge.lat1')} + 1)"
+        zone_bytes = f"{cell_bytes} * size({_GRID_XS}) * size({_GRID_YS}) + {_EDGE_BYTES} * {band_edges}"
+        grids, size = shapes.selectExpr("collect_set(grid)", f"sum({zone_bytes})").first()
         small = (size or 0) <= BROADCAST_BYTES.get(shapes.sparkSession)
         return sorted(grids or _GRIDS[:1]), F.broadcast if small else lambda rows: rows
 
     def join(self, points: DataFrame) -> DataFrame:
         """One row per point and zone that its ``lon`` and ``lat`` are inside, with the zone's columns."""
-        lon, lat = F.col("lon"), F.col("lat")
         return (
             points.withColumn("grid", F.explode(F.lit(self._grids)))
-            .withColumns({"grid_x": map_cell(lon, F.col("grid")), "grid_y": map_cell(lat, F.col("grid"))})
+            .selectExpr("*", "floor(lon * grid) AS grid_x", "floor(lat * grid) AS grid_y")
             .join(self._cover, ["grid", "grid_x", "grid_y"])
-            .where(lon.between(F.col("west"), F.col("east")) & lat.between(F.col("south"), F.col("north")))
-            .withColumn("band", _band(lat))
+            .where("lon >= west AND lon <= east AND lat >= south AND lat <= north")
+            .selectExpr("*", f"{_band('lat')} AS band")
             .join(self._bands, ["zone_id", "band"])
             .where(_is_inside())
             .select(*points.columns, *ZONE_COLUMNS)

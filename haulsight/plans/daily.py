@@ -4,8 +4,26 @@ import datetime as dt
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from haulsight.functions.times import utc_day
+from haulsight.functions.times import end_of, start_of, utc_day
+
+# The UTC day of ``loaded_at``, in a log that is laid out by it.
+LOAD_DAY = "load_day"
+
+
+def loaded(log: DataFrame, through: dt.date, since: dt.date | None = None) -> DataFrame:
+    """The rows loaded on the days from ``since``, or from the beginning, to ``through``.
+
+    Of a log that is laid out by ``LOAD_DAY``, only the folders of those days are read.
+    """
+    rows = log.where(F.col("loaded_at") < end_of(through))
+    if since is not None:
+        rows = rows.where(F.col("loaded_at") >= start_of(since))
+    if LOAD_DAY in log.columns:
+        day = F.col(LOAD_DAY)
+        rows = rows.where(day <= through if since is None else day.between(since, through))
+    return rows
 
 
 def load_days(log: DataFrame) -> list[dt.date]:

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.functions.times import end_of, on_day, start_of
+from haulsight.functions.times import on_day, start_of
 from haulsight.operators.rows import last_per, union_all
-from haulsight.plans.daily import DailyJob, load_days
+from haulsight.plans.daily import DailyJob, load_days, loaded
 from haulsight.plans.fuel_theft import theft_alerts
 from haulsight.plans.steps import LOG_ORDER, log_steps
 from haulsight.session import run_concurrently
@@ -33,7 +33,7 @@ class FuelDiffLoad(DailyJob):
         self.fuel_diffs = DailyTable(spark, f"{folder}/fuel_diffs", self.SCHEMA)
 
     def run(self, log: DataFrame, day: dt.date) -> None:
-        taken = log.where((F.col("loaded_at") < end_of(day)) & (F.col("timestamp") >= start_of(day)))
+        taken = loaded(log, through=day).where(F.col("timestamp") >= start_of(day))
         used = F.col("previous_fuel_level") - F.col("fuel_level")
         self.fuel_diffs.replace_day(log_steps(taken).withColumns({"run_day": F.lit(day), "fuel_diff": used}), day)
 
@@ -65,7 +65,7 @@ class TheftCarryOver(DailyJob):
         self.threshold = threshold
 
     def run(self, log: DataFrame, day: dt.date) -> None:
-        load = log.where(on_day("loaded_at", day))
+        load = loaded(log, since=day, through=day)
         usable = F.col("id").isNotNull() & on_day("timestamp", day)
         run_concurrently(
             log.sparkSession,

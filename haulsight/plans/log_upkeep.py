@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.functions.fuel import gauge_in_range
-from haulsight.functions.geo import is_valid_point, with_coordinates, wkt_point
+from haulsight.functions.geo import has_valid_location, with_coordinates, wkt_point
 from haulsight.functions.times import HOUR, period_start, plus_seconds, start_of, utc_day
 from haulsight.operators import decode
 from haulsight.operators.joins import broadcast_if_small, lookup
@@ -27,7 +27,7 @@ def quality_report(log: DataFrame) -> DataFrame:
         "no_id": F.isnull("id"),
         "no_timestamp": F.isnull("timestamp"),
         "bad_fuel": ~gauge_in_range().eqNullSafe(True),
-        "bad_location": ~is_valid_point("location"),
+        "bad_location": ~has_valid_location(),
         "ahead": F.col("timestamp") > F.col("loaded_at"),
         "late": F.col("loaded_at") > plus_seconds("timestamp", HOUR),
         "unenriched": F.isnull("type") & F.isnull("brand") & F.isnull("year"),
@@ -101,7 +101,7 @@ class Retention:
                 F.max(level).alias("max_fuel"),
                 F.sum(level).alias("fuel_total"),
                 F.count(level).alias("fuel_readings"),
-                F.max(F.when(is_valid_point("location"), F.struct(*LOG_ORDER, "location"))).alias("last_fix"),
+                F.max(F.when(has_valid_location(), F.struct(*LOG_ORDER, "location"))).alias("last_fix"),
             )
         )
         self._hours.append(hours, keep_from)

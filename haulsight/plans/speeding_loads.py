@@ -5,12 +5,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.functions.times import HOUR, end_of, period_start
+from haulsight.functions.geo import with_coordinates
+from haulsight.functions.times import HOUR, period_start, utc_day
 from haulsight.operators.joins import broadcast_if_small
 from haulsight.operators.rows import last_per, latest_time, union_all
-from haulsight.plans.daily import DailyJob
+from haulsight.operators.sequence import with_previous
+from haulsight.plans.daily import DailyJob, loaded
 from haulsight.plans.speeding import SPEEDING_SCHEMA, speeding_alerts
-from haulsight.plans.steps import log_steps, stamped
+from haulsight.plans.steps import LOG_ORDER, stamped, with_speeds
 from haulsight.session import materialize, run_concurrently
 from haulsight.sources.tables import AppendTable, MergeTable
 from haulsight.thresholds import SPEED_LIMIT
@@ -38,7 +40,7 @@ class HighWatermarkLoad(DailyJob):
             return
         watermark = latest_time(self.speeding.read(), "timestamp")
         is_newer = watermark.isNull() | (F.col("timestamp") > watermark)
-        alerts = speeding_alerts(log.where((F.col("loaded_at") < end_of(day)) & is_newer), self.threshold)
+        alerts = speeding_alerts(loaded(log, through=day).where(is_newer), self.threshold)
         self.speeding.append(alerts.withColumns({"run_day": F.lit(day), "high_watermark": watermark}), day)
 
 
@@ -59,13 +61,17 @@ class LateRowUpsert(DailyJob):
 
     A new reading changes only its own speed and that of the reading after it. To find these neighbours
     without sorting the history again, each run stores the first and last reading of every machine and hour.
-    Only the hours that a late reading falls into are taken from the log again.
+    Only the hours that a late reading falls into are taken from the log again, which is read no further
+    back than the day on which the first of their rows was loaded.
     """
 
     CHANGES = (
         "run_day date, log_id bigint, action string, id bigint, timestamp timestamp, speed double, location string"
     )
-    HOUR_ENDS = "id bigint, hour timestamp, timestamp timestamp, log_id bigint, location string, run_day date"
+    HOUR_ENDS = (
+        "id bigint, hour timestamp, timestamp timestamp, log_id bigint, location string, "
+        "loaded_since date, run_day date"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = SPEED_LIMIT):
         self.changes = AppendTable(spark, f"{folder}/speeding_changes", self.CHANGES)
@@ -99,39 +105,48 @@ class LateRowUpsert(DailyJob):
         self._advance(log, done, day)
 
     def _advance(self, log: DataFrame, done: dt.date | None, day: dt.date) -> None:
-        rows = stamped(log).withColumn("hour", period_start("timestamp", HOUR))
-        new = rows.where(F.col("loaded_at") < end_of(day)).withColumn("is_new", F.lit(True))
-        if done is not None:
-            new = new.where(F.col("loaded_at") >= end_of(done))
+        new = materialize(self._by_hour(loaded(log, since=done and done + dt.timedelta(days=1), through=day)))
 
         def store_changes() -> None:
             if not self.changes.has(day):
-                judged = new if done is None else union_all([new, self._neighbours(new, rows, done)])
+                judged = new.withColumn("is_new", F.lit(True))
+                if done is not None:
+                    judged = union_all([judged, self._neighbours(new, log, done).withColumn("is_new", F.lit(False))])
                 self.changes.append(self._changes(judged).withColumn("run_day", F.lit(day)), day)
 
         def store_hour_ends() -> None:
             self._hour_ends.append(self._ends_of_hours(new).withColumn("run_day", F.lit(day)), day)
 
         run_concurrently(log.sparkSession, store_changes, store_hour_ends)
-        self._alerts.merge(self.changes.read(day), day.toordinal())
+        self._alerts.merge(self.changes.read_loads([day]), day.toordinal())
+
+    @staticmethod
+    def _by_hour(log: DataFrame) -> DataFrame:
+        hour = period_start("timestamp", HOUR).alias("hour")
+        return stamped(log).select("id", hour, "timestamp", "log_id", "location", "loaded_at")
 
     @staticmethod
     def _ends_of_hours(rows: DataFrame) -> DataFrame:
         reading = F.struct("timestamp", "log_id", "location")
-        ends = rows.groupBy("id", "hour").agg(F.array(F.min(reading), F.max(reading)).alias("ends"))
-        return ends.select("id", "hour", F.inline(F.array_distinct("ends")))
+        hours = rows.groupBy("id", "hour").agg(
+            F.array(F.min(reading), F.max(reading)).alias("ends"), utc_day(F.min("loaded_at")).alias("loaded_since")
+        )
+        return hours.select("id", "hour", "loaded_since", F.inline(F.array_distinct("ends")))
 
-    def _neighbours(self, new: DataFrame, rows: DataFrame, done: dt.date) -> DataFrame:
+    def _neighbours(self, new: DataFrame, log: DataFrame, done: dt.date) -> DataFrame:
         """Enough of the rows loaded through ``done`` that each new row lies between its true neighbours."""
         hour = ["id", "hour"]
         ends = self._hour_ends.read().where(F.col("run_day") <= done).drop("run_day")
-        reopened = ends.select(*hour).join(new.select(*hour).distinct(), hour, "semi")
-        old = rows.where(F.col("loaded_at") < end_of(done)).select(*ends.columns)
-        neighbours = ends.unionByName(old.join(broadcast_if_small(reopened), hour, "semi"))
-        return materialize(neighbours).withColumn("is_new", F.lit(False))
+        reopened = materialize(ends.select(*hour, "loaded_since").join(new.select(*hour).distinct(), hour, "semi"))
+        since = reopened.agg(F.min("loaded_since")).first()[0]
+        if since is None:
+            return ends
+        old = self._by_hour(loaded(log, since=since, through=done))
+        return union_all([ends, materialize(old.join(broadcast_if_small(reopened), hour, "semi"))])
 
     def _changes(self, rows: DataFrame) -> DataFrame:
-        affected = log_steps(rows, also_lag=["is_new"]).where("is_new OR previous_is_new")
+        steps = with_previous(rows, "id", LOG_ORDER, ("timestamp", "lon", "lat", "is_new"), derive=with_coordinates)
+        affected = with_speeds(steps).where("is_new OR previous_is_new")
         is_alert = F.coalesce(F.col("speed") > self.threshold, F.lit(False))
         standing = self.speeding().select("log_id", F.lit(True).alias("stands"))
         judged = affected.where(is_alert | ~F.col("is_new")).join(standing, "log_id", "left")

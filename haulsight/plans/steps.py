@@ -3,8 +3,6 @@
 All of them take the log and keep its columns. Spark prunes what a report doesn't use, down to the scan.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,24 +23,27 @@ def stamped(log: DataFrame) -> DataFrame:
     return log.where("id IS NOT NULL AND timestamp IS NOT NULL")
 
 
-def with_step_measures(rows: DataFrame) -> DataFrame:
-    """Add ``seconds``, ``metres``, ``speed`` and ``fuel_diff`` since the ``previous_`` reading.
+def with_speeds(rows: DataFrame) -> DataFrame:
+    """Add ``seconds``, ``metres`` and ``speed`` since the ``previous_`` reading.
 
-    Each is null where it can't be known: without a predecessor, a position or a finite level, or, for the
-    speed, when no whole second has passed.
+    Each is null where it can't be known: without a predecessor or a position or, for the speed, when no whole
+    second has passed.
     """
     measures = {
         "seconds": whole_seconds("previous_timestamp", "timestamp"),
         "metres": great_circle_metres("previous_lon", "previous_lat", "lon", "lat"),
-        "fuel_diff": finite_difference("fuel_level", "previous_fuel_level"),
     }
     return rows.withColumns(measures).withColumn("speed", F.try_divide("metres", "seconds"))
 
 
-def log_steps(log: DataFrame, also_lag: Sequence[str] = ()) -> DataFrame:
+def with_step_measures(rows: DataFrame) -> DataFrame:
+    """:func:`with_speeds`, and ``fuel_diff``: the change of level, null unless both levels are finite."""
+    return with_speeds(rows).withColumn("fuel_diff", finite_difference("fuel_level", "previous_fuel_level"))
+
+
+def log_steps(log: DataFrame) -> DataFrame:
     """Steps between all of a machine's rows, repeats and faulty rows included. Alerts are raised on these."""
-    steps = with_previous(stamped(log), "id", LOG_ORDER, (*_LAGGED, *also_lag), derive=with_coordinates)
-    return with_step_measures(steps)
+    return with_step_measures(with_previous(stamped(log), "id", LOG_ORDER, _LAGGED, derive=with_coordinates))
 
 
 def track_steps(log: DataFrame) -> DataFrame:

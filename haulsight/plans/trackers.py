@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.functions import vectors
 from haulsight.functions.geo import located, with_coordinates
 from haulsight.functions.times import DAY, exact_seconds
 from haulsight.operators.rows import first_per
@@ -32,6 +33,30 @@ def clock_health(log: DataFrame) -> DataFrame:
     )
 
 
+def shared_ids(log: DataFrame, metres: float = 200.0) -> DataFrame:
+    """The ids that are in two places at once, as when several trackers were set up with the same number.
+
+    Their readings interleave, so nearly every step looks like speeding or theft. An instant is ``contested`` if
+    the box around its positions measures more than ``metres`` across. ``POINT(0 0)`` is ignored, because it is
+    what a tracker without a fix reports.
+    """
+    fixes = located(stamped(log)).where("lon != 0 OR lat != 0").withColumn("spot", vectors.from_degrees("lon", "lat"))
+    instants = (
+        fixes.groupBy("id", "timestamp")
+        .agg(vectors.low_corner("spot").alias("low"), vectors.high_corner("spot").alias("high"))
+        .withColumn("across", vectors.distance("low", "high"))
+    )
+    contested_at = F.when(F.col("across") > metres, F.col("timestamp"))
+    machines = instants.groupBy("id").agg(
+        F.count("*").alias("instants"),
+        F.count(contested_at).alias("contested"),
+        F.min(contested_at).alias("first_contested_at"),
+        F.max(contested_at).alias("last_contested_at"),
+        F.max("across").alias("widest_metres"),
+    )
+    return machines.where("contested > 0")
+
+
 def swapped_axes(log: DataFrame, zones: DataFrame) -> DataFrame:
     """The rows that lie on no site as stored but on one with latitude and longitude swapped, and their repair."""
     leases = ZoneIndex(zones.where("kind = 'lease'"))

@@ -2,4 +2,7 @@
 
 A query that writes tables, checkpoints or models gets a fresh folder under ``spark.checkpoint.dir`` and
 returns what it wrote. To run a job against tables that last, use its class or ``python -m haulsight``.
+
+The descriptions speak of log steps, tracks, gauge steps and burn steps, which :mod:`haulsight.plans.steps`
+defines, and of forward messages: those that move their machine's clock forward without being dated in the future.
 """

@@ -8,64 +8,112 @@ from haulsight.sources.inputs import Inputs
 
 
 def daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moving time, idle time and distance per machine and day."""
+    """Moving time, idle time and distance per machine and day.
+
+    It shows which machines earn their keep. Only observed track steps count, and ``utilization`` is the moving
+    share of their time.
+    """
     return movement.daily_utilization(Inputs(spark, data_dir).log())
 
 
 def odometer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running distance and operating time at every position, for service planning."""
+    """Running distance and operating time at every position, for service planning.
+
+    One row per track row. Observed steps add their seconds, and moving ones their metres too, so that the drift of
+    a parked machine adds no distance.
+    """
     return movement.odometer(Inputs(spark, data_dir).log())
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip with its ends, length and top speed."""
+    """Each trip with its ends, length and top speed.
+
+    A trip is a series of moving track steps with no stop of more than two minutes. It turns thousands of positions
+    into a logbook that a person can read.
+    """
     return movement.trips(Inputs(spark, data_dir).log())
 
 
 def idle_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where machines stood still for three minutes or more, and the fuel it cost."""
+    """Where machines stood still for three minutes or more, and the fuel it cost.
+
+    One row per unbroken run of idle track steps. An engine that runs while the machine stands is the easiest fuel
+    to save.
+    """
     return movement.idle_periods(Inputs(spark, data_dir).log())
 
 
 def position_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single wrong position fixes, which cause most false speeding alerts."""
+    """Single wrong position fixes, which cause most false speeding alerts.
+
+    One row per track row that is reached and left at more than 40 m/s, although going straight past it would not be
+    that fast.
+    """
     return movement.position_spikes(Inputs(spark, data_dir).log())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silences of each tracker, with the distance and fuel change across them."""
+    """The silences of each tracker, with the distance and fuel change across them.
+
+    One row per log step of more than five minutes. A machine that moved or lost fuel while its tracker was off may
+    have been used without leave.
+    """
     return movement.reporting_gaps(Inputs(spark, data_dir).log())
 
 
 def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One position per machine and minute, for map playback."""
+    """One position per machine and minute, for map playback.
+
+    Positions are interpolated between track rows up to five minutes apart, the short way round the date line.
+    Longer gaps stay empty.
+    """
     return maps.resample(Inputs(spark, data_dir).log())
 
 
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions from which all others can be restored to within 25 metres."""
+    """The positions from which all others can be restored to within 25 metres.
+
+    It keeps old tracks cheap to store and draw. Tracks are thinned in pieces that end at midnight and at gaps of
+    more than five minutes; the rows kept are unchanged.
+    """
     return maps.simplified_tracks(Inputs(spark, data_dir).log())
 
 
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings and machines per map cell at three zoom levels."""
+    """Readings and machines per map cell at three zoom levels.
+
+    One row per occupied cell at 1, 16 and 256 cells per degree, with when it was last visited. It draws the whole
+    fleet on a map without reading the log.
+    """
     return maps.activity_heatmap(Inputs(spark, data_dir).log())
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated usual and extreme speeds of each machine type."""
+    """Estimated usual and extreme speeds of each machine type.
+
+    One row per type with the median, the 90th and the 99th percentile of its log steps, to within 0.01 percent in
+    rank. It helps to set a speed limit that fits the type.
+    """
     return estimates.speed_quantiles(Inputs(spark, data_dir).log())
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late readings reach the log, per day and overall, estimated from stored sketches."""
+    """How late readings reach the log, per day and overall, estimated from stored sketches.
+
+    Quantiles of the seconds from reading to load tell how long a stream should wait for stragglers. One row per
+    load day, and one without a day for all of them.
+    """
     sketches = estimates.DelaySketches(spark, fresh_folder(spark, "delay-sketches"))
     sketches.store(Inputs(spark, data_dir).log())
     return sketches.quantiles()
 
 
 def approx_active_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machines at work per map region, day and trailing week, estimated from stored sketches."""
+    """Machines at work per map region, day and trailing week, estimated from stored sketches.
+
+    One row per square of one degree and day with readings. Daily counts of different machines can't be added up to
+    a week, but their sketches can.
+    """
     sketches = estimates.ActivitySketches(spark, fresh_folder(spark, "activity-sketches"))
     sketches.store(Inputs(spark, data_dir).log())
     return sketches.active_machines()

@@ -9,90 +9,153 @@ from haulsight.sources.inputs import Inputs
 
 
 def step_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance, time and speed of every reading since its machine's previous one."""
+    """Distance, time and speed of every reading since its machine's previous one.
+
+    One row per log step; the measures are null on a machine's first row. Speeding alerts are a filter on this
+    table, so it is the place to look when one is disputed.
+    """
     return speeding.step_speeds(Inputs(spark, data_dir).log())
 
 
 def speeding_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the speeding table from the whole log."""
+    """Rebuild the speeding table from the whole log.
+
+    One row per log step above 40 m/s. Unlike the daily load it misses nothing at the borders of days, so it repairs
+    the table after an outage or a change of the limit.
+    """
     return speeding.backfill(Inputs(spark, data_dir).log(), fresh_folder(spark, "speeding"))
 
 
 def daily_speeding_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the speeding table day by day, each time from the readings above its newest alert."""
+    """Fill the speeding table day by day, each time from the readings above its newest alert.
+
+    One run is made for each load day. One row per alert, with the ``run_day`` that found it and the
+    ``high_watermark`` that run began from. Readings that arrive below the watermark are never judged.
+    """
     job = speeding_loads.HighWatermarkLoad(spark, fresh_folder(spark, "speeding-load"))
     job.catch_up(Inputs(spark, data_dir).log())
     return job.speeding.read()
 
 
 def speeding_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that the daily speeding load misses or invents, against a full recomputation."""
+    """The alerts that the daily speeding load misses or invents, against a full recomputation.
+
+    One row per reading on which the two disagree; ``finding`` is ``missed`` or ``spurious``. It shows what the
+    cheap daily load costs in accuracy.
+    """
     return speeding_loads.audit(Inputs(spark, data_dir).log(), daily_speeding_load(spark, data_dir))
 
 
 def speeding_late_row_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily inserts, updates and deletes that keep the speeding table right as late readings arrive."""
+    """The daily inserts, updates and deletes that keep the speeding table right as late readings arrive.
+
+    A late reading becomes the predecessor of another, which may raise, change or withdraw an alert. One row per run
+    and changed alert. After each run the table equals a backfill of all that is loaded.
+    """
     job = speeding_loads.LateRowUpsert(spark, fresh_folder(spark, "speeding-upsert"))
     job.catch_up(Inputs(spark, data_dir).log())
     return job.changes.read().drop("location")
 
 
 def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of speeding alerts merged into one row per incident."""
+    """Bursts of speeding alerts merged into one row per incident.
+
+    An episode ends when a machine raises no alert for more than a minute. Each row has its first and last alert,
+    their number and the top speed.
+    """
     return speeding.episodes(Inputs(spark, data_dir).log())
 
 
 def speeding_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten machines of each type that speed most often."""
+    """The ten machines of each type that speed most often.
+
+    It shows where to begin with training or repairs. ``place`` counts from 1, ties going to the lower id, and
+    ``share`` is the machine's part of all alerts of its type.
+    """
     return speeding.ranking(Inputs(spark, data_dir).log())
 
 
 def fuel_theft_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the fuel-theft table from the whole log, in the order of the readings."""
+    """Rebuild the fuel-theft table from the whole log, in the order of the readings.
+
+    One row per log step on which the level falls by more than 10; both levels must be finite. It is the record to
+    trust afterwards, since the order of arrival plays no part in it.
+    """
     return fuel_theft.backfill(Inputs(spark, data_dir).log(), fresh_folder(spark, "fuel-theft"))
 
 
 def daily_fuel_diff_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the table of fuel changes night by night."""
+    """Fill the table of fuel changes night by night.
+
+    Each run takes what is loaded and stamped since its day began. One row per run and reading, without a threshold.
+    Here ``fuel_diff`` is the fuel used, so a drop is positive.
+    """
     job = FuelDiffLoad(spark, fresh_folder(spark, "fuel-diffs"))
     job.catch_up(Inputs(spark, data_dir).log())
     return job.fuel_diffs.read()
 
 
 def fuel_theft_daily_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise theft alerts day by day, each from its own load and the stored last readings."""
+    """Raise theft alerts day by day, each from its own load and the stored last readings.
+
+    A run costs one day's rows however long the log is, and still sees a drop over midnight. One row per alert;
+    ``carried`` says that its predecessor came from an earlier run.
+    """
     job = TheftCarryOver(spark, fresh_folder(spark, "theft-carry-over"))
     job.catch_up(Inputs(spark, data_dir).log())
     return job.fuel_theft.read()
 
 
 def theft_persistence_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the fuel of each theft alert stayed lost in the two minutes after it."""
+    """Whether the fuel of each theft alert stayed lost in the two minutes after it.
+
+    Sloshing fuel and loose contacts look like theft for a moment. One row per alert; ``verdict`` is ``lasting``,
+    ``recovered``, or ``unknown`` if no level followed.
+    """
     return fuel_theft.persistence(Inputs(spark, data_dir).log())
 
 
 def theft_circumstances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Theft alerts by machine type, hour of day and preceding silence, with all subtotals."""
+    """Theft alerts by machine type, hour of day and preceding silence, with all subtotals.
+
+    It shows when and on what thieves strike. Each row counts alerts, machines and lost fuel. ``left_out`` adds 4, 2
+    and 1 for type, hour and silence where the row sums over them.
+    """
     return fuel_theft.circumstances(Inputs(spark, data_dir).log())
 
 
 def theft_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The theft alerts that messages arriving out of order cause or hide."""
+    """The theft alerts that messages arriving out of order cause or hide.
+
+    One row per message that alerts in order of arrival, in order of reading time, or both. It tells whether waiting
+    for stragglers is worth the delay.
+    """
     return fuel_theft.order_audit(Inputs(spark, data_dir).messages())
 
 
 def fleet_alert_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per machine with its register entry and its thefts and speedings."""
+    """One line per machine with its register entry and its thefts and speedings.
+
+    The fleet manager's overview: for every machine with stamped readings, its alerts of both kinds, the fuel it
+    lost and its top speed.
+    """
     inputs = Inputs(spark, data_dir)
     return fuel_theft.scorecard(inputs.log(), inputs.equipment())
 
 
 def speeding_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell real speeding from wrong fixes and jittering clocks."""
+    """Tell real speeding from wrong fixes and jittering clocks.
+
+    One row per track step above 40 m/s; ``cause`` is ``spike``, ``clock``, ``jump`` or ``driving``. Only the last
+    calls for a word with the operator.
+    """
     return movement.speeding_causes(Inputs(spark, data_dir).log())
 
 
 def theft_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts, precision and recall of looser and stricter theft thresholds, by the inspectors' verdicts."""
+    """Alerts, precision and recall of looser and stricter theft thresholds, by the inspectors' verdicts.
+
+    One row per threshold tried, to weigh the inspectors' workload against the thefts that would slip through.
+    """
     inputs = Inputs(spark, data_dir)
     return fuel_theft.threshold_backtest(inputs.log(), inputs.theft_reviews())

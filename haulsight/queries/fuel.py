@@ -7,40 +7,71 @@ from haulsight.sources.inputs import Inputs
 
 
 def refuel_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each refuelling and the amount it added."""
+    """Each refuelling and the amount it added.
+
+    Filling a tank takes several readings, so a refuelling is a run of gauge steps that each rise by more than 1 and
+    together by more than 10. The amounts can be held against the fuel bills.
+    """
     return gauges.refuels(Inputs(spark, data_dir).log())
 
 
 def daily_fuel_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fuel account per machine and day: opening, added, burned, lost, closing."""
+    """A fuel account per machine and day: opening, added, burned, lost, closing.
+
+    Every gauge step is booked as ``added`` if it rises, ``lost`` if it falls by more than 10 and ``burned``
+    otherwise, so the account always balances.
+    """
     return gauges.daily_balance(Inputs(spark, data_dir).log())
 
 
 def slow_siphon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fuel drawn off in steps that each stay under the theft threshold."""
+    """Fuel drawn off in steps that each stay under the theft threshold.
+
+    One row per gauge reading that is more than 10 below the first level of the last five minutes, although no
+    single step since then would have raised an alert.
+    """
     return gauges.slow_siphons(Inputs(spark, data_dir).log())
 
 
 def stuck_fuel_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gauges that showed one level for ten minutes of reporting."""
+    """Gauges that showed one level for ten minutes of reporting.
+
+    A working engine always burns something, so such a gauge is broken or tampered with, and would hide a theft. One
+    row per spell.
+    """
     return gauges.stuck_gauges(Inputs(spark, data_dir).log())
 
 
 def fuel_level_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gauge reading with its exponentially smoothed level."""
+    """Every gauge reading with its exponentially smoothed level.
+
+    A steadier level for charts. Older readings fade with a time constant of a minute, and the average starts anew
+    after a refill or a gap of more than five minutes.
+    """
     return gauges.smoothed_levels(Inputs(spark, data_dir).log())
 
 
 def fuel_efficiency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Burn per hour and per kilometre by type and brand, with subtotals."""
+    """Burn per hour and per kilometre by type and brand, with subtotals.
+
+    It compares makers before a purchase. Only burn steps count, so refills and thefts don't distort it. ``level``
+    is ``brand``, ``type`` or ``fleet``.
+    """
     return consumption.efficiency_rollup(Inputs(spark, data_dir).log())
 
 
 def fuel_burn_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's burn per hour against the median of its type."""
+    """Each machine's burn per hour against the median of its type.
+
+    One row per machine and type; ``outlier`` marks more than one and a half times the median. Leaks and steady
+    skimming show here although they never raise an alert.
+    """
     return consumption.burn_outliers(Inputs(spark, data_dir).log())
 
 
 def fuel_range_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The working hours left in each machine's tank."""
+    """The working hours left in each machine's tank.
+
+    One row per machine: its last level over its own burn per hour. It sets the order in which the fuel truck calls.
+    """
     return consumption.fuel_range(Inputs(spark, data_dir).log())

@@ -10,28 +10,57 @@ from haulsight.sources.inputs import Inputs
 
 
 def theft_alert_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every theft alert with a model learned from the inspectors' verdicts."""
+    """Score every theft alert with a model learned from the inspectors' verdicts.
+
+    Inspectors can then begin with the highest ``score``. One row per alert, with its latest verdict as ``label``. A
+    fifth of the alerts is ``held_out``, and the area under their ROC curve is stored with the model.
+    """
     inputs = Inputs(spark, data_dir)
     folder = fresh_folder(spark, "theft-classifier")
     return theft_classifier.train(inputs.log(), inputs.theft_reviews(), folder).predictions
 
 
 def equipment_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every machine's type from its speed and fuel burn."""
+    """Predict every machine's type from its speed and fuel burn.
+
+    It fills gaps in the register, and a ``predicted_type`` other than the ``known_type`` hints at a typing error. A
+    fifth of the machines is ``held_out``, and the accuracy on them is stored with the model.
+    """
     return type_inference.train(Inputs(spark, data_dir).log(), fresh_folder(spark, "type-inference")).predictions
 
 
 def fuel_level_forecast(spark: SparkSession, data_dir: str, test_from: dt.date = dt.date(2024, 1, 13)) -> DataFrame:
-    """Forecast the level five minutes ahead for the readings that the model hasn't seen."""
+    """Forecast the level five minutes ahead for the readings that the model hasn't seen.
+
+    The model learns from the time before ``test_from``. One row per gauge reading since then, with the ``actual``
+    level if one was reported; a level far below the ``forecast`` is an unexpected loss.
+    """
     folder = fresh_folder(spark, "fuel-forecast")
     return fuel_forecast.train(Inputs(spark, data_dir).log(), folder, test_from).predictions
 
 
 def fuel_burn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store each type's fuel use per hour and per kilometre."""
+    """Fit and store each type's fuel use per hour and per kilometre.
+
+    One row per type, by least squares over its burn steps. The coefficients are null where time and distance can't
+    be told apart.
+    """
     return burn_model.train(Inputs(spark, data_dir).log(), fresh_folder(spark, "burn-model"))
 
 
+def unexplained_fuel_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fuel that each machine burned per day beyond what its type's model explains.
+
+    One row per machine, type and day. Unlike ``fuel_burn_outliers`` it allows for the distance driven, so hard work
+    isn't mistaken for a leak.
+    """
+    return burn_model.unexplained_use(Inputs(spark, data_dir).log(), fuel_burn_model(spark, data_dir))
+
+
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the machines into four usage profiles."""
+    """Sort the machines into four usage profiles.
+
+    Machines of one ``segment`` are alike in mean speed and burn per hour, and can share a service plan. The scaling
+    and the centres are stored, to place new machines later.
+    """
     return segments.train(Inputs(spark, data_dir).log(), fresh_folder(spark, "usage-segments"))

@@ -8,68 +8,115 @@ from haulsight.sources.inputs import Inputs
 
 
 def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stay of a machine in a work zone."""
+    """Each stay of a machine in a work zone.
+
+    A visit lasts while consecutive track rows are inside the zone and at most five minutes apart. Long stays in a
+    loading zone or a dump are queues.
+    """
     inputs = Inputs(spark, data_dir)
     return work_zones.visits(inputs.log(), inputs.zones())
 
 
 def zone_speed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings above the speed limit of the zone they were taken in."""
+    """Readings above the speed limit of the zone they were taken in.
+
+    A yard needs a far lower limit than the fleet-wide one. One row per log step that breaks one, with the strictest
+    of the zones it ends in.
+    """
     inputs = Inputs(spark, data_dir)
     return work_zones.speed_violations(inputs.log(), inputs.zones())
 
 
 def haul_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run from a loading zone to a dump, with its time and fuel."""
+    """Each run from a loading zone to a dump, with its time and fuel.
+
+    Each leg is one load delivered. It runs from the last track row in a loading zone to the first in a dump, and
+    may take an hour at most.
+    """
     inputs = Inputs(spark, data_dir)
     return work_zones.haul_legs(inputs.log(), inputs.zones())
 
 
 def travel_time_to_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shortest driven time from every visited map cell to a fuel bay."""
+    """The shortest driven time from every visited map cell to a fuel bay.
+
+    It shows where a further bay would save most. One row per cell of 1/256 degree; ``seconds`` follows the fastest
+    moves ever made between cells, and is null if none leads to a bay.
+    """
     inputs = Inputs(spark, data_dir)
     return work_zones.travel_time_to_fuel(inputs.log(), inputs.zones())
 
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each machine was within 25 metres of others."""
+    """When each machine was within 25 metres of others.
+
+    Near misses, for site safety. Each machine's last position in a 30-second window counts. One row per machine and
+    window with ``neighbours``, and the distance to the nearest.
+    """
     return neighbours.close_encounters(Inputs(spark, data_dir).log())
 
 
 def theft_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three other machines that came closest to each theft alert."""
+    """The three other machines that came closest to each theft alert.
+
+    Their operators are the ones to ask. A witness reported from within 200 metres and five minutes of the alert.
+    One row per alert and ``place``.
+    """
     return neighbours.theft_witnesses(Inputs(spark, data_dir).log())
 
 
 def theft_nearest_fuel_bay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fuel bay, and so the site, nearest to each theft alert."""
+    """The fuel bay, and so the site, nearest to each theft alert.
+
+    It routes the alert to the people in charge. One row per alert, with the distance to the bay's centre however
+    far that is; null if the alert has no valid point.
+    """
     inputs = Inputs(spark, data_dir)
     return neighbours.nearest_fuel_bay(inputs.log(), inputs.zones())
 
 
 def theft_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Theft alerts grouped into hotspots by chains of 100 metres."""
+    """Theft alerts grouped into hotspots by chains of 100 metres.
+
+    It shows where guards or cameras are needed. One row per alert with a valid point; a hotspot is named by its
+    lowest ``log_id``, and its numbers of alerts and machines are given.
+    """
     return neighbours.theft_hotspots(Inputs(spark, data_dir).log())
 
 
 def haul_road_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer and store the road networks, and snap every track row to them with its distance along roads."""
+    """Infer and store the road networks, and snap every track row to them with its distance along roads.
+
+    Sites have no road maps, and the straight line between two fixes cuts every bend. One row per track row, with
+    its point on the road and ``road_metres`` since the row before; null off the road.
+    """
     return roads.infer_and_match(Inputs(spark, data_dir).log(), fresh_folder(spark, "roads"))
 
 
 def site_daily_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads delivered per site and day, with the machines, time and fuel they took."""
+    """Loads delivered per site and day, with the machines, time and fuel they took.
+
+    It sums ``haul_legs`` by the site of their loading zone and the day of their arrival, as a measure of output
+    that needs no weighbridge.
+    """
     inputs = Inputs(spark, data_dir)
     return work_zones.daily_production(inputs.log(), inputs.zones())
 
 
 def zone_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many machines crowd each loading zone, dump and fuel bay, hour by hour."""
+    """How many machines crowd each loading zone, dump and fuel bay, hour by hour.
+
+    One row per zone and hour in use. A high ``peak_machines``, the most seen in one minute, shows where machines
+    queue.
+    """
     inputs = Inputs(spark, data_dir)
     return work_zones.hourly_occupancy(inputs.log(), inputs.zones())
 
 
 def refuel_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each refuelling took place in a fuel bay, and in which."""
+    """Whether each refuelling took place in a fuel bay, and in which.
+
+    One row per refuelling. Fuel that appears where ``at_bay`` is false came from no pump on record.
+    """
     inputs = Inputs(spark, data_dir)
     return work_zones.refuel_locations(inputs.log(), inputs.zones())

@@ -10,7 +10,7 @@ from haulsight.session import fresh_folder
 from haulsight.sources.inputs import SCHEMAS, Inputs
 from haulsight.sources.messages import file_stream
 from haulsight.sources.tables import AppendTable
-from haulsight.streaming import deduplicate, enrichment, fuel, motion, status, summaries, telemetry
+from haulsight.streaming import compaction, deduplicate, enrichment, fuel, motion, status, summaries, telemetry
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole streaming application, and return the rows of its log, theft and quarantine tables."""
+    """Run the whole streaming application, and return the rows of its log, theft and quarantine tables.
+
+    Every delivery lands in ``iot_log`` if it is valid and in ``quarantine`` if it isn't; drops of fuel also go to
+    ``fuel_theft``. ``sink`` names the table, and columns that a table lacks are null. This is the job that runs in
+    production.
+    """
     job = telemetry.TelemetryStream(spark, fresh_folder(spark, "telemetry"), Inputs(spark, data_dir).equipment)
     job.drain(_messages(spark, data_dir))
     reading = ("message_id", "id", "timestamp", "fuel_level")
@@ -31,20 +36,45 @@ def telemetry_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages_to_daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stream and then the speeding job on its log, and return the alerts of both."""
+    """Run the stream and then the speeding job on its log, and return the alerts of both.
+
+    The whole path from raw bytes to alerts in one call. One row per alert: ``kind`` is ``fuel_theft``, with the
+    change of level as ``value``, or ``speeding``, with the speed.
+    """
     folder = fresh_folder(spark, "end-to-end")
     return telemetry.run_end_to_end(_messages(spark, data_dir), Inputs(spark, data_dir).equipment, folder)
 
 
 def stream_enrich_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each reading to the log with its machine's register data."""
+    """Append each reading to the log with its machine's register data.
+
+    One row per valid delivery, so redeliveries repeat. Storing type, brand and year with the reading spares every
+    later report a join; they are null for a machine that isn't registered.
+    """
     job = enrichment.LogStream(spark, fresh_folder(spark, "log-stream"), Inputs(spark, data_dir).equipment)
     job.drain(_messages(spark, data_dir))
     return job.iot_log.read().drop("publish_time")
 
 
+def stream_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the log that the stream wrote into one folder per publish day.
+
+    The rows are those of ``stream_enrich_to_log``, with their ``publish_time`` and ``load_day``. The new layout
+    lets a daily job open only the days it needs instead of a folder for every minute.
+    """
+    job = enrichment.LogStream(spark, fresh_folder(spark, "compacted-log"), Inputs(spark, data_dir).equipment)
+    job.drain(_messages(spark, data_dir))
+    log = compaction.CompactedLog(spark, job.iot_log.folder.path)
+    log.compact()
+    return log.read()
+
+
 def stream_enrich_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich each reading from the register as it stood at the last full hour of publish time."""
+    """Enrich each reading from the register as it stood at the last full hour of publish time.
+
+    One row per valid delivery; ``snapshot_at`` is that hour. Edits of the register reach the log within an hour and
+    without a restart, and a replay writes the same rows again.
+    """
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "snapshot-log-stream")
     job = enrichment.SnapshotLogStream(spark, folder, inputs.equipment, inputs.equipment_updates)
     job.drain(_messages(spark, data_dir))
@@ -53,14 +83,22 @@ def stream_enrich_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_fuel_theft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when a machine's fuel drops by more than 10 against its previously arrived message."""
+    """Alert when a machine's fuel drops by more than 10 against its previously arrived message.
+
+    One row per alert, with its place and a negative ``fuel_diff``. Nothing is held back, so a guard hears at once;
+    the price is a false alert now and then when messages overtake each other.
+    """
     job = fuel.FuelTheftStream(spark, fresh_folder(spark, "theft-stream"))
     job.drain(_messages(spark, data_dir))
     return job.fuel_theft.read().drop("from_log")
 
 
 def stream_fuel_theft_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the theft stream from the last levels in the log, so that a first message can alert too."""
+    """Run the theft stream from the last levels in the log, so that a first message can alert too.
+
+    A new deployment would otherwise be blind to each machine's first drop. ``from_log`` marks the alerts that were
+    measured against a stored level.
+    """
     job = fuel.FuelTheftStream(spark, fresh_folder(spark, "warm-theft-stream"))
     job.warm_start(Inputs(spark, data_dir).log())
     job.drain(_messages(spark, data_dir))
@@ -68,7 +106,11 @@ def stream_fuel_theft_warm_start(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_fuel_theft_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on fuel theft in the order of the readings, waiting ten minutes for stragglers."""
+    """Alert on fuel theft in the order of the readings, waiting ten minutes for stragglers.
+
+    Slower than ``stream_fuel_theft_alerts``, but reordered messages raise no false alerts. Messages that are later
+    than that, or dated in the future, go to a side table. One row per alert.
+    """
     job = fuel.OrderedFuelTheftStream(spark, fresh_folder(spark, "ordered-theft-stream"))
     job.drain(_messages(spark, data_dir))
     job.flush()
@@ -80,83 +122,132 @@ def stream_restart_fuel_changes(
     data_dir: str,
     redeploy_at: dt.datetime = dt.datetime(2024, 1, 16, 12, tzinfo=dt.timezone.utc),
 ) -> DataFrame:
-    """Rehearse a redeployment: stop the fuel stream at ``redeploy_at``, and let a new run take over."""
+    """Rehearse a redeployment: stop the fuel stream at ``redeploy_at``, and let a new run take over.
+
+    One row per valid message, with its change of level and the ``run`` that wrote it. Run 2 resumes from the
+    checkpoint and the levels that run 1 left. Run 3 finds no new messages and writes nothing.
+    """
     folder = fresh_folder(spark, "fuel-change-stream")
     messages = Inputs(spark, data_dir).messages()
     inbox = AppendTable(spark, f"{folder}/inbox", SCHEMAS["gps_messages"])
+
+    def deploy(run: int) -> fuel.FuelChangeStream:
+        job = fuel.FuelChangeStream(spark, folder, run)
+        job.drain(file_stream(spark, inbox.folder.path))
+        return job
+
     is_early = F.col("publish_time") < redeploy_at
     for run, is_due in enumerate((is_early, ~is_early), start=1):
         inbox.append(messages.where(is_due), run)
-        job = fuel.FuelChangeStream(spark, folder, run)
-        job.drain(file_stream(spark, inbox.folder.path))
-    return job.fuel_changes.read()
+        deploy(run)
+    return deploy(3).fuel_changes.read()
 
 
 def stream_speeding_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise speeding alerts as the messages arrive."""
+    """Raise speeding alerts as the messages arrive.
+
+    One row per forward message that is more than 40 m/s from the one before it. Late, repeated and future-dated
+    messages are passed over, as their speeds would mean nothing.
+    """
     job = motion.SpeedingStream(spark, fresh_folder(spark, "speeding-stream"))
     job.drain(_messages(spark, data_dir))
     return job.speeding.read()
 
 
 def stream_theft_then_speeding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each fuel drop with speeding of the same machine in the 30 minutes after it."""
+    """Pair each fuel drop with speeding of the same machine in the 30 minutes after it.
+
+    A machine that races off after losing fuel deserves attention first. One row per such drop, with the first
+    speeding after it. Both are measured between forward messages.
+    """
     job = motion.GetawayStream(spark, fresh_folder(spark, "getaway-stream"))
     job.drain(_messages(spark, data_dir))
     return job.getaways.read()
 
 
 def stream_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each time a machine enters or leaves a work zone."""
+    """Report each time a machine enters or leaves a work zone.
+
+    One row per forward message and zone whose border lies between it and the message before; ``direction`` is
+    ``enter`` or ``exit``. An exit from a ``lease`` means that the machine has left its site.
+    """
     job = motion.ZoneCrossingStream(spark, fresh_folder(spark, "crossing-stream"), Inputs(spark, data_dir).zones)
     job.drain(_messages(spark, data_dir))
     return job.crossings.read()
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each reading on once, despite redeliveries and resends."""
+    """Pass each reading on once, despite redeliveries and resends.
+
+    Messages carry the same reading if all five values are equal, however they are spelled. One row per reading,
+    from the first message that brought it, so that totals further down count nothing twice.
+    """
     job = deduplicate.DeduplicationStream(spark, fresh_folder(spark, "deduplication-stream"))
     job.drain(_messages(spark, data_dir))
     return job.readings.read().drop("day")
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each machine's newest position and fuel level."""
+    """Keep each machine's newest position and fuel level.
+
+    One row per machine, for a live map. A late message never replaces a newer reading, and future-dated ones are
+    ignored.
+    """
     job = status.LatestStatusStream(spark, fresh_folder(spark, "status-stream"))
     job.drain(_messages(spark, data_dir))
     return job.status.read().select("id", "message_id", "timestamp", "lon", "lat", "fuel_level")
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when a tracker sends nothing for 30 minutes."""
+    """Alert when a tracker sends nothing for 30 minutes.
+
+    Thieves unplug trackers. One row per silence, with the last message heard and the moment that the alert fell
+    due. Time is the stream's newest publish time, not the wall clock.
+    """
     job = status.SilenceStream(spark, fresh_folder(spark, "silence-stream"))
     job.drain(_messages(spark, data_dir))
     return job.silences.read()
 
 
 def stream_windows_30s(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each machine's messages in fixed 30-second windows."""
+    """Summarise each machine's messages in fixed 30-second windows.
+
+    One row per machine and window of reading time, with the number of deliveries and the lowest, highest and last
+    level. A late message corrects its window, however old that is.
+    """
     job = summaries.FixedWindowStream(spark, fresh_folder(spark, "window-stream"))
     job.drain(_messages(spark, data_dir))
     return job.windows()
 
 
 def stream_low_fuel_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding five-minute windows in which a machine stayed low on fuel."""
+    """The sliding five-minute windows in which a machine stayed low on fuel.
+
+    A list for the fuel truck. A window starts every minute and counts if it has four or more messages, all below
+    30, so that one dip of the gauge sends nobody out.
+    """
     job = summaries.LowFuelStream(spark, fresh_folder(spark, "low-fuel-stream"))
     job.drain(_messages(spark, data_dir))
     return job.low_fuel()
 
 
 def stream_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's spells of work, separated by five minutes without a reading."""
+    """Each machine's spells of work, separated by five minutes without a reading.
+
+    One row per spell with its ends, its messages and its range of levels, as a record of shifts worked. A late
+    message may lengthen a spell or join two.
+    """
     job = summaries.WorkSessionStream(spark, fresh_folder(spark, "session-stream"))
     job.drain(_messages(spark, data_dir))
     return job.sessions()
 
 
 def stream_flow_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, redeliveries, rejects and delay of the stream per minute."""
+    """Volume, redeliveries, rejects and delay of the stream per minute.
+
+    One row per minute of publish time, for the dashboard of whoever runs the stream. ``deliveries`` beyond
+    ``messages`` are redeliveries. The counts of each micro-batch are also logged as it ends.
+    """
     job = summaries.FlowMetricsStream(spark, fresh_folder(spark, "flow-stream"))
     job.drain(_messages(spark, data_dir))
     return job.minutes.read()

@@ -5,40 +5,74 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.operators.decode import decode
-from haulsight.plans import log_upkeep, messages, register, trackers
+from haulsight.plans import log_upkeep, messages, register, salvage, trackers
 from haulsight.session import fresh_folder
 from haulsight.sources.inputs import Inputs
 from haulsight.sources.messages import MessageFiles
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every invalid message in quarantine with the reason for rejecting it."""
+def _quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = messages.Quarantine(spark, fresh_folder(spark, "quarantine"))
     quarantine.add(decode(Inputs(spark, data_dir).messages()))
-    return quarantine.read().drop("payload")
+    return quarantine.read()
+
+
+def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every invalid message in quarantine with the reason for rejecting it.
+
+    One row per message, with the most basic ``reason`` that applies: ``empty``, ``not_utf8``, ``not_json_object``,
+    ``missing_field``, ``wrong_type`` or ``out_of_range``. The table keeps the bytes, for whoever repairs the
+    tracker.
+    """
+    return _quarantined(spark, data_dir).drop("payload")
+
+
+def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that can be won back from quarantine by undoing known firmware faults.
+
+    One row per rejected message that is valid after the ``repairs`` listed in it: single quotes, names in the wrong
+    case, quoted numbers, milliseconds, swapped axes.
+    """
+    return salvage.salvaged_readings(_quarantined(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members and value types that trackers really send."""
+    """The members and value types that trackers really send.
+
+    One row per top-level member and JSON type, with its number of messages and when it was first and last seen. A
+    new row gives notice of a firmware change before it breaks the load.
+    """
     return messages.schema_drift(Inputs(spark, data_dir).messages())
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the log as tracker messages and read them back."""
+    """Publish the log as tracker messages and read them back.
+
+    It feeds a test stream or replays history into a new one. One row per log row that has a machine, a time, a
+    finite level and a valid point: the payload, and the values that a consumer reads in it.
+    """
     topic = fresh_folder(spark, "published")
     messages.publish(Inputs(spark, data_dir).log(), topic)
     return messages.published_readings(MessageFiles(spark, topic).read())
 
 
 def replay_message_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the raw messages as daily text files, and decode the readings from those files alone."""
+    """Archive the raw messages as daily text files, and decode the readings from those files alone.
+
+    The archive keeps every byte, so the log can be rebuilt from it after an outage or a bug in the decoder. One row
+    per valid message, with the number of its ``deliveries``.
+    """
     archive = MessageFiles(spark, fresh_folder(spark, "archive"))
     archive.write(Inputs(spark, data_dir).messages())
     return messages.replayed_readings(archive.read())
 
 
 def log_merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw messages into a copy of the log, adding only readings that it lacks."""
+    """Merge the raw messages into a copy of the log, adding only readings that it lacks.
+
+    It closes a gap without knowing where the gap began. The result is the merged table; ``source`` tells the rows
+    of the ``log`` from those that a ``message`` added.
+    """
     inputs = Inputs(spark, data_dir)
     merged = log_upkeep.MergedLog(spark, fresh_folder(spark, "merged-log"))
     merged.start_from(inputs.log())
@@ -47,35 +81,59 @@ def log_merge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the log by day, with each reading stored once."""
+    """Rewrite the log by day, with each reading stored once.
+
+    Rows are copies if machine, time, level and location text are equal. The first one loaded stays, and ``copies``
+    says how many there were.
+    """
     return log_upkeep.deduplicate(Inputs(spark, data_dir).log(), fresh_folder(spark, "clean-log"))
 
 
 def log_reenrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the log with today's register data, and list the rows that changed."""
+    """Rewrite the log with today's register data, and list the rows that changed.
+
+    Readings that were loaded before their machine was registered or corrected distort every report by type. Each
+    row has the old and the new values; unregistered machines are left alone.
+    """
     inputs = Inputs(spark, data_dir)
     return log_upkeep.reenrich(inputs.log(), inputs.equipment(), fresh_folder(spark, "corrected-log"))
 
 
 def log_retention_rollup(spark: SparkSession, data_dir: str, keep_from: dt.date = dt.date(2024, 1, 12)) -> DataFrame:
-    """Replace old readings by hourly summaries, and return the summaries."""
+    """Replace old readings by hourly summaries, and return the summaries.
+
+    Readings before ``keep_from`` become one row per machine and hour, with their number, their levels and the last
+    valid location. All others are written unchanged as the new log.
+    """
     retention = log_upkeep.Retention(spark, fresh_folder(spark, "retention"))
     retention.run(Inputs(spark, data_dir).log(), keep_from)
     return retention.summaries()
 
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the faults in each day's load of the log."""
+    """Count the faults in each day's load of the log.
+
+    One row per load day and one column per fault; a reading may count under several. A jump from one day to the
+    next points at a broken loader or a bad firmware release.
+    """
     return log_upkeep.quality_report(Inputs(spark, data_dir).log())
 
 
 def equipment_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register entry that counts for each machine, and how many compete with it."""
+    """The register entry that counts for each machine, and how many compete with it.
+
+    One row per machine. Of conflicting rows the first by type, brand and year wins, nulls last. More than one
+    ``variants`` means that someone should correct the register.
+    """
     return register.first_match_report(Inputs(spark, data_dir).equipment())
 
 
 def equipment_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Merge the captured changes into a stored register, batch by batch."""
+    """Merge the captured changes into a stored register, batch by batch.
+
+    One row per machine that is still registered, with the update that last changed it. The latest change wins in
+    whatever order the changes are captured.
+    """
     inputs = Inputs(spark, data_dir)
     stored = register.StoredRegister(spark, fresh_folder(spark, "register"))
     stored.start_from(inputs.equipment())
@@ -84,29 +142,58 @@ def equipment_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> Da
 
 
 def equipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write which type, brand and year each machine had in which period."""
+    """Write which type, brand and year each machine had in which period.
+
+    One row per ``version`` of a machine, from ``valid_from`` up to but not including ``valid_to``; null is an open
+    end. It lets an audit see the register as it was on any day.
+    """
     inputs = Inputs(spark, data_dir)
     return register.write_history(inputs.equipment(), inputs.equipment_updates(), fresh_folder(spark, "history"))
 
 
 def enrich_as_of_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message with the register entry that held when its reading was taken."""
+    """Each message with the register entry that held when its reading was taken.
+
+    A late message would otherwise get the data of a machine that has since been rebuilt or sold. One row per valid
+    message; ``update_id`` names the change that applied, if any.
+    """
     inputs = Inputs(spark, data_dir)
     return register.enrich_as_of_reading(inputs.messages(), inputs.equipment(), inputs.equipment_updates())
 
 
 def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which machines report without being registered, and which are registered but silent."""
+    """Which machines report without being registered, and which are registered but silent.
+
+    One row per machine known from the register, the log or the messages, with its rows in each. ``status`` is
+    ``unregistered``, ``silent`` or ``reporting``.
+    """
     inputs = Inputs(spark, data_dir)
     return register.coverage(inputs.equipment(), inputs.log(), inputs.messages())
 
 
 def tracker_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each tracker's clock runs ahead, is reset or goes backwards."""
+    """How often each tracker's clock runs ahead, is reset or goes backwards.
+
+    One row per machine. Wrong clocks cause false alerts of both kinds and stall the daily speeding load, so these
+    trackers are the ones to service first.
+    """
     return trackers.clock_health(Inputs(spark, data_dir).log())
 
 
+def shared_tracker_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that report from two places at the same instant.
+
+    Trackers that were set up with one number raise alerts on nearly every step. One row per such id, with how many
+    of its instants are ``contested``, when, and by how far.
+    """
+    return trackers.shared_ids(Inputs(spark, data_dir).log())
+
+
 def swapped_axis_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log rows stored with latitude and longitude swapped, with the corrected location."""
+    """The log rows stored with latitude and longitude swapped, with the corrected location.
+
+    A row is listed if it lies on no site as stored but on one when swapped. Each such row would otherwise raise two
+    speeding alerts.
+    """
     inputs = Inputs(spark, data_dir)
     return trackers.swapped_axes(inputs.log(), inputs.zones())

@@ -6,6 +6,7 @@ per table. Nothing is overwritten, and nothing that an earlier run wrote is ever
 """
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -18,6 +19,8 @@ _SCHEMA_FILE = "_schema.json"
 # Spark reads these folder names as partition columns, which would hide a column of the same name.
 _RESERVED_COLUMNS = {"load", "table_version", "step"}
 
+LoadName = int | str | dt.date
+
 
 class _Table:
     def __init__(
@@ -27,8 +30,12 @@ class _Table:
         schema: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        sort_by: Sequence[str] = (),
     ):
-        """Open the table at ``path``, creating it with the declared ``schema`` if it is missing."""
+        """Open the table at ``path``, creating it with the declared ``schema`` if it is missing.
+
+        ``partition_by`` columns become folders and ``sort_by`` orders each file, so that filters on them skip data.
+        """
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
@@ -36,6 +43,7 @@ class _Table:
             raise ValueError(f"a table can't have columns named {sorted(reserved)}")
         self._partition_by = list(partition_by)
         self._format = file_format
+        self._sort_by = list(sort_by)
         self._written: list[str] = []
         if not self.folder.exists(_SCHEMA_FILE):
             staging = self._staging_name()
@@ -55,6 +63,8 @@ class _Table:
         rows = rows.select(*self.schema.names).to(self.schema)
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         staging = self._staging_name()
         try:
             rows.write.format(self._format).partitionBy(*self._partition_by).save(self.folder.path_of(staging))
@@ -84,22 +94,31 @@ class _Table:
 class AppendTable(_Table):
     """A table that grows by named loads, one ``load=<name>`` folder each. Any Parquet reader can read it."""
 
-    def append(self, rows: DataFrame, load: int | str | dt.date) -> None:
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "AppendTable":
+        """Open a Parquet table that another job has created, with the schema that job declared."""
+        folder = Folder(spark, path)
+        if not folder.exists(_SCHEMA_FILE):
+            raise FileNotFoundError(f"no job has created a table at {path}")
+        return cls(spark, path, StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE))).toDDL())
+
+    def append(self, rows: DataFrame, load: LoadName) -> None:
         """Add ``rows`` as one load. Repeating a finished load adds nothing."""
         self._write(rows, f"load={load}")
 
-    def has(self, load: int | str | dt.date) -> bool:
+    def has(self, load: LoadName) -> bool:
         return self.folder.exists(f"load={load}")
 
     def loads(self) -> list[str]:
         return sorted(name.removeprefix("load=") for name in self.folder.names("load="))
 
-    def read(self, load: int | str | dt.date | None = None) -> DataFrame:
-        """The whole table, or one load of it."""
-        if load is not None:
-            return self._read([f"load={load}"])
+    def read(self) -> DataFrame:
         return self._read([""] if self.folder.has_any("load=") else [])
 
+    def read_loads(self, loads: Sequence[LoadName]) -> DataFrame:
+        """The rows of these loads. The folders of the others aren't even listed."""
+        return self._read([f"load={load}" for load in loads])
+
 
 class VersionedTable(_Table):
     """A table whose contents are replaced as a whole; the highest ``table_version=<n>`` folder holds them."""

@@ -19,6 +19,7 @@ from haulsight.operators.rows import last_per, latest_time, union_all
 from haulsight.operators.sequence import with_greatest_before, with_previous
 from haulsight.operators.slices import Slicing
 from haulsight.plans.steps import with_step_measures
+from haulsight.session import looks_small, materialize
 from haulsight.sources.tables import MergeTable, VersionedTable
 
 
@@ -51,7 +52,11 @@ class _MachineMemory(ABC):
         def of_these_machines(rows: DataFrame) -> DataFrame:
             return rows.join(broadcast_if_small(readings.select("id").distinct()), "id", "semi")
 
-        return union_all([self._numbered(readings, batch), self._table.read(batch, of_these_machines)])
+        remembered = self._table.read(batch, of_these_machines)
+        # The search for oversized keys reads a large input more than once.
+        if batch > 0 and not looks_small(readings):
+            remembered = materialize(remembered)
+        return union_all([self._numbered(readings, batch), remembered])
 
 
 class LastLevels(_MachineMemory):
@@ -126,10 +131,11 @@ class RecentMessages:
         horizon = plus_seconds(latest_time(known, "publish_time"), -self._horizon_seconds)
         self._table.replace(known.where(F.col("publish_time") >= horizon).distinct(), batch)
 
-    def recall(self, before: int) -> DataFrame:
-        """The ``message_id`` of the recent messages of earlier batches."""
-        return self._table.read(before).select("message_id")
+    def recall(self, deliveries: DataFrame, batch: int) -> DataFrame:
+        """The ``message_id`` of the earlier batches' messages that are new enough to be among ``deliveries``."""
+        earliest = deliveries.agg(F.min("publish_time")).scalar()
+        return self._table.read(before=batch).where(F.col("publish_time") >= earliest).select("message_id")
 
     def first_deliveries(self, deliveries: DataFrame, batch: int) -> DataFrame:
         """Each message once in the life of the stream, provided that every batch is remembered."""
-        return deliveries.distinct().join(self.recall(before=batch), "message_id", "anti")
+        return deliveries.distinct().join(self.recall(deliveries, batch), "message_id", "anti")

@@ -168,7 +168,7 @@ class FlowMetricsStream(BatchwiseJob):
             F.sum("payload_bytes").alias("payload_bytes"),
             F.max("delay").alias("max_delay_seconds"),
         )
-        counted_before = self._recent.recall(before=batch).withColumn("messages", F.lit(0).cast("bigint"))
+        counted_before = self._recent.recall(deliveries, batch).withColumn("messages", F.lit(0).cast("bigint"))
         counted = messages.join(counted_before, "message_id", "left").fillna({"messages": 1})
         self.write_all(
             lambda: self._recent.remember(deliveries, batch),

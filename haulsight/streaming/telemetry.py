@@ -28,6 +28,10 @@ class TelemetryStream(BatchwiseJob):
         self._theft = FuelTheftStream(spark, folder, threshold)
         self.iot_log, self.quarantine, self.fuel_theft = self._log.iot_log, self._log.quarantine, self._theft.fuel_theft
 
+    def warm_start(self, log: DataFrame) -> None:
+        """Begin from the levels in an earlier log; see :meth:`FuelTheftStream.warm_start`."""
+        self._theft.warm_start(log)
+
     def process(self, decoded: DataFrame, batch: int) -> None:
         decoded = self.cache(decoded)
         self.write_all(

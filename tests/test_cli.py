@@ -5,7 +5,7 @@ import pytest
 
 from haulsight import cli
 from haulsight.queries.catalog import QUERIES
-from tests.building import log_row, write_tables
+from tests.building import log_row, message, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -16,7 +16,8 @@ def in_the_test_session(spark, monkeypatch):
 @pytest.fixture
 def data(tmp_path) -> str:
     log = [log_row(1, 0, 90.0), log_row(2, 15, 50.0, north_metres=900), log_row(3, 30, 49.0, north_metres=950)]
-    return write_tables(tmp_path, iot_log=log, equipment=[(1, "Grader", "Oxhaul", 2020)])
+    backlog = [message(4, 45, 45, 9.0)]
+    return write_tables(tmp_path, iot_log=log, gps_messages=backlog, equipment=[(1, "Grader", "Oxhaul", 2020)])
 
 
 def column(path: str, name: str) -> list:
@@ -27,6 +28,7 @@ def test_published_readings_flow_through_the_stream_into_the_daily_job(data):
     cli.main(f"publish --log {data}/iot_log.parquet --out {data}/topic".split())
     source = f"--source {data}/topic --format json --equipment {data}/equipment.parquet"
     cli.main(f"stream telemetry --once {source} --out {data}/live".split())
+    cli.main(f"compact --stream-log {data}/live/iot_log".split())
     cli.main(f"daily speeding --day 2024-01-08 --stream-log {data}/live/iot_log --out {data}/daily".split())
     assert column(f"{data}/live/iot_log", "type") == ["Grader"] * 3
     assert column(f"{data}/live/fuel_theft", "fuel_diff") == [-40.0]
@@ -48,3 +50,35 @@ def test_queries_are_listed_and_run_by_name(data, capsys):
 def test_a_stream_names_the_table_it_lacks(data):
     with pytest.raises(SystemExit, match="--work-zones"):
         cli.main(f"stream zone-crossings --source {data}/gps_messages.parquet --out {data}/live".split())
+
+
+def test_a_warm_start_lets_the_first_message_alert(data):
+    source = f"--source {data}/gps_messages.parquet --warm-start {data}/iot_log.parquet"
+    cli.main(f"stream telemetry --once {source} --equipment {data}/equipment.parquet --out {data}/live".split())
+    assert column(f"{data}/live/fuel_theft", "fuel_diff") == [-40.0]
+
+
+def test_a_mistyped_stream_log_is_an_error_and_not_an_empty_day(data):
+    with pytest.raises(FileNotFoundError):
+        cli.main(f"daily speeding --stream-log {data}/nowhere --out {data}/daily".split())
+
+
+def test_upkeep_merges_a_backlog_and_shortens_the_log(data):
+    log = f"--log {data}/iot_log.parquet"
+    tables = f"--gps-messages {data}/gps_messages.parquet --equipment {data}/equipment.parquet"
+    cli.main(f"upkeep merge {log} {tables} --out {data}/merged".split())
+    cli.main(f"upkeep retain {log} --keep-from 2024-01-09 --out {data}/short".split())
+    assert column(f"{data}/merged/iot_log", "source_id") == [1, 2, 3, 4]
+    assert column(f"{data}/short/hourly_summaries", "readings") == [3]
+
+
+def test_a_trained_model_is_applied_to_another_log(data, rough_dir):
+    cli.main(f"train type --log {rough_dir}/iot_log.parquet --out {data}/model".split())
+    cli.main(f"predict type --trained {data}/model --log {data}/iot_log.parquet --out {data}/types".split())
+    assert column(f"{data}/types", "id") == [1] and column(f"{data}/types", "predicted_type") != [None]
+
+
+def test_every_query_is_described_beyond_its_first_line(capsys):
+    for name in QUERIES:
+        cli.main(["describe", name])
+        assert len(capsys.readouterr().out.splitlines()) > 2, name
