@@ -11,20 +11,19 @@ EARTH_RADIUS_METRES = 6_371_010.0
 HALF_CIRCUMFERENCE_METRES = math.pi * EARTH_RADIUS_METRES
 
 _PAIR = f"{JSON_NUMBER} {JSON_NUMBER}"
+# Text is always matched before it is cast: a ``try_cast`` that fails costs as much as a hundred that succeed.
+_IS_POINT = rf"location RLIKE r'\APOINT\({_PAIR}\)\z'"
 
 
-def _on_globe(lon: str, lat: str) -> str:
-    return f"(abs({lon}) <= 180 AND abs({lat}) <= 90)"
+def _on_globe(point: str) -> str:
+    return f"(abs({point}.lon) <= 180 AND abs({point}.lat) <= 90)"
 
 
-def _coordinates(text: str, form: str) -> tuple[str, str]:
-    """SQL for the numbers of ``lon lat``, bare or in brackets. The first is null unless the text has that form."""
+def _numbers(text: str) -> str:
+    """SQL for the struct of the two numbers in ``lon lat``, bare or in brackets."""
     lon = f"try_cast(substring_index(substring_index({text}, ' ', 1), '(', -1) AS double)"
     lat = f"try_cast(substring_index(substring_index({text}, ' ', -1), ')', 1) AS double)"
-    return rf"if({text} RLIKE r'\A{form}\z', {lon}, NULL)", lat
-
-
-_LON, _LAT = _coordinates("location", rf"POINT\({_PAIR}\)")
+    return f"struct({lon} AS lon, {lat} AS lat)"
 
 
 def wkt_point(lon: str, lat: str) -> Column:
@@ -34,31 +33,35 @@ def wkt_point(lon: str, lat: str) -> Column:
 
 def has_valid_location() -> Column:
     """Whether ``location`` is a valid point: exactly ``POINT(lon lat)``, with both numbers in range."""
-    return F.expr(f"{_on_globe(_LON, _LAT)} IS TRUE")
+    return F.expr(f"if({_IS_POINT}, {_on_globe(_numbers('location'))}, false)")
+
+
+def _point() -> str:
+    return f"if({_IS_POINT}, {_numbers('location')}, NULL)"
 
 
 def with_coordinates(rows: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat`` from ``location``; both are null unless it is a valid point."""
-    parsed = rows.withColumns({"lon": F.expr(_LON), "lat": F.expr(_LAT)})
-    return parsed.withColumns({name: F.expr(f"if({_on_globe('lon', 'lat')}, {name}, NULL)") for name in ("lon", "lat")})
+    coordinates = {name: F.expr(f"if({_on_globe('point')}, point.{name}, NULL)") for name in ("lon", "lat")}
+    return rows.withColumn("point", F.expr(_point())).withColumns(coordinates).drop("point")
 
 
 def located(rows: DataFrame) -> DataFrame:
     """The rows whose ``location`` is a valid point, with its ``lon`` and ``lat``."""
     # A generator keeps Catalyst from copying the parse into the filter, which would run it twice.
-    return rows.selectExpr("*", f"inline(array(struct({_LON} AS lon, {_LAT} AS lat)))").where(_on_globe("lon", "lat"))
+    parsed = rows.selectExpr("*", f"inline(array({_point()}))")
+    return parsed.where(_on_globe("struct(lon, lat)"))
 
 
 def polygon_ring(boundary: str) -> Column:
-    """The corners of ``POLYGON((lon lat, ...))`` as structs; one that can't be read has a null ``lon``."""
-    pairs = rf"split(regexp_extract({boundary}, r'\APOLYGON\(\(([^)]*+)\)\)\z', 1), ', ')"
-    lon, lat = _coordinates("pair", _PAIR)
-    return F.expr(f"transform({pairs}, pair -> struct({lon} AS lon, {lat} AS lat))")
+    """The corners of ``POLYGON((lon lat, ...))`` as structs; a corner that can't be read is null."""
+    pairs = rf"split(regexp_extract({boundary}, r'\APOLYGON\(\(([^)]*)\)\)\z', 1), ', ')"
+    return F.expr(rf"transform({pairs}, pair -> if(pair RLIKE r'\A{_PAIR}\z', {_numbers('pair')}, NULL))")
 
 
 def is_valid_ring(ring: str) -> Column:
     """Whether a ring has four or more readable corners on the globe and ends where it began."""
-    readable = f"forall({ring}, corner -> {_on_globe('corner.lon', 'corner.lat')} IS TRUE)"
+    readable = f"forall({ring}, corner -> {_on_globe('corner')} IS TRUE)"
     return F.expr(f"size({ring}) >= 4 AND {readable} AND get({ring}, 0) = get({ring}, size({ring}) - 1)")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+JSON_INTEGER = r"-?(?:[1-9]\d*|0)"
+JSON_NUMBER = rf"{JSON_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def column(value: ColumnOrName) -> Column:

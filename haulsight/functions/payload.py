@@ -13,30 +13,36 @@ That parse would be most of a stream's work, so it is kept for the few payloads
 trackers write it. One pattern checks and reads all the others.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.functions.numbers import JSON_NUMBER
+from haulsight.functions.numbers import JSON_INTEGER, JSON_NUMBER
 
 # The members of a reading, in the order in which trackers write them. x is the latitude, y the longitude.
 MEMBERS = {"timestamp": "bigint", "id": "bigint", "x": "double", "y": "double", "fuel_level": "double"}
+NUMBER_PATTERNS = {"bigint": JSON_INTEGER, "double": JSON_NUMBER}
 LAST_EPOCH_SECOND = 253_402_300_799
 
+# What :func:`with_object` can read a payload as: the tokens of its ``MEMBERS``, or of all its members.
+DECLARED_TOKENS = "struct<" + "".join(f"` {name}`: string, " for name in MEMBERS) + "end: string>"
+ALL_TOKENS = "map<string, string>"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_DECLARED_OBJECT = "struct<" + "".join(f"` {name}`: string, " for name in MEMBERS) + "end: string>"
 
 # Plain JSON has no escapes, no arrays, at most one level of nesting, and spaces only after a colon or a comma.
 # U+FFFD is what bytes that aren't UTF-8 turn into.
-_TEXT = r'"[^"\\\x00-\x1f�]*+"'
+_TEXT = r'"[^"\\\x00-\x1f\x{fffd}]*+"'
 _SCALAR = f"(?:{_TEXT}|{JSON_NUMBER}|true|false|null)"
-_FLAT_OBJECT = rf"\{{{_TEXT}: ?+{_SCALAR}(?:, ?+{_TEXT}: ?+{_SCALAR}){{0,32}}\}}"
-_DECLARED_MEMBER = "|".join(f'"{name}": ?+({JSON_NUMBER})' for name in MEMBERS)
-_OTHER_MEMBER = f'(?!"(?:{"|".join(MEMBERS)})"){_TEXT}: ?+(?:{_SCALAR}|{_FLAT_OBJECT})'
-_PLAIN_OBJECT = rf'\{{(?:(?:{_DECLARED_MEMBER}|{_OTHER_MEMBER})(?:, ?+(?=")|(?=\}}))){{5,32}}\}}'
+_FLAT_OBJECT = rf"\{{{_TEXT}: ?{_SCALAR}(?:, ?{_TEXT}: ?{_SCALAR}){{0,32}}\}}"
+_DECLARED_MEMBERS = [f'"{name}": ?({NUMBER_PATTERNS[data_type]})' for name, data_type in MEMBERS.items()]
+_OTHER_MEMBER = f'(?!"(?:{"|".join(MEMBERS)})"){_TEXT}: ?(?:{_SCALAR}|{_FLAT_OBJECT})'
+_PLAIN_OBJECT = rf"\{{(?:(?:{'|'.join(_DECLARED_MEMBERS)}|{_OTHER_MEMBER})(?:, ?|\}}\z)){{5,32}}(?<=\}})"
+# Most payloads have just the members in their order, which is quicker to match.
+_USUAL_OBJECT = rf"\{{{', ?'.join(_DECLARED_MEMBERS)}\}}\z"
 
 
 def encode_payload(timestamp: Column, machine: Column, lon: Column, lat: Column, fuel_level: Column) -> Column:
@@ -47,8 +53,10 @@ def encode_payload(timestamp: Column, machine: Column, lon: Column, lat: Column,
 
 def plain_numbers(payload: Column) -> Column:
     """The numbers of a plain payload as text, in the order of ``MEMBERS``; empty text for any it can't read."""
-    numbers = F.regexp_replace(payload.cast("string"), rf"\A(?:{_PLAIN_OBJECT}\z|(?s:.*+))", "$1 $2 $3 $4 $5")
-    return F.split(numbers, " ")
+    # Each member has a group in both patterns, and at most one of the two is filled.
+    numbers = " ".join(f"${group}${group + len(MEMBERS)}" for group in range(1, len(MEMBERS) + 1))
+    any_payload = rf"\A(?:{_USUAL_OBJECT}|{_PLAIN_OBJECT}|(?s:.*))"
+    return F.split(F.regexp_replace(payload.cast("string"), any_payload, numbers), " ")
 
 
 def layout(payload: Column) -> Column:
@@ -57,62 +65,33 @@ def layout(payload: Column) -> Column:
     Strings and leading zeros stay. So a layout has the members and types of its payload, and is JSON only if that is.
     """
     text = payload.cast("string")
-    up_to_digits = r'\G((?:[^"1-9]++|"(?:[^"\\]++|\\.)*+")*+)[1-9][0-9]*+'
+    up_to_digits = r'\G((?:[^"1-9]+|"(?:[^"\\]+|\\.)*+")*+)[1-9]\d*'
     return F.when(F.is_valid_utf8(text), F.regexp_replace(text, up_to_digits, r"$1\1"))
 
 
-def _single_object(payload: Column, object_type: str) -> Column:
-    """The payload as ``object_type``; null unless it is UTF-8 text of exactly one strict JSON object."""
-
-    def members(parsed: Column) -> Column:
-        body = parsed["body"]
-        whole = parsed["error"].isNull() & (F.size(body) == 2) & F.get(body, 1)["end"].isNotNull()
-        return F.when(whole, F.get(body, 0))
-
+def with_object(rows: DataFrame, payload: Column, tokens: str = DECLARED_TOKENS) -> DataFrame:
+    """Add ``object``, the payload's members as JSON tokens; null unless it is UTF-8 text of one strict object."""
     text = payload.cast("string")
     framed = F.concat(F.lit('{"body":['), F.replace(text, F.lit('"'), F.lit('" ')), F.lit(',{"end":""}]}'))
-    parsed = F.from_json(framed, f"body array<{object_type}>, error string", _STRICT)
-    return F.when(F.is_valid_utf8(text), _with_value(parsed, members))
-
-
-def _with_value(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def declared_tokens(payload: Column) -> Column:
-    """The JSON tokens of any payload's ``MEMBERS``, in their order; null unless it is one strict object."""
-
-    def in_order(members: Column) -> Column:
-        return F.when(members.isNotNull(), F.array(*(members[f" {name}"] for name in MEMBERS)))
-
-    return _with_value(_single_object(payload, _DECLARED_OBJECT), in_order)
-
-
-def all_tokens(payload: Column) -> Column:
-    """The JSON tokens of all top-level members, in the order written; null unless it is one strict object."""
-    return F.map_values(_single_object(payload, "map<string, string>"))
-
-
-def unless_text(token: Column) -> Column:
-    """Null for the token of a string, which a cast would take for the number that it quotes."""
-    return F.when(~token.startswith(" "), token)
-
-
-def json_type(token: Column) -> Column:
-    """The JSON type of a member's token, telling ``integer`` from any other ``number``."""
-    first = F.left(token, F.lit(1))
-    return (
-        F.when(token.isNull(), "null")
-        .when(first == " ", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(token.rlike(r"\A-?[0-9]+\z"), "integer")
-        .otherwise("number")
-    )
-
-
-def payload_bytes(payload: Column) -> Column:
-    """The length of a payload; 0 for null."""
-    return F.coalesce(F.octet_length(payload), F.lit(0)).cast("bigint")
+    frame = F.when(F.is_valid_utf8(text), F.from_json(framed, f"body array<{tokens}>, error string", _STRICT))
+    is_whole = "frame.error IS NULL AND size(frame.body) = 2 AND get(frame.body, 1)['end'] IS NOT NULL"
+    parsed = rows.withColumn("frame", frame)
+    return parsed.withColumn("object", F.expr(f"if({is_whole}, get(frame.body, 0), NULL)")).drop("frame")
+
+
+def token_of(member: str) -> str:
+    """SQL for the token of one of the ``MEMBERS`` in ``object``."""
+    return f"object.` {member}`"
+
+
+def json_type(token: str) -> str:
+    """SQL for the JSON type of a token, telling ``integer`` from any other ``number``."""
+    return rf"""CASE
+        WHEN {token} IS NULL THEN 'null'
+        WHEN startswith({token}, ' ') THEN 'string'
+        WHEN startswith({token}, '{{') THEN 'object'
+        WHEN startswith({token}, '[') THEN 'array'
+        WHEN {token} IN ('true', 'false') THEN 'boolean'
+        WHEN {token} RLIKE r'\A{JSON_INTEGER}\z' THEN 'integer'
+        ELSE 'number'
+    END"""

@@ -14,10 +14,6 @@ READING_SCHEMA = (
 )
 REJECTION_SCHEMA = "message_id bigint, publish_time timestamp, reason string, payload_bytes bigint, payload binary"
 
-_TYPED_MEMBERS = ", ".join(
-    f"try_cast(numbers[{position}] AS {data_type}) AS {name}"
-    for position, (name, data_type) in enumerate(payload.MEMBERS.items())
-)
 _IS_VALID = f"""(
     timestamp BETWEEN 0 AND {payload.LAST_EPOCH_SECOND} AND id IS NOT NULL
     AND abs(x) <= 90 AND abs(y) <= 180 AND abs(fuel_level) < double('infinity')
@@ -26,7 +22,7 @@ _IS_VALID = f"""(
 _REASON = """CASE
     WHEN payload_bytes = 0 THEN 'empty'
     WHEN NOT is_valid_utf8(string(payload)) THEN 'not_utf8'
-    WHEN types IS NULL THEN 'not_json_object'
+    WHEN object IS NULL THEN 'not_json_object'
     WHEN array_contains(types, 'null') THEN 'missing_field'
     WHEN slice(types, 1, 2) != array('integer', 'integer')
         OR size(array_except(types, array('integer', 'number'))) > 0 THEN 'wrong_type'
@@ -34,25 +30,30 @@ _REASON = """CASE
 END"""
 
 
+def _typed_member(position: int, name: str) -> str:
+    """SQL for a member's value; null unless it is written as a number of the declared type."""
+    token, data_type = payload.token_of(name), payload.MEMBERS[name]
+    is_number = rf"{token} RLIKE r'\A{payload.NUMBER_PATTERNS[data_type]}\z'"
+    text = f"CASE WHEN is_plain THEN numbers[{position}] WHEN {is_number} THEN {token} END"
+    return f"try_cast({text} AS {data_type}) AS {name}"
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Decode every message, without failing on any.
 
     Adds ``id``, ``timestamp``, ``lon``, ``lat``, ``fuel_level``, ``payload_bytes`` and ``valid``. The reading
     means something only where ``valid``; ``payload`` is kept only where it isn't, for :func:`rejections`.
     """
-    raw, plain = F.col("payload"), F.col("numbers")
-    parsed = F.transform(payload.declared_tokens(raw), payload.unless_text)
-    numbers = (
-        spread(messages)
-        .withColumn("numbers", payload.plain_numbers(raw))
-        .withColumn("numbers", F.when(F.array_contains(plain, ""), parsed).otherwise(plain))
-    )
-    typed = with_computed_once(numbers, "members", F.expr(f"struct({_TYPED_MEMBERS})"))
+    plain = spread(messages).withColumn("numbers", payload.plain_numbers(F.col("payload")))
+    plain = plain.withColumn("is_plain", F.expr("NOT array_contains(numbers, '')"))
+    parsed = payload.with_object(plain, F.expr("if(is_plain, NULL, payload)"))
+    members = ", ".join(_typed_member(position, name) for position, name in enumerate(payload.MEMBERS))
+    typed = with_computed_once(parsed, "members", F.expr(f"struct({members})"))
     checked = typed.select(*messages.columns, "members.*").withColumn("valid", F.expr(_IS_VALID))
     return checked.withColumnsRenamed({"y": "lon", "x": "lat"}).withColumns(
         {
             "timestamp": F.expr("timestamp_seconds(if(valid, timestamp, NULL))"),
-            "payload_bytes": payload.payload_bytes(raw),
+            "payload_bytes": F.expr("coalesce(octet_length(payload), 0L)"),
             "payload": F.expr("if(valid, NULL, payload)"),
         }
     )
@@ -65,8 +66,8 @@ def readings(decoded: DataFrame) -> DataFrame:
 
 def rejections(decoded: DataFrame) -> DataFrame:
     """The invalid deliveries among decoded messages, with their raw bytes and the most basic ``reason``."""
-    types = F.transform(payload.declared_tokens(F.col("payload")), payload.json_type)
-    rejected = decoded.where("NOT valid").withColumn("types", types)
+    types = F.array(*(F.expr(payload.json_type(payload.token_of(name))) for name in payload.MEMBERS))
+    rejected = payload.with_object(decoded.where("NOT valid"), F.col("payload")).withColumn("types", types)
     return rejected.selectExpr("message_id", "publish_time", f"{_REASON} AS reason", "payload_bytes", "payload")
 
 

@@ -28,6 +28,8 @@ SLACK_METRES = 1e-5
 
 _SPLIT = 4
 _SMALLEST_BOX_METRES = 1e-3
+# A bound takes in a few whole boxes, and all their targets are returned. So busy boxes are split down to this.
+_BOX_POINTS = 64
 
 
 def into_cells(rows: DataFrame, name: str, corner: str, opposite: str, margin: float, side: float) -> DataFrame:
@@ -76,7 +78,7 @@ class NeighbourSearch:
         searching, points, side = self._place_probes(probes), self._place_targets(targets), self._side
         sparse_probes, sparse_points, whole_boxes = [], [], []
         for level in count():
-            crowds = self._crowds(searching, points) if side > _SMALLEST_BOX_METRES else None
+            crowds = self._crowds(searching, points, are_boxes=level > 1) if side > _SMALLEST_BOX_METRES else None
             if crowds is None:
                 break
             sparse_probes.append(searching.join(crowds, self._cell, "anti"))
@@ -145,10 +147,14 @@ class NeighbourSearch:
             F.lit(None).cast("bigint").alias("trail"),
         )
 
-    def _crowds(self, searching: DataFrame, points: DataFrame) -> DataFrame | None:
+    def _crowds(self, searching: DataFrame, points: DataFrame, are_boxes: bool) -> DataFrame | None:
         """The cells with too many targets in which a plain join would make over that number squared of pairs."""
         limit, cell = CELL_POINTS.get(points.sparkSession), self._cell
-        full = materialize(points.groupBy(*cell).agg(F.count("*").alias("targets")).where(F.col("targets") > limit))
+        few = min(limit, _BOX_POINTS) if are_boxes and not self.counting else limit
+        has_extent = vectors.low_corner("target.spot") != vectors.high_corner("target.spot")
+        can_split = has_extent if are_boxes else F.lit(True)
+        sizes = points.groupBy(*cell).agg(F.count("*").alias("targets"), can_split.alias("can_split"))
+        full = materialize(sizes.where(f"targets > {few} AND can_split").drop("can_split"))
         if full.isEmpty():
             return None
         visits = searching.join(broadcast_if_small(full), cell, "semi").groupBy(*cell).agg(F.count("*").alias("probes"))

@@ -8,7 +8,7 @@ from haulsight.functions.geo import located, wkt_point
 from haulsight.functions.numbers import is_finite
 from haulsight.functions.times import utc_day, utc_text
 from haulsight.operators import decode
-from haulsight.operators.rows import spread, with_computed_once
+from haulsight.operators.rows import spread
 from haulsight.plans.steps import stamped
 from haulsight.sources.messages import MESSAGE_COLUMNS, MessageFiles
 from haulsight.sources.tables import AppendTable
@@ -42,10 +42,12 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         .groupBy("layout")
         .agg(F.count("*").alias("messages"), F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
     )
-    parsed = with_computed_once(layouts, "tokens", payload.all_tokens(F.col("layout"))).where("tokens IS NOT NULL")
     # Both lists are reversed, so that the first position of a repeated name is the one that counts.
-    objects = parsed.withColumns(
-        {"names": F.reverse(F.json_object_keys("layout")), "types": F.reverse(F.transform("tokens", payload.json_type))}
+    objects = payload.with_object(layouts, F.col("layout"), payload.ALL_TOKENS).withColumns(
+        {
+            "names": F.expr("reverse(json_object_keys(if(object IS NULL, NULL, layout)))"),
+            "types": F.expr(f"reverse(transform(map_values(object), token -> {payload.json_type('token')}))"),
+        }
     )
     member = F.col("member")
     return (

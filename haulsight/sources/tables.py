@@ -9,6 +9,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -159,16 +160,31 @@ class DailyTable(_Table):
         return self._read([f"{load}/table_version={version}" for load, version in newest.items() if version >= 0])
 
 
+class _Steps(NamedTuple):
+    """The range of steps that one folder of a :class:`MergeTable` holds."""
+
+    last: int
+    first: int
+
+    @classmethod
+    def of(cls, part: str) -> "_Steps":
+        last, _, first = part.removeprefix("step=").partition("-from-")
+        return cls(int(last), int(first or last))
+
+    @property
+    def part(self) -> str:
+        return f"step={self.last}" if self.first == self.last else f"step={self.last}-from-{self.first}"
+
+
 class MergeTable(_Table):
     """A keyed table that is updated in numbered steps, at a cost that follows the size of the step.
 
     ``combine`` reduces rows to one per key and must give the same result in any order and grouping, as
-    "latest wins" and sums do. A step stores only its own rows and readers combine them. Once the steps
-    outweigh the rest of the table, the next one is stored combined with everything before it.
+    "latest wins" and sums do. A step stores only its own rows and readers combine them. Now and then a step
+    also takes in the folders before it, back to one that is over twice as large as all newer ones together. So
+    a table that keeps growing is rewritten ever more rarely, and a reader still has few folders to open.
     """
 
-    _COMBINED = "-all"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -181,39 +197,51 @@ class MergeTable(_Table):
         self._combine = combine
         self._steps_between_rewrites = steps_between_rewrites
 
-    def _steps(self) -> dict[int, str]:
-        names = self.folder.names("step=")
-        return {int(name.removeprefix("step=").removesuffix(self._COMBINED)): name for name in names}
-
-    def _live_parts(self, before: int | None) -> list[str]:
-        parts = [name for step, name in sorted(self._steps().items()) if before is None or step < before]
-        rewrites = [index for index, name in enumerate(parts) if name.endswith(self._COMBINED)]
-        return parts[max(rewrites, default=0) :]
+    def _stored(self) -> list[_Steps]:
+        return sorted(map(_Steps.of, self.folder.names("step=")), reverse=True)
+
+    def _live(self, before: int | None) -> list[_Steps]:
+        """The folders that hold each step before ``before`` exactly once, newest first."""
+        live = []
+        for steps in self._stored():
+            if before is None or steps.last < before:
+                live.append(steps)
+                before = steps.first
+        return live
+
+    def _worth_rewriting(self, live: list[_Steps]) -> list[_Steps]:
+        newer_bytes = 0
+        for taken, steps in enumerate(live):
+            size = self.folder.size(steps.part)
+            if steps.first < steps.last and size > 2 * newer_bytes:
+                return live[:taken]
+            newer_bytes += size
+        return live
 
     def is_blank(self) -> bool:
         return not self.folder.has_any("step=")
 
     def last_step(self) -> int | None:
-        return max(self._steps(), default=None)
+        return max((steps.last for steps in self._stored()), default=None)
 
     def has(self, step: int) -> bool:
-        return any(self.folder.exists(f"step={step}{suffix}") for suffix in ("", self._COMBINED))
+        return any(steps.first <= step <= steps.last for steps in self._stored())
 
     def merge(self, rows: DataFrame, step: int) -> None:
         """Merge ``rows`` into the table. Repeating a finished step changes nothing."""
         if self.has(step):
             return
-        part = f"step={step}"
         rows = rows.select(*self.schema.names)
-        live = self._live_parts(step) if step % self._steps_between_rewrites == 0 else []
-        if len(live) > 1 and sum(map(self.folder.size, live[1:])) >= self.folder.size(live[0]):
-            self._write(self._combine(rows.unionByName(self._read(live))), part + self._COMBINED)
-            self._remove_own_parts(keep=[*live, part + self._COMBINED])
+        live = self._live(before=step) if step % self._steps_between_rewrites == 0 else []
+        if taken := self._worth_rewriting(live):
+            part = _Steps(step, taken[-1].first).part
+            self._write(self._combine(rows.unionByName(self._read([steps.part for steps in taken]))), part)
+            self._remove_own_parts(keep=[part, *(steps.part for steps in live)])
         else:
-            self._write(self._combine(rows), part)
+            self._write(self._combine(rows), _Steps(step, step).part)
 
     def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One row per key, now or before step ``before``. ``only`` selects keys before they are combined."""
-        live = self._live_parts(before)
-        rows = only(self._read(live)) if only and live else self._read(live)
-        return self._combine(rows).select(*self.schema.names) if len(live) > 1 else rows
+        parts = [steps.part for steps in self._live(before)]
+        rows = only(self._read(parts)) if only and parts else self._read(parts)
+        return self._combine(rows).select(*self.schema.names) if len(parts) > 1 else rows

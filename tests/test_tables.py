@@ -61,6 +61,17 @@ def test_merged_steps_count_once_through_rewrites(spark, tmp_path):
     assert len(list(tmp_path.glob("step=*"))) < 7
 
 
+def test_small_steps_are_combined_without_rewriting_a_large_table(spark, tmp_path):
+    table = MergeTable(spark, tmp_path, SCHEMA, lambda rows: rows.groupBy("key").agg(F.sum("value").alias("value")), 2)
+    table.merge(spark.range(20_000).selectExpr("xxhash64(id) AS key", "1L AS value"), -1)
+    for step in range(9):
+        table.merge(frame(spark, SCHEMA, [(step, 1)]), step)
+    table.merge(frame(spark, SCHEMA, [(3, 1)]), 3)
+    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert "step=0-from--1" in folders and len(folders) <= 4
+    assert table.read().agg(F.sum("value")).first()[0] == 20_009
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert session.fresh_folder(spark, "scratch").startswith(spark.conf.get("spark.checkpoint.dir"))
     session.materialize(spark.range(3))
