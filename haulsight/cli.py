@@ -12,6 +12,7 @@ from haulsight.learning import burn_model, fuel_forecast, segments, theft_classi
 from haulsight.plans import fuel_loads, fuel_theft, log_upkeep, messages, speeding, speeding_loads
 from haulsight.queries.catalog import QUERIES
 from haulsight.session import get_session
+from haulsight.sources.backlog import Backlog
 from haulsight.sources.inputs import read_input
 from haulsight.sources.messages import file_stream, kafka_stream
 from haulsight.streaming import deduplicate, enrichment, fuel, motion, status, summaries, telemetry
@@ -66,7 +67,9 @@ def _loader(spark: SparkSession, args: argparse.Namespace, table: str) -> Callab
     return lambda: read_input(spark, table, path)
 
 
-def _message_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Backlog:
+    if args.backlog:
+        return Backlog(spark, args.source)
     if args.kafka:
         return kafka_stream(spark, args.kafka, args.source)
     return file_stream(spark, args.source, args.format, args.max_files)
@@ -103,15 +106,15 @@ def _run_stream(args: argparse.Namespace) -> None:
         if not hasattr(job, "warm_start"):
             raise SystemExit("--warm-start is for the telemetry and fuel-theft streams")
         job.warm_start(read_input(spark, "iot_log", args.warm_start))
-    if args.once:
-        job.drain(_message_stream(spark, args))
+    if args.once or args.backlog:
+        job.drain(_messages(spark, args))
     else:
-        job.start(_message_stream(spark, args), args.trigger_seconds).awaitTermination()
+        job.start(_messages(spark, args), args.trigger_seconds).awaitTermination()
 
 
 def _run_end_to_end(args: argparse.Namespace) -> None:
     spark = get_session("end to end")
-    alerts = telemetry.run_end_to_end(_message_stream(spark, args), _loader(spark, args, "equipment"), args.out)
+    alerts = telemetry.run_end_to_end(spark, _messages(spark, args), _loader(spark, args, "equipment"), args.out)
     alerts.groupBy("kind").count().show()
 
 
@@ -194,8 +197,10 @@ def _parser() -> argparse.ArgumentParser:
 
     reads_messages = argparse.ArgumentParser(add_help=False, parents=[writes])
     reads_messages.add_argument("--source", required=True, help="folder or file of messages; the topic with --kafka")
-    reads_messages.add_argument("--format", choices=("parquet", "json"), default="parquet")
-    reads_messages.add_argument("--kafka", metavar="SERVERS", help="read from these Kafka brokers")
+    kind = reads_messages.add_mutually_exclusive_group()
+    kind.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    kind.add_argument("--kafka", metavar="SERVERS", help="read from these Kafka brokers")
+    kind.add_argument("--backlog", action="store_true", help="replay a finished Parquet table in order, then stop")
     reads_messages.add_argument("--max-files", type=int, help="most files in one micro-batch")
     _add_tables(reads_messages, "equipment", "equipment-updates", "work-zones")
 

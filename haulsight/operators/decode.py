@@ -68,7 +68,8 @@ def rejections(decoded: DataFrame) -> DataFrame:
     """The invalid deliveries among decoded messages, with their raw bytes and the most basic ``reason``."""
     types = F.array(*(F.expr(payload.json_type(payload.token_of(name))) for name in payload.MEMBERS))
     rejected = payload.with_object(decoded.where("NOT valid"), F.col("payload")).withColumn("types", types)
-    return rejected.selectExpr("message_id", "publish_time", f"{_REASON} AS reason", "payload_bytes", "payload")
+    explained = with_computed_once(rejected, "reason", F.expr(_REASON))
+    return explained.select("message_id", "publish_time", "reason", "payload_bytes", "payload")
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:

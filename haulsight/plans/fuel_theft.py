@@ -45,10 +45,11 @@ def with_followers(alerts: DataFrame, log: DataFrame, seconds: int) -> DataFrame
     periods = F.sequence(period_number("timestamp", seconds), period_number(until, seconds))
     watched = alerts.select("id", "timestamp").distinct().withColumn("period", F.explode(periods))
     levels = stamped(log).where(is_finite("fuel_level")).withColumn("period", period_number("timestamp", seconds))
+    # Spark moves the semi-join below the aggregation if it can broadcast. If not, a stuck clock's rows shrink first.
     instants = (
-        levels.join(broadcast_if_small(watched.select("id", "period")), ["id", "period"], "semi")
-        .groupBy("id", "period", F.col("timestamp").alias("seen_at"))
+        levels.groupBy("id", "period", F.col("timestamp").alias("seen_at"))
         .agg(F.count("*").alias("readings"), F.max("fuel_level").alias("level"))
+        .join(broadcast_if_small(watched.select("id", "period")), ["id", "period"], "semi")
     )
     followed = (
         watched.join(instants, ["id", "period"])

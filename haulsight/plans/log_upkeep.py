@@ -152,9 +152,8 @@ class MergedLog:
         """The first delivery of each reading that isn't stored. Only the log's rows of their hours are shuffled."""
         reading, hour = list(decode.READING), period_start("timestamp", HOUR).alias("hour")
         hours = broadcast_if_small(readings.select("id", hour).distinct())
-        stored = self.table.read().select(*reading, hour).join(hours, ["id", "hour"], "semi")
-        firsts = first_per(readings, reading, decode.ARRIVAL_ORDER)
-        return firsts.join(stored.select(*reading).distinct(), reading, "anti")
+        stored = self.table.read().select(*reading, hour).distinct().join(hours, ["id", "hour"], "semi")
+        return first_per(readings, reading, decode.ARRIVAL_ORDER).join(stored, reading, "anti")
 
     def _insert(self, readings: DataFrame, equipment: DataFrame) -> None:
         origin = {

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from haulsight.operators.rows import union_all
 from haulsight.session import fresh_folder
+from haulsight.sources.backlog import Backlog
 from haulsight.sources.inputs import SCHEMAS, Inputs
 from haulsight.sources.messages import file_stream
 from haulsight.sources.tables import AppendTable
 from haulsight.streaming import compaction, deduplicate, enrichment, fuel, motion, status, summaries, telemetry
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, Inputs(spark, data_dir).path("gps_messages"))
+def _messages(spark: SparkSession, data_dir: str) -> Backlog:
+    return Backlog(spark, Inputs(spark, data_dir).path("gps_messages"))
 
 
 def telemetry_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def messages_to_daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     change of level as ``value``, or ``speeding``, with the speed.
     """
     folder = fresh_folder(spark, "end-to-end")
-    return telemetry.run_end_to_end(_messages(spark, data_dir), Inputs(spark, data_dir).equipment, folder)
+    return telemetry.run_end_to_end(spark, _messages(spark, data_dir), Inputs(spark, data_dir).equipment, folder)
 
 
 def stream_enrich_to_log(spark: SparkSession, data_dir: str) -> DataFrame:

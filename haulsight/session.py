@@ -29,6 +29,7 @@ SMALL_INPUT_BYTES = Setting("spark.haulsight.smallInputBytes", 16 * _MEBIBYTE)
 MIN_SLICE_ROWS = Setting("spark.haulsight.minSliceRows", 5_000)
 BROADCAST_BYTES = Setting("spark.haulsight.broadcastBytes", 64 * _MEBIBYTE)
 CELL_POINTS = Setting("spark.haulsight.cellPoints", 512)
+BACKLOG_BATCH_BYTES = Setting("spark.haulsight.backlogBatchBytes", 64 * 1024 * _MEBIBYTE)
 
 
 def get_session(name: str = "haulsight", master: str | None = None, conf: dict | None = None) -> SparkSession:

@@ -33,7 +33,7 @@ class Folder:
     def _matches(self, prefix: str, within: str):
         return self._fs.globStatus(self._hadoop_path(f"{self.path_of(within)}/{prefix}*")) or []
 
-    def size(self, name: str) -> int:
+    def size(self, name: str = "") -> int:
         return self._fs.getContentSummary(self._entry(name)).getLength()
 
     def read_text(self, name: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulsight.operators.decode import decode
 from haulsight.session import run_concurrently
+from haulsight.sources.backlog import Backlog
 
 TRIGGER_SECONDS = 60
 
@@ -37,9 +38,11 @@ class StreamJob(ABC):
         """Start, or resume from the checkpoint, and keep running."""
         return self._start(messages, processingTime=f"{trigger_seconds} seconds")
 
-    def drain(self, messages: DataFrame) -> None:
+    def drain(self, messages: DataFrame | Backlog) -> None:
         """Start or resume, process the messages that are there now, and stop."""
-        self._start(messages, availableNow=True).awaitTermination()
+        streams = messages.deliveries(self.path("backlog")) if isinstance(messages, Backlog) else [messages]
+        for stream in streams:
+            self._start(stream, availableNow=True).awaitTermination()
 
     def _start(self, messages: DataFrame, **trigger) -> StreamingQuery:
         return self._writer(messages).trigger(**trigger).option("checkpointLocation", self.path("checkpoint")).start()

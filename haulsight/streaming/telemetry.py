@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.operators import decode
 from haulsight.plans import speeding
 from haulsight.plans.register import enrich
+from haulsight.sources.backlog import Backlog
 from haulsight.streaming.enrichment import REFRESH_SECONDS, LogStream, as_batch_log
 from haulsight.streaming.fuel import FuelTheftStream
 from haulsight.streaming.job import BatchwiseJob, TableLoader
@@ -41,13 +42,17 @@ class TelemetryStream(BatchwiseJob):
 
 
 def run_end_to_end(
-    messages: DataFrame, load_equipment: TableLoader, folder: str, speed_limit: float = SPEED_LIMIT
+    spark: SparkSession,
+    messages: DataFrame | Backlog,
+    load_equipment: TableLoader,
+    folder: str,
+    speed_limit: float = SPEED_LIMIT,
 ) -> DataFrame:
     """Drain the stream into ``folder``, rebuild the speeding table from its log, and return all alerts.
 
     ``value`` is the fuel change of a ``fuel_theft`` alert and the speed of a ``speeding`` alert.
     """
-    stream = TelemetryStream(messages.sparkSession, folder, load_equipment)
+    stream = TelemetryStream(spark, folder, load_equipment)
     stream.drain(messages)
     speeders = speeding.backfill(as_batch_log(stream.iot_log.read()), stream.path("speeding"), speed_limit)
 

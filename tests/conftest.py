@@ -34,8 +34,9 @@ def _tuned(spark, settings: dict):
 
 @pytest.fixture(scope="session")
 def large_spark(spark):
-    """A session that sends small tables down the paths of large ones: cut keys and no hinted broadcasts."""
-    return _tuned(spark, {session.SMALL_INPUT_BYTES: 0, session.MIN_SLICE_ROWS: 5, session.BROADCAST_BYTES: 0})
+    """A session that treats small tables as large: cut keys, no hinted broadcasts, backlogs in portions."""
+    settings = {session.SMALL_INPUT_BYTES: 0, session.MIN_SLICE_ROWS: 5, session.BROADCAST_BYTES: 0}
+    return _tuned(spark, settings | {session.BACKLOG_BATCH_BYTES: 40_000})
 
 
 @pytest.fixture(scope="session")

@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from haulsight.session import BACKLOG_BATCH_BYTES
+from haulsight.sources.backlog import Backlog
 from haulsight.sources.inputs import Inputs, read_input
 from haulsight.sources.messages import file_stream
 from haulsight.streaming import deduplicate, enrichment, fuel, motion, status, summaries, telemetry
 from tests.building import arrow_table, frame, message, tuples
-from tests.comparing import STATEMENTS, assert_same_rows, run_sql
+from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows, run_sql
 
 
 def warm_theft_stream(spark, folder, log):
@@ -113,7 +115,7 @@ def test_running_everything_again_adds_no_rows(spark, tmp_path):
     deliver(inbox, message(1, 0, 0, 90.0), message(2, 15, 15, 40.0, x=0.01), message(3, 30, 30, None))
     equipment = frame(spark, "equipment", [(1, "Grader", "Oxhaul", 2020)])
     for _ in range(2):
-        alerts = telemetry.run_end_to_end(file_stream(spark, str(inbox)), lambda: equipment, str(folder))
+        alerts = telemetry.run_end_to_end(spark, file_stream(spark, str(inbox)), lambda: equipment, str(folder))
         assert tuples(alerts, "kind", "message_id", "type") == [("fuel_theft", 2, "Grader"), ("speeding", 2, "Grader")]
     log = spark.read.parquet(str(folder / "iot_log"))
     assert tuples(log, "message_id", "location") == [(1, "POINT(10.0 0.0)"), (2, "POINT(10.0 0.01)")]
@@ -164,3 +166,27 @@ def test_counts_are_reported_for_each_micro_batch(spark, tmp_path):
     job.drain(file_stream(spark, str(inbox)))
     job.drain(file_stream(spark, str(inbox)))
     assert reports == [(0, 2, 1)]
+
+
+def in_portions(spark, path: Path, portions: int) -> Backlog:
+    session = spark.newSession()
+    session.conf.set(BACKLOG_BATCH_BYTES.key, path.stat().st_size // portions + 1)
+    return Backlog(session, str(path))
+
+
+def test_an_unordered_backlog_is_replayed_in_order_and_resumes_after_a_stop(spark, rough_dir, tmp_path):
+    backlog = in_portions(spark, Path(rough_dir, "gps_messages.parquet"), 3)
+    job = fuel.FuelTheftStream(backlog.spark, tmp_path)
+    deliveries = backlog.deliveries(job.path("backlog"))
+    job.drain(next(deliveries))
+    next(deliveries)
+    job.drain(backlog)
+    assert job.fuel_theft.loads() == ["0", "1", "2"]
+    assert_matches_sql(job.fuel_theft.read().drop("from_log"), "stream_fuel_theft_alerts", rough_dir)
+
+
+def test_a_backlog_published_at_one_instant_stays_whole(spark, tmp_path):
+    deliver(tmp_path, message(2, 20, 15, 40.0), message(1, 20, 0, 90.0))
+    job = fuel.FuelTheftStream(spark, tmp_path / "out")
+    job.drain(in_portions(spark, tmp_path / "2.parquet", 4))
+    assert tuples(job.fuel_theft.read(), "message_id", "fuel_diff") == [(2, -50.0)]
