@@ -14,7 +14,7 @@ from haulsight.operators.rows import last_per
 from haulsight.operators.sequence import with_previous
 from haulsight.plans.register import first_entries
 from haulsight.plans.steps import log_steps, stamped
-from haulsight.session import materialize
+from haulsight.session import materialize, materialize_if_large
 from haulsight.sources.tables import VersionedTable
 from haulsight.thresholds import MAX_GAP_SECONDS, SPEED_LIMIT, THEFT_DROP
 
@@ -141,9 +141,9 @@ def scorecard(log: DataFrame, equipment: DataFrame) -> DataFrame:
 def order_audit(messages: DataFrame, threshold: float = THEFT_DROP) -> DataFrame:
     """Compare the alerts in order of arrival with those in the order in which the readings were taken."""
     columns = ("message_id", "publish_time", "id", "timestamp", "fuel_level")
-    readings = materialize(valid_readings(messages).select(*columns))
+    readings = materialize_if_large(valid_readings(messages).select(*columns))
     arrivals = with_previous(readings, "id", ARRIVAL_ORDER, ("timestamp", "fuel_level"), first_by="timestamp")
-    arrivals = materialize(arrivals.select(*columns, arrival_fuel_diff().alias("arrival_diff")))
+    arrivals = materialize_if_large(arrivals.select(*columns, arrival_fuel_diff().alias("arrival_diff")))
     both = with_previous(arrivals, "id", ("timestamp", *ARRIVAL_ORDER), ["fuel_level"])
     both = both.withColumn("event_diff", F.col("fuel_level") - F.col("previous_fuel_level"))
 

@@ -11,7 +11,7 @@ from haulsight.operators.decode import valid_readings
 from haulsight.operators.joins import as_of_join, lookup
 from haulsight.operators.rows import last_per, union_all
 from haulsight.operators.sequence import with_least_after, with_previous, with_running_sums
-from haulsight.session import materialize
+from haulsight.session import materialize_if_large
 from haulsight.sources.tables import MergeTable, VersionedTable
 
 ENTRY = ("type", "brand", "year")
@@ -77,8 +77,8 @@ def entries_as_of(probes: DataFrame, time: str, register_changes: DataFrame) ->
 
 def enrich_as_of_reading(messages: DataFrame, equipment: DataFrame, updates: DataFrame) -> DataFrame:
     """Give each valid message the entry that held when its reading was taken, however late it arrived."""
-    readings = materialize(valid_readings(messages).select("message_id", "id", "timestamp").distinct())
-    return entries_as_of(readings, "timestamp", materialize(changes(equipment, updates)))
+    readings = materialize_if_large(valid_readings(messages).select("message_id", "id", "timestamp").distinct())
+    return entries_as_of(readings, "timestamp", materialize_if_large(changes(equipment, updates)))
 
 
 def history(equipment: DataFrame, updates: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def history(equipment: DataFrame, updates: DataFrame) -> DataFrame:
     entry = F.when(~F.col("removed"), F.struct(*ENTRY))
     states = changes(equipment, updates).select("id", "changed_at", moment.alias("moment"), entry.alias("entry"))
     order = ["moment"]
-    real = with_previous(materialize(states), "id", order, ["entry"]).where("NOT entry <=> previous_entry")
+    real = with_previous(materialize_if_large(states), "id", order, ["entry"]).where("NOT entry <=> previous_entry")
     numbered = with_running_sums(real, "id", order, version=F.col("entry").isNotNull().cast("int"))
     periods = with_least_after(numbered, "id", order, valid_to=F.col("changed_at")).where("entry IS NOT NULL")
     return periods.select(

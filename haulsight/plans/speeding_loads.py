@@ -13,7 +13,7 @@ from haulsight.operators.sequence import with_previous
 from haulsight.plans.daily import DailyJob, loaded
 from haulsight.plans.speeding import SPEEDING_SCHEMA, speeding_alerts
 from haulsight.plans.steps import LOG_ORDER, stamped, with_speeds
-from haulsight.session import materialize, run_concurrently
+from haulsight.session import materialize, materialize_if_large, run_concurrently
 from haulsight.sources.tables import AppendTable, MergeTable
 from haulsight.thresholds import SPEED_LIMIT
 
@@ -105,7 +105,8 @@ class LateRowUpsert(DailyJob):
         self._advance(log, done, day)
 
     def _advance(self, log: DataFrame, done: dt.date | None, day: dt.date) -> None:
-        new = materialize(self._by_hour(loaded(log, since=done and done + dt.timedelta(days=1), through=day)))
+        since = None if done is None else done + dt.timedelta(days=1)
+        new = materialize_if_large(self._by_hour(loaded(log, since=since, through=day)))
 
         def store_changes() -> None:
             if not self.changes.has(day):
@@ -137,12 +138,13 @@ class LateRowUpsert(DailyJob):
         """Enough of the rows loaded through ``done`` that each new row lies between its true neighbours."""
         hour = ["id", "hour"]
         ends = self._hour_ends.read().where(F.col("run_day") <= done).drop("run_day")
-        reopened = materialize(ends.select(*hour, "loaded_since").join(new.select(*hour).distinct(), hour, "semi"))
+        touched = new.select(*hour).distinct()
+        reopened = materialize(ends.select(*hour, "loaded_since").join(touched, hour, "semi"))
         since = reopened.agg(F.min("loaded_since")).first()[0]
         if since is None:
             return ends
         old = self._by_hour(loaded(log, since=since, through=done))
-        return union_all([ends, materialize(old.join(broadcast_if_small(reopened), hour, "semi"))])
+        return union_all([ends, materialize_if_large(old.join(broadcast_if_small(reopened), hour, "semi"))])
 
     def _changes(self, rows: DataFrame) -> DataFrame:
         steps = with_previous(rows, "id", LOG_ORDER, ("timestamp", "lon", "lat", "is_new"), derive=with_coordinates)

@@ -86,6 +86,11 @@ def looks_small(rows: DataFrame) -> bool:
     return int(str(estimate)) < SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For rows that the precautions against skew read several times. Small ones are spared those, and this."""
+    return rows if looks_small(rows) else materialize(rows)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks a shuffled stage is meant to keep busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

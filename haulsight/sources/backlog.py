@@ -31,7 +31,9 @@ class Backlog:
 
     def deliveries(self, folder: str) -> Iterator[DataFrame]:
         """The stream, again after each portion has joined it. A stopped replay resumes from ``folder``."""
-        portions = math.ceil(Folder(self.spark, self.path).size() / BACKLOG_BATCH_BYTES.get(self.spark))
+        needed = math.ceil(Folder(self.spark, self.path).size() / BACKLOG_BATCH_BYTES.get(self.spark))
+        # The first run decides, because the checkpoint knows the messages only by the files that they came in.
+        portions = int(Folder(self.spark, folder).write_once("_portions", str(needed)))
         if portions <= 1:
             yield file_stream(self.spark, self.path)
             return

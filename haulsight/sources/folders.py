@@ -1,8 +1,15 @@
 """Paths on whatever file system the cluster uses."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def staging_name() -> str:
+    """An unused name that Spark's readers pass over."""
+    return f"_staging-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder reached through Hadoop's ``FileSystem``; entries are named relative to it."""
 
@@ -50,6 +57,18 @@ class Folder:
         finally:
             stream.close()
 
+    def write_once(self, name: str, text: str) -> str:
+        """Create a small file in one step unless it is there already, and return the text that it holds."""
+        if not self.exists(name):
+            staging = staging_name()
+            self.write_text(staging, text)
+            try:
+                self.rename(staging, name)
+                return text
+            except OSError:
+                self.remove(staging)
+        return self.read_text(name)
+
     def rename(self, name: str, new_name: str) -> None:
         target = self._entry(new_name)
         if not self._fs.exists(target.getParent()):

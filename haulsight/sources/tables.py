@@ -7,14 +7,13 @@ per table. Nothing is overwritten, and nothing that an earlier run wrote is ever
 
 import datetime as dt
 import json
-import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from haulsight.sources.folders import Folder
+from haulsight.sources.folders import Folder, staging_name
 
 _SCHEMA_FILE = "_schema.json"
 # Spark reads these folder names as partition columns, which would hide a column of the same name.
@@ -46,17 +45,9 @@ class _Table:
         self._format = file_format
         self._sort_by = list(sort_by)
         self._written: list[str] = []
-        if not self.folder.exists(_SCHEMA_FILE):
-            staging = self._staging_name()
-            self.folder.write_text(staging, self.schema.json())
-            self.folder.rename(staging, _SCHEMA_FILE)
-        elif self.folder.read_text(_SCHEMA_FILE) != self.schema.json():
+        if self.folder.write_once(_SCHEMA_FILE, self.schema.json()) != self.schema.json():
             raise ValueError(f"the table at {path} was created with another schema than: {schema}")
 
-    @staticmethod
-    def _staging_name() -> str:
-        return f"_staging-{uuid.uuid4().hex}"
-
     def _write(self, rows: DataFrame, part: str) -> None:
         """Write the declared columns of ``rows``, matched by name, unless ``part`` is there already."""
         if self.folder.exists(part):
@@ -66,7 +57,7 @@ class _Table:
             rows = rows.hint("rebalance", *self._partition_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        staging = self._staging_name()
+        staging = staging_name()
         try:
             rows.write.format(self._format).partitionBy(*self._partition_by).save(self.folder.path_of(staging))
             self.folder.rename(staging, part)

@@ -47,15 +47,14 @@ class _MachineMemory(ABC):
         return self._table.read(before)
 
     def _behind_remembered(self, readings: DataFrame, batch: int) -> DataFrame:
-        """``readings``, and what earlier batches left of their machines."""
+        """``readings``, and what earlier batches left. Of a large memory, only their own machines are taken."""
 
         def of_these_machines(rows: DataFrame) -> DataFrame:
             return rows.join(broadcast_if_small(readings.select("id").distinct()), "id", "semi")
 
-        remembered = self._table.read(batch, of_these_machines)
-        # The search for oversized keys reads a large input more than once.
-        if batch > 0 and not looks_small(readings):
-            remembered = materialize(remembered)
+        remembered = self._table.read(batch)
+        if not looks_small(remembered):
+            remembered = materialize(self._table.read(batch, of_these_machines))
         return union_all([self._numbered(readings, batch), remembered])
 
 

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulsight.operators import decode
+from haulsight.operators.slices import Slicing
 from haulsight.plans import fuel_theft, gauges, movement, register, speeding, work_zones
+from haulsight.session import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 from haulsight.sources.inputs import Inputs
 from tests.building import at
 
@@ -44,6 +46,22 @@ def test_a_payload_is_matched_once_however_the_readings_are_filtered(spark, roug
     assert plan.count("regexp_replace") == 1 and plan.count("from_json") == 1
 
 
+def test_a_filter_on_the_reason_parses_no_rejected_payload_again(spark, rough_dir, plan_of):
+    rejected = decode.rejections(decode.decode(Inputs(spark, rough_dir).messages()))
+    assert plan_of(rejected.where("reason != 'empty'")).count("from_json") == plan_of(rejected).count("from_json")
+
+
+def test_thousands_of_cuts_stay_out_of_the_plan(spark, plan_of):
+    wide = spark.newSession()
+    for key, value in {"spark.sql.shuffle.partitions": 4000, SMALL_INPUT_BYTES.key: 0, MIN_SLICE_ROWS.key: 20}.items():
+        wide.conf.set(key, value)
+    rows = wide.range(100_000).selectExpr("7L AS key", "id AS position")
+    slicing = Slicing.plan(rows, "key", ["position"])
+    sliced = slicing.assign(rows)
+    assert len(slicing.cuts) > 4_000 and len(plan_of(sliced)) < 50_000
+    assert sliced.where("slice != greatest(ceil(position / 20), 1)").isEmpty()
+
+
 def test_a_small_register_is_broadcast(spark, rough_dir, plan_of):
     inputs = Inputs(spark, rough_dir)
     readings = inputs.log().select("id", "timestamp")

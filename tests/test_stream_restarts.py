@@ -190,3 +190,11 @@ def test_a_backlog_published_at_one_instant_stays_whole(spark, tmp_path):
     job = fuel.FuelTheftStream(spark, tmp_path / "out")
     job.drain(in_portions(spark, tmp_path / "2.parquet", 4))
     assert tuples(job.fuel_theft.read(), "message_id", "fuel_diff") == [(2, -50.0)]
+
+
+def test_a_changed_portion_size_does_not_replay_a_backlog_again(spark, tmp_path):
+    deliver(tmp_path, message(1, 0, 0), message(2, 15, 15))
+    job = fuel.FuelChangeStream(spark, tmp_path / "out")
+    for portions in (1, 2):
+        job.drain(in_portions(spark, tmp_path / "1.parquet", portions))
+    assert tuples(job.fuel_changes.read(), "message_id") == [(1,), (2,)]
