@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulsight.operators.slices import ECHO, SLICE, RowWise, Slicing, unchanged
+from haulsight.session import materialize
+
+_COPY = "copy_number"
 
 
 def _one_per_position(rows: DataFrame, position: Sequence[str], first_by: str | None) -> DataFrame:
@@ -33,15 +36,21 @@ def with_previous(
     """Add ``previous_<column>`` from the key's row before, and ``slice``.
 
     With ``first_by``, of the rows that share a position in the ``order`` only the one with the lowest
-    ``first_by`` takes part. Without it such rows have to be copies of one another. They all stay, unless they
-    would fill a slice.
+    ``first_by`` takes part. Without it such rows have to be copies of one another, and they all stay.
 
-    ``keep`` is a costly filter, which the search for oversized keys then applies to its sample alone.
+    ``keep`` is a filter, which the search for oversized keys then applies to its sample alone. Unfiltered
+    files are counted from their footers, so that search reads the data just once.
     ``derive`` adds costly columns. It runs after the shuffle, where all tasks share the work even if the rows
     come from a few files.
     """
     slicing = Slicing.plan(rows, key, order, keep)
-    rows = _one_per_position(keep(rows), [key, *order], first_by) if slicing.has_crowded_position else keep(rows)
+    rows = keep(rows)
+    if slicing.has_crowded_position and first_by:
+        rows = _one_per_position(rows, [key, *order], first_by)
+    elif slicing.has_crowded_position:
+        # Numbered copies can be cut apart like any other rows. The checkpoint fixes their numbers.
+        rows, order = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id())), [*order, _COPY]
+        slicing = Slicing.plan(rows, key, order)
     sliced = derive(slicing.shuffle(slicing.assign_with_echoes(rows)))
 
     window = Window.partitionBy(key, SLICE).orderBy(*order, *([first_by] if first_by else []))
@@ -49,7 +58,7 @@ def with_previous(
         repeated = reduce(and_, (F.col(name).eqNullSafe(F.lag(name).over(window)) for name in order))
         sliced = sliced.withColumn("repeated", repeated).where("NOT repeated")
     lagged = sliced.withColumns({f"previous_{name}": F.lag(name).over(window) for name in columns})
-    return lagged.where(~F.col(ECHO)).drop(ECHO, "repeated")
+    return lagged.where(~F.col(ECHO)).drop(ECHO, "repeated", _COPY)
 
 
 def _with_running(

@@ -23,6 +23,11 @@ def stamped(log: DataFrame) -> DataFrame:
     return log.where("id IS NOT NULL AND timestamp IS NOT NULL")
 
 
+def fixes(log: DataFrame) -> DataFrame:
+    """The stamped rows that have a valid point, with its ``lon`` and ``lat``."""
+    return located(stamped(log))
+
+
 def with_speeds(rows: DataFrame) -> DataFrame:
     """Add ``seconds``, ``metres`` and ``speed`` since the ``previous_`` reading.
 
@@ -43,19 +48,23 @@ def with_step_measures(rows: DataFrame) -> DataFrame:
 
 def log_steps(log: DataFrame) -> DataFrame:
     """Steps between all of a machine's rows, repeats and faulty rows included. Alerts are raised on these."""
-    return with_step_measures(with_previous(stamped(log), "id", LOG_ORDER, _LAGGED, derive=with_coordinates))
+    return with_step_measures(with_previous(log, "id", LOG_ORDER, _LAGGED, keep=stamped, derive=with_coordinates))
 
 
 def track_steps(log: DataFrame) -> DataFrame:
     """Steps along a machine's track: its valid positions, the first one loaded for each instant."""
-    steps = with_previous(stamped(log), "id", ["timestamp"], _LAGGED, first_by="log_id", keep=located)
+    steps = with_previous(log, "id", ["timestamp"], _LAGGED, first_by="log_id", keep=fixes)
     return with_step_measures(steps)
 
 
+def _possible_levels(log: DataFrame) -> DataFrame:
+    return stamped(log).where(gauge_in_range())
+
+
 def gauge_steps(log: DataFrame) -> DataFrame:
     """Steps of a machine's gauge: its possible levels, the first one loaded for each instant."""
-    levels = stamped(log).where(gauge_in_range())
-    steps = with_previous(levels, "id", ["timestamp"], ("timestamp", "fuel_level"), first_by="log_id")
+    lagged = ("timestamp", "fuel_level", "location")
+    steps = with_previous(log, "id", ["timestamp"], lagged, first_by="log_id", keep=_possible_levels)
     return steps.withColumns(
         {
             "seconds": whole_seconds("previous_timestamp", "timestamp"),
@@ -66,7 +75,7 @@ def gauge_steps(log: DataFrame) -> DataFrame:
 
 def gauge_levels(log: DataFrame) -> DataFrame:
     """The rows of :func:`gauge_steps` without their predecessors."""
-    levels = stamped(log).where(gauge_in_range()).groupBy("id", "timestamp")
+    levels = _possible_levels(log).groupBy("id", "timestamp")
     return levels.agg(F.min("log_id").alias("log_id"), F.min_by("fuel_level", "log_id").alias("fuel_level"))
 
 

@@ -85,6 +85,7 @@ def test_medians_are_exact(large_spark, rows):
     [
         (log_steps, {}),
         (log_steps, {"timestamp": at(0)}),
+        (log_steps, {"timestamp": at(0), "log_id": 0, "loaded_at": at(0)}),
         (track_steps, {}),
         (track_steps, {"timestamp": at(0)}),
         (track_steps, {"location": "POINT EMPTY"}),
