@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulsight.operators.joins import broadcast_if_small
 from haulsight.operators.rows import union_all
 from haulsight.session import materialize, ship_with_tasks
 
@@ -57,8 +58,10 @@ def least_values(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     known = materialize(seeds.select("node", "tile", "value", F.lit(True).alias("pending")))
     while not known.where("pending").isEmpty():
         offers = known.where("pending").drop("pending")
+        open_tiles = broadcast_if_small(offers.select(F.col("tile").alias("start_tile")).distinct())
         settled = (
-            edges.groupBy("start_tile")
+            edges.join(open_tiles, "start_tile", "semi")
+            .groupBy("start_tile")
             .cogroup(offers.groupBy("tile"))
             .applyInArrow(_settle_tile, "node bigint, tile bigint, value bigint, from_tile bigint")
             .select("node", "tile", "value", (F.col("tile") != F.col("from_tile")).alias("pending"))

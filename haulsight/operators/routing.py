@@ -1,8 +1,6 @@
-"""Short routes between many pairs of road segments."""
-
-import heapq
-from collections import defaultdict
+"""Shortest routes between many pairs of road segments."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -14,49 +12,74 @@ ship_with_tasks(__name__)
 # The four ways from one segment to another: which end of the first is left, and which end of the second is entered.
 WAYS = (("start", "start"), ("start", "end"), ("end", "start"), ("end", "end"))
 
+_DISTANCES_AT_ONCE = 2**22
 
-def _distances(roads: dict, origin: int, goals: set, limit: float) -> dict:
-    """Dijkstra's search from ``origin``, ended once all ``goals`` are found or ``limit`` is passed."""
-    found, settled, queue = {}, set(), [(0.0, origin)]
-    while queue and len(found) < len(goals):
-        metres, node = heapq.heappop(queue)
-        if node not in settled and metres <= limit:
-            settled.add(node)
-            if node in goals:
-                found[node] = metres
-            for neighbour, length in roads[node]:
-                if neighbour not in settled:
-                    heapq.heappush(queue, (metres + length, neighbour))
-    return found
 
+class _Network:
+    """Two-way roads between nodes that are numbered from 0, listed by the node that they leave."""
 
-def route_lengths(requests: DataFrame, segments: DataFrame, limit: float) -> DataFrame:
-    """Add to each request the length of each of the ``WAYS``, such as ``start_end``; null if over ``limit``.
+    def __init__(self, starts: np.ndarray, ends: np.ndarray, metres: np.ndarray):
+        leaving = np.concatenate([starts, ends])
+        order = np.argsort(leaving, kind="stable")
+        self._degrees = np.bincount(leaving)
+        self._first_road = np.cumsum(self._degrees) - self._degrees
+        self._arrivals, self._metres = np.concatenate([ends, starts])[order], np.tile(metres, 2)[order]
+
+    def distances(self, origins: np.ndarray, goals: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+        """The shortest way from each origin to its goal; infinite if there is none within its reach."""
+        found = np.full(len(origins), np.inf)
+        distinct, searches = np.unique(origins, return_inverse=True)
+        at_once = max(1, _DISTANCES_AT_ONCE // len(self._degrees))
+        for first in range(0, len(distinct), at_once):
+            own, some = searches // at_once == first // at_once, distinct[first : first + at_once]
+            found[own] = self._search(some, searches[own] - first, goals[own], reaches[own])
+        return np.where(found <= reaches, found, np.inf)
+
+    def _search(self, origins: np.ndarray, searches: np.ndarray, goals: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+        """Advance all searches together, a road at a time. Each stops where it can improve on none of its goals."""
+        n_nodes = len(self._degrees)
+        best = np.full(len(origins) * n_nodes, np.inf)
+        wanted, frontier = searches * n_nodes + goals, np.arange(len(origins)) * n_nodes + origins
+        best[frontier] = 0
+        while len(frontier):
+            bounds = np.zeros(len(origins))
+            np.maximum.at(bounds, searches, np.minimum(best[wanted], reaches))
+            degrees = self._degrees[frontier % n_nodes]
+            first_roads = self._first_road[frontier % n_nodes] - (np.cumsum(degrees) - degrees)
+            roads, left = np.repeat(first_roads, degrees) + np.arange(degrees.sum()), np.repeat(frontier, degrees)
+            reached, metres = left - left % n_nodes + self._arrivals[roads], best[left] + self._metres[roads]
+            better = (metres < best[reached]) & (metres <= bounds[left // n_nodes])
+            np.minimum.at(best, reached[better], metres[better])
+            frontier = np.unique(reached[better])
+        return best[wanted]
 
-    ``requests`` are distinct pairs of ``from_segment`` and ``to_segment``, with the ``tile`` of the first.
-    ``segments`` are two-way, have ``segment_id``, ``start``, ``end`` and ``metres``, and are listed under every
-    ``tile`` within ``limit`` of them. So the area of a tile bounds a task's input, however busy its roads are.
-    """
 
-    def route_tile(wanted: pa.Table, nearby: pa.Table) -> pa.Table:
-        segment_by_id = {segment["segment_id"]: segment for segment in nearby.to_pylist()}
-        roads = defaultdict(list)
-        for segment in segment_by_id.values():
-            roads[segment["start"]].append((segment["end"], segment["metres"]))
-            roads[segment["end"]].append((segment["start"], segment["metres"]))
-
-        wanted = wanted.drop_columns("tile").filter(pc.is_in(wanted["to_segment"], nearby["segment_id"]))
-        firsts, seconds = ([segment_by_id[key] for key in wanted[name].to_pylist()] for name in wanted.column_names)
-        goals = defaultdict(set)
-        for first, second in zip(firsts, seconds):
-            for leave, enter in WAYS:
-                goals[first[leave]].add(second[enter])
-        found = {origin: _distances(roads, origin, its_goals, limit) for origin, its_goals in goals.items()}
-        for leave, enter in WAYS:
-            metres = [found[first[leave]].get(second[enter]) for first, second in zip(firsts, seconds)]
-            wanted = wanted.append_column(f"{leave}_{enter}", pa.array(metres, pa.float64()))
-        return wanted
+def _route_district(requests: pa.Table, segments: pa.Table) -> pa.Table:
+    _, numbers = np.unique([segments["start"].to_numpy(), segments["end"].to_numpy()], return_inverse=True)
+    nodes, metres = dict(zip(("start", "end"), numbers.reshape(2, -1))), segments["metres"].to_numpy()
+    routes = requests.select(["from_segment", "to_segment"])
+    firsts, seconds = (pc.index_in(column, segments["segment_id"]).to_numpy() for column in routes.columns)
+    found = _Network(nodes["start"], nodes["end"], metres).distances(
+        np.concatenate([nodes[leave][firsts] for leave, _ in WAYS]),
+        np.concatenate([nodes[enter][seconds] for _, enter in WAYS]),
+        np.tile(requests["reach"].to_numpy(), len(WAYS)),
+    )
+    for (leave, enter), lengths in zip(WAYS, found.reshape(len(WAYS), -1)):
+        routes = routes.append_column(f"{leave}_{enter}", pa.array(lengths, mask=np.isinf(lengths)))
+    return routes.append_column("from_metres", pa.array(metres[firsts]))
 
+
+def route_lengths(requests: DataFrame, segments: DataFrame) -> DataFrame:
+    """For each request, ``from_metres`` and the length of each of the ``WAYS``, such as ``start_end``.
+
+    ``requests`` are distinct pairs of ``from_segment`` and ``to_segment``, with a ``district`` and a ``reach``
+    beyond which a way is null. ``segments`` are two-way, have ``segment_id``, ``start``, ``end`` and ``metres``,
+    and are listed under every ``district`` that can reach them. So the area around a district bounds a task's
+    input, however busy its roads are. A request whose ``to_segment`` isn't listed for its district has no row.
+    """
+    listed = segments.selectExpr("district", "segment_id AS to_segment")
+    requests = requests.join(listed, listed.columns, "semi").select("district", "from_segment", "to_segment", "reach")
     lengths = ", ".join(f"{leave}_{enter} double" for leave, enter in WAYS)
-    tiles = requests.select("tile", "from_segment", "to_segment").groupBy("tile").cogroup(segments.groupBy("tile"))
-    return tiles.applyInArrow(route_tile, f"from_segment bigint, to_segment bigint, {lengths}")
+    schema = f"from_segment bigint, to_segment bigint, {lengths}, from_metres double"
+    roads = segments.withColumnRenamed("district", "listed_under").groupBy("listed_under")
+    return requests.groupBy("district").cogroup(roads).applyInArrow(_route_district, schema)

@@ -19,20 +19,21 @@ from haulsight.operators.sequence import with_previous
 from haulsight.plans.steps import track_steps
 from haulsight.session import materialize
 from haulsight.sources.tables import VersionedTable
-from haulsight.thresholds import MAX_GAP_SECONDS, MOVING_SPEED, SPEED_LIMIT
+from haulsight.thresholds import MAX_GAP_SECONDS, MOVING_SPEED, REPORTING_SECONDS, SPEED_LIMIT
 
 SEGMENT_SCHEMA = (
     "network_id bigint, segment_id bigint, start_node bigint, end_node bigint, start_lon double, "
-    "start_lat double, end_lon double, end_lat double, metres double, passes bigint"
+    "start_lat double, end_lon double, end_lat double, metres double, passes double"
 )
 
 _ENDS = ("start", "end")
 _CELL_METRES = 50.0
-# Over a longer step the straight line between two fixes says little about the way taken.
-_MAX_TRACED_SECONDS = 45
+# Over a longer step the straight line between two fixes says less about the way taken, so it counts for less.
+_TRUSTED_SECONDS = 45
 _INDEX_METRES = 100.0
 _TILE_METRES = 12_800.0
-_MAX_ROUTE_METRES = 3_000.0
+# One task finds the routes that begin in a cube of this side.
+_DISTRICT_METRES = _TILE_METRES / 4
 
 
 def _cell(spot: str, side: float) -> Column:
@@ -40,19 +41,23 @@ def _cell(spot: str, side: float) -> Column:
 
 
 def _traffic(steps: DataFrame) -> DataFrame:
-    """Sample each driven step every half cell, and total the samples by their cell and the next one's."""
-    driven = steps.where((F.col("seconds") <= _MAX_TRACED_SECONDS) & F.col("speed").between(MOVING_SPEED, SPEED_LIMIT))
+    """Sample each driven step every half cell, and total the samples' weights by their cell and the next one's."""
+    driven = steps.where((F.col("seconds") <= MAX_GAP_SECONDS) & F.col("speed").between(MOVING_SPEED, SPEED_LIMIT))
     lines = driven.select(
         vectors.from_degrees("previous_lon", "previous_lat").alias("start"),
         vectors.from_degrees("lon", "lat").alias("end"),
         F.ceil(F.col("metres") / (_CELL_METRES / 2)).alias("samples"),
+        # In sixty-fourths, which add up exactly in any order.
+        (F.floor(64 * F.least(F.lit(1), _TRUSTED_SECONDS / F.col("seconds"))) / 64).alias("weight"),
     ).withColumn("sample", F.explode(F.sequence(F.lit(1), F.col("samples"))))
     spots = lines.select(
         vectors.between("start", "end", "(sample - 1) / samples").alias("here"),
         vectors.between("start", "end", "sample / samples").alias("next"),
+        "weight",
     )
     moves = spots.groupBy(_cell("here", _CELL_METRES).alias("node"), _cell("next", _CELL_METRES).alias("next_node"))
-    return moves.agg(F.count("*").alias("samples"), *(F.sum(f"here.{axis}").alias(axis) for axis in AXES))
+    moments = (F.sum(F.col(f"here.{axis}") * F.col("weight")).alias(axis) for axis in AXES)
+    return moves.agg(F.sum("weight").alias("samples"), *moments)
 
 
 def infer_segments(steps: DataFrame, min_passes: int = 3) -> DataFrame:
@@ -111,43 +116,69 @@ def _snap(track: DataFrame, segments: DataFrame, max_offset: float) -> DataFrame
 
 
 def _routes(moves: DataFrame, segments: DataFrame) -> DataFrame:
-    """The ways between each ``from_segment`` and ``to_segment`` that a machine moved between."""
+    """The ways between each ``from_segment`` and ``to_segment`` of one network that a machine moved between.
+
+    A district is given the segments that its longest search can reach, whichever tiles they lie in.
+    """
     origins = segments.select(
         F.col("segment_id").alias("from_segment"),
         F.col("metres").alias("from_metres"),
+        "network_id",
+        "start",
         _cell("start", _TILE_METRES).alias("tile"),
+        _cell("start", _DISTRICT_METRES).alias("district"),
     )
-    pairs = moves.where("from_segment != to_segment").select("from_segment", "to_segment").distinct()
-    nearby = _around(segments, _MAX_ROUTE_METRES + 4 * _CELL_METRES, _TILE_METRES, "tile").selectExpr(
-        "tile", "segment_id", "start_node AS start", "end_node AS end", "metres"
+    pairs = moves.where("from_segment != to_segment").groupBy("from_segment", "to_segment", "network_id")
+    requests = materialize(pairs.agg(F.max("reach").alias("reach")).join(origins, ["from_segment", "network_id"]))
+    districts = requests.groupBy("tile", "network_id", "district").agg(
+        vectors.low_corner("start").alias("low"),
+        vectors.high_corner("start").alias("high"),
+        F.max("reach").alias("reach"),
     )
-    lengths = route_lengths(pairs.join(origins, "from_segment"), nearby, _MAX_ROUTE_METRES)
-    return materialize(lengths.join(origins.drop("tile"), "from_segment"))
+    # A search may leave from the far end of its first segment and arrive at the far end of its last.
+    slack = 8 * _CELL_METRES
+    nearby = (
+        _around(segments, _reach(MAX_GAP_SECONDS) + slack, _TILE_METRES, "tile")
+        .join(districts, ["tile", "network_id"])
+        .where(vectors.gap_between("start", "start", "low", "high") <= F.col("reach") + slack)
+        .selectExpr("district", "segment_id", "start_node AS start", "end_node AS end", "metres")
+    )
+    return materialize(route_lengths(requests, materialize(nearby)))
+
+
+def _reach(seconds: Column | int) -> Column | float:
+    """How far a machine can lawfully get in a step, whose clock may be off by a reporting interval."""
+    return (seconds + REPORTING_SECONDS) * SPEED_LIMIT
 
 
 def _road_metres() -> Column:
-    """The shortest of the ways from the previous row's point on its segment to this row's."""
+    """The shortest of the ways from the previous row's point on its segment to this row's, if it is within reach."""
     to_leave = {"start": F.expr("previous_share * from_metres"), "end": F.expr("(1 - previous_share) * from_metres")}
     from_entry = {"start": F.expr("share * metres"), "end": F.expr("(1 - share) * metres")}
-    ways = (to_leave[leave] + F.col(f"{leave}_{enter}") + from_entry[enter] for leave, enter in WAYS)
+    shortest = F.least(*(to_leave[leave] + F.col(f"{leave}_{enter}") + from_entry[enter] for leave, enter in WAYS))
     on_one_segment = F.expr("abs(share - previous_share) * metres")
-    return F.when(F.col("from_segment") == F.col("to_segment"), on_one_segment).otherwise(F.least(*ways))
+    return F.when(F.expr("from_segment = to_segment"), on_one_segment).when(shortest <= F.col("reach"), shortest)
 
 
 def match_tracks(track: DataFrame, segments: DataFrame, max_offset: float = 40.0) -> DataFrame:
     """Snap every track row to the nearest road and give the distance along roads since the row before.
 
     The road columns are null off the road. ``road_metres`` is also null after a reporting gap and where no
-    short way connects the two rows.
+    way that the machine could have driven in the time connects the two rows.
     """
     segments = _with_spots(segments)
     snapped = materialize(_snap(track, segments, max_offset))
-    unbroken = exact_seconds("previous_timestamp", "timestamp") <= MAX_GAP_SECONDS
+    seconds = exact_seconds("previous_timestamp", "timestamp")
     moves = with_previous(snapped, "id", ["timestamp"], ["timestamp", "segment_id", "share"]).withColumns(
-        {"from_segment": F.when(unbroken, F.col("previous_segment_id")), "to_segment": F.col("segment_id")}
+        {
+            "from_segment": F.when(seconds <= MAX_GAP_SECONDS, F.col("previous_segment_id")),
+            "to_segment": F.col("segment_id"),
+            "reach": _reach(seconds),
+        }
     )
     on_roads = lookup(moves, segments.select("segment_id", "network_id", "metres", *_ENDS), ["segment_id"])
-    routed = lookup(on_roads, _routes(moves, segments), ["from_segment", "to_segment"])
+    on_roads = materialize(on_roads)
+    routed = lookup(on_roads, _routes(on_roads, segments), ["from_segment", "to_segment"])
     return routed.withColumn("foot", vectors.between("start", "end", "share")).select(
         "log_id",
         "id",

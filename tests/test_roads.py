@@ -73,3 +73,21 @@ def test_every_track_row_of_rough_tables_is_returned_once(large_spark, rough_dir
     expected = run_view("SELECT log_id FROM track_steps", rough_dir)["log_id"].to_pylist()
     assert sorted(row["log_id"] for row in tracks) == sorted(expected)
     assert any(row["road_metres"] for row in tracks)
+
+
+def along_a_straight_road(spark, tmp_path, rows: list[dict]) -> list[dict]:
+    log = frame(spark, "iot_log", [row | {"log_id": number} for number, row in enumerate(rows)])
+    return records(roads.infer_and_match(log, tmp_path).orderBy("log_id"))
+
+
+def test_a_route_may_be_as_long_as_the_step_allows_and_cross_tiles(spark, tmp_path):
+    traffic = [log_row(0, n * 15, north_metres=n * 300, id=machine) for machine in range(4) for n in range(70)]
+    hops = [log_row(0, time, north_metres=north, id=9) for time, north in ((0, 4_000), (280, 8_000), (580, 19_000))]
+    too_far = log_row(0, 600, north_metres=9_000, id=9)
+    found = [row["road_metres"] for row in along_a_straight_road(spark, tmp_path, [*traffic, *hops, too_far])]
+    assert found[-3:-1] == pytest.approx([4_000, 11_000], rel=0.01) and found[-1] is None
+
+
+def test_machines_that_report_once_a_minute_make_a_road(spark, tmp_path):
+    rows = [log_row(0, n * 60, north_metres=n * 120, id=machine) for machine in range(10) for n in range(20)]
+    assert sum(row["segment_id"] is not None for row in along_a_straight_road(spark, tmp_path, rows)) >= 190
