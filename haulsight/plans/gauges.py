@@ -1,5 +1,7 @@
 """Reports on the course of each machine's fuel gauge."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +12,26 @@ from haulsight.operators.sequence import at_end, at_start, merge_runs
 from haulsight.plans.steps import as_pieces, gauge_levels, gauge_steps
 from haulsight.thresholds import MAX_GAP_SECONDS, REFILL_RISE, THEFT_DROP
 
+# A smaller rise from one reading to the next is the gauge's noise.
+MIN_STEP_RISE = 1.0
+
 _SMOOTHING_SECONDS = 60
 
 
-def refuels(log: DataFrame, min_step_rise: float = 1.0) -> DataFrame:
+def refuels(log: DataFrame, min_step_rise: float = MIN_STEP_RISE) -> DataFrame:
     """Refuellings: runs of rising readings that together add more than ``REFILL_RISE``."""
-    rises = as_pieces(gauge_steps(log).where(F.col("fuel_diff") > min_step_rise)).withColumns(
-        {"level_before": F.col("previous_fuel_level"), "level_after": F.col("fuel_level")}
-    )
-    totals = {"level_before": at_start, "level_after": at_end, "location": at_end}
+    runs = refuel_runs(gauge_steps(log).where(F.col("fuel_diff") > min_step_rise))
+    return runs.select("id", "started_at", "ended_at", "level_before", "level_after", "added", "location")
+
+
+def refuel_runs(rises: DataFrame, **more_totals: Callable) -> DataFrame:
+    """The refuellings among rising gauge steps, with any further aggregates of the steps' columns."""
+    levels = {"level_before": F.col("previous_fuel_level"), "level_after": F.col("fuel_level")}
+    totals = {"level_before": at_start, "level_after": at_end, "location": at_end, **more_totals}
     return (
-        merge_runs(rises, ["id"], F.col("started_at"), totals)
+        merge_runs(as_pieces(rises).withColumns(levels), ["id"], F.col("started_at"), totals)
         .withColumn("added", F.col("level_after") - F.col("level_before"))
         .where(F.col("added") > REFILL_RISE)
-        .select("id", "started_at", "ended_at", "level_before", "level_after", "added", "location")
     )
 
 

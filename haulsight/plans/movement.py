@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.functions.geo import great_circle_metres
 from haulsight.functions.numbers import finite_difference, sum_where
 from haulsight.functions.times import plus_seconds, utc_day, whole_seconds
+from haulsight.operators.joins import broadcast_if_small
 from haulsight.operators.sequence import at_end, at_start, merge_runs, with_running_sums
 from haulsight.plans.steps import as_pieces, is_observed, log_steps, track_steps
 from haulsight.session import materialize
@@ -105,23 +106,47 @@ def position_spikes(log: DataFrame, threshold: float = SPEED_LIMIT) -> DataFrame
 
 
 def speeding_causes(log: DataFrame, threshold: float = SPEED_LIMIT) -> DataFrame:
-    """Every fast step with its likeliest ``cause``, so that only real speeding needs a person's attention.
+    """Every speeding alert with its likeliest ``cause``, so that only real speeding needs a person's attention.
 
-    It is a ``spike`` if either end is a single wrong fix; ``clock`` if the distance would be lawful over a
-    normal reporting interval, so that a jittering clock explains it; a ``jump`` if no machine can be that
-    fast; and otherwise ``driving``.
+    The steps before and after it decide. It is a ``spike`` if one of them is as fast and leads back, so that
+    the fix between the two is wrong. It is ``clock`` if one of them is longer, though no silence, and moving
+    the time between the two towards the middle, by at most a reporting interval, makes both lawful. Otherwise it
+    is a ``jump`` if no machine can be that fast, and else ``driving``.
     """
-    steps = materialize(fast_steps(log, threshold))
-    spikes = _spikes(steps, threshold)
-    for end in ("log_id", "previous_log_id"):
-        steps = steps.join(spikes.select(F.col("log_id").alias(end), F.lit(True).alias(f"{end}_spikes")), end, "left")
+    steps = log_steps(log).where("speed IS NOT NULL")
+    alerts = materialize(steps.where(F.col("speed") > threshold))
+
+    def as_neighbour(near: str, far: str, side: str) -> Column:
+        step = F.struct("seconds", "metres", "speed", F.col(f"{far}lon").alias("lon"), F.col(f"{far}lat").alias("lat"))
+        return F.struct(F.col(f"{near}timestamp").alias("meets_at"), F.lit(side).alias("side"), step.alias("step"))
+
+    sides = F.array(as_neighbour("", "previous_", "before"), as_neighbour("previous_", "", "after"))
+    wanted = alerts.select("id", F.explode(F.array("previous_timestamp", "timestamp")).alias("meets_at"))
+    neighbours = steps.select("id", F.inline(sides)).join(broadcast_if_small(wanted), wanted.columns, "semi")
+    neighbours = materialize(neighbours)
+    for side, meets_at in (("before", "previous_timestamp"), ("after", "timestamp")):
+        on_side = neighbours.where(F.col("side") == side).drop("side").toDF("id", meets_at, side)
+        alerts = alerts.join(on_side, ["id", meets_at], "left")
+
+    def leads_back(side: str, own_end: str) -> Column:
+        past = great_circle_metres(f"{side}.lon", f"{side}.lat", f"{own_end}lon", f"{own_end}lat")
+        return (F.col(f"{side}.speed") > threshold) & (past <= threshold * F.expr(f"seconds + {side}.seconds"))
+
+    def evens_out(side: str) -> Column:
+        shift = F.least(F.expr(f"({side}.seconds - seconds) / 2"), F.lit(REPORTING_SECONDS))
+        return (
+            (F.col(f"{side}.seconds") <= MAX_GAP_SECONDS)
+            & (F.col("metres") <= threshold * (F.col("seconds") + shift))
+            & (F.col(f"{side}.metres") <= threshold * (F.col(f"{side}.seconds") - shift))
+        )
+
     cause = (
-        F.when(F.col("log_id_spikes") | F.col("previous_log_id_spikes"), "spike")
-        .when(F.col("metres") <= threshold * REPORTING_SECONDS, "clock")
+        F.when(leads_back("before", "") | leads_back("after", "previous_"), "spike")
+        .when(evens_out("before") | evens_out("after"), "clock")
         .when(F.col("speed") > PLAUSIBLE_SPEED, "jump")
         .otherwise("driving")
     )
-    return steps.select("log_id", "id", "timestamp", "location", "seconds", "speed", cause.alias("cause"))
+    return alerts.select("log_id", "id", "timestamp", "location", "seconds", "speed", cause.alias("cause"))
 
 
 def _spikes(fast: DataFrame, threshold: float) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from haulsight.functions import vectors
 from haulsight.functions.geo import located, with_coordinates
-from haulsight.functions.times import DAY, exact_seconds
+from haulsight.functions.times import DAY, MINUTE, exact_seconds
 from haulsight.operators.rows import first_per
 from haulsight.operators.sequence import with_previous
 from haulsight.operators.zones import ZoneIndex
 from haulsight.plans.steps import stamped
-from haulsight.session import materialize
+from haulsight.session import materialize, materialize_if_large
 
 # No backlog is this old; such a reading comes from a clock that was reset.
 _RESET_SECONDS = 30 * DAY
@@ -19,26 +19,38 @@ _RESET_SECONDS = 30 * DAY
 def clock_health(log: DataFrame) -> DataFrame:
     """Per machine, how often its readings were dated ``ahead`` of their load, ``reset`` or going ``backwards``.
 
-    One alert from a clock that runs ahead stalls the high-watermark load for the whole fleet, and readings
-    that go backwards are what makes the theft stream raise false alerts.
+    One alert from a clock that runs ahead stalls the high-watermark load for the whole fleet.
+
+    A clock has gone backwards if a reading is dated over a minute before the one loaded before it, and the next
+    follows on from there, as long after by the tracker's clock as by the loader's, give or take half. Neither a
+    straggler nor a backlog that is sent in one burst does that.
     """
-    loads = with_previous(stamped(log), "id", ("loaded_at", "log_id"), ["timestamp"])
+    order = ("loaded_at", "log_id")
+    loads = with_previous(log.select("id", "timestamp", *order), "id", order, ["timestamp"], keep=stamped)
+    loads = materialize_if_large(loads.select("id", "timestamp", *order, F.col("previous_timestamp").alias("before")))
+    loads = with_previous(loads, "id", order, ["timestamp", "loaded_at", "before"])
+    ticked, waited = exact_seconds("previous_timestamp", "timestamp"), exact_seconds("previous_loaded_at", "loaded_at")
+    went_back = (
+        (exact_seconds("previous_timestamp", "previous_before") > MINUTE)
+        & (F.col("timestamp") < F.col("previous_before"))
+        & (F.abs(waited - ticked) < ticked / 2)
+    )
     lead = exact_seconds("loaded_at", "timestamp")
     return loads.groupBy("id").agg(
         F.count("*").alias("readings"),
         F.count_if(lead > 0).alias("ahead"),
         F.max(F.when(lead > 0, lead)).alias("most_seconds_ahead"),
         F.count_if(lead < -_RESET_SECONDS).alias("reset"),
-        F.count_if(F.col("timestamp") < F.col("previous_timestamp")).alias("backwards"),
+        F.count_if(went_back).alias("backwards"),
     )
 
 
-def shared_ids(log: DataFrame, metres: float = 200.0) -> DataFrame:
+def shared_ids(log: DataFrame, metres: float = 200.0, min_contested: int = 3) -> DataFrame:
     """The ids that are in two places at once, as when several trackers were set up with the same number.
 
     Their readings interleave, so nearly every step looks like speeding or theft. An instant is ``contested`` if
     the box around its positions measures more than ``metres`` across. ``POINT(0 0)`` is ignored, because it is
-    what a tracker without a fix reports.
+    what a tracker without a fix reports. Fewer than ``min_contested`` such instants are put down to wrong fixes.
     """
     fixes = located(stamped(log)).where("lon != 0 OR lat != 0").withColumn("spot", vectors.from_degrees("lon", "lat"))
     instants = (
@@ -54,7 +66,7 @@ def shared_ids(log: DataFrame, metres: float = 200.0) -> DataFrame:
         F.max(contested_at).alias("last_contested_at"),
         F.max("across").alias("widest_metres"),
     )
-    return machines.where("contested > 0")
+    return machines.where(F.col("contested") >= min_contested)
 
 
 def swapped_axes(log: DataFrame, zones: DataFrame) -> DataFrame:

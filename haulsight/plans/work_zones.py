@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.functions.geo import located, map_cell, with_coordinates
+from haulsight.functions.geo import located, map_cell
 from haulsight.functions.numbers import finite_difference, is_finite
 from haulsight.functions.times import HOUR, MINUTE, exact_seconds, period_start, utc_day, whole_seconds
 from haulsight.operators.graph import least_values
@@ -12,10 +12,10 @@ from haulsight.operators.rows import first_per, union_all
 from haulsight.operators.sequence import merge_runs, with_previous
 from haulsight.operators.slices import SLICE
 from haulsight.operators.zones import ZoneIndex
-from haulsight.plans.gauges import refuels
-from haulsight.plans.steps import log_steps, stamped, track_steps
+from haulsight.plans.gauges import MIN_STEP_RISE, refuel_runs
+from haulsight.plans.steps import gauge_steps, log_steps, stamped, track_steps
 from haulsight.session import materialize
-from haulsight.thresholds import MAX_GAP_SECONDS, SPEED_LIMIT
+from haulsight.thresholds import MAX_GAP_SECONDS, REFILL_RISE, SPEED_LIMIT, THEFT_DROP
 
 _CELLS_PER_DEGREE = 256
 _TILE_BITS = 6
@@ -110,15 +110,31 @@ def hourly_occupancy(log: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def refuel_locations(log: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each refuelling with the fuel bay it ended in. Fuel that appears elsewhere came from no pump on record.
+    """Each refuelling with the fuel bay that any of its readings lies in; of several, the lowest ``zone_id``.
 
-    ``at_bay`` is null if the position isn't known. Of overlapping bays the lowest ``zone_id`` is named.
+    It is a ``dip_recovery`` if it directly follows a sudden drop and makes up for little more than that.
+    ``at_bay`` is false only for fuel from no pump on record. It is null for a dip recovery, across a silence
+    and where no position is known.
     """
-    events = materialize(with_coordinates(refuels(log).select("id", "ended_at", "added", "location")))
-    inside = ZoneIndex(zones.where("kind = 'fuel'")).join(events)
-    bays = first_per(inside.select("id", "ended_at", "zone_id", "site"), ["id", "ended_at"], ["zone_id"])
-    at_bay = F.when(F.isnotnull("lon"), F.isnotnull("zone_id"))
-    return events.join(bays, ["id", "ended_at"], "left").withColumn("at_bay", at_bay).drop("lon", "lat")
+    change = F.col("fuel_diff")
+    steps = gauge_steps(log).where((change > MIN_STEP_RISE) | (change < THEFT_DROP))
+    steps = materialize(steps.drop("type", "brand", "year", "loaded_at"))
+    rises = steps.where(change > 0)
+
+    places = located(rises.selectExpr("id", "timestamp", "explode(array(previous_location, location)) AS location"))
+    inside = ZoneIndex(zones.where("kind = 'fuel'")).join(places)
+    bays = inside.groupBy("id", "timestamp").agg(F.min(F.struct("zone_id", "site")).alias("bay"))
+    seen = places.select("id", "timestamp", F.lit(True).alias("located")).distinct()
+    rises = rises.join(seen, ["id", "timestamp"], "left").join(bays, ["id", "timestamp"], "left")
+    events = refuel_runs(rises, bay=F.min, located=F.max, seconds=F.max)
+
+    drops = steps.where(change < 0).selectExpr("id", "timestamp AS started_at", "previous_fuel_level AS undipped")
+    recovers = (F.col("level_after") - F.col("undipped") <= REFILL_RISE).eqNullSafe(True)
+    was_watched = F.col("located") & (F.col("seconds") <= MAX_GAP_SECONDS)
+    at_bay = F.when(~recovers & (F.isnotnull("bay") | was_watched), F.isnotnull("bay"))
+    return events.join(drops, ["id", "started_at"], "left").select(
+        "id", "ended_at", "added", "location", "bay.*", recovers.alias("dip_recovery"), at_bay.alias("at_bay")
+    )
 
 
 def _cell_number(x: str, y: str, coarser_by: int = 0) -> Column:

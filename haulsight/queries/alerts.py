@@ -146,8 +146,8 @@ def fleet_alert_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def speeding_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell real speeding from wrong fixes and jittering clocks.
 
-    One row per track step above 40 m/s; ``cause`` is ``spike``, ``clock``, ``jump`` or ``driving``. Only the last
-    calls for a word with the operator.
+    One row per alert of ``speeding_backfill``; ``cause`` is ``spike``, ``clock``, ``jump`` or ``driving``.
+    Only the last calls for a word with the operator.
     """
     return movement.speeding_causes(Inputs(spark, data_dir).log())
 

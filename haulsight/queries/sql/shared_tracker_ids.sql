@@ -13,4 +13,4 @@ FROM (
         WHERE lon != 0 OR lat != 0)
     GROUP BY id, timestamp)
 GROUP BY id
-HAVING contested > 0
+HAVING contested >= 3
