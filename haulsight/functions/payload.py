@@ -11,6 +11,9 @@ as text a quoted number looks like a number. Two changes to the text before pars
 
 That parse would be most of a stream's work, so it is kept for the few payloads that aren't plain JSON as
 trackers write it. One pattern checks and reads all the others.
+
+Spark's parser protects itself against hostile input. It refuses nesting of about 1,000 levels, a number of over
+1,000 digits and a name of 50,000 characters. Such a payload goes to quarantine with its bytes, as no JSON object.
 """
 
 from pyspark.sql import Column, DataFrame

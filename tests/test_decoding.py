@@ -147,3 +147,14 @@ def test_drift_counts_the_last_value_of_each_member(messages, payloads):
     expected = Counter((name, json_type(value)) for members in objects for name, value in members.items())
     found = tuples(schema_drift(messages), "member", "json_type", "messages")
     assert {(member, kind): count for member, kind, count in found} == expected
+
+
+def test_payloads_beyond_the_limits_of_the_parser_are_kept_in_quarantine(spark):
+    def extras(depth: int, digits: int, letters: int) -> list[str]:
+        return [f'"a": {"[" * depth}{"]" * depth}', f'"a": [{"1" * digits}]', f'"{"a" * letters}": []']
+
+    members = extras(900, 1_000, 49_000) + extras(1_100, 1_200, 60_000)
+    payloads = [GOOD[:-1] + f", {member}}}".encode() for member in members]
+    decoded = decode.decode(frame(spark, "gps_messages", [(n, at(0), payload) for n, payload in enumerate(payloads)]))
+    assert tuples(decode.readings(decoded), "message_id") == [(0,), (1,), (2,)]
+    assert tuples(decode.rejections(decoded), "message_id", "payload") == list(enumerate(payloads))[3:]
