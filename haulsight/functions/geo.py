@@ -1,4 +1,4 @@
-"""Points and polygons in well-known text, and distances on the sphere."""
+"""Points, lines and polygons in well-known text, and distances on the sphere."""
 
 import math
 
@@ -55,10 +55,24 @@ def located(rows: DataFrame) -> DataFrame:
 
 def polygon_ring(boundary: str) -> Column:
     """The corners of ``POLYGON((lon lat, ...))`` as structs; a corner that can't be read is null."""
-    pairs = rf"split(regexp_extract({boundary}, r'\APOLYGON\(\(([^)]*)\)\)\z', 1), ', ')"
+    return _corners(rf"regexp_extract({boundary}, r'\APOLYGON\(\(([^)]*)\)\)\z', 1)")
+
+
+def line_corners(line: str) -> Column:
+    """The corners of ``LINESTRING(lon lat, ...)`` as structs; a corner that can't be read is null."""
+    return _corners(rf"regexp_extract({line}, r'\ALINESTRING\(([^)]*)\)\z', 1)")
+
+
+def _corners(text: str) -> Column:
+    pairs = f"split({text}, ', ')"
     return F.expr(rf"transform({pairs}, pair -> if(pair RLIKE r'\A{_PAIR}\z', {_numbers('pair')}, NULL))")
 
 
+def is_valid_line(corners: str) -> Column:
+    """Whether a line has two or more corners, all readable and on the globe."""
+    return F.expr(f"size({corners}) >= 2 AND forall({corners}, corner -> {_on_globe('corner')} IS TRUE)")
+
+
 def is_valid_ring(ring: str) -> Column:
     """Whether a ring has four or more readable corners on the globe and ends where it began."""
     readable = f"forall({ring}, corner -> {_on_globe('corner')} IS TRUE)"

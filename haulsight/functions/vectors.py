@@ -60,6 +60,45 @@ def nearest_share(point: str, start: str, end: str) -> Column:
     return F.expr(f"least(greatest(try_divide({along}, {squared_length}), 0), 1)")
 
 
+def heading(start: str, end: str) -> Column:
+    """The direction along the surface in which the shorter great-circle arc leaves ``start``, of any length."""
+    upwards = f"({_sum(f'({end}.# - {start}.#) * {start}.#')}) / {EARTH_RADIUS_METRES**2}d"
+    return _point(f"{end}.# - {start}.# - {start}.# * {upwards}")
+
+
+def unit(vector: str) -> Column:
+    """The vector at length 1; zero stays zero."""
+    return _point(f"nvl(try_divide({vector}.#, sqrt({_sum(f'{vector}.# * {vector}.#')})), 0)")
+
+
+def along_arc(start: str, direction: str, metres: str) -> Column:
+    """The point that lies ``metres`` over the surface from ``start``, in a unit ``direction``."""
+    angle = f"({metres}) / {EARTH_RADIUS_METRES}d"
+    return _point(f"{start}.# * cos({angle}) + {direction}.# * {EARTH_RADIUS_METRES}d * sin({angle})")
+
+
+def metres_from_arc(point: str, arc: str) -> str:
+    """SQL for the great-circle distance to the nearest point of an arc.
+
+    The arc is a struct of its ``start`` and ``end``, the unit headings ``onwards`` from the one and ``back`` from
+    the other, and the ``pole`` of its circle. The last three are zero if its ends coincide.
+    """
+
+    def beyond(end: str, direction: str) -> str:
+        return _sum(f"({point}.# - {arc}.{end}.#) * {arc}.{direction}.#")
+
+    squares = (_sum(f"pow({point}.# - {arc}.{end}.#, 2)") for end in ("start", "end"))
+    beside = f"asin(least(abs({beyond('start', 'pole')}) / {EARTH_RADIUS_METRES}d, 1))"
+    past_end = f"2 * asin(least(sqrt(least({', '.join(squares)})) / {2 * EARTH_RADIUS_METRES}d, 1))"
+    is_beside = f"{beyond('start', 'onwards')} > 0 AND {beyond('end', 'back')} > 0"
+    return f"if({is_beside}, {beside}, {past_end}) * {EARTH_RADIUS_METRES}d"
+
+
+def cross(one: str, other: str) -> Column:
+    turns = zip(AXES, "yzx", "zxy")
+    return F.struct(*(F.expr(f"{one}.{a} * {other}.{b} - {one}.{b} * {other}.{a} AS {axis}") for axis, a, b in turns))
+
+
 def grid_cell(point: str, side: float) -> Column:
     """The indices of the cube of that side which holds the point."""
     return _point(f"floor({point}.# / {side}d)")

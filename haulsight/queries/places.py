@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulsight.plans import neighbours, roads, work_zones
+from haulsight.plans import neighbours, roads, surveyed_roads, work_zones
 from haulsight.session import fresh_folder
 from haulsight.sources.inputs import Inputs
 
@@ -93,6 +93,16 @@ def haul_road_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.infer_and_match(Inputs(spark, data_dir).log(), fresh_folder(spark, "roads"))
 
 
+def road_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic and mean speed on each surveyed road, to plan upkeep and to find closed roads still in use.
+
+    A position is on the nearest road within 25 metres. One row per road with a valid centre line, unused ones too;
+    ``driven_metres`` and ``mean_speed`` come from the moving steps that begin and end on it.
+    """
+    inputs = Inputs(spark, data_dir)
+    return surveyed_roads.traffic(inputs.log(), inputs.road_surveys())
+
+
 def site_daily_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads delivered per site and day, with the machines, time and fuel they took.
 

@@ -16,6 +16,7 @@ SCHEMAS = {
     ),
     "theft_reviews": "review_id bigint, log_id bigint, reviewed_at timestamp, is_theft boolean",
     "work_zones": "zone_id bigint, site string, kind string, speed_limit double, boundary string",
+    "road_surveys": "road_id bigint, site string, closed boolean, centre_line string",
 }
 
 
@@ -55,3 +56,6 @@ class Inputs:
 
     def zones(self) -> DataFrame:
         return self._read("work_zones")
+
+    def road_surveys(self) -> DataFrame:
+        return self._read("road_surveys")

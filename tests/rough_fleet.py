@@ -166,6 +166,21 @@ def _zones() -> list[tuple]:
     return [(number * 7 % 23, *row) for number, row in enumerate(rows)]
 
 
+def _roads() -> list[tuple]:
+    """On each site: stretches of the ring that the machines drive, one filed twice, and a road across it."""
+
+    def line(site: tuple, corners: list[tuple]) -> str:
+        return f"LINESTRING({', '.join('{} {}'.format(*_place(site, *corner)) for corner in corners)})"
+
+    def ring(first: int, last: int) -> list[tuple]:
+        return [(415 * math.cos(step / 2), 415 * math.sin(step / 2)) for step in range(first, last + 1)]
+
+    shapes = [ring(0, 4), ring(0, 4)[::-1], ring(4, 4) + ring(4, 9), [(-900, 30), (900, 30)], ring(11, 11) * 2]
+    lines = [line(site, corners) for site in SITES for corners in shapes]
+    lines += [None, "LINESTRING EMPTY", "LINESTRING(1 1)", "LINESTRING(0 0,1 1)", "LINESTRING(0 0, 1 91)"]
+    return [(number * 7 % 23, "Site", [True, False, None][number % 3], text) for number, text in enumerate(lines)]
+
+
 def write(folder, seed: int = 1) -> None:
     chance = random.Random(seed)
     log = _log(chance)
@@ -180,4 +195,5 @@ def write(folder, seed: int = 1) -> None:
             for number in range(1500)
         ],
         work_zones=_zones(),
+        road_surveys=_roads(),
     )
