@@ -21,6 +21,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
+    def uri(self) -> str:
+        """The path in a form that means the same to every session."""
+        return self._fs.makeQualified(self._entry("")).toString()
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))
 
@@ -37,6 +41,15 @@ class Folder:
     def has_any(self, prefix: str) -> bool:
         return len(self._matches(prefix, "")) > 0
 
+    def has_data(self, name: str = "") -> bool:
+        """Whether a Spark writer has left any file of rows in or below the entry, outside hidden folders."""
+        files, own_length = self._fs.listFiles(self._entry(name), True), len(self.uri())
+        while files.hasNext():
+            relative = files.next().getPath().toString()[own_length:]
+            if "/part-" in relative and "/_" not in relative:
+                return True
+        return False
+
     def _matches(self, prefix: str, within: str):
         return self._fs.globStatus(self._hadoop_path(f"{self.path_of(within)}/{prefix}*")) or []
 

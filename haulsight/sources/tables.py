@@ -2,22 +2,30 @@
 
 Every write goes to a hidden folder that is renamed into place when it is complete, so readers see all of a
 write or none of it. Like a streaming checkpoint, this needs a file system with atomic renames and one writer
-per table. Nothing is overwritten, and nothing that an earlier run wrote is ever removed.
+per table. Nothing is overwritten, and nothing that an earlier run wrote is ever removed:
+:func:`superseded_folders` lists what an operator may remove.
 """
 
 import datetime as dt
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulsight.sources.folders import Folder, staging_name
+from haulsight.sources.views import define_view, quoted, update_view
 
 _SCHEMA_FILE = "_schema.json"
 # Spark reads these folder names as partition columns, which would hide a column of the same name.
-_RESERVED_COLUMNS = {"load", "table_version", "step"}
+_RESERVED_COLUMNS = {"load", "table_version", "step", "slot"}
+_NAME_FILE = "_name-"
+# Days may be written side by side, and a view must not be set back to what an earlier listing showed.
+_NAMING = Lock()
 
 LoadName = int | str | dt.date
 
@@ -44,7 +52,7 @@ class _Table:
         self._partition_by = list(partition_by)
         self._format = file_format
         self._sort_by = list(sort_by)
-        self._written: list[str] = []
+        self._written: set[str] = set()
         if self.folder.write_once(_SCHEMA_FILE, self.schema.json()) != self.schema.json():
             raise ValueError(f"the table at {path} was created with another schema than: {schema}")
 
@@ -64,7 +72,7 @@ class _Table:
         except Exception:
             self.folder.remove(staging)
             raise
-        self._written.append(part)
+        self._written.add(part)
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format(self._format).schema(self.schema)
@@ -76,14 +84,50 @@ class _Table:
     def _versions(self, within: str = "") -> list[int]:
         return sorted(int(name.removeprefix("table_version=")) for name in self.folder.names("table_version=", within))
 
-    def _remove_own_parts(self, keep: Sequence[str]) -> None:
-        """Remove what this very object has written and superseded, so that a stream doesn't fill the disk."""
-        for part in set(self._written) - set(keep):
+    def _remove_own(self, superseded: set[str]) -> None:
+        """Remove those of the folders that this very object has written, so that a stream doesn't fill the disk."""
+        for part in superseded & self._written:
             self.folder.remove(part)
             self._written.remove(part)
 
 
-class AppendTable(_Table):
+class NameableTable(_Table, ABC):
+    """A table whose contents are plain files, so that a view in the catalog can show them to any SQL reader."""
+
+    @abstractmethod
+    def _current_parts(self) -> list[str]:
+        """The folders that hold the contents now."""
+
+    def read(self) -> DataFrame:
+        return self._read(self._current_parts())
+
+    def name_as(self, name: str) -> None:
+        """Show the current contents under ``name``, such as ``fleet.speeding``, without touching any data.
+
+        The table remembers the name, and whichever run writes to it next moves the view on in one step.
+        """
+        define_view(self.spark, name, self._as_query(), self.folder.uri())
+        self.folder.write_once(f"{_NAME_FILE}{name}", "")
+
+    def _update_names(self) -> None:
+        """A name that this catalog lacks, or has given to another table since, is left alone."""
+        for file in self.folder.names(_NAME_FILE):
+            with _NAMING:
+                update_view(self.spark, file.removeprefix(_NAME_FILE), self._as_query(), self.folder.uri())
+
+    def _as_query(self) -> str:
+        parts = self._current_parts()
+        # An empty write of a partitioned table leaves no file from which a reader could take the schema.
+        has_files = parts and (not self._partition_by or any(map(self.folder.has_data, parts)))
+        types = {quoted(field.name): field.dataType.simpleString() for field in self.schema}
+        columns = ", ".join(f"CAST({name if has_files else 'NULL'} AS {kind}) {name}" for name, kind in types.items())
+        if not has_files:
+            return f"SELECT {columns} WHERE false"
+        pattern = parts[0] if len(parts) == 1 else f"{{{','.join(parts)}}}"
+        return f"SELECT {columns} FROM {self._format}.{quoted(f'{self.folder.uri()}/{pattern}')}"
+
+
+class AppendTable(NameableTable):
     """A table that grows by named loads, one ``load=<name>`` folder each. Any Parquet reader can read it."""
 
     @classmethod
@@ -97,6 +141,7 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, load: LoadName) -> None:
         """Add ``rows`` as one load. Repeating a finished load adds nothing."""
         self._write(rows, f"load={load}")
+        self._update_names()
 
     def has(self, load: LoadName) -> bool:
         return self.folder.exists(f"load={load}")
@@ -104,15 +149,15 @@ class AppendTable(_Table):
     def loads(self) -> list[str]:
         return sorted(name.removeprefix("load=") for name in self.folder.names("load="))
 
-    def read(self) -> DataFrame:
-        return self._read([""] if self.folder.has_any("load=") else [])
+    def _current_parts(self) -> list[str]:
+        return [""] if self.folder.has_any("load=") else []
 
     def read_loads(self, loads: Sequence[LoadName]) -> DataFrame:
         """The rows of these loads. The folders of the others aren't even listed."""
         return self._read([f"load={load}" for load in loads])
 
 
-class VersionedTable(_Table):
+class VersionedTable(NameableTable):
     """A table whose contents are replaced as a whole; the highest ``table_version=<n>`` folder holds them."""
 
     def version(self) -> int | None:
@@ -124,7 +169,8 @@ class VersionedTable(_Table):
         version = current + 1 if version is None else version
         if version > current:
             self._write(rows, f"table_version={version}")
-            self._remove_own_parts(keep=[f"table_version={current}", f"table_version={version}"])
+        self._update_names()
+        self._remove_own({f"table_version={old}" for old in self._versions()[:-2]})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the rows with the same ``keys`` and keep the others, by writing the table anew."""
@@ -132,11 +178,14 @@ class VersionedTable(_Table):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current contents, or those that held before version ``before`` was written."""
+        return self._read(self._current_parts(before))
+
+    def _current_parts(self, before: int | None = None) -> list[str]:
         versions = [version for version in self._versions() if before is None or version < before]
-        return self._read([f"table_version={version}" for version in versions[-1:]])
+        return [f"table_version={version}" for version in versions[-1:]]
 
 
-class DailyTable(_Table):
+class DailyTable(NameableTable):
     """A table in which each day's load can be replaced on its own: ``load=<day>/table_version=<n>``."""
 
     def _newest(self, load: str) -> int:
@@ -145,14 +194,15 @@ class DailyTable(_Table):
     def replace_day(self, rows: DataFrame, day: dt.date) -> None:
         load = f"load={day}"
         self._write(rows, f"{load}/table_version={self._newest(load) + 1}")
+        self._update_names()
 
-    def read(self) -> DataFrame:
+    def _current_parts(self) -> list[str]:
         newest = {load: self._newest(load) for load in self.folder.names("load=")}
-        return self._read([f"{load}/table_version={version}" for load, version in newest.items() if version >= 0])
+        return [f"{load}/table_version={version}" for load, version in newest.items() if version >= 0]
 
 
 class _Steps(NamedTuple):
-    """The range of steps that one folder of a :class:`MergeTable` holds."""
+    """The range of steps that one folder holds."""
 
     last: int
     first: int
@@ -167,6 +217,20 @@ class _Steps(NamedTuple):
         return f"step={self.last}" if self.first == self.last else f"step={self.last}-from-{self.first}"
 
 
+def _stored_steps(folder: Folder, within: str = "") -> list[_Steps]:
+    return sorted(map(_Steps.of, folder.names("step=", within)), reverse=True)
+
+
+def _live_steps(stored: list[_Steps], before: int | None) -> list[_Steps]:
+    """The folders that hold each step before ``before`` exactly once, newest first."""
+    live = []
+    for steps in stored:
+        if before is None or steps.last < before:
+            live.append(steps)
+            before = steps.first
+    return live
+
+
 class MergeTable(_Table):
     """A keyed table that is updated in numbered steps, at a cost that follows the size of the step.
 
@@ -189,16 +253,10 @@ class MergeTable(_Table):
         self._steps_between_rewrites = steps_between_rewrites
 
     def _stored(self) -> list[_Steps]:
-        return sorted(map(_Steps.of, self.folder.names("step=")), reverse=True)
+        return _stored_steps(self.folder)
 
     def _live(self, before: int | None) -> list[_Steps]:
-        """The folders that hold each step before ``before`` exactly once, newest first."""
-        live = []
-        for steps in self._stored():
-            if before is None or steps.last < before:
-                live.append(steps)
-                before = steps.first
-        return live
+        return _live_steps(self._stored(), before)
 
     def _worth_rewriting(self, live: list[_Steps]) -> list[_Steps]:
         newer_bytes = 0
@@ -227,7 +285,7 @@ class MergeTable(_Table):
         if taken := self._worth_rewriting(live):
             part = _Steps(step, taken[-1].first).part
             self._write(self._combine(rows.unionByName(self._read([steps.part for steps in taken]))), part)
-            self._remove_own_parts(keep=[part, *(steps.part for steps in live)])
+            self._remove_own(self._written - {part, *(steps.part for steps in live)})
         else:
             self._write(self._combine(rows), _Steps(step, step).part)
 
@@ -236,3 +294,85 @@ class MergeTable(_Table):
         parts = [steps.part for steps in self._live(before)]
         rows = only(self._read(parts)) if only and parts else self._read(parts)
         return self._combine(rows).select(*self.schema.names) if len(parts) > 1 else rows
+
+
+class PeriodTable(_Table):
+    """Rows filed by a numbered ``period``, such as an hour, and added in numbered steps.
+
+    A step lists and opens only the folders of the periods that it touches, so its cost doesn't grow with the
+    table's history. A period that has collected many folders is rewritten into one through ``combine``.
+    Periods share a ring of ``slot=<n>`` folders, which bounds their number however wrong some clocks are.
+    """
+
+    _SLOTS = 2**15
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        folders_before_rewrite: int = 16,
+    ):
+        super().__init__(spark, path, f"period bigint, {schema}")
+        self._combine = combine
+        self._folders_before_rewrite = folders_before_rewrite
+
+    def slots_of(self, rows: DataFrame) -> list[int]:
+        """The slots of the periods of ``rows``, for :meth:`read` and :meth:`add`."""
+        return rows.agg(F.collect_set(F.pmod("period", F.lit(self._SLOTS)))).first()[0]
+
+    def read(self, slots: Sequence[int], before: int) -> DataFrame:
+        """What the steps before ``before`` stored in these slots, not combined."""
+        live = {slot: _live_steps(stored, before) for slot, stored in self._stored(slots).items()}
+        return self._read([f"slot={slot}/{steps.part}" for slot in slots for steps in live[slot]])
+
+    def add(self, rows: DataFrame, slots: Sequence[int], step: int, before: int | None = None) -> None:
+        """Store ``rows``, which lie in ``slots``. Repeating a stopped step fills in the slots that it hadn't reached.
+
+        The steps before ``before``, by default all earlier ones, must be finished for good.
+        """
+        before = step if before is None else before
+        rows, parts, rewritten = rows.select(*self.schema.names).to(self.schema), {}, []
+        for slot, stored in self._stored(slots).items():
+            live = _live_steps(stored, before)
+            self._remove_own({f"slot={slot}/{old.part}" for old in stored if old.last < before and old not in live})
+            if all(steps.last != step for steps in stored):
+                taken = live if len(live) >= self._folders_before_rewrite else []
+                parts[slot] = f"slot={slot}/{_Steps(step, taken[-1].first if taken else step).part}"
+                rewritten += [f"slot={slot}/{steps.part}" for steps in taken]
+        if parts:
+            self._write_slots(self._combine(rows.unionByName(self._read(rewritten)) if rewritten else rows), parts)
+
+    def _stored(self, slots: Sequence[int]) -> dict[int, list[_Steps]]:
+        return {slot: _stored_steps(self.folder, f"slot={slot}") for slot in slots}
+
+    def _write_slots(self, rows: DataFrame, parts: dict[int, str]) -> None:
+        slotted = rows.withColumn("slot", F.pmod("period", F.lit(self._SLOTS))).hint("rebalance", "slot")
+        staging = staging_name()
+        try:
+            slotted.write.partitionBy("slot").parquet(self.folder.path_of(staging))
+            for slot, part in parts.items():
+                self.folder.rename(f"{staging}/slot={slot}", part)
+                self._written.add(part)
+        finally:
+            self.folder.remove(staging)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the table at ``path`` that no job will open again, for an operator to remove.
+
+    What held before the latest write isn't among them: a reader may still be at it, or the write be repeated.
+    """
+    folder = Folder(spark, path)
+    if not folder.exists(_SCHEMA_FILE):
+        raise FileNotFoundError(f"no job has created a table at {path}")
+    found = []
+    for within in ["", *sorted(folder.names("load=") + folder.names("slot="))]:
+        versions = sorted(int(name.removeprefix("table_version=")) for name in folder.names("table_version=", within))
+        names = [f"table_version={version}" for version in versions[:-2]]
+        if stored := _stored_steps(folder, within):
+            needed = _live_steps(stored, None) + _live_steps(stored, stored[0].last)
+            names += [steps.part for steps in reversed(stored) if steps not in needed]
+        found += [f"{folder.path_of(within)}/{name}" for name in names]
+    return found

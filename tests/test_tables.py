@@ -1,12 +1,20 @@
 """Output tables can be written to again after a stop without losing or doubling rows."""
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulsight import session
-from haulsight.sources.tables import AppendTable, DailyTable, MergeTable, VersionedTable
+from haulsight.sources.tables import (
+    AppendTable,
+    DailyTable,
+    MergeTable,
+    PeriodTable,
+    VersionedTable,
+    superseded_folders,
+)
 from tests.building import frame, tuples
 
 SCHEMA = "key bigint, value bigint"
@@ -83,3 +91,19 @@ def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         session.run_concurrently(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]
+
+
+@pytest.mark.parametrize("restarts", [False, True])
+def test_a_busy_period_keeps_few_folders_and_every_step_can_be_repeated(spark, tmp_path, restarts):
+    def reopened():
+        return PeriodTable(spark, tmp_path, "value bigint", lambda rows: rows.distinct(), folders_before_rewrite=2)
+
+    table = reopened()
+    for step in [0, 1, 2, 2, 3, 4, 5]:
+        table = reopened() if restarts else table
+        rows = frame(spark, "period bigint, value bigint", [(-1, step), (step, step)])
+        table.add(rows, table.slots_of(rows), step)
+        for folder in superseded_folders(spark, tmp_path) if restarts else []:
+            shutil.rmtree(folder)
+        assert tuples(table.read(table.slots_of(rows), before=step)) == [(-1, earlier) for earlier in range(step)]
+    assert sorted(part.name for part in tmp_path.glob("slot=32767/*")) == ["step=4-from-0", "step=5"]
