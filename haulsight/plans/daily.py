@@ -2,6 +2,10 @@
 
 import datetime as dt
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,14 @@ def loaded(log: DataFrame, through: dt.date, since: dt.date | None = None) -> Da
     return rows
 
 
+def loaded_on(log: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """The rows loaded on any of these days. The days between them are skipped like all others."""
+    runs = [list(run) for _, run in groupby(enumerate(sorted(days)), lambda entry: entry[1].toordinal() - entry[0])]
+    within = ((F.col("loaded_at") >= start_of(run[0][1])) & (F.col("loaded_at") < end_of(run[-1][1])) for run in runs)
+    rows = log.where(reduce(or_, within, F.lit(False)))
+    return rows.where(F.col(LOAD_DAY).isin(list(days))) if LOAD_DAY in log.columns else rows
+
+
 def load_days(log: DataFrame) -> list[dt.date]:
     """The UTC days on which the log was loaded, in order. There is one for each run, whatever the log's size."""
     return sorted(row[0] for row in log.select(utc_day("loaded_at")).distinct().collect())

@@ -1,20 +1,25 @@
 """Two ways to keep the speeding table up to date day by day, and an audit of the simpler one."""
 
 import datetime as dt
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulsight.functions.geo import with_coordinates
-from haulsight.functions.times import HOUR, period_start, utc_day
+from haulsight.functions.numbers import floor_divide
+from haulsight.functions.times import HOUR, period_number, utc_day
 from haulsight.operators.joins import broadcast_if_small
 from haulsight.operators.rows import last_per, latest_time, union_all
 from haulsight.operators.sequence import with_previous
-from haulsight.plans.daily import DailyJob, loaded
+from haulsight.plans.daily import DailyJob, loaded, loaded_on
 from haulsight.plans.speeding import SPEEDING_SCHEMA, speeding_alerts
 from haulsight.plans.steps import LOG_ORDER, stamped, with_speeds
 from haulsight.session import materialize, materialize_if_large, run_concurrently
-from haulsight.sources.tables import AppendTable, MergeTable
+from haulsight.sources.tables import AppendTable, MergeTable, PeriodTable
+from haulsight.sources.views import define_view, qualified
 from haulsight.thresholds import SPEED_LIMIT
 
 
@@ -60,18 +65,18 @@ class LateRowUpsert(DailyJob):
     """Keep the speeding table equal to a full recomputation, however late readings are loaded.
 
     A new reading changes only its own speed and that of the reading after it. To find these neighbours
-    without sorting the history again, each run stores the first and last reading of every machine and hour.
-    Only the hours that a late reading falls into are taken from the log again, which is read no further
-    back than the day on which the first of their rows was loaded.
+    without sorting the history again, each run stores an *outline* of its load: every machine's first and last
+    reading per hour, per day and per 32 days. The ends of the hours are filed under their day, and those of the
+    days under their 32 days. A run opens only the periods that its own readings fall into, and takes from the
+    log only their hours, from the days on which those were loaded.
     """
 
     CHANGES = (
         "run_day date, log_id bigint, action string, id bigint, timestamp timestamp, speed double, location string"
     )
-    HOUR_ENDS = (
-        "id bigint, hour timestamp, timestamp timestamp, log_id bigint, location string, "
-        "loaded_since date, run_day date"
-    )
+    _READING = "struct<timestamp: timestamp, log_id: bigint, location: string>"
+    _OUTLINE = f"id bigint, span bigint, load_day date, first {_READING}, last {_READING}"
+    _HOURS_PER_SPAN = (1, 24, 24 * 32)
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = SPEED_LIMIT):
         self.changes = AppendTable(spark, f"{folder}/speeding_changes", self.CHANGES)
@@ -81,13 +86,21 @@ class LateRowUpsert(DailyJob):
             f"{SPEEDING_SCHEMA}, run_day date, action string",
             lambda rows: last_per(rows, ["log_id"], ["run_day"]),
         )
-        self._hour_ends = AppendTable(spark, f"{folder}/processed_hours", self.HOUR_ENDS)
+        self._outlines = PeriodTable(spark, f"{folder}/processed_hours", self._OUTLINE, self._ends)
         self.threshold = threshold
 
     def speeding(self) -> DataFrame:
         """The alerts that currently stand."""
         return self._alerts.read().where("action != 'delete'").drop("run_day", "action")
 
+    def name_as(self, name: str) -> None:
+        """Show the standing alerts under ``name`` in the catalog, and their history under ``<name>_changes``."""
+        self.changes.name_as(f"{name}_changes")
+        latest = f"SELECT max_by(struct(*), run_day) AS alert FROM {qualified(f'{name}_changes')} GROUP BY log_id"
+        columns = ", ".join(f"alert.{column}" for column in StructType.fromDDL(SPEEDING_SCHEMA).names)
+        standing = f"SELECT {columns} FROM ({latest}) WHERE alert.action != 'delete'"
+        define_view(self.changes.spark, name, standing, self._alerts.folder.uri())
+
     def processed_through(self) -> dt.date | None:
         """The last load day that is fully reflected in the table."""
         step = self._alerts.last_step()
@@ -106,52 +119,73 @@ class LateRowUpsert(DailyJob):
 
     def _advance(self, log: DataFrame, done: dt.date | None, day: dt.date) -> None:
         since = None if done is None else done + dt.timedelta(days=1)
+        before = since.toordinal() if since else 0
         new = materialize_if_large(self._by_hour(loaded(log, since=since, through=day)))
+        outline = materialize(self._outline(new))
+        slots = self._outlines.slots_of(outline)
 
         def store_changes() -> None:
             if not self.changes.has(day):
                 judged = new.withColumn("is_new", F.lit(True))
                 if done is not None:
-                    judged = union_all([judged, self._neighbours(new, log, done).withColumn("is_new", F.lit(False))])
+                    neighbours = self._neighbours(outline, self._outlines.read(slots, before), log)
+                    judged = union_all([judged, neighbours.withColumn("is_new", F.lit(False))])
                 self.changes.append(self._changes(judged).withColumn("run_day", F.lit(day)), day)
 
-        def store_hour_ends() -> None:
-            self._hour_ends.append(self._ends_of_hours(new).withColumn("run_day", F.lit(day)), day)
-
-        run_concurrently(log.sparkSession, store_changes, store_hour_ends)
+        store_outline = partial(self._outlines.add, outline, slots, day.toordinal(), before)
+        run_concurrently(log.sparkSession, store_changes, store_outline)
         self._alerts.merge(self.changes.read_loads([day]), day.toordinal())
 
     @staticmethod
     def _by_hour(log: DataFrame) -> DataFrame:
-        hour = period_start("timestamp", HOUR).alias("hour")
-        return stamped(log).select("id", hour, "timestamp", "log_id", "location", "loaded_at")
+        hour, load_day = period_number("timestamp", HOUR).alias("span"), utc_day("loaded_at").alias("load_day")
+        return stamped(log).select("id", hour, "timestamp", "log_id", "location", load_day)
 
     @staticmethod
-    def _ends_of_hours(rows: DataFrame) -> DataFrame:
+    def _ends(rows: DataFrame) -> DataFrame:
+        keys = [name for name in rows.columns if name not in ("first", "last")]
+        return rows.groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+    def _outline(self, new: DataFrame) -> DataFrame:
+        """The ends of each ``span`` of every length, under the ``period`` of the next; hours by ``load_day``."""
         reading = F.struct("timestamp", "log_id", "location")
-        hours = rows.groupBy("id", "hour").agg(
-            F.array(F.min(reading), F.max(reading)).alias("ends"), utc_day(F.min("loaded_at")).alias("loaded_since")
+        hours = self._ends(new.select("id", "span", "load_day", reading.alias("first"), reading.alias("last")))
+        spans = [*(floor_divide(F.col("span"), length) for length in self._HOURS_PER_SPAN), F.lit(0)]
+        places = (
+            F.struct(
+                (longer * len(self._HOURS_PER_SPAN) + level).cast("bigint").alias("period"),
+                span.alias("span"),
+                F.when(F.lit(level == 0), F.col("load_day")).alias("load_day"),
+            )
+            for level, (span, longer) in enumerate(pairwise(spans))
         )
-        return hours.select("id", "hour", "loaded_since", F.inline(F.array_distinct("ends")))
-
-    def _neighbours(self, new: DataFrame, log: DataFrame, done: dt.date) -> DataFrame:
-        """Enough of the rows loaded through ``done`` that each new row lies between its true neighbours."""
-        hour = ["id", "hour"]
-        ends = self._hour_ends.read().where(F.col("run_day") <= done).drop("run_day")
-        touched = new.select(*hour).distinct()
-        reopened = materialize(ends.select(*hour, "loaded_since").join(touched, hour, "semi"))
-        since = reopened.agg(F.min("loaded_since")).first()[0]
-        if since is None:
+        return hours.select("id", "first", "last", F.inline(F.array(*places)))
+
+    def _neighbours(self, outline: DataFrame, stored: DataFrame, log: DataFrame) -> DataFrame:
+        """Enough of the rows of earlier loads that each new row lies between its true neighbours."""
+
+        def touched(rows: DataFrame, *keys: str) -> DataFrame:
+            return rows.join(broadcast_if_small(outline.select(*keys)), list(keys), "semi")
+
+        near = materialize_if_large(touched(stored, "id", "period"))
+        ends = near.select("id", F.inline(F.array_distinct(F.array("first", "last"))))
+        hours = touched(stored.where("load_day IS NOT NULL"), "id", "period", "span")
+        reopened = materialize(hours.select("id", "span", "load_day"))
+        days = reopened.agg(F.collect_set("load_day")).first()[0]
+        if not days:
             return ends
-        old = self._by_hour(loaded(log, since=since, through=done))
-        return union_all([ends, materialize_if_large(old.join(broadcast_if_small(reopened), hour, "semi"))])
+        old = self._by_hour(loaded_on(log, days)).join(broadcast_if_small(reopened), reopened.columns, "semi")
+        return union_all([ends, materialize_if_large(old)])
 
     def _changes(self, rows: DataFrame) -> DataFrame:
         steps = with_previous(rows, "id", LOG_ORDER, ("timestamp", "lon", "lat", "is_new"), derive=with_coordinates)
-        affected = with_speeds(steps).where("is_new OR previous_is_new")
         is_alert = F.coalesce(F.col("speed") > self.threshold, F.lit(False))
-        standing = self.speeding().select("log_id", F.lit(True).alias("stands"))
-        judged = affected.where(is_alert | ~F.col("is_new")).join(standing, "log_id", "left")
+        may_change = F.when(F.col("is_new"), is_alert).otherwise(F.col("previous_is_new"))
+        affected = materialize(with_speeds(steps).where(may_change))
+        overtaken = broadcast_if_small(affected.where("NOT is_new").select("log_id"))
+        standing = self._alerts.read(only=lambda alerts: alerts.join(overtaken, "log_id", "semi"))
+        standing = standing.where("action != 'delete'").select("log_id", F.lit(True).alias("stands"))
+        judged = affected.join(standing, "log_id", "left")
         changes = judged.withColumns({"action": self._action(is_alert), "speed": F.when(is_alert, F.col("speed"))})
         return changes.where("action IS NOT NULL")
 

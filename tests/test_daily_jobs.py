@@ -56,10 +56,43 @@ def test_a_message_that_was_overtaken_raises_a_false_alert_in_arrival_order(spar
 
 
 def test_each_cause_of_a_fast_step_is_told_apart(spark):
-    track = [(0, 0), (15, 5_000), (30, 100), (31, 200), (46, 1_000), (61, 9_000), (76, 9_010)]
+    track = [(0, 0), (15, 5_000), (30, 100), (31, 200), (60, 300), (75, 400), (90, 1_200), (105, 9_000)]
     log = frame(spark, "iot_log", [log_row(n, time, north_metres=metres) for n, (time, metres) in enumerate(track)])
     causes = tuples(movement.speeding_causes(log), "log_id", "cause")
-    assert causes == [(1, "spike"), (2, "spike"), (3, "clock"), (4, "driving"), (5, "jump")]
+    assert causes == [(1, "spike"), (2, "spike"), (3, "clock"), (6, "driving"), (7, "jump")]
+
+
+def test_steady_speeding_is_driving_however_often_the_tracker_reports(spark):
+    times = [(pause, number * pause) for pause in (1, 5, 10) for number in range(30)]
+    rows = [log_row(n, time, north_metres=50 * time, id=machine) for n, (machine, time) in enumerate(times)]
+    assert tuples(movement.speeding_causes(frame(spark, "iot_log", rows)), "cause") == [("driving",)] * 87
+
+
+def test_every_stored_alert_gets_a_cause(spark, rough_dir, tmp_path):
+    log = Inputs(spark, rough_dir).log()
+    assert tuples(movement.speeding_causes(log), "log_id") == tuples(speeding.backfill(log, tmp_path), "log_id")
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_redeliveries_all_stay_whatever_the_size_of_the_log(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    rows = [log_row(1, 0, 90.0), *[log_row(2, 10, 70.0, 500)] * 400, log_row(3, 20, 69.0, 600)]
+    log, job = frame(spark, "iot_log", rows), FuelDiffLoad(spark, tmp_path)
+    steps = tuples(speeding.step_speeds(log), "log_id", "previous_log_id", "seconds")
+    assert steps == [(1, None, None), (2, 1, 10), *[(2, 2, 0)] * 399, (3, 2, 10)]
+    job.run(log, FIRST_DAY)
+    assert tuples(job.fuel_diffs.read(), "log_id", "fuel_diff") == [(1, None), *[(2, 0.0)] * 399, (2, 20.0), (3, 1.0)]
+    scorecard = fuel_theft.scorecard(log, frame(spark, "equipment", []))
+    assert tuples(scorecard, "readings", "thefts", "speedings") == [(402, 1, 1)]
+
+
+def test_a_late_reading_finds_neighbours_that_are_months_away(spark, tmp_path):
+    far = 70 * DAY
+    rows = [log_row(1, -far, loaded_at=at(0)), log_row(2, far, loaded_at=at(0), north_metres=500)]
+    rows += [log_row(3, 0, north_metres=100_000, loaded_at=at(DAY))]
+    job = LateRowUpsert(spark, tmp_path, threshold=0.01)
+    job.catch_up(frame(spark, "iot_log", rows))
+    assert dict(tuples(job.speeding(), "log_id", "speed")) == pytest.approx({2: 99_500 / far, 3: 100_000 / far})
 
 
 def test_the_high_watermark_passes_over_a_late_alert(spark, tmp_path):
