@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.functions.fuel import arrival_fuel_diff
@@ -28,9 +28,14 @@ def theft_alerts(log: DataFrame, threshold: float = THEFT_DROP) -> DataFrame:
     return log_steps(log).where(F.col("fuel_diff") < threshold)
 
 
-def backfill(log: DataFrame, path: str, threshold: float = THEFT_DROP) -> DataFrame:
-    """Replace the fuel-theft table at ``path`` with the alerts of the whole log, and return it."""
+def backfill(log: DataFrame, path: str, threshold: float = THEFT_DROP, name: str | None = None) -> DataFrame:
+    """Replace the fuel-theft table at ``path`` with the alerts of the whole log, and return it.
+
+    With ``name``, any SQL reader finds the table under it in the catalog, after this and every later backfill.
+    """
     table = VersionedTable(log.sparkSession, path, FUEL_THEFT_SCHEMA)
+    if name:
+        table.name_as(name)
     table.replace(theft_alerts(log, threshold))
     return table.read()
 
@@ -109,19 +114,23 @@ def threshold_backtest(
     """What each threshold would have raised, and how that compares with the inspectors' verdicts.
 
     ``precision`` is the share of real thefts among its reviewed alerts. ``recall`` is its share of the real
-    thefts that the loosest threshold finds. A threshold without alerts has no row.
+    thefts that the loosest threshold finds. Every threshold has a row, even without alerts.
     """
     judged = theft_alerts(log, max(thresholds)).join(latest_verdicts(reviews), "log_id", "left")
-    tried = judged.withColumn("threshold", F.explode(F.lit([float(threshold) for threshold in thresholds])))
-    is_alert, is_theft = F.col("fuel_diff") < F.col("threshold"), F.col("is_theft")
-    counts = tried.groupBy("threshold").agg(
-        F.count_if(is_alert).alias("alerts"),
-        F.count_if(is_alert & is_theft.isNotNull()).alias("reviewed"),
-        F.count_if(is_alert & is_theft).alias("thefts"),
-        F.count_if(is_theft).alias("known_thefts"),
-    )
+    is_theft = F.col("is_theft")
+
+    def outcome(threshold: float) -> Column:
+        is_alert = F.col("fuel_diff") < threshold
+        return F.struct(
+            F.lit(float(threshold)).alias("threshold"),
+            F.count_if(is_alert).alias("alerts"),
+            F.count_if(is_alert & is_theft.isNotNull()).alias("reviewed"),
+            F.count_if(is_alert & is_theft).alias("thefts"),
+        )
+
+    totals = judged.agg(F.array(*map(outcome, thresholds)).alias("tried"), F.count_if(is_theft).alias("known_thefts"))
     shares = {"precision": F.try_divide("thefts", "reviewed"), "recall": F.try_divide("thefts", "known_thefts")}
-    return counts.where("alerts > 0").withColumns(shares).drop("known_thefts")
+    return totals.select(F.inline("tried"), "known_thefts").withColumns(shares).drop("known_thefts")
 
 
 def scorecard(log: DataFrame, equipment: DataFrame) -> DataFrame:

@@ -24,9 +24,14 @@ def speeding_alerts(log: DataFrame, threshold: float = SPEED_LIMIT) -> DataFrame
     return log_steps(log).where(F.col("speed") > threshold)
 
 
-def backfill(log: DataFrame, path: str, threshold: float = SPEED_LIMIT) -> DataFrame:
-    """Replace the speeding table at ``path`` with the alerts of the whole log, and return it."""
+def backfill(log: DataFrame, path: str, threshold: float = SPEED_LIMIT, name: str | None = None) -> DataFrame:
+    """Replace the speeding table at ``path`` with the alerts of the whole log, and return it.
+
+    With ``name``, any SQL reader finds the table under it in the catalog, after this and every later backfill.
+    """
     table = VersionedTable(log.sparkSession, path, SPEEDING_SCHEMA)
+    if name:
+        table.name_as(name)
     table.replace(speeding_alerts(log, threshold))
     return table.read()
 

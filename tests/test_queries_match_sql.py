@@ -39,8 +39,12 @@ def test_on_rough_tables_treated_as_crowded(crowded_spark, rough_dir, side_by_si
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, side_by_side, name):
+def test_empty_tables_give_no_findings(spark, empty_dir, side_by_side, name):
     def check(name: str) -> None:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        rows = QUERIES[name](spark, empty_dir).collect()
+        if name == "theft_threshold_backtest":
+            assert [row.alerts for row in rows] == [0] * 8
+        else:
+            assert rows == []
 
     side_by_side(check)
