@@ -9,12 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.learning import burn_model, fuel_forecast, segments, theft_classifier, type_inference
-from haulsight.plans import fuel_loads, fuel_theft, log_upkeep, messages, speeding, speeding_loads
+from haulsight.plans import fuel_loads, fuel_theft, log_upkeep, messages, retirement, speeding, speeding_loads
+from haulsight.plans.warehouse import Warehouse
 from haulsight.queries.catalog import QUERIES
 from haulsight.session import get_session
-from haulsight.sources.backlog import Backlog
+from haulsight.sources import topics
+from haulsight.sources.backlog import Backlog, Replay
 from haulsight.sources.inputs import read_input
-from haulsight.sources.messages import file_stream, kafka_stream
+from haulsight.sources.messages import file_stream
+from haulsight.sources.tables import NameableTable, superseded_folders
+from haulsight.sources.views import create_database
 from haulsight.streaming import deduplicate, enrichment, fuel, motion, status, summaries, telemetry
 from haulsight.streaming.compaction import CompactedLog
 from haulsight.streaming.job import TRIGGER_SECONDS
@@ -27,6 +31,7 @@ STREAM_JOBS = {
     "fuel-theft": (fuel.FuelTheftStream, []),
     "ordered-fuel-theft": (fuel.OrderedFuelTheftStream, []),
     "fuel-changes": (fuel.FuelChangeStream, []),
+    "topic-theft": (fuel.TopicTheftStream, []),
     "speeding": (motion.SpeedingStream, []),
     "getaways": (motion.GetawayStream, []),
     "zone-crossings": (motion.ZoneCrossingStream, ["work_zones"]),
@@ -67,14 +72,32 @@ def _loader(spark: SparkSession, args: argparse.Namespace, table: str) -> Callab
     return lambda: read_input(spark, table, path)
 
 
-def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Backlog:
+def _messages(spark: SparkSession, args: argparse.Namespace, with_envelope: bool = False) -> DataFrame | Replay:
+    subscription = topics.Subscription(args.source, args.starting, args.max_records, dict(args.option))
+    if args.kafka:
+        return topics.from_kafka(topics.kafka_records(spark, args.kafka, subscription), with_envelope)
+    if args.topic_folder:
+        return topics.TopicBacklog(spark, args.topic_folder, subscription, with_envelope)
+    if with_envelope:
+        raise SystemExit("this job needs --kafka or --topic-folder")
     if args.backlog:
         return Backlog(spark, args.source)
-    if args.kafka:
-        return kafka_stream(spark, args.kafka, args.source)
     return file_stream(spark, args.source, args.format, args.max_files)
 
 
+def _name_tables(spark: SparkSession, job: object, args: argparse.Namespace) -> None:
+    """Name a job's output tables in ``--database``, as the job calls them."""
+    if not args.database:
+        return
+    create_database(spark, args.database, args.out)
+    public = {name: table for name, table in vars(job).items() if isinstance(table, NameableTable) and name[0] != "_"}
+    tables = {"speeding": job} if isinstance(job, speeding_loads.LateRowUpsert) else public
+    if not tables:
+        raise SystemExit("this job's summaries are combined as they are read, so they can't be named")
+    for name, table in tables.items():
+        table.name_as(f"{args.database}.{name}")
+
+
 def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.stream_log:
         return enrichment.as_batch_log(CompactedLog(spark, args.stream_log).read())
@@ -106,10 +129,12 @@ def _run_stream(args: argparse.Namespace) -> None:
         if not hasattr(job, "warm_start"):
             raise SystemExit("--warm-start is for the telemetry and fuel-theft streams")
         job.warm_start(read_input(spark, "iot_log", args.warm_start))
-    if args.once or args.backlog:
-        job.drain(_messages(spark, args))
+    _name_tables(spark, job, args)
+    source = _messages(spark, args, with_envelope=job_class is fuel.TopicTheftStream)
+    if args.once or isinstance(source, Replay):
+        job.drain(source)
     else:
-        job.start(_messages(spark, args), args.trigger_seconds).awaitTermination()
+        job.start(source, args.trigger_seconds).awaitTermination()
 
 
 def _run_end_to_end(args: argparse.Namespace) -> None:
@@ -121,6 +146,7 @@ def _run_end_to_end(args: argparse.Namespace) -> None:
 def _run_daily(args: argparse.Namespace) -> None:
     spark = get_session(f"daily {args.job}")
     job = DAILY_JOBS[args.job](spark, args.out)
+    _name_tables(spark, job, args)
     if args.catch_up:
         job.catch_up(_log(spark, args))
     else:
@@ -129,11 +155,36 @@ def _run_daily(args: argparse.Namespace) -> None:
 
 def _run_backfill(args: argparse.Namespace) -> None:
     limit = {} if args.threshold is None else {"threshold": args.threshold}
-    BACKFILLS[args.table](_log(get_session(f"backfill {args.table}"), args), args.out, **limit)
+    spark = get_session(f"backfill {args.table}")
+    BACKFILLS[args.table](_log(spark, args), args.out, name=args.name, **limit)
+
+
+def _run_warehouse(args: argparse.Namespace) -> None:
+    spark = get_session("warehouse")
+    Warehouse(spark, args.out, args.database).refresh(_log(spark, args))
+
+
+def _list_superseded(args: argparse.Namespace) -> None:
+    spark = get_session("superseded")
+    if args.table:
+        paths = superseded_folders(spark, args.table)
+    else:
+        paths = CompactedLog(spark, args.stream_log).superseded_folders()
+    for path in paths:
+        print(path)
 
 
 def _run_publish(args: argparse.Namespace) -> None:
-    messages.publish(_log(get_session("publish"), args), args.out, args.load, args.dry_run)
+    spark = get_session("publish")
+    log = _log(spark, args)
+    if args.dry_run or not (args.topic or args.kafka):
+        messages.publish(log, args.out, args.load, args.dry_run)
+        return
+    records = topics.to_kafka(messages.as_messages(log), _required(args, "topic"))
+    if args.kafka:
+        topics.send_to_kafka(records, args.out, dict(args.option))
+    else:
+        topics.TopicFolder(spark, args.out, args.topic).publish(records)
 
 
 def _run_compact(args: argparse.Namespace) -> None:
@@ -157,6 +208,10 @@ def _run_upkeep(args: argparse.Namespace) -> None:
             merged = log_upkeep.MergedLog(spark, args.out)
             merged.start_from(log)
             merged.merge(backlog, equipment)
+        case "retire":
+            stored = retirement.RetirementArchive(spark, args.out)
+            stored.start_from(log, *(_loader(spark, args, table)() for table in ("gps_messages", "theft_reviews")))
+            stored.run(_loader(spark, args, "equipment_updates")())
 
 
 def _run_train(args: argparse.Namespace) -> None:
@@ -186,6 +241,17 @@ def _add_tables(parser: argparse.ArgumentParser, *tables: str) -> None:
         parser.add_argument(f"--{table}", metavar="PATH", help="Parquet table, for the jobs that need it")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _add_broker_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a further broker setting"
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     writes = argparse.ArgumentParser(add_help=False)
     writes.add_argument("--out", required=True, help="folder for the job's tables and state")
@@ -196,12 +262,18 @@ def _parser() -> argparse.ArgumentParser:
     log.add_argument("--stream-log", help="the iot_log folder of a streaming job")
 
     reads_messages = argparse.ArgumentParser(add_help=False, parents=[writes])
-    reads_messages.add_argument("--source", required=True, help="folder or file of messages; the topic with --kafka")
+    reads_messages.add_argument("--source", required=True, help="folder or file of messages, or the name of a topic")
     kind = reads_messages.add_mutually_exclusive_group()
     kind.add_argument("--format", choices=("parquet", "json"), default="parquet")
     kind.add_argument("--kafka", metavar="SERVERS", help="read from these Kafka brokers")
+    kind.add_argument("--topic-folder", metavar="PATH", help="work off a topic that was published here, then stop")
     kind.add_argument("--backlog", action="store_true", help="replay a finished Parquet table in order, then stop")
     reads_messages.add_argument("--max-files", type=int, help="most files in one micro-batch")
+    reads_messages.add_argument(
+        "--max-records", type=int, default=topics.RECORDS_PER_PORTION, help="most records of a topic in one micro-batch"
+    )
+    reads_messages.add_argument("--starting", default="earliest", help="where to begin a topic: latest, or offsets")
+    _add_broker_options(reads_messages)
     _add_tables(reads_messages, "equipment", "equipment-updates", "work-zones")
 
     parser = argparse.ArgumentParser(prog="haulsight", description="Telemetry analytics for equipment fleets.")
@@ -224,6 +296,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _run_stream, "start or resume a streaming job", reads_messages)
     stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--database", help="name the job's tables in this database of the catalog")
     stream.add_argument("--once", action="store_true", help="process what is there and stop")
     stream.add_argument("--trigger-seconds", type=int, default=TRIGGER_SECONDS)
     stream.add_argument("--warm-start", metavar="LOG", help="on the first start, take the last levels from this log")
@@ -235,6 +308,7 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("daily", _run_daily, "make one day's run of a daily job", reads_log)
     daily.add_argument("job", choices=DAILY_JOBS)
+    daily.add_argument("--database", help="name the job's tables in this database of the catalog")
     yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
     days = daily.add_mutually_exclusive_group()
     days.add_argument("--day", type=dt.date.fromisoformat, default=yesterday, help="UTC day; yesterday by default")
@@ -243,15 +317,27 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _run_backfill, "rebuild an alert table from the whole log", reads_log)
     backfill.add_argument("table", choices=BACKFILLS)
     backfill.add_argument("--threshold", type=float, help="40 m/s for speeding and -10 for fuel theft by default")
+    backfill.add_argument("--name", help="name the table in the catalog, as table or database.table")
+
+    warehouse = command("warehouse", _run_warehouse, "refresh the named log, theft and speeding tables", reads_log)
+    warehouse.add_argument("--database", required=True)
+
+    superseded = command("superseded", _list_superseded, "list the folders that may be removed to free space")
+    owner = superseded.add_mutually_exclusive_group(required=True)
+    owner.add_argument("--table", help="the folder of a table: list its old versions")
+    owner.add_argument("--stream-log", help="the iot_log folder of a streaming job: list its compacted micro-batches")
 
     publish = command("publish", _run_publish, "publish stored readings as tracker messages", reads_log)
-    publish.add_argument("--load", default="all", help="name of this delivery; repeating a name publishes nothing")
-    publish.add_argument("--dry-run", action="store_true", help="print the first messages and publish nothing")
+    publish.add_argument("--load", help="name of this delivery of files; repeating a name is an error")
+    publish.add_argument("--topic", help="publish keyed records to this topic, kept in the folder --out")
+    publish.add_argument("--kafka", action="store_true", help="--out names the Kafka brokers that keep the topic")
+    _add_broker_options(publish)
+    publish.add_argument("--dry-run", action="store_true", help="print all messages and publish nothing")
 
     upkeep = command("upkeep", _run_upkeep, "write a cleaned, corrected, shortened or completed log", reads_log)
-    upkeep.add_argument("job", choices=("deduplicate", "reenrich", "retain", "merge"))
+    upkeep.add_argument("job", choices=("deduplicate", "reenrich", "retain", "merge", "retire"))
     upkeep.add_argument("--keep-from", type=dt.date.fromisoformat, help="first UTC day that retain keeps whole")
-    _add_tables(upkeep, "equipment", "gps-messages")
+    _add_tables(upkeep, "equipment", "equipment-updates", "gps-messages", "theft-reviews")
 
     train = command("train", _run_train, "train and test a model, and store it in a new folder", reads_log)
     train.add_argument("model", choices=(*PREDICTORS, "burn"))

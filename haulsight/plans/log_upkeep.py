@@ -76,13 +76,15 @@ def reenrich(log: DataFrame, equipment: DataFrame, path: str) -> DataFrame:
 class Retention:
     """Shrink the log by replacing the readings before a cut-off day with hourly summaries per machine.
 
-    A run is named by its cut-off, so repeating it counts nothing twice. Feed each run the log that the last
-    one retained, plus whatever has been loaded since; stragglers are then added to their hour's summary.
+    Feed each run the log that the last one retained plus whatever has been loaded since, or the whole log again.
+    Rows that an earlier run summarised are recognised and count once, and stragglers are added to their hour's
+    summary. So repeating a finished or stopped run is safe.
     """
 
     PARTIAL_HOURS = (
         "id bigint, hour_start timestamp, readings bigint, min_fuel double, max_fuel double, fuel_total double, "
-        "fuel_readings bigint, last_fix struct<timestamp: timestamp, log_id: bigint, location: string>"
+        "fuel_readings bigint, last_fix struct<timestamp: timestamp, log_id: bigint, location: string>, "
+        "run int, keep_from date, last_loaded_at timestamp, checksum bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -90,10 +92,13 @@ class Retention:
         self.log = VersionedTable(spark, f"{folder}/iot_log", LOG_SCHEMA)
 
     def run(self, log: DataFrame, keep_from: dt.date) -> None:
+        """Raises ``ValueError``, and writes nothing, if it can't tell which rows have been summarised already."""
+        run = len(self._hours.loads())
+        fresh = self._not_yet_summarised(log) if run else log
         is_old = F.col("timestamp") < start_of(keep_from)
         level = F.when(gauge_in_range(), F.col("fuel_level"))
         hours = (
-            log.where(is_old)
+            fresh.where(is_old)
             .groupBy("id", period_start("timestamp", HOUR).alias("hour_start"))
             .agg(
                 F.count("*").alias("readings"),
@@ -102,10 +107,26 @@ class Retention:
                 F.sum(level).alias("fuel_total"),
                 F.count(level).alias("fuel_readings"),
                 F.max(F.when(has_valid_location(), F.struct(*LOG_ORDER, "location"))).alias("last_fix"),
+                F.max("loaded_at").alias("last_loaded_at"),
+                F.bit_xor(F.xxhash64("log_id")).alias("checksum"),
             )
         )
-        self._hours.append(hours, keep_from)
-        self.log.replace(log.where(~is_old | F.isnull("timestamp")), version=keep_from.toordinal())
+        self._hours.append(hours.withColumns({"run": F.lit(run), "keep_from": F.lit(keep_from)}), run)
+        self.log.replace(fresh.where(~is_old | F.isnull("timestamp")))
+
+    def _not_yet_summarised(self, log: DataFrame) -> DataFrame:
+        """A run took what was old for it and loaded by its time. The log must hold all of that or none."""
+        totals = F.unix_micros(F.max("last_loaded_at")), F.sum("readings"), F.bit_xor("checksum")
+        runs = sorted(self._hours.read().groupBy("run", "keep_from").agg(*totals).collect())
+        taken_by = F.when(F.lit(False), -1)
+        for run, keep_from, last_loaded, *_ in runs:
+            was_due = (F.col("timestamp") < start_of(keep_from)) & (F.unix_micros("loaded_at") <= last_loaded)
+            taken_by = taken_by.when(was_due, run)
+
+        taken = log.where(taken_by.isNotNull()).groupBy(taken_by).agg(F.count("*"), F.bit_xor(F.xxhash64("log_id")))
+        if unknown := set(map(tuple, taken.collect())) - {(run, *totals) for run, _, _, *totals in runs}:
+            raise ValueError(f"the log has rows that were due in run {min(unknown)[0]}, but not those it summarised")
+        return log.where(taken_by.isNull())
 
     def summaries(self) -> DataFrame:
         """One row per machine and hour, over all runs so far."""

@@ -1,5 +1,7 @@
 """Batch jobs on raw messages: validate, profile, publish and replay them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,19 +61,27 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 
 def as_messages(log: DataFrame) -> DataFrame:
-    """The complete readings of the log as tracker messages, numbered and timed as they were loaded."""
+    """The complete readings of the log as tracker messages with their ``id``, numbered and timed as loaded."""
     readings = located(stamped(log).where(is_finite("fuel_level")))
     encoded = payload.encode_payload(*map(F.col, ("timestamp", "id", "lon", "lat", "fuel_level")))
-    return readings.select("log_id", "loaded_at", encoded).toDF(*MESSAGE_COLUMNS)
+    return readings.select("log_id", "loaded_at", encoded, "id").toDF(*MESSAGE_COLUMNS, "id")
+
 
+def publish(log: DataFrame, path: str, load: str | None = None, dry_run: bool = False) -> None:
+    """Add the log's readings to a folder that the streaming jobs can follow.
 
-def publish(log: DataFrame, path: str, load: str = "all", dry_run: bool = False, preview_rows: int = 20) -> None:
-    """Publish the log to a folder that the streaming jobs can follow. A dry run only prints a preview."""
+    Every call publishes. Name the ``load`` to guard against doing so twice: a name that was used is an error.
+    A dry run prints every message instead, fetching one partition at a time.
+    """
     messages = as_messages(log)
     if dry_run:
-        messages.select(F.col("payload").cast("string")).show(preview_rows, truncate=False)
-    else:
-        MessageFiles(log.sparkSession, path).write(messages, load)
+        for (text,) in messages.select(F.col("payload").cast("string")).toLocalIterator():
+            print(text)
+        return
+    files = MessageFiles(log.sparkSession, path)
+    if load in files.loads():
+        raise FileExistsError(f"{path} has been sent a load named {load} already")
+    files.write(messages, load or f"unnamed-{uuid.uuid4().hex}")
 
 
 def published_readings(messages: DataFrame) -> DataFrame:

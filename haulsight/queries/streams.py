@@ -1,12 +1,15 @@
 """The streaming jobs, each run over the stored messages until they are used up."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.operators.rows import union_all
+from haulsight.plans.messages import as_messages
 from haulsight.session import fresh_folder
+from haulsight.sources import topics
 from haulsight.sources.backlog import Backlog
 from haulsight.sources.inputs import SCHEMAS, Inputs
 from haulsight.sources.messages import file_stream
@@ -57,17 +60,31 @@ def stream_enrich_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.iot_log.read().drop("publish_time")
 
 
-def stream_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the log that the stream wrote into one folder per publish day.
+def stream_log_compaction(spark: SparkSession, data_dir: str, micro_batches: int = 3) -> DataFrame:
+    """Rewrite the log into one folder per publish day while the stream goes on writing it.
 
-    The rows are those of ``stream_enrich_to_log``, with their ``publish_time`` and ``load_day``. The new layout
-    lets a daily job open only the days it needs instead of a folder for every minute.
+    The messages arrive in ``micro_batches`` or more, and each is compacted during the next. The rows are those of
+    ``stream_enrich_to_log``, with their ``publish_time`` and ``load_day``. The new layout lets a daily job open only
+    the days it needs instead of a folder for every minute.
     """
-    job = enrichment.LogStream(spark, fresh_folder(spark, "compacted-log"), Inputs(spark, data_dir).equipment)
-    job.drain(_messages(spark, data_dir))
-    log = compaction.CompactedLog(spark, job.iot_log.folder.path)
-    log.compact()
-    return log.read()
+    inputs = Inputs(spark, data_dir)
+    job = enrichment.LogStream(spark, fresh_folder(spark, "compacted-log"), inputs.equipment)
+    return compaction.replay_and_compact(job, Backlog(spark, inputs.path("gps_messages"), micro_batches)).read()
+
+
+def topic_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the log to a topic, keyed by machine, and work that backlog off through the theft detector.
+
+    The topic is a folder here. A ``portion`` takes a third of the records, or 500 if that is more. One row per
+    valid record, with the ``log_id`` it came from and its ``fuel_diff`` against the machine's record before it.
+    """
+    folder = fresh_folder(spark, "topic-replay")
+    topic = topics.TopicFolder(spark, f"{folder}/topics")
+    topic.publish(topics.to_kafka(as_messages(Inputs(spark, data_dir).log())))
+    subscription = topics.Subscription(records_per_portion=max(500, math.ceil(topic.end_offset() / 3)))
+    job = fuel.TopicTheftStream(spark, folder)
+    job.drain(topics.TopicBacklog(spark, f"{folder}/topics", subscription, with_envelope=True))
+    return job.readings.read()
 
 
 def stream_enrich_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +202,7 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = deduplicate.DeduplicationStream(spark, fresh_folder(spark, "deduplication-stream"))
     job.drain(_messages(spark, data_dir))
-    return job.readings.read().drop("day")
+    return job.readings.read()
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Upkeep of the log, the raw messages, the trackers and the machine register."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.operators.decode import decode
-from haulsight.plans import log_upkeep, messages, register, salvage, trackers
-from haulsight.session import fresh_folder
+from haulsight.operators.rows import union_all
+from haulsight.plans import log_upkeep, messages, register, retirement, salvage, trackers, warehouse
+from haulsight.plans.daily import loaded
+from haulsight.session import fresh_folder, materialize
 from haulsight.sources.inputs import Inputs
 from haulsight.sources.messages import MessageFiles
 
@@ -63,7 +66,7 @@ def replay_message_files(spark: SparkSession, data_dir: str) -> DataFrame:
     per valid message, with the number of its ``deliveries``.
     """
     archive = MessageFiles(spark, fresh_folder(spark, "archive"))
-    archive.write(Inputs(spark, data_dir).messages())
+    archive.write(Inputs(spark, data_dir).messages(), load="all")
     return messages.replayed_readings(archive.read())
 
 
@@ -110,6 +113,36 @@ def log_retention_rollup(spark: SparkSession, data_dir: str, keep_from: dt.date
     return retention.summaries()
 
 
+def warehouse_named_tables(
+    spark: SparkSession, data_dir: str, database: str | None = None, first_through: dt.date = dt.date(2024, 1, 11)
+) -> DataFrame:
+    """Refresh the named log, theft and speeding tables twice, and return what a SQL reader finds after each time.
+
+    Refresh 1 sees the rows loaded through ``first_through``, and refresh 2 all. One row per ``refresh``, table and
+    UTC day of the readings. Without a ``database`` a new one is made up.
+    """
+    database, log = database or f"fleet_{uuid.uuid4().hex}", Inputs(spark, data_dir).log()
+    tables = warehouse.Warehouse(spark, fresh_folder(spark, "warehouse"), database)
+    figures = []
+    for refresh, seen in enumerate((loaded(log, through=first_through), log), start=1):
+        tables.refresh(seen)
+        figures.append(materialize(warehouse.daily_figures(spark, database).selectExpr(f"{refresh} AS refresh", "*")))
+    return union_all(figures)
+
+
+def retired_machine_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the readings, raw messages and reviews of machines that left the register into archives.
+
+    A machine is retired if its latest change is a removal. One row per table and machine, counted from the stored
+    tables afterwards; ``live_rows`` and ``archived_rows`` add up to what there was.
+    """
+    inputs = Inputs(spark, data_dir)
+    stored = retirement.RetirementArchive(spark, fresh_folder(spark, "retirement"))
+    stored.start_from(inputs.log(), inputs.messages(), inputs.theft_reviews())
+    stored.run(inputs.equipment_updates())
+    return stored.account()
+
+
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults in each day's load of the log.
 
@@ -175,13 +208,13 @@ def tracker_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each tracker's clock runs ahead, is reset or goes backwards.
 
     One row per machine. Wrong clocks cause false alerts of both kinds and stall the daily speeding load, so these
-    trackers are the ones to service first.
+    trackers are the ones to service first. Late delivery doesn't count as going backwards.
     """
     return trackers.clock_health(Inputs(spark, data_dir).log())
 
 
 def shared_tracker_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that report from two places at the same instant.
+    """The ids that report from two places at the same instant, three times or more.
 
     Trackers that were set up with one number raise alerts on nearly every step. One row per such id, with how many
     of its instants are ``contested``, when, and by how far.

@@ -29,7 +29,9 @@ SMALL_INPUT_BYTES = Setting("spark.haulsight.smallInputBytes", 16 * _MEBIBYTE)
 MIN_SLICE_ROWS = Setting("spark.haulsight.minSliceRows", 5_000)
 BROADCAST_BYTES = Setting("spark.haulsight.broadcastBytes", 64 * _MEBIBYTE)
 CELL_POINTS = Setting("spark.haulsight.cellPoints", 512)
-BACKLOG_BATCH_BYTES = Setting("spark.haulsight.backlogBatchBytes", 64 * 1024 * _MEBIBYTE)
+BACKLOG_BYTES_PER_CORE = Setting("spark.haulsight.backlogBytesPerCore", 32 * _MEBIBYTE)
+# If set, this is the size of a portion whatever the cluster's.
+BACKLOG_BATCH_BYTES = Setting("spark.haulsight.backlogBatchBytes", 0)
 
 
 def get_session(name: str = "haulsight", master: str | None = None, conf: dict | None = None) -> SparkSession:

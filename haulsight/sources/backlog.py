@@ -1,6 +1,7 @@
 """Replay stored messages through a stream in the order in which they were published."""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -8,45 +9,74 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.session import BACKLOG_BATCH_BYTES
+from haulsight.session import BACKLOG_BATCH_BYTES, BACKLOG_BYTES_PER_CORE
 from haulsight.sources.folders import Folder
 from haulsight.sources.inputs import SCHEMAS, read_input
 from haulsight.sources.messages import file_stream
-from haulsight.sources.tables import AppendTable
+from haulsight.sources.tables import AppendTable, LoadName
 
 _WAITING, _RELEASED = "waiting", "released"
 
 
+class Replay(ABC):
+    """Stored messages that are handed to a stream portion by portion, each as one micro-batch."""
+
+    @abstractmethod
+    def deliveries(self, folder: str) -> Iterator[DataFrame]:
+        """The stream, again after each portion has joined it. A stopped replay resumes from ``folder``."""
+
+
+class PortionQueue:
+    """Rows with a ``portion`` number that wait in a folder, and move in that order to one that a stream follows."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._table = AppendTable(spark, folder, f"{schema}, portion bigint", ["portion"])
+
+    def loads(self) -> list[str]:
+        return [load for load in self._table.loads() if load != _RELEASED]
+
+    def add(self, rows: DataFrame, load: LoadName) -> None:
+        """Portion numbers must rise from load to load."""
+        self._table.append(rows, load)
+
+    def release(self) -> Iterator[str]:
+        """The folder to follow: once if an earlier run released anything, and again after each further portion."""
+        folder, released = self._table.folder, f"load={_RELEASED}"
+        if self._table.has(_RELEASED):
+            yield folder.path_of(released)
+        waiting = ((name, f"load={load}") for load in self.loads() for name in folder.names("portion=", f"load={load}"))
+        for name, load in sorted(waiting, key=lambda entry: int(entry[0].removeprefix("portion="))):
+            folder.rename(f"{load}/{name}", f"{released}/{name}")
+            yield folder.path_of(released)
+
+
 @dataclass(frozen=True)
-class Backlog:
+class Backlog(Replay):
     """A finished Parquet table of messages, whose files and rows may be in any order.
 
     Taking such a table a few files at a time would deliver its messages out of order, and taking a huge one
-    at once would lose hours of work to one failure. So a large backlog is first rewritten into portions that
-    follow each other in publish time, and each becomes a micro-batch.
+    at once would lose hours of work to one failure. So a backlog beyond what the cluster's cores can keep in
+    memory is first rewritten into portions that follow each other in publish time.
     """
 
     spark: SparkSession
     path: str
+    min_portions: int = 1
 
     def deliveries(self, folder: str) -> Iterator[DataFrame]:
-        """The stream, again after each portion has joined it. A stopped replay resumes from ``folder``."""
-        needed = math.ceil(Folder(self.spark, self.path).size() / BACKLOG_BATCH_BYTES.get(self.spark))
+        by_cores = BACKLOG_BYTES_PER_CORE.get(self.spark) * self.spark.sparkContext.defaultParallelism
+        needed = math.ceil(Folder(self.spark, self.path).size() / (BACKLOG_BATCH_BYTES.get(self.spark) or by_cores))
         # The first run decides, because the checkpoint knows the messages only by the files that they came in.
-        portions = int(Folder(self.spark, folder).write_once("_portions", str(needed)))
+        portions = int(Folder(self.spark, folder).write_once("_portions", str(max(needed, self.min_portions))))
         if portions <= 1:
             yield file_stream(self.spark, self.path)
             return
 
-        table = AppendTable(self.spark, folder, f"{SCHEMAS['gps_messages']}, portion int", ["portion"])
-        if not table.has(_WAITING):
-            table.append(self._in_portions(portions), _WAITING)
-        waiting, released = f"load={_WAITING}", f"load={_RELEASED}"
-        if table.has(_RELEASED):
-            yield file_stream(self.spark, table.folder.path_of(released))
-        for portion in sorted(int(name.removeprefix("portion=")) for name in table.folder.names("portion=", waiting)):
-            table.folder.rename(f"{waiting}/portion={portion}", f"{released}/portion={portion}")
-            yield file_stream(self.spark, table.folder.path_of(released))
+        queue = PortionQueue(self.spark, folder, SCHEMAS["gps_messages"])
+        if not queue.loads():
+            queue.add(self._in_portions(portions), _WAITING)
+        for released in queue.release():
+            yield file_stream(self.spark, released)
 
     def _in_portions(self, portions: int) -> DataFrame:
         """Number the messages' ``portion``. Those published at one instant, as redeliveries are, stay together."""

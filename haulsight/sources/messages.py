@@ -15,7 +15,6 @@ from haulsight.sources.tables import AppendTable
 MESSAGE_COLUMNS = ("message_id", "publish_time", "payload")
 
 _LINE_SCHEMA = "message_id bigint, publish_micros bigint, payload string, payload_base64 string"
-_KAFKA_OFFSET_BITS = 48
 
 
 def _to_lines(messages: DataFrame) -> DataFrame:
@@ -40,10 +39,13 @@ class MessageFiles:
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendTable(spark, path, f"{_LINE_SCHEMA}, publish_day date", ["publish_day"], "json")
 
-    def write(self, messages: DataFrame, load: str = "all") -> None:
+    def write(self, messages: DataFrame, load: str) -> None:
         """Store ``messages`` under the name ``load``. Repeating a finished load stores nothing."""
         self._table.append(_to_lines(messages), load)
 
+    def loads(self) -> list[str]:
+        return self._table.loads()
+
     def read(self) -> DataFrame:
         return _from_lines(self._table.read())
 
@@ -65,15 +67,3 @@ def file_stream(
     if file_format == "json":
         return _from_lines(reader.schema(_LINE_SCHEMA).json(path))
     return reader.schema(SCHEMAS["gps_messages"]).format(file_format).load(path)
-
-
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages, numbered by partition and offset. The topic should use ``LogAppendTime``."""
-    number = F.shiftleft(F.col("partition").cast("bigint"), _KAFKA_OFFSET_BITS) + F.col("offset")
-    return records.select(number, "timestamp", "value").toDF(*MESSAGE_COLUMNS)
-
-
-def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Follow a Kafka topic. Needs Spark's ``spark-sql-kafka`` package on the class path."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulsight.functions.times import utc_day
 from haulsight.plans.daily import LOAD_DAY
+from haulsight.sources.backlog import Replay
 from haulsight.sources.tables import AppendTable
+from haulsight.streaming.enrichment import LogStream
 
 
 class CompactedLog:
@@ -37,6 +39,12 @@ class CompactedLog:
         if batches := self._batches_after(self.compacted_through()):
             self._days.append(self._dated(batches), load=batches[-1])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of the micro-batches that have been copied, for an operator to remove."""
+        last = self.compacted_through()
+        copied = sorted(batch for batch in map(int, self._batches.loads()) if batch <= last)
+        return [self._batches.folder.path_of(f"load={batch}") for batch in copied]
+
     def read(self) -> DataFrame:
         """Every reading of the log once, copied or not, with its ``load_day``."""
         copies = self._days.loads()
@@ -48,3 +56,23 @@ class CompactedLog:
 
     def _dated(self, batches: list[int]) -> DataFrame:
         return self._batches.read_loads(batches).withColumn(LOAD_DAY, utc_day("publish_time"))
+
+
+def replay_and_compact(job: LogStream, messages: Replay) -> CompactedLog:
+    """Feed one running stream portion by portion, and compact what it has written while it takes the next."""
+    log = CompactedLog(job.spark, job.iot_log.folder.path)
+    deliveries = messages.deliveries(job.path("backlog"))
+    if (stream := next(deliveries, None)) is None:
+        return log
+    query = job.start(stream, trigger_seconds=0)
+    try:
+        query.processAllAvailable()
+        for _ in deliveries:
+            log.compact()
+            # The first wait may end on a look at the folder that began before the portion was in it.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    log.compact()
+    return log

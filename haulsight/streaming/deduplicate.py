@@ -1,35 +1,28 @@
 """A stream that passes each reading on once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from haulsight.functions.times import utc_day
 from haulsight.operators import decode
-from haulsight.operators.joins import broadcast_if_small
 from haulsight.operators.rows import first_per
 from haulsight.sources.tables import AppendTable
 from haulsight.streaming.job import BatchwiseJob
+from haulsight.streaming.memory import SeenKeys
 
 
 class DeduplicationStream(BatchwiseJob):
     """Append the first copy of each reading, however much later the broker or the tracker repeats it.
 
-    ``dropDuplicates`` would hold every reading ever seen in executor state. The output already has them, so
-    each micro-batch is checked against the output's folders for the days that its own readings are dated.
+    ``dropDuplicates`` would hold every reading ever seen in executor state. Here they lie in a table by the
+    hour that they are dated, and a micro-batch is checked against its own hours alone.
     """
 
+    _KEY = "id bigint, timestamp timestamp, lon double, lat double, fuel_level double"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.readings = AppendTable(spark, self.path("readings"), f"{decode.READING_SCHEMA}, day date", ["day"])
+        self.readings = AppendTable(spark, self.path("readings"), decode.READING_SCHEMA)
+        self._seen = SeenKeys(spark, self.path("seen_readings"), self._KEY, "timestamp")
 
     def process(self, decoded: DataFrame, batch: int) -> None:
-        reading = ["day", *decode.READING]
-        dated = decode.readings(decoded).withColumn("day", utc_day("timestamp"))
-        firsts = first_per(dated, reading, decode.ARRIVAL_ORDER)
-        if batch > 0:
-            firsts = self.cache(firsts)
-            days = firsts.agg(F.collect_set("day")).first()[0]
-            stored = self.readings.read().where(F.col("day").isin(days))
-            copies = stored.join(broadcast_if_small(firsts.select(*reading)), reading, "semi")
-            firsts = firsts.join(copies, reading, "anti")
-        self.readings.append(firsts, batch)
+        firsts = self.cache(first_per(decode.readings(decoded), decode.READING, decode.ARRIVAL_ORDER))
+        self.readings.append(firsts.join(self._seen.exchange(firsts, batch), list(decode.READING), "anti"), batch)

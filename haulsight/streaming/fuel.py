@@ -12,7 +12,7 @@ from haulsight.operators.rows import latest_time
 from haulsight.plans.steps import stamped
 from haulsight.sources.tables import AppendTable, VersionedTable
 from haulsight.streaming.job import BatchwiseJob
-from haulsight.streaming.memory import LastLevels, RecentMessages
+from haulsight.streaming.memory import LastLevels, SeenMessages
 from haulsight.thresholds import THEFT_DROP
 
 _BEFORE_FIRST_BATCH = -1
@@ -79,6 +79,36 @@ class FuelChangeStream(BatchwiseJob):
         )
 
 
+class TopicTheftStream(BatchwiseJob):
+    """Work off a topic: store every reading with its change of level, and the drops among them as alerts.
+
+    It takes messages with their envelope (:func:`haulsight.sources.topics.from_kafka`) and compares each with
+    the one before it in the topic, so the size of the portions changes nothing but their numbers.
+    """
+
+    SCHEMA = (
+        "log_id bigint, topic string, record_key string, publish_time timestamp, portion int, id bigint, "
+        "timestamp timestamp, lon double, lat double, fuel_level double, fuel_diff double"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str, threshold: float = THEFT_DROP):
+        super().__init__(spark, folder)
+        self.readings = AppendTable(spark, self.path("readings"), self.SCHEMA)
+        self.fuel_theft = AppendTable(spark, self.path("fuel_theft"), self.SCHEMA)
+        self._last = LastLevels(spark, self.path("last_levels"), order=["message_id"])
+        self._threshold = threshold
+
+    def process(self, decoded: DataFrame, batch: int) -> None:
+        readings = self.cache(decode.readings(decoded))
+
+        def store() -> None:
+            change = {"portion": F.lit(batch + 1), "fuel_diff": arrival_fuel_diff()}
+            self.readings.append(self._last.with_previous(readings, batch).withColumns(change), batch)
+            self.fuel_theft.append(self.readings.read_loads([batch]).where(F.col("fuel_diff") < self._threshold), batch)
+
+        self.write_all(lambda: self._last.remember(readings, batch), store)
+
+
 class OrderedFuelTheftStream(BatchwiseJob):
     """Alert on fuel theft in the order of the readings, holding each back until no straggler can precede it.
 
@@ -92,7 +122,7 @@ class OrderedFuelTheftStream(BatchwiseJob):
         super().__init__(spark, folder)
         self.fuel_theft = AppendTable(spark, self.path("fuel_theft"), self.SCHEMA)
         self.untimely = AppendTable(spark, self.path("untimely"), decode.READING_SCHEMA)
-        self._recent = RecentMessages(spark, self.path("recent_messages"))
+        self._seen = SeenMessages(spark, self.path("seen_messages"))
         self._waiting = VersionedTable(spark, self.path("waiting"), decode.READING_SCHEMA)
         self._last = LastLevels(spark, self.path("last_judged"), ("timestamp", *decode.ARRIVAL_ORDER))
         self._threshold = threshold
@@ -108,8 +138,7 @@ class OrderedFuelTheftStream(BatchwiseJob):
         pool = self._waiting.read(before=step).unionByName(readings.where(timely))
         due = (deadline < latest_time(readings, "publish_time")).eqNullSafe(True)
         self.write_all(
-            lambda: self._recent.remember(untimely, batch),
-            lambda: self.untimely.append(self._recent.first_deliveries(untimely, batch), batch),
+            lambda: self.untimely.append(self._seen.first_deliveries(untimely, batch), batch),
             lambda: self._judge(pool.where(due), step),
             lambda: self._waiting.replace(pool.where(~due), step),
         )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulsight.operators.decode import decode
 from haulsight.session import run_concurrently
-from haulsight.sources.backlog import Backlog
+from haulsight.sources.backlog import Replay
 
 TRIGGER_SECONDS = 60
 
@@ -38,9 +38,9 @@ class StreamJob(ABC):
         """Start, or resume from the checkpoint, and keep running."""
         return self._start(messages, processingTime=f"{trigger_seconds} seconds")
 
-    def drain(self, messages: DataFrame | Backlog) -> None:
+    def drain(self, messages: DataFrame | Replay) -> None:
         """Start or resume, process the messages that are there now, and stop."""
-        streams = messages.deliveries(self.path("backlog")) if isinstance(messages, Backlog) else [messages]
+        streams = messages.deliveries(self.path("backlog")) if isinstance(messages, Replay) else [messages]
         for stream in streams:
             self._start(stream, availableNow=True).awaitTermination()
 

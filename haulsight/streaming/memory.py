@@ -12,15 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.functions.times import plus_seconds
+from haulsight.functions.times import HOUR, period_number
 from haulsight.operators.decode import ARRIVAL_ORDER, READING_SCHEMA
 from haulsight.operators.joins import broadcast_if_small
-from haulsight.operators.rows import last_per, latest_time, union_all
+from haulsight.operators.rows import last_per, union_all
 from haulsight.operators.sequence import with_greatest_before, with_previous
 from haulsight.operators.slices import Slicing
 from haulsight.plans.steps import with_step_measures
 from haulsight.session import looks_small, materialize
-from haulsight.sources.tables import MergeTable, VersionedTable
+from haulsight.sources.tables import MergeTable, PeriodTable
 
 
 class _MachineMemory(ABC):
@@ -114,27 +114,33 @@ class NewestReadings(_MachineMemory):
         return with_step_measures(steps.where("timestamp > previous_timestamp").drop("newest"))
 
 
-class RecentMessages:
-    """The numbers of the messages published lately, to recognise redeliveries across micro-batches.
+class SeenKeys:
+    """Every key that the stream has seen, filed by the hour of a time that all copies of a row share.
 
-    A redelivery keeps its original's publish time, so in a stream that is in publish order the two are
-    neighbours. ``horizon_seconds`` is the allowance for streams that are not quite in order.
+    So a copy is recognised however late it comes, and a micro-batch opens only the hours that it holds itself.
     """
 
-    def __init__(self, spark: SparkSession, path: str, horizon_seconds: int = 600):
-        self._table = VersionedTable(spark, path, "message_id bigint, publish_time timestamp")
-        self._horizon_seconds = horizon_seconds
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+        self._table = PeriodTable(spark, path, schema, lambda rows: rows.distinct())
+        self._time = time
 
-    def remember(self, deliveries: DataFrame, batch: int) -> None:
-        known = self._table.read(before=batch).unionByName(deliveries.select(*ARRIVAL_ORDER))
-        horizon = plus_seconds(latest_time(known, "publish_time"), -self._horizon_seconds)
-        self._table.replace(known.where(F.col("publish_time") >= horizon).distinct(), batch)
+    def exchange(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the keys of a micro-batch's cached ``rows``, and return those that earlier batches had, once each."""
+        keys = rows.withColumn("period", period_number(self._time, HOUR)).select(*self._table.schema.names)
+        slots = self._table.slots_of(keys)
+        self._table.add(keys, slots, batch)
+        earlier = self._table.read(slots, before=batch)
+        if not looks_small(earlier):
+            earlier = earlier.join(broadcast_if_small(keys), keys.columns, "semi")
+        return earlier.drop("period").distinct()
 
-    def recall(self, deliveries: DataFrame, batch: int) -> DataFrame:
-        """The ``message_id`` of the earlier batches' messages that are new enough to be among ``deliveries``."""
-        earliest = deliveries.agg(F.min("publish_time")).scalar()
-        return self._table.read(before=batch).where(F.col("publish_time") >= earliest).select("message_id")
+
+class SeenMessages(SeenKeys):
+    """The numbers of all messages so far. A redelivery keeps its original's publish time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "message_id bigint", "publish_time")
 
     def first_deliveries(self, deliveries: DataFrame, batch: int) -> DataFrame:
-        """Each message once in the life of the stream, provided that every batch is remembered."""
-        return deliveries.distinct().join(self.recall(deliveries, batch), "message_id", "anti")
+        """Remember a micro-batch's cached ``deliveries``, and return each message once in the life of the stream."""
+        return deliveries.distinct().join(self.exchange(deliveries, batch), "message_id", "anti")

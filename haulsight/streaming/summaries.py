@@ -16,7 +16,7 @@ from haulsight.operators.sequence import merge_runs
 from haulsight.operators.slices import SLICE
 from haulsight.sources.tables import MergeTable
 from haulsight.streaming.job import BatchwiseJob
-from haulsight.streaming.memory import RecentMessages
+from haulsight.streaming.memory import SeenMessages
 from haulsight.thresholds import MAX_GAP_SECONDS
 
 _LOGGER = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ class LowFuelStream(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._recent = RecentMessages(spark, self.path("recent_messages"))
+        self._seen = SeenMessages(spark, self.path("seen_messages"))
         self._minutes = MergeTable(
             spark,
             self.path("fuel_minutes"),
@@ -87,11 +87,8 @@ class LowFuelStream(BatchwiseJob):
 
     def process(self, decoded: DataFrame, batch: int) -> None:
         readings = self.cache(decode.readings(decoded).drop("lon", "lat"))
-        messages = _as_level_summaries(self._recent.first_deliveries(readings, batch))
-        self.write_all(
-            lambda: self._recent.remember(readings, batch),
-            lambda: self._minutes.merge(messages.withColumn("minute", period_start("timestamp", MINUTE)), batch),
-        )
+        messages = _as_level_summaries(self._seen.first_deliveries(readings, batch))
+        self._minutes.merge(messages.withColumn("minute", period_start("timestamp", MINUTE)), batch)
 
     def low_fuel(self, below: float = 30.0, window_minutes: int = 5, min_messages: int = 4) -> DataFrame:
         sliding = self._minutes.read().withColumn("window", F.window("minute", f"{window_minutes} minutes", "1 minute"))
@@ -111,7 +108,7 @@ class WorkSessionStream(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, pause_seconds: int = MAX_GAP_SECONDS):
         super().__init__(spark, folder)
         self._pause_seconds = pause_seconds
-        self._recent = RecentMessages(spark, self.path("recent_messages"))
+        self._seen = SeenMessages(spark, self.path("seen_messages"))
         self._periods = MergeTable(
             spark,
             self.path(f"work_periods_{pause_seconds}s"),
@@ -121,13 +118,10 @@ class WorkSessionStream(BatchwiseJob):
 
     def process(self, decoded: DataFrame, batch: int) -> None:
         readings = self.cache(decode.readings(decoded).drop("lon", "lat"))
-        messages = _as_level_summaries(self._recent.first_deliveries(readings, batch))
+        messages = _as_level_summaries(self._seen.first_deliveries(readings, batch))
         time = F.col("timestamp")
         span = {"period": period_number(time, self._pause_seconds), "started_at": time, "ended_at": time}
-        self.write_all(
-            lambda: self._recent.remember(readings, batch),
-            lambda: self._periods.merge(messages.withColumns(span), batch),
-        )
+        self._periods.merge(messages.withColumns(span), batch)
 
     def sessions(self) -> DataFrame:
         by_day = self._periods.read().withColumn(SLICE, period_number("started_at", DAY))
@@ -149,7 +143,7 @@ class FlowMetricsStream(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, report: Callable[[int, int, int], None] = log_flow):
         super().__init__(spark, folder)
         self._report = report
-        self._recent = RecentMessages(spark, self.path("recent_messages"))
+        self._seen = SeenMessages(spark, self.path("seen_messages"))
         self.minutes = MergeTable(
             spark,
             self.path("flow_minutes"),
@@ -168,10 +162,9 @@ class FlowMetricsStream(BatchwiseJob):
             F.sum("payload_bytes").alias("payload_bytes"),
             F.max("delay").alias("max_delay_seconds"),
         )
-        counted_before = self._recent.recall(deliveries, batch).withColumn("messages", F.lit(0).cast("bigint"))
+        counted_before = self._seen.exchange(deliveries, batch).withColumn("messages", F.lit(0).cast("bigint"))
         counted = messages.join(counted_before, "message_id", "left").fillna({"messages": 1})
         self.write_all(
-            lambda: self._recent.remember(deliveries, batch),
             lambda: self.minutes.merge(counted, batch),
             lambda: self._report(batch, *deliveries.agg(F.count("*"), F.count_if(~F.col("valid"))).first()),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulsight.operators import decode
 from haulsight.plans import speeding
 from haulsight.plans.register import enrich
-from haulsight.sources.backlog import Backlog
+from haulsight.sources.backlog import Replay
 from haulsight.streaming.enrichment import REFRESH_SECONDS, LogStream, as_batch_log
 from haulsight.streaming.fuel import FuelTheftStream
 from haulsight.streaming.job import BatchwiseJob, TableLoader
@@ -43,7 +43,7 @@ class TelemetryStream(BatchwiseJob):
 
 def run_end_to_end(
     spark: SparkSession,
-    messages: DataFrame | Backlog,
+    messages: DataFrame | Replay,
     load_equipment: TableLoader,
     folder: str,
     speed_limit: float = SPEED_LIMIT,

@@ -82,3 +82,19 @@ def test_every_query_is_described_beyond_its_first_line(capsys):
     for name in QUERIES:
         cli.main(["describe", name])
         assert len(capsys.readouterr().out.splitlines()) > 2, name
+
+
+def test_a_topic_is_worked_off_into_named_tables(spark, data):
+    cli.main(f"publish --log {data}/iot_log.parquet --out {data}/topics --topic gps".split())
+    source = f"--topic-folder {data}/topics --source gps --max-records 2 --option maxFileAge=9d"
+    cli.main(f"stream topic-theft {source} --database replayed --out {data}/replay".split())
+    assert sorted(row.portion for row in spark.table("replayed.readings").collect()) == [1, 1, 2]
+    assert [row.log_id for row in spark.table("replayed.fuel_theft").collect()] == [2]
+
+
+def test_refreshing_the_warehouse_leaves_folders_that_can_be_listed_for_removal(spark, data, capsys):
+    for _ in range(3):
+        cli.main(f"warehouse --log {data}/iot_log.parquet --database refreshed --out {data}/warehouse".split())
+    assert spark.table("refreshed.speeding").count() == 1
+    cli.main(f"superseded --table {data}/warehouse/speeding".split())
+    assert capsys.readouterr().out.split() == [f"{data}/warehouse/speeding/table_version=0"]

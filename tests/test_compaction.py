@@ -8,10 +8,13 @@ import pytest
 
 from haulsight.plans.daily import loaded
 from haulsight.plans.speeding_loads import LateRowUpsert
+from haulsight.sources.backlog import Backlog
+from haulsight.sources.inputs import Inputs
 from haulsight.sources.tables import AppendTable
-from haulsight.streaming.compaction import CompactedLog
-from haulsight.streaming.enrichment import STREAM_LOG_SCHEMA, as_batch_log
+from haulsight.streaming.compaction import CompactedLog, replay_and_compact
+from haulsight.streaming.enrichment import STREAM_LOG_SCHEMA, LogStream, as_batch_log
 from tests.building import at, frame, log_row, tuples
+from tests.comparing import assert_matches_sql
 
 DAY = 86_400
 DAYS = [dt.date(2024, 1, 8 + number) for number in range(4)]
@@ -76,3 +79,36 @@ def test_a_late_reading_reopens_only_the_days_that_hold_its_hour(spark, append,
     assert tuples(loaded(log, since=DAYS[2], through=DAYS[2]), "log_id") == [(4,)]
     job.run(log, DAYS[2])
     assert tuples(job.changes.read(), "log_id", "action") == [(3, "delete"), (3, "insert"), (4, "insert")]
+
+
+def test_a_reading_that_is_29_days_late_opens_no_day_in_between(spark, append, tmp_path):
+    history = [log_row(10 * day + n, day * DAY + 20 * (n % 2), id=n // 2) for day in range(29) for n in range(4)]
+    append(*history, log_row(999, 10, north_metres=990, loaded_at=at(29 * DAY)))
+    compacted = CompactedLog(spark, tmp_path / "iot_log")
+    compacted.compact()
+    log, job = as_batch_log(compacted.read()), LateRowUpsert(spark, tmp_path / "out")
+    days = [DAYS[0] + dt.timedelta(days=number) for number in range(30)]
+    job.run(log, days[28])
+
+    for day in days[1:29]:
+        spoil(tmp_path, day)
+    for file in tmp_path.glob("out/processed_hours/*/*/*.parquet"):
+        if set(pq.read_table(file)["load_day"].to_pylist()) & set(days[1:29]):
+            file.write_bytes(bytes(file.stat().st_size))
+    judged = []
+    find_changes = job._changes
+    job._changes = lambda rows: judged.extend(tuples(rows, "id")) or find_changes(rows)
+    job.run(log, days[29])
+    assert tuples(job.speeding(), "log_id") == [(3,), (999,)] and set(judged) == {(1,)}
+
+
+def test_a_running_stream_is_compacted_between_its_micro_batches(spark, rough_dir, tmp_path):
+    inputs = Inputs(spark, rough_dir)
+    job = LogStream(spark, tmp_path, inputs.equipment)
+    log = replay_and_compact(job, Backlog(spark, inputs.path("gps_messages"), min_portions=4))
+    assert job.iot_log.loads() == ["0", "1", "2", "3"] and len(list(tmp_path.glob("iot_log_by_day/load=*"))) > 1
+
+    assert len(log.superseded_folders()) == 4
+    for folder in log.superseded_folders():
+        shutil.rmtree(folder)
+    assert_matches_sql(log.read(), "stream_log_compaction", rough_dir)

@@ -15,7 +15,7 @@ from haulsight.sources.backlog import Backlog
 from haulsight.sources.inputs import Inputs, read_input
 from haulsight.sources.messages import file_stream
 from haulsight.streaming import deduplicate, enrichment, fuel, motion, status, summaries, telemetry
-from tests.building import arrow_table, frame, message, tuples
+from tests.building import arrow_table, at, frame, message, tuples
 from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -143,6 +143,52 @@ def test_a_running_stream_rereads_the_register_when_it_is_due(spark, tmp_path, r
     assert tuples(job.iot_log.read(), "message_id", "type") == [(1, None), (2, later_type)]
 
 
+def test_a_running_stream_takes_up_register_changes_at_the_next_full_hour(spark, tmp_path):
+    inbox, updates = tmp_path / "inbox", tmp_path / "updates"
+    updates.mkdir()
+    deliver(inbox, message(1, 0, 0))
+    equipment = frame(spark, "equipment", [(1, "Dozer", None, None)])
+    load_updates = partial(read_input, spark, "equipment_updates", str(updates))
+    job = enrichment.SnapshotLogStream(spark, tmp_path / "out", lambda: equipment, load_updates)
+    query = job.start(file_stream(spark, str(inbox)), trigger_seconds=0)
+    try:
+        query.processAllAvailable()
+        pq.write_table(arrow_table("equipment_updates", [(1, 1, at(60), False, "Grader")]), updates / "1.parquet")
+        for batch, published in ((1, 3_599), (2, 3_600)):
+            deliver(inbox, message(batch + 1, published, published))
+            deadline = time.monotonic() + 120
+            while not job.iot_log.has(batch) and time.monotonic() < deadline:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.iot_log.read(), "message_id", "type") == [(1, "Dozer"), (2, "Dozer"), (3, "Grader")]
+
+
+def test_a_redelivery_counts_once_however_late_it_comes(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    job = summaries.WorkSessionStream(spark, tmp_path / "out")
+    for messages in ([message(1, 0, 0)], [message(2, 700, 200)], [message(3, 86_400, 300), message(1, 0, 0)]):
+        deliver(inbox, *messages)
+        job.drain(file_stream(spark, str(inbox)))
+    assert tuples(job.sessions(), "messages") == [(3,)]
+
+
+def test_a_copy_days_late_is_recognised_after_a_restart_without_opening_other_hours(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", tmp_path / "out"
+    deliver(inbox, *(message(hour, 3_600 * hour, 3_600 * hour) for hour in range(3)))
+    deduplicate.DeduplicationStream(spark, folder).drain(file_stream(spark, str(inbox)))
+
+    # Listing one of the other hours, or opening the earlier output, now fails.
+    for hour in sorted(folder.glob("seen_readings/slot=*"))[1:]:
+        (hour / "step=unreadable").mkdir()
+    for file in folder.glob("readings/*/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+    deliver(inbox, message(8, 5 * 86_400, 0), message(9, 5 * 86_400, 1))
+    job = deduplicate.DeduplicationStream(spark, folder)
+    job.drain(file_stream(spark, str(inbox)))
+    assert tuples(job.readings.read_loads([1]), "message_id") == [(9,)]
+
+
 def test_an_unreadable_register_stops_the_job_before_it_starts(spark, tmp_path):
     with pytest.raises(AnalysisException):
         enrichment.LogStream(spark, tmp_path / "out", lambda: read_input(spark, "equipment", str(tmp_path / "missing")))

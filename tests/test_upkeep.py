@@ -2,15 +2,15 @@
 
 import datetime as dt
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from haulsight.operators import decode
-from haulsight.plans import log_upkeep, messages, register
+from haulsight.plans import log_upkeep, messages, register, retirement
 from haulsight.sources.inputs import Inputs
-from haulsight.sources.messages import MessageFiles, file_stream, from_kafka
-from haulsight.sources.tables import VersionedTable
+from haulsight.sources.messages import MessageFiles, file_stream
+from haulsight.sources.tables import VersionedTable, superseded_folders
 from haulsight.streaming.deduplicate import DeduplicationStream
 from tests.building import at, frame, log_row, records, tuples
 from tests.comparing import assert_matches_sql, assert_same_rows, run_view
@@ -67,7 +67,7 @@ def test_register_changes_may_be_applied_in_any_order_and_twice(spark, inputs, r
 def test_the_archive_loses_no_byte(spark, inputs, tmp_path):
     archive = MessageFiles(spark, tmp_path)
     for _ in range(2):
-        archive.write(inputs.messages())
+        archive.write(inputs.messages(), "all")
     assert_same_rows(archive.read().toArrow(), inputs.messages().toArrow())
     assert {"publish_day=2024-01-15", "publish_day=2024-01-16"} <= {part.name for part in tmp_path.glob("*/*")}
 
@@ -96,8 +96,48 @@ def test_a_stream_can_follow_published_messages_and_a_dry_run_publishes_none(spa
     assert tuples(job.readings.read(), "message_id", "timestamp", "fuel_level") == [(1, at(0), 0.1 + 0.2)]
 
 
-def test_kafka_records_become_messages_numbered_in_the_order_of_their_partition(spark):
-    payload = b'{"timestamp": 1, "id": 2, "x": 3, "y": 4, "fuel_level": 5}'
-    schema = "partition int, offset bigint, timestamp timestamp, value binary"
-    kafka = frame(spark, schema, [(1, 0, at(0), payload), (0, 7, at(0), payload), (0, 8, at(0), None)])
-    assert tuples(decode.valid_readings(from_kafka(kafka)), "message_id", "lat", "lon") == [(7, 3, 4), (2**48, 3, 4)]
+def test_a_dry_run_prints_every_message(spark, tmp_path, capfd):
+    messages.publish(frame(spark, "iot_log", [log_row(n, n) for n in range(21)]), tmp_path, dry_run=True)
+    assert len({json.loads(line)["timestamp"] for line in capfd.readouterr().out.splitlines()}) == 21
+
+
+def test_a_second_publish_publishes_or_raises(spark, tmp_path):
+    for number, load in enumerate([None, None, "monday"]):
+        messages.publish(frame(spark, "iot_log", [log_row(number, 0)]), tmp_path, load)
+    with pytest.raises(FileExistsError):
+        messages.publish(frame(spark, "iot_log", [log_row(3, 0)]), tmp_path, "monday")
+    assert tuples(MessageFiles(spark, tmp_path).read(), "message_id") == [(0,), (1,), (2,)]
+
+
+def test_retention_of_a_grown_log_adds_up_or_raises(spark, tmp_path):
+    def run(rows: list) -> tuple:
+        retention = log_upkeep.Retention(spark, tmp_path)
+        retention.run(frame(spark, "iot_log", rows), dt.date(2024, 1, 9))
+        return retention.summaries().agg(F.sum("readings")).first()[0], retention.log.read().count()
+
+    old, recent, straggler = log_row(1, 0), log_row(2, 86_400), log_row(3, 5, loaded_at=at(86_401))
+    assert run([old, recent]) == (1, 1)
+    assert run([old, recent, straggler, log_row(4, 86_402)]) == (2, 2)
+    assert run([recent, straggler]) == (2, 1)
+    with pytest.raises(ValueError, match="not those it summarised"):
+        run([old, log_row(5, 0)])
+    assert superseded_folders(spark, tmp_path / "iot_log") == [f"{tmp_path}/iot_log/table_version=0"]
+
+
+def test_a_stopped_retirement_is_finished_and_every_row_stays_unchanged(spark, inputs, rough_dir, tmp_path):
+    tables = inputs.log(), inputs.messages(), inputs.theft_reviews()
+    stored = retirement.RetirementArchive(spark, tmp_path)
+    stored.start_from(*tables)
+    stored.run(frame(spark, "equipment_updates", [(1, 7, at(0), True)]))
+    # As if the run had stopped after moving the log alone, and archiving the messages without removing them.
+    for part in ("theft_reviews/table_version=1", "theft_reviews_archive/load=0", "gps_messages/table_version=1"):
+        shutil.rmtree(tmp_path / part)
+
+    for _ in range(2):
+        stored = retirement.RetirementArchive(spark, tmp_path)
+        stored.start_from(*tables)
+        stored.run(frame(spark, "equipment_updates", [(1, 7, at(0), True), (2, 3, at(0), True)]))
+    for name, rows in zip(retirement.TABLES, tables):
+        assert_same_rows(stored.live[name].read().union(stored.archive[name].read()).toArrow(), rows.toArrow())
+    moved = stored.account().where("archived_rows > 0 OR id IN (3, 7)")
+    assert tuples(moved, "id", "live_rows") == [(3, 0)] * 3 + [(7, 0)] * 3
