@@ -10,7 +10,11 @@ from collections.abc import Sequence
 from haulsight.llm.page_layout import ARTICLE, FURNITURE, HEADER, MAIN, SUSPECT, TITLE, Block, Box, Layout
 
 _MAX_LINK_SHARE = 0.7
+# A box with a headline is an article, not a teaser or a byline, if it has this share of the text or this length.
 _MIN_ARTICLE_SHARE = 1 / 3
+_MIN_ARTICLE_LENGTH = 300
+# Without a headline it takes this share.
+_DOMINANT_SHARE = 0.6
 
 
 def main_text(layout: Layout, importance: Sequence[float], threshold: float) -> str:
@@ -21,10 +25,12 @@ def main_text(layout: Layout, importance: Sequence[float], threshold: float) ->
     """
     boxes = layout.boxes
     blocks = _without_link_lists(_without_furniture(layout))
-    blocks = _marked_article(boxes, blocks)
+    blocks = _marked(MAIN, boxes, blocks) or blocks
+    marked = _marked(ARTICLE, boxes, blocks)
+    blocks = marked or blocks
     floor = threshold * max((importance[block.box] for block in blocks), default=0)
     blocks = [block for block in blocks if importance[block.box] >= floor]
-    return "\n".join(block.text for block in _around_headline(boxes, blocks))
+    return "\n".join(block.text for block in (blocks if marked else _unmarked_article(boxes, blocks)))
 
 
 def _ancestry(boxes: list[Box], box: int) -> list[int]:
@@ -64,8 +70,8 @@ def _without_furniture(layout: Layout) -> list[Block]:
     boxes = layout.boxes
     in_content = _handed_down(boxes, [box.kind in (ARTICLE, MAIN) for box in boxes])
     in_header = _handed_down(boxes, [box.kind in (HEADER, TITLE) for box in boxes])
-    is_furniture = [box.kind == FURNITURE or (box.kind == HEADER and not inner) for box, inner in zip(boxes, in_content)]
-    in_furniture = _handed_down(boxes, is_furniture)
+    furniture = [box.kind == FURNITURE or (box.kind == HEADER and not inner) for box, inner in zip(boxes, in_content)]
+    in_furniture = _handed_down(boxes, furniture)
     blocks = [block for block in layout.blocks if not in_furniture[block.box]]
     blocks = [block for block in blocks if block.heading or not in_header[block.box]]
 
@@ -91,32 +97,54 @@ def _without_link_lists(blocks: list[Block]) -> list[Block]:
     return [block for block in blocks if surplus[block.box] <= 0 or block.heading == "h1"]
 
 
-def _marked_article(boxes: list[Box], blocks: list[Block]) -> list[Block]:
-    """Keep to the page's ``article`` or ``main`` element, unless it is a mere teaser, and to its headline."""
+def _within(boxes: list[Box], blocks: list[Block], chosen: set[int]) -> list[Block]:
+    """The blocks in the chosen boxes, with a heading that stands just before them if they open without one."""
+    inside = _handed_down(boxes, [index in chosen for index in range(len(boxes))])
+    first = next(place for place, block in enumerate(blocks) if inside[block.box])
+    leads_in = first > 0 and blocks[first - 1].heading and (blocks[first].heading or "h7") > blocks[first - 1].heading
+    return blocks[first - bool(leads_in) : first] + [block for block in blocks if inside[block.box]]
+
+
+def _marked(kind: str, boxes: list[Box], blocks: list[Block]) -> list[Block]:
+    """The blocks of the page's ``main`` or ``article`` element; none if there is no such thing or just a teaser."""
     lengths = _lengths_below(boxes, blocks)
     headline_lengths = _lengths_below(boxes, [block for block in blocks if block.heading == "h1"])
-    for kind in (ARTICLE, MAIN):
-        marked = [index for index, box in enumerate(boxes) if box.kind == kind and lengths[index]]
-        best = max(marked, key=lambda index: (headline_lengths[index] > 0, lengths[index]), default=None)
-        if best and (kind == MAIN or headline_lengths[best] or lengths[best] >= _MIN_ARTICLE_SHARE * lengths[0]):
-            inside = _handed_down(boxes, [index == best for index in range(len(boxes))])
-            first = next(place for place, block in enumerate(blocks) if inside[block.box])
-            leads_in = first and not headline_lengths[best] and blocks[first - 1].heading == "h1"
-            return blocks[first - bool(leads_in) : first] + [block for block in blocks if inside[block.box]]
-    return blocks
-
-
-def _around_headline(boxes: list[Box], blocks: list[Block]) -> list[Block]:
-    """On a page that doesn't mark its article, that is the smallest box with the headline and a fair part of the text."""
-    headline = _headline(blocks)
-    around = _ancestry(boxes, headline.box) if headline else []
-    if not around or any(boxes[box].kind == ARTICLE for box in around):
-        return blocks
+    marked = [index for index, box in enumerate(boxes) if box.kind == kind and lengths[index]]
+    best = max(marked, key=lambda index: (headline_lengths[index] > 0, lengths[index]), default=None)
+    if best and (kind == MAIN or headline_lengths[best] or lengths[best] >= _MIN_ARTICLE_SHARE * lengths[0]):
+        return _within(boxes, blocks, {best})
+    return []
+
+
+def _unmarked_article(boxes: list[Box], blocks: list[Block]) -> list[Block]:
+    """Keep to the smallest box that has a headline and a body to it, or else most of the page's text.
+
+    Boxes of the same label beside it, such as further sections, go on with it.
+    """
     lengths = _lengths_below(boxes, [block for block in blocks if not block.heading])
-    article = next(box for box in around if lengths[box] >= _MIN_ARTICLE_SHARE * lengths[0])
-    inside = _handed_down(boxes, [index == article for index in range(len(boxes))])
-    # Boxes of the same label beside it, such as further sections, go on with it.
-    parent, label = boxes[article].parent, boxes[article].label
-    if label not in ("div", "td"):
-        inside = _handed_down(boxes, [box.parent == parent and box.label == label for box in boxes])
-    return [block for block in blocks if inside[block.box]]
+    if not lengths[0]:
+        return blocks
+    enough = min(_MIN_ARTICLE_SHARE * lengths[0], _MIN_ARTICLE_LENGTH)
+    # For each box, the nearest one from it upwards that has enough text.
+    bodies = [0]
+    for index, box in enumerate(boxes[1:], 1):
+        bodies.append(index if lengths[index] >= enough else bodies[box.parent])
+    headed = {bodies[block.box] for block in blocks if block.heading == "h1"}
+    # The site's name may be a headline too, but its box then encloses the article's.
+    enclosing = set()
+    for index in range(len(boxes) - 1, 0, -1):
+        if index in headed or index in enclosing:
+            enclosing.add(boxes[index].parent)
+    if headed:
+        article = max(sorted(headed - enclosing), key=lengths.__getitem__)
+    else:
+        longest_block = max(len(block.text) for block in blocks)
+        needed = max(_DOMINANT_SHARE * lengths[0], longest_block + 1)
+        with_headings = _lengths_below(boxes, blocks)
+        # A list or a table may be most of an article, but isn't one by itself.
+        wrappers = (index for index, box in enumerate(boxes) if box.label.split(".")[0] in ("div", "section", "td"))
+        article = max((index for index in wrappers if with_headings[index] >= needed), default=0)
+
+    label = boxes[article].label
+    alike = (index for index in boxes[boxes[article].parent].children if boxes[index].label == label)
+    return _within(boxes, blocks, {article} if label in ("div", "td") else {article, *alike})

@@ -20,10 +20,10 @@ def _words(text: str) -> frozenset[str]:
 _CONTAINERS = _words(
     "article aside center details dialog div dl fieldset figure footer form header main menu nav ol section table td ul"
 )
-_FLOW = _words(
-    "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup legend li p pre summary tbody tfoot th thead tr"
-)
 _HEADINGS = _words("h1 h2 h3 h4 h5 h6")
+_FLOW = _HEADINGS | _words(
+    "address blockquote caption dd dt figcaption hgroup legend li p pre summary tbody tfoot th thead tr"
+)
 _BREAKS = _words("br hr")
 _VOID = _words("area base col embed img input link meta param source track wbr")
 _NOT_PROSE = _words("audio button canvas datalist label object select svg template video")

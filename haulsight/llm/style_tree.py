@@ -179,7 +179,7 @@ def _compose(batches) -> Iterator[tuple]:
             branch = max(composite, best_below[key])
             shortfall[node["parent"]] += node["weight"] * (1 - composite)
             best_below[node["parent"]] = max(best_below[node["parent"]], branch)
-            yield host, key, node["parent"], node["depth"], node["label"], node["pages"], node["importance"], composite, branch
+            yield host, *(node[name] for name in (*_NODE[1:], "pages", "importance")), composite, branch
 
 
 def _pack(batches) -> Iterator[tuple]:

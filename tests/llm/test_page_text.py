@@ -33,6 +33,8 @@ def by_markup_alone(html):
         ("<p>a <span class=ad><span>x</span>y</span>b<pre><span class=comment>#c</span></pre>", "a b\n#c"),
         (f"<article>teaser</article><div><h1>T</h1><p>{BODY}</div><div>other</div>", f"T\n{BODY}"),
         (f"<h1>T</h1><article><p>{BODY}<ul><li>x<li>y</ul><table><tr><td>1<td>2</table>", f"T\n{BODY}\nx\ny\n1\n2"),
+        (f"<h1>Site</h1><div><h1>T</h1>{BODY * 5}</div><div>{BODY * 50}</div>", f"T\n{BODY * 5}"),
+        (f"<div>buy</div><h2>T</h2><div><p>{BODY}<ol><li>{BODY * 3}<li>y</ol></div>bye", f"T\n{BODY}\n{BODY * 3}\ny"),
         ("</div></p>plain <b", "plain"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
