@@ -26,6 +26,8 @@ MAX_LANGUAGES = 1000
 UNDETERMINED = "und"
 # Unrelated profiles have a cosine of 0, give or take 1 / sqrt(dimensions).
 MIN_SCORE = 0.05
+# A word or two may score no better than that in their own language.
+MIN_JUDGED_CHARS = 20
 
 _BYTES_AT_ONCE = 2**19
 _ROW_BITS = 8
@@ -101,11 +103,13 @@ class LanguageProfiles:
     ) -> DataFrame:
         """The rows, unchanged, whose text is in one of ``languages`` (by default any learned one).
 
-        Rejected are texts without letters and those that resemble no prototype more than chance would.
+        Rejected are texts without letters, and those of ``MIN_JUDGED_CHARS`` or more that resemble no prototype
+        more than chance would.
         """
         judged = documents.select(F.struct("*").alias("row"), self.predict("text").alias("found"))
         wanted = F.col("found.lang_pred").isin(list(self.languages if languages is None else languages))
-        return judged.where(wanted & (F.col("found.score") >= min_score)).select("row.*")
+        plausible = (F.col("found.score") >= min_score) | (F.length("row.text") < MIN_JUDGED_CHARS)
+        return judged.where(wanted & plausible).select("row.*")
 
 
 def letter_bits(code_point: int, dimensions: int) -> np.ndarray:
@@ -153,7 +157,8 @@ def _trigram_blocks(texts: pa.Array, dimensions: int) -> Iterator[tuple[slice, n
         entries = entries[bounds[:-1]]
         distinct = sorted_distinct(entries >> _ROW_BITS)
         weights = np.zeros((len(offsets) - 1, len(distinct)), np.float32)
-        weights[entries % 2**_ROW_BITS, np.searchsorted(distinct, entries >> _ROW_BITS)] = np.sqrt(np.diff(bounds)).round()
+        cells = entries % 2**_ROW_BITS, np.searchsorted(distinct, entries >> _ROW_BITS)
+        weights[cells] = np.sqrt(np.diff(bounds)).round()
 
         letters = np.stack([letter_bits(code_point, dimensions) for code_point in alphabet.tolist()])
         first, second, third = (np.packbits(np.roll(letters, places, axis=1), axis=1) for places in (2, 1, 0))

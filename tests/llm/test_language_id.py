@@ -65,9 +65,10 @@ def test_odd_texts(spark, profiles):
 
 
 def test_filter_rejects_unknown_scripts_and_keeps_columns_and_repeats(spark, profiles):
-    rows = [(1, "kalomi tanu"), (1, "kalomi tanu"), (None, "рато нику"), (3, "καλημέρα κόσμε"), (4, "42"), (5, None)]
+    rows = [(1, "kalomi tanu"), (1, "kalomi tanu"), (None, "рато нику"), (2, "Ka."), (4, "42"), (5, None)]
+    rows.append((3, "καλημέρα κόσμε, τι κάνεις σήμερα"))
     rows = with_clashing_columns(table(spark, "documents", rows), "found", "row", "score")
     kept = profiles.keep_recognised(rows)
     assert kept.columns == rows.columns
-    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 1]
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 1, 2]
     assert profiles.keep_recognised(rows, ("cc",)).count() == 1
