@@ -92,7 +92,8 @@ def format_conversations(
         long_parts = _long_conversations(join_null_safe(turns, long_ids, "conv_id", "left_semi"), automaton, part_bytes)
         parts = _whole_conversations(join_null_safe(turns, long_ids, "conv_id", "left_anti")).unionByName(long_parts)
     render = partial(_render_parts, automaton=automaton, template=template)
-    return map_to_tuples(parts.select("conv_id", "part", "first", "last", "turns"), render, _RESULT_SCHEMA, _ROWS_PER_BATCH)
+    parts = parts.select("conv_id", "part", "first", "last", "turns")
+    return map_to_tuples(parts, render, _RESULT_SCHEMA, _ROWS_PER_BATCH)
 
 
 def _weight() -> Column:

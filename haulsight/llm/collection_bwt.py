@@ -8,10 +8,12 @@ column in and writes the next file. On the way it learns where the following col
 Each string ends in a marker of its own that sorts before all bytes, so no common prefix runs past a string.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 from pyarrow import fs
@@ -132,10 +134,15 @@ def _insert_column(source, target, size: int, column: _Column, symbols: np.ndarr
         ahead.watch(np.ascontiguousarray(bwt), lcp, is_new, inserted)
 
 
+def _as_uri(folder: str) -> str:
+    """Hadoop writes its URIs without escapes, and has a scheme of its own for S3."""
+    return folder if folder.startswith("/") else quote(re.sub("^s3a:", "s3:", folder), safe=":/@")
+
+
 @contextmanager
 def _own_folder(parent: str) -> Iterator[fs.FileSystem]:
     """A new folder under a URI or path. No other attempt of the task uses it, and it goes when this one ends."""
-    files, path = fs.FileSystem.from_uri(parent)
+    files, path = fs.FileSystem.from_uri(_as_uri(parent))
     own = f"{path}/suffix-order-{uuid.uuid4().hex}"
     files.create_dir(own)
     try:

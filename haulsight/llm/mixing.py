@@ -74,7 +74,7 @@ class Mixture:
         seed: int = 0,
     ) -> None:
         if share < 0 or min(max_repeats, block_words, shard_words) < 1:
-            raise ValueError("share must not be negative, and max_repeats, block_words and shard_words must be positive")
+            raise ValueError("share must not be negative, and the repeats and sizes must be positive")
         self._documents, self._block_words, self._seed = documents, block_words, seed
         size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint").alias("size")
         sized = documents.where("doc_id IS NOT NULL").select("doc_id", F.col("source").cast("string"), size)
@@ -120,7 +120,8 @@ class Mixture:
         own_columns = self._documents.drop("shard", "position", "epoch")
         packed = own_columns.select("doc_id", F.struct("*").alias("row"))
         placed = packed.join(stage(self.placements()).hint("shuffle_hash"), "doc_id")
-        shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(self._seed), "epoch", "doc_id"), "doc_id", "epoch")
+        copy = ("epoch", "doc_id")
+        shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(self._seed), *copy), *copy)
         return (
             placed.withColumn("position", F.dense_rank().over(shuffled) - 1)
             .withColumn("is_first_copy", F.row_number().over(shuffled) == F.rank().over(shuffled))

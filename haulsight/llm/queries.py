@@ -72,7 +72,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = LanguageProfiles.learn(documents.where(~held_out)).predict("text")
-    return documents.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+    return documents.select("doc_id", found.alias("found")).select("doc_id", held_out.alias("held_out"), "found.*")
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def test_phrase_and_proximity_search_equal_brute_force(spark, window, slop):
 
 def test_hits_are_counted_once_and_never_cross_documents(spark):
     item = "one two three four five six seven eight nine ten eleven"
-    texts = [f"Say: {item.upper()}!", "one two three four five", "six seven eight nine ten", "so short, so short", None, ""]
+    texts = [f"Say: {item.upper()}!", "one two three four five", "six seven eight nine ten"]
+    texts += ["so short, so short", None, ""]
     benchmark = [(10, item), (9, item), (9, item), (2, "So short"), (None, "five"), (3, None), (4, "?!")]
     report = contamination(PositionalIndex.build(documents(spark, texts)), table(spark, "benchmark", benchmark))
     assert tuples(report) == [

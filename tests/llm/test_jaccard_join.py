@@ -19,7 +19,7 @@ def shingles(text, width):
 
 def brute_force_links(sets, threshold):
     pairs = combinations([(doc_id, one) for doc_id, one in enumerate(sets) if one], 2)
-    return [(a, b, len(one & other)) for (a, one), (b, other) in pairs if len(one & other) >= threshold * len(one | other)]
+    return [(one, other, len(a & b)) for (one, a), (other, b) in pairs if len(a & b) >= threshold * len(a | b)]
 
 
 def brute_force_components(count, links):

@@ -85,6 +85,7 @@ def test_odd_rows(spark):
     rows = [(1, "a b", None, "s"), (1, "a b", None, "s"), (2, None, None, "s"), (3, " ", None, "t"), (None, "x")]
     rows = with_clashing_columns(table(spark, "documents", [*rows, (4, "w\n" * 500_000, None, "s")]), "shard", "size")
     mixture = Mixture(rows, repeating_weights([1]))
-    assert tuples(mixture.usage(), "doc_id", "size", "taken") == [(1, 2, 2), (2, 0, 0), (3, 0, 0), (4, 500_000, 500_000)]
+    usage = tuples(mixture.usage(), "doc_id", "size", "taken")
+    assert usage == [(1, 2, 2), (2, 0, 0), (3, 0, 0), (4, 500_000, 500_000)]
     assert tuples(mixture.rows(), "doc_id", "size", "shard", "epoch") == [(1, "extra", 0, 0), (4, "extra", 0, 0)]
     assert Mixture(table(spark, "documents", []), named_weights({})).rows().count() == 0
