@@ -23,7 +23,7 @@ from haulsight.sources.views import define_view, quoted, update_view
 _SCHEMA_FILE = "_schema.json"
 # Spark reads these folder names as partition columns, which would hide a column of the same name.
 _RESERVED_COLUMNS = {"load", "table_version", "step", "slot"}
-_NAME_FILE = "_name-"
+_NAMES = "_names"
 # Days may be written side by side, and a view must not be set back to what an earlier listing showed.
 _NAMING = Lock()
 
@@ -107,13 +107,13 @@ class NameableTable(_Table, ABC):
         The table remembers the name, and whichever run writes to it next moves the view on in one step.
         """
         define_view(self.spark, name, self._as_query(), self.folder.uri())
-        self.folder.write_once(f"{_NAME_FILE}{name}", "")
+        self.folder.write_once(f"{_NAMES}/{name}", "")
 
     def _update_names(self) -> None:
         """A name that this catalog lacks, or has given to another table since, is left alone."""
-        for file in self.folder.names(_NAME_FILE):
+        for name in self.folder.names("", within=_NAMES):
             with _NAMING:
-                update_view(self.spark, file.removeprefix(_NAME_FILE), self._as_query(), self.folder.uri())
+                update_view(self.spark, name, self._as_query(), self.folder.uri())
 
     def _as_query(self) -> str:
         parts = self._current_parts()
@@ -150,7 +150,7 @@ class AppendTable(NameableTable):
         return sorted(name.removeprefix("load=") for name in self.folder.names("load="))
 
     def _current_parts(self) -> list[str]:
-        return [""] if self.folder.has_any("load=") else []
+        return [""] if self._written or self.folder.has_any("load=") else []
 
     def read_loads(self, loads: Sequence[LoadName]) -> DataFrame:
         """The rows of these loads. The folders of the others aren't even listed."""
