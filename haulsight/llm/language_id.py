@@ -13,13 +13,14 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulsight.llm.arrays import byte_lengths, map_to_tuples, portions, run_bounds, sorted_distinct
+from haulsight.llm.arrays import byte_lengths, map_to_tuples, portions, run_bounds
 
 DIMENSIONS = 2048
 MAX_LANGUAGES = 1000
@@ -30,6 +31,8 @@ MIN_SCORE = 0.05
 MIN_JUDGED_CHARS = 20
 
 _BYTES_AT_ONCE = 2**19
+_TRIGRAMS_AT_ONCE = 2048
+_CELLS_PER_WEIGHT = 16
 _ROW_BITS = 8
 _SPACE = ord(" ")
 _PREDICTION_TYPE = "struct<lang_pred: string, score: double>"
@@ -51,7 +54,8 @@ class LanguageProfiles:
         if dimensions < 8 or dimensions % 8:
             raise ValueError("dimensions must be a positive multiple of 8")
         examples = documents.selectExpr("string(lang)", "string(text)").dropna()
-        sums = map_to_tuples(examples, partial(_bundle, dimensions=dimensions), "lang string, sums array<bigint>")
+        bundle = partial(_prototype_sums, dimensions=dimensions)
+        sums = map_to_tuples(examples, bundle, "lang string, sums array<bigint>")
         cells = sums.select("lang", F.posexplode("sums")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
         return cls._from_cells(cells, dimensions)
 
@@ -82,16 +86,15 @@ class LanguageProfiles:
         as every text does if nothing was learned.
         """
         names = pa.array([*self.languages, UNDETERMINED], pa.string())
-        directions = self.prototypes / np.maximum(np.linalg.norm(self.prototypes, axis=1, keepdims=True), 1)
+        directions = _unit_rows(self.prototypes)
 
         def nearest(texts: pa.Array) -> pa.Array:
             choices, scores = np.full(len(texts), len(directions)), np.zeros(len(texts))
             if len(directions):
-                for rows, weights, vectors in _trigram_blocks(texts, directions.shape[1]):
-                    profiles = (weights @ vectors).astype(np.float64)
-                    cosines = profiles @ directions.T / np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1)
-                    cosines = cosines.round(9)
-                    choices[rows] = np.where(weights.any(axis=1), cosines.argmax(axis=1), len(directions))
+                for rows, trigrams in _trigram_blocks(texts):
+                    profiles = trigrams.bundle(np.arange(rows.stop - rows.start), directions.shape[1])
+                    cosines = (_unit_rows(profiles) @ directions.T).round(9)
+                    choices[rows] = np.where(profiles.any(axis=1), cosines.argmax(axis=1), len(directions))
                     scores[rows] = cosines.max(axis=1).clip(0, 1)
             return pa.StructArray.from_arrays([names.take(choices), pa.array(scores)], ["lang_pred", "score"])
 
@@ -118,6 +121,10 @@ def letter_bits(code_point: int, dimensions: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(random, np.uint8))
 
 
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts in lower case, with one space for each run of other characters and around each text.
 
@@ -139,39 +146,58 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return alphabet, symbols.take(kept), np.searchsorted(kept, borders, "right") - 1
 
 
-def _trigram_blocks(texts: pa.Array, dimensions: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For some texts at a time: each trigram's weight in each text, and the trigrams' vectors.
+class _Trigrams(NamedTuple):
+    """The distinct trigrams of each of some texts. ``codes`` rise, and spell the letters in base ``len(alphabet)``."""
 
-    The product of the two is the texts' profiles.
-    """
-    signs_of_byte = 1 - 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
+    alphabet: np.ndarray
+    codes: np.ndarray
+    texts: np.ndarray
+    weights: np.ndarray
+
+    def bundle(self, bundle_of_text: np.ndarray, dimensions: int) -> np.ndarray:
+        """For each bundle, the sum of its texts' profiles: the product of their weights and the trigrams' vectors.
+
+        Bundles share a product only as far as they share trigrams, which in a large script is hardly at all.
+        """
+        letters = np.stack([letter_bits(code_point, dimensions) for code_point in self.alphabet.tolist()])
+        first, second, third = (np.packbits(np.roll(letters, places, axis=1), axis=1) for places in (2, 1, 0))
+        signs_of_byte = 1 - 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
+        size, bundles = len(self.alphabet), bundle_of_text[self.texts]
+        sums = np.zeros((bundle_of_text.max() + 1, dimensions))
+        together = max(1, _CELLS_PER_WEIGHT * len(self.codes) // len(run_bounds(self.codes)))
+        for lowest in range(0, len(sums), together):
+            own, part = np.flatnonzero(bundles // together == lowest // together), sums[lowest : lowest + together]
+            all_bounds = run_bounds(self.codes[own])
+            for start in range(0, len(all_bounds) - 1, _TRIGRAMS_AT_ONCE):
+                bounds = all_bounds[start : start + _TRIGRAMS_AT_ONCE + 1]
+                codes, entries = self.codes[own[bounds[:-1]]], own[bounds[0] : bounds[-1]]
+                cells = (bundles[entries] - lowest) * len(codes) + np.repeat(np.arange(len(codes)), np.diff(bounds))
+                weights = np.bincount(cells, self.weights[entries], len(part) * len(codes)).astype(np.float32)
+                bound = first[codes // size**2] ^ second[codes // size % size] ^ third[codes % size]
+                part += weights.reshape(len(part), -1) @ signs_of_byte.take(bound, axis=0).reshape(len(codes), -1)
+        return sums
+
+
+def _trigram_blocks(texts: pa.Array) -> Iterator[tuple[slice, _Trigrams]]:
     for rows in portions(byte_lengths(texts), _BYTES_AT_ONCE, 2**_ROW_BITS):
         alphabet, symbols, offsets = _letters(texts[rows])
         size = len(alphabet)
         symbols = symbols.astype(np.uint32 if size**3 < 2 ** (32 - _ROW_BITS) else np.uint64)
         # A trigram belongs to the text of its middle letter. Those with a space in the middle are left out.
         owners = np.repeat(np.arange(len(offsets) - 1, dtype=symbols.dtype), np.diff(offsets))[1:]
-        trigrams = (symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:]
-        entries = np.sort((trigrams << _ROW_BITS | owners)[symbols[1:-1] > 0])
+        codes = (symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:]
+        entries = np.sort((codes << _ROW_BITS | owners)[symbols[1:-1] > 0])
         bounds = run_bounds(entries)
         entries = entries[bounds[:-1]]
-        distinct = sorted_distinct(entries >> _ROW_BITS)
-        weights = np.zeros((len(offsets) - 1, len(distinct)), np.float32)
-        cells = entries % 2**_ROW_BITS, np.searchsorted(distinct, entries >> _ROW_BITS)
-        weights[cells] = np.sqrt(np.diff(bounds)).round()
-
-        letters = np.stack([letter_bits(code_point, dimensions) for code_point in alphabet.tolist()])
-        first, second, third = (np.packbits(np.roll(letters, places, axis=1), axis=1) for places in (2, 1, 0))
-        bound = first[distinct // size**2] ^ second[distinct // size % size] ^ third[distinct % size]
-        yield rows, weights, signs_of_byte.take(bound, axis=0).reshape(-1, dimensions)
+        yield rows, _Trigrams(alphabet, entries >> _ROW_BITS, entries % 2**_ROW_BITS, np.sqrt(np.diff(bounds)).round())
 
 
-def _bundle(batches, dimensions: int) -> Iterator[tuple[str, np.ndarray]]:
+def _prototype_sums(batches, dimensions: int) -> Iterator[tuple[str, np.ndarray]]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        for rows, weights, vectors in _trigram_blocks(batch["text"], dimensions):
+        for rows, trigrams in _trigram_blocks(batch["text"]):
             labels = batch["lang"][rows].dictionary_encode()
-            is_in = labels.indices.to_numpy() == np.arange(len(labels.dictionary))[:, None]
-            for lang, bundled in zip(labels.dictionary.to_pylist(), is_in.astype(np.float32) @ weights @ vectors):
-                sums[lang] = sums.get(lang, 0) + bundled.astype(np.int64)
+            bundles = trigrams.bundle(labels.indices.to_numpy(), dimensions)
+            for lang, bundled in zip(labels.dictionary.to_pylist(), bundles.astype(np.int64)):
+                sums[lang] = sums.get(lang, 0) + bundled
     yield from sums.items()

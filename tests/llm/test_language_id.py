@@ -46,6 +46,15 @@ def test_prototypes_and_scores_equal_binding_and_bundling_by_hand(spark, profile
     assert predictions(spark, profiles, ["", text, "kalo"])[1] == ("bb", pytest.approx(cosine))
 
 
+def test_texts_in_a_large_script_are_bundled_as_by_hand(spark):
+    rng = random.Random(4)
+    texts = ["".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(length)) for length in [5000, *[30] * 60]]
+    profiles = LanguageProfiles.learn(table(spark, "documents", [(0, text, "zh") for text in texts]))
+    by_hand = np.array([profile_by_definition(text) for text in texts])
+    cosines = by_hand @ by_hand.sum(axis=0) / np.linalg.norm(by_hand, axis=1) / np.linalg.norm(by_hand.sum(axis=0))
+    assert [score for _, score in predictions(spark, profiles, texts)] == pytest.approx(cosines.clip(0), abs=1e-8)
+
+
 def test_held_out_short_texts_are_recognised_by_a_stored_model(spark, profiles, tmp_path):
     profiles.save(spark, f"{tmp_path}/profiles")
     rng, truth = random.Random(2), list(SYLLABLES) * 200
