@@ -7,7 +7,7 @@ page, aren't content, and it knows nothing of a host with one page. There the pa
 from collections import Counter
 from collections.abc import Sequence
 
-from haulsight.llm.page_layout import ARTICLE, FURNITURE, HEADER, MAIN, SUSPECT, TITLE, Block, Box, Layout
+from haulsight.llm.page_layout import ARTICLE, FURNITURE, HEADER, MAIN, STORY, SUSPECT, TITLE, Block, Box, Layout
 
 _MAX_LINK_SHARE = 0.7
 # A box with a headline is an article, not a teaser or a byline, if it has this share of the text or this length.
@@ -70,7 +70,8 @@ def _without_furniture(layout: Layout) -> list[Block]:
     boxes = layout.boxes
     in_content = _handed_down(boxes, [box.kind in (ARTICLE, MAIN) for box in boxes])
     in_header = _handed_down(boxes, [box.kind in (HEADER, TITLE) for box in boxes])
-    furniture = [box.kind == FURNITURE or (box.kind == HEADER and not inner) for box, inner in zip(boxes, in_content)]
+    in_story = _handed_down(boxes, [box.kind in (ARTICLE, MAIN, STORY) for box in boxes])
+    furniture = [box.kind == FURNITURE or (box.kind == HEADER and not inner) for box, inner in zip(boxes, in_story)]
     in_furniture = _handed_down(boxes, furniture)
     blocks = [block for block in layout.blocks if not in_furniture[block.box]]
     blocks = [block for block in blocks if block.heading or not in_header[block.box]]

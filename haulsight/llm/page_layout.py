@@ -25,7 +25,7 @@ _FLOW = _HEADINGS | _words(
     "address blockquote caption dd dt figcaption hgroup legend li p pre summary tbody tfoot th thead tr"
 )
 _BREAKS = _words("br hr")
-_VOID = _words("area base col embed img input link meta param source track wbr")
+_IGNORED = _words("area base body col embed head html img input link meta param source track wbr")
 _NOT_PROSE = _words("audio button canvas datalist label object select svg template video")
 # An element that begins while one of these is the innermost open one closes it.
 _IMPLIES_END_OF = {
@@ -38,7 +38,13 @@ _IMPLIES_END_OF = {
 }
 
 # What a box's tag, ARIA role, class or id says about it.
-PLAIN, ARTICLE, MAIN, HEADER, TITLE, FURNITURE, SUSPECT = "plain article main header title furniture suspect".split()
+PLAIN = "plain"
+ARTICLE, MAIN = "article", "main"
+# Named like an article, or like the header of one.
+STORY, TITLE = "story", "title"
+HEADER = "header"
+# Declared to be no part of the content, or merely named as if it weren't.
+FURNITURE, SUSPECT = "furniture", "suspect"
 _KIND_OF_TAG = {"article": ARTICLE, "main": MAIN, "header": HEADER, "form": SUSPECT} | dict.fromkeys(
     ("aside", "dialog", "footer", "menu", "nav"), FURNITURE
 )
@@ -54,7 +60,8 @@ _SUSPECT_NAMES = _words(
     side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"""
 )
 _HEADER_NAMES = _words("header masthead")
-_ARTICLE_NAMES = _words("article content entry post section story")
+_STORY_NAMES = _words("article entry post story")
+_TITLED_NAMES = _STORY_NAMES | _words("content section")
 # A class that begins with one of these describes the page's state or topic, not the element.
 _STATE_PREFIXES = ("has-", "with-", "no-", "without-", "category-", "tag-")
 
@@ -139,8 +146,10 @@ def _describe(tag: str, attribute_text: str) -> tuple[str, str, bool]:
     kind = _KIND_OF_ROLE.get(attributes.get("role", "").lower()) or _KIND_OF_TAG.get(tag, PLAIN)
     if kind in (PLAIN, ARTICLE) and parts & _SUSPECT_NAMES:
         kind = SUSPECT
-    elif kind == HEADER or (kind == PLAIN and parts & _HEADER_NAMES):
-        kind = TITLE if parts & _ARTICLE_NAMES else HEADER
+    elif kind == HEADER or (kind == PLAIN and parts & _HEADER_NAMES and tag not in _HEADINGS):
+        kind = TITLE if parts & _TITLED_NAMES else HEADER
+    elif kind == PLAIN and parts & _STORY_NAMES:
+        kind = STORY
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     return ".".join([tag, *sorted({DIGITS.sub("0", name) for name in names})]), kind, hidden
 
@@ -166,7 +175,7 @@ class _Reader:
             self._start_block(tag, attribute_text)
         elif tag in _BREAKS:
             self.end_block()
-        elif tag not in _VOID and not (tag in _NOT_PROSE and attribute_text.endswith("/")):
+        elif tag not in _IGNORED and not (tag in _NOT_PROSE and attribute_text.endswith("/")):
             self._start_inline(tag, attribute_text)
 
     def end(self, tag: str) -> None:

@@ -35,6 +35,7 @@ def by_markup_alone(html):
         (f"<h1>T</h1><article><p>{BODY}<ul><li>x<li>y</ul><table><tr><td>1<td>2</table>", f"T\n{BODY}\nx\ny\n1\n2"),
         (f"<h1>Site</h1><div><h1>T</h1>{BODY * 5}</div><div>{BODY * 50}</div>", f"T\n{BODY * 5}"),
         (f"<div>buy</div><h2>T</h2><div><p>{BODY}<ol><li>{BODY * 3}<li>y</ol></div>bye", f"T\n{BODY}\n{BODY * 3}\ny"),
+        ("<body class=sidebar><div class=post><header><h1>T</h1>by me</header><h2 class=header>a</h2>b", "T\na\nb"),
         ("</div></p>plain <b", "plain"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
