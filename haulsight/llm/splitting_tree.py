@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from haulsight.llm.staging import stage
 from haulsight.operators.rows import with_computed_once
+from haulsight.session import task_slots
 
 _LEVELS_PER_PASS = 6
 _TAIL_DEVIATIONS = 9
@@ -96,7 +97,7 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     )
     for level in range((n_shards - 1).bit_length()):
         if level and level % _LEVELS_PER_PASS == 0:
-            nodes = stage(nodes).repartition(2**level, "shard")
+            nodes = stage(nodes).repartition(task_slots(nodes.sparkSession), "shard")
         nodes = _children(nodes, seed)
     return nodes.select("shard", F.inline("shares"))
 
