@@ -6,6 +6,8 @@ table. A ``doc_id`` names one document: the first stage drops rows without one,
 of which one stays.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from haulsight.llm.mixing import Mixture, repeating_weights
 from haulsight.llm.queries import SOURCE_WEIGHTS
 from haulsight.llm.substring_dedup import without_repeats
 from haulsight.llm.tables import for_all_cores, read_table
-from haulsight.session import fresh_folder
+from haulsight.session import fresh_folder, get_session
 
 # Fifty words of three letters, so that no longer passage of ordinary words escapes.
 REPEAT_BYTES = 200
@@ -25,10 +27,11 @@ REPEAT_BYTES = 200
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in one of the languages with which the corpus is labelled.
 
-    Null texts and texts without letters go. If no document has a ``lang``, none can be recognised.
+    Null texts and texts without letters go. If no document has a ``lang``, all others stay.
     """
     docs = for_all_cores(docs.where("doc_id IS NOT NULL"))
-    return LanguageProfiles.learn(docs).keep_recognised(docs)
+    profiles = LanguageProfiles.learn(docs)
+    return profiles.keep_recognised(docs) if profiles.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to a training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the mix, with a folder for each shard")
+    args = parser.parse_args()
+    run(get_session("corpus pipeline"), args.data).write.partitionBy("shard").parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
