@@ -33,3 +33,9 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mix = corpus_pipeline.run(spark, write_tables(tmp_path))
     assert mix.count() == 0 and mix.columns[-3:] == ["shard", "position", "epoch"]
+
+
+def test_a_corpus_without_languages_or_sources_is_mixed_whole(spark, tmp_path):
+    long = prose(random.Random(2), 200_000)
+    mix = corpus_pipeline.run(spark, write_tables(tmp_path, documents=[(1, long), (2, "two words"), (3, "3")]))
+    assert sorted((row.doc_id, row.text) for row in mix.collect()) == [(1, long), (2, "two words")]
