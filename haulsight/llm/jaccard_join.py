@@ -100,24 +100,25 @@ class JaccardJoin:
             raise ValueError("shingle_words must be positive and threshold above 0 and at most 1")
         self._similarity = _Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
         self._tile_documents = tile_documents
-        self._texts = identified_texts(documents)
+        texts = identified_texts(documents)
 
-        digests = stage(self._texts.selectExpr("doc_id", "unhex(sha2(nvl(text, ''), 256)) AS digest").distinct())
+        digests = stage(texts.selectExpr("doc_id", "unhex(sha2(nvl(text, ''), 256)) AS digest").distinct())
         firsts = stage(digests.groupBy("digest").agg(F.min("doc_id").alias("representative")))
         self._copies = digests.join(firsts, "digest").drop("digest")
-        probes = self._probes(firsts.selectExpr("representative AS doc_id"), 1 - threshold + _SPARE_SHARE)
+        distinct_texts = _texts_of(firsts.selectExpr("representative AS doc_id"), texts)
+        probes = self._probes(distinct_texts, 1 - threshold + _SPARE_SHARE)
         self._sizes = stage(probes.selectExpr("doc_id AS representative", "n_shingles").distinct())
 
         members, self._crowds = self._groups(probes)
+        texts = stage(_texts_of(members, texts))
         if not self._crowds.isEmpty():
             # Short texts around one common passage can crowd together for want of rarer counted shingles.
             # Counting all shingles of just those documents parts them.
-            crowded = members.join(self._crowds, "leader", "left_semi").select("doc_id")
-            regrouped, _ = self._groups(self._probes(crowded, 1))
+            crowded = members.join(self._crowds, "leader", "left_semi")
+            regrouped, _ = self._groups(self._probes(_texts_of(crowded, texts), 1))
             members = stage(members.join(self._crowds, "leader", "left_anti").unionByName(regrouped).distinct())
             self._crowds = self._crowded_groups(members)
-        with_texts = self._texts.join(members.hint("shuffle_hash"), "doc_id")
-        self._members = stage(lookup(stage(with_texts), self._crowds, ["leader"]))
+        self._members = stage(texts.join(lookup(members, self._crowds, ["leader"]).hint("shuffle_hash"), "doc_id"))
 
     def membership(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``representative``, the smallest ``doc_id`` with its text.
@@ -128,7 +129,7 @@ class JaccardJoin:
         return sized.selectExpr("doc_id", "n_shingles", "if(n_shingles > 0, representative, doc_id) AS representative")
 
     def links(self) -> DataFrame:
-        """Every link between representatives: ``doc_id``, a greater ``other_id``, and their ``overlap`` and ``jaccard``.
+        """Every link between representatives: ``doc_id``, a greater ``other_id``, their ``overlap`` and ``jaccard``.
 
         A large family of near copies has as many links as pairs. :meth:`components` doesn't pay for that.
         """
@@ -147,8 +148,7 @@ class JaccardJoin:
         placed = stage(self.membership()).join(reached, "representative", "left")
         return placed.selectExpr("doc_id", "n_shingles", "nvl(component, representative) AS component_id")
 
-    def _probes(self, doc_ids: DataFrame, counted_share: float) -> DataFrame:
-        texts = self._texts.join(doc_ids.hint("shuffle_hash"), "doc_id", "left_semi")
+    def _probes(self, texts: DataFrame, counted_share: float) -> DataFrame:
         choose = partial(_choose_probes, similarity=self._similarity, counted_share=counted_share)
         return stage(map_to_columns(texts, choose, "doc_id bigint, n_shingles bigint, spare int, probes array<bigint>"))
 
@@ -167,9 +167,10 @@ class JaccardJoin:
         size_classes = F.sequence(F.floor(F.log2(least)), F.floor(F.log2("n_shingles")))
         early = stage(early.select("doc_id", "shingle", F.explode(size_classes).alias("size_class")))
 
-        lists = early.groupBy("shingle", "size_class").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+        key = ["shingle", "size_class"]
+        lists = early.groupBy(key).agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
         leaders = stage(lists.where("leader < last").drop("last"))
-        members = stage(early.join(leaders, ["shingle", "size_class"]).select("leader", "doc_id").distinct())
+        members = stage(early.join(leaders, key).select("leader", "doc_id").distinct())
         return members, self._crowded_groups(members)
 
     def _crowded_groups(self, members: DataFrame) -> DataFrame:
@@ -224,6 +225,11 @@ def one_per_component(
     return kept.where("copy = 1 OR doc_id IS NULL").select("row.*")
 
 
+def _texts_of(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """Hashing the ids spares sorting the texts."""
+    return texts.join(documents.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+
+
 def _dealt(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id"), n_blocks)
 
