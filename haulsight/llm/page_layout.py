@@ -76,7 +76,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"class|id\s*=|role|hidden|style", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Letters between digits are a generated name, whatever they happen to spell.
+_NAME_PART = re.compile(r"(?<![0-9])(?:[A-Z][a-z]+|(?<![A-Za-z])[a-z]+|[A-Z]+)(?![0-9]*[a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 DIGITS = re.compile(r"[0-9]+")
 

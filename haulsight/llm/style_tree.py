@@ -39,8 +39,9 @@ _MIN_SHARE_OF_HOST = 0.01
 _MIN_SHARE_OF_PARENT = 0.1
 # Bare ``div`` and ``td`` siblings have only their order to tell them apart. Later ones are one node.
 _NUMBERED_SIBLINGS = 12
-# In a block up to this long, numbers are taken for dates and counters that a template fills in.
-_SHORT_BLOCK = 200
+# In a block of such a length, numbers are taken for dates and counters that a template fills in. A shorter one,
+# such as a table's cell, may have nothing else to say.
+_FILLED_IN_LENGTHS = range(16, 200)
 _TEXT = "#text"
 _PAGES_AT_ONCE = 256
 _COUNTS_AT_ONCE = 100_000
@@ -143,7 +144,7 @@ def _features(layout: Layout) -> set[tuple]:
         attach(node, nodes[box.parent], box.label)
     found = set()
     for block in layout.blocks:
-        text = DIGITS.sub("0", block.text) if len(block.text) <= _SHORT_BLOCK else block.text
+        text = DIGITS.sub("0", block.text) if len(block.text) in _FILLED_IN_LENGTHS else block.text
         found.add((*attach(_hash(_TEXT, nodes[block.box]), nodes[block.box], _TEXT), _hash(text), len(text), 1))
     for node, place in places.items():
         found.add((*place, _hash(str(list(children[node]))), 0, max(1, len(children[place[1]]))))

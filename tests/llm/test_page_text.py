@@ -36,6 +36,7 @@ def by_markup_alone(html):
         (f"<h1>Site</h1><div><h1>T</h1>{BODY * 5}</div><div>{BODY * 50}</div>", f"T\n{BODY * 5}"),
         (f"<div>buy</div><h2>T</h2><div><p>{BODY}<ol><li>{BODY * 3}<li>y</ol></div>bye", f"T\n{BODY}\n{BODY * 3}\ny"),
         ("<body class=sidebar><div class=post><header><h1>T</h1>by me</header><h2 class=header>a</h2>b", "T\na\nb"),
+        ("<div class=c-1ad4>a</div><div class=ad7f>b</div><div class=ad2>c</div><div class=topAd>d</div>", "a\nb"),
         ("</div></p>plain <b", "plain"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
@@ -66,6 +67,11 @@ def test_the_style_tree_removes_what_a_site_repeats_and_only_on_that_site(large_
     assert texts[30].count("\n") == 3
 
 
+def test_the_figures_in_a_table_are_content(spark):
+    pages = [(n, "http://s.test", f"<p>{'word ' * n}end<table><tr><td>{n} kg</table>") for n in range(8)]
+    assert all(text.endswith(f"end\n{n} kg") for n, _, text in tuples(extract_text(table(spark, "pages", pages))))
+
+
 def test_importance_follows_the_entropy_of_styles_and_contents(spark):
     bodies = ["<div class=a>same</div><div class=b>one</div>"] * 2 + [
         "<div class=a>same</div><div class=b>two</div>",
