@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,30 +64,32 @@ class QualityModel:
         known = stage(labels.groupBy("doc_id").agg(*votes).dropna(how="all", subset=list(LABELS)))
         present = known.join(viewed, "doc_id", "left_semi")
         given = _with_views(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(plan.max_labelled), viewed)
-        examples = {label: _Examples.of(given, label, plan.calibrate_on) for label in LABELS}
+        sample = _Sample(given, np.arange(plan.calibrate_on - 1, len(given), plan.calibrate_on))
+        priors = {label: prior_log_odds(sample.answers(label)) for label in LABELS}
 
         for _ in range(plan.exchanges):
-            classifiers = {(label, view): examples[label].fit(view) for label in LABELS for view in VIEWS}
-            offered = _with_views(_surest(viewed, known, classifiers, examples, plan), viewed)
+            classifiers = {(label, view): sample.fit(label, view) for label in LABELS for view in VIEWS}
+            offered = _with_views(_surest(viewed, known, cls(classifiers, priors), plan), viewed)
             if not len(offered):
                 break
-            examples = {label: examples[label].extended(offered, label) for label in LABELS}
+            sample = _Sample(pa.concat_tables([sample.table, offered.cast(given.schema)]), sample.held_out)
             known = known.unionByName(viewed.sparkSession.createDataFrame(offered.select(known.columns)))
-        final = {(label, view): examples[label].fit(view, finally_on_all=True) for label in LABELS for view in VIEWS}
-        return cls(final, {label: examples[label].prior for label in LABELS})
+        final = {(label, view): sample.fit(label, view, finally_on_all=True) for label in LABELS for view in VIEWS}
+        return cls(final, priors)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":
         parts = {
-            (row.label, row.view): SparseLogistic(np.array(row.features, np.int64), np.array(row.weights), row.intercept)
-            for row in spark.read.schema(_MODEL_SCHEMA).parquet(path).collect()
+            (label, view): SparseLogistic(np.array(features, np.int64), np.array(weights), intercept)
+            for label, view, features, weights, intercept in spark.read.schema(_MODEL_SCHEMA).parquet(path).collect()
         }
         priors = {label: parts.pop((label, _COMBINED)).intercept for label in LABELS}
         return cls(parts, priors)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the model in a new folder."""
-        rows = [(*key, part.features.tolist(), part.weights.tolist(), part.intercept) for key, part in self.classifiers.items()]
+        parts = self.classifiers.items()
+        rows = [(*key, part.features.tolist(), part.weights.tolist(), part.intercept) for key, part in parts]
         rows += [(label, _COMBINED, [], [], prior) for label, prior in self.priors.items()]
         spark.createDataFrame(rows, _MODEL_SCHEMA).coalesce(1).write.parquet(path)
 
@@ -109,74 +111,59 @@ def score_quality(documents: DataFrame, labels: DataFrame, plan: CoTraining = Co
 
 
 @dataclass(frozen=True)
-class _Examples:
-    """One label's examples: tables of the views and ``answer``. Only people's labels are held out."""
-
-    training: pa.Table
-    held_out: pa.Table
-    prior: float
-
-    @classmethod
-    def of(cls, given: pa.Table, label: str, calibrate_on: int) -> "_Examples":
-        table = _one_per_content(_answered(given, label))
-        is_held_out = np.arange(len(table)) % calibrate_on == calibrate_on - 1
-        return cls(table.filter(~is_held_out), table.filter(is_held_out), prior_log_odds(_answers(table)))
-
-    def extended(self, offered: pa.Table, label: str) -> "_Examples":
-        """A copy of a held-out document must not get into training this way."""
-        everything = pa.concat_tables([self.held_out, self.training, _answered(offered, label)])
-        return _Examples(_one_per_content(everything).slice(len(self.held_out)), self.held_out, self.prior)
-
-    def fit(self, view: str, finally_on_all: bool = False) -> SparseLogistic:
-        model = SparseLogistic.fit(self.training[view].combine_chunks(), _answers(self.training))
-        unseen = model.log_odds(self.held_out[view].combine_chunks())
+class _Sample:
+    """The views and labels of the documents to fit on. Only rows with people's labels are among ``held_out``."""
+
+    table: pa.Table
+    held_out: np.ndarray
+
+    def answers(self, label: str) -> np.ndarray:
+        """Each row's label; NaN if it has none, or has the content of an earlier row that does."""
+        answers, seen = self.table[label].to_numpy().astype(np.float64), set()
+        for row in np.flatnonzero(~np.isnan(answers)):
+            content = xxhash.xxh3_64_intdigest(self.table["content"][row].as_buffer())
+            answers[row] = np.nan if content in seen else answers[row]
+            seen.add(content)
+        return answers
+
+    def fit(self, label: str, view: str, finally_on_all: bool = False) -> SparseLogistic:
+        answers = self.answers(label)
+        training = answers.copy()
+        training[self.held_out] = np.nan
+        model = SparseLogistic.fit(self.table[view], training)
+        unseen = self.held_out[~np.isnan(answers[self.held_out])]
+        log_odds = model.log_odds(self.table[view])[unseen]
         if finally_on_all:
-            everything = pa.concat_tables([self.training, self.held_out])
-            model = SparseLogistic.fit(everything[view].combine_chunks(), _answers(everything))
-        return model.calibrated(unseen, _answers(self.held_out))
-
-
-def _answered(table: pa.Table, label: str) -> pa.Table:
-    answered = table.filter(pc.is_valid(table[label]))
-    return pa.table([*(answered[view] for view in VIEWS), answered[label].cast(pa.int8())], [*VIEWS, "answer"])
-
-
-def _answers(table: pa.Table) -> np.ndarray:
-    return table["answer"].to_numpy().astype(np.float64)
-
-
-def _one_per_content(table: pa.Table) -> pa.Table:
-    numbers = table["content"].combine_chunks().dictionary_encode().indices.to_numpy()
-    return table.take(np.unique(numbers, return_index=True)[1])
+            model = SparseLogistic.fit(self.table[view], answers)
+        return model.calibrated(log_odds, answers[unseen], prior_log_odds(answers))
 
 
 def _with_views(labelled: DataFrame, viewed: DataFrame) -> pa.Table:
-    """Fetch the views of ``labelled``, which a limit has bounded."""
+    """Fetch the views of ``labelled``, which a limit has bounded, in an order that no partitioning changes."""
     return viewed.join(F.broadcast(stage(labelled)), "doc_id").toArrow().sort_by("doc_id")
 
 
-def _surest(
-    viewed: DataFrame, known: DataFrame, classifiers: Classifiers, examples: Mapping[str, _Examples], plan: CoTraining
-) -> DataFrame:
+def _surest(viewed: DataFrame, known: DataFrame, model: QualityModel, plan: CoTraining) -> DataFrame:
     """``doc_id`` and the labels that the views offer, out of all documents that lack them."""
-    offer = partial(_offer, classifiers=classifiers, confidence=plan.confidence)
+    offer = partial(_offer, classifiers=model.classifiers, confidence=plan.confidence)
     offers = map_to_columns(viewed, offer, "doc_id bigint, label string, view string, answer int, sureness double")
     answered = known.unpivot("doc_id", list(LABELS), "label", "answer").dropna()
     offers = stage(offers.where("doc_id IS NOT NULL").join(answered, ["doc_id", "label"], "left_anti"))
 
     def best(label: str, view: str, answer: int) -> DataFrame:
-        share = sigmoid(examples[label].prior if answer else -examples[label].prior)
+        share = sigmoid(model.priors[label] if answer else -model.priors[label])
         own = offers.where((F.col("label") == label) & (F.col("view") == view) & (F.col("answer") == answer))
         return own.orderBy(F.desc("sureness"), "doc_id").limit(int(plan.offers * share))
 
-    chosen = union_all(best(label, view, answer) for label, view in classifiers for answer in (0, 1))
+    chosen = union_all(best(label, view, answer) for label, view in model.classifiers for answer in (0, 1))
     answers = (F.max(F.when(F.col("label") == label, F.col("answer"))).alias(label) for label in LABELS)
     return chosen.groupBy("doc_id").agg(*answers)
 
 
 def _log_odds(batches, classifiers: Classifiers) -> Iterator[tuple[pa.Array, dict[tuple[str, str], np.ndarray]]]:
     for block in in_blocks(batches, "content", _BYTES_AT_ONCE):
-        yield block["doc_id"], {(label, view): model.log_odds(block[view]) for (label, view), model in classifiers.items()}
+        log_odds = {(label, view): model.log_odds(block[view]) for (label, view), model in classifiers.items()}
+        yield block["doc_id"], log_odds
 
 
 def _offer(batches, classifiers: Classifiers, confidence: float) -> Iterator[list]:

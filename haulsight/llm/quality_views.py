@@ -2,7 +2,7 @@
 
 Each view is a set of yes-or-no features, numbered below ``FEATURE_SPACE`` and stored as packed 32-bit numbers.
 
-* ``content`` reads the text: which words it has, how often it repeats them, and what characters it is made of.
+* ``content`` reads the text: its words and their stems, how often it repeats them, and its kinds of characters.
 * ``metadata`` is what a crawl records of a page without reading it: its source and language, its size in
   characters, bytes and lines, and how far it compresses.
 """
@@ -13,12 +13,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.llm.arrays import as_binary, in_blocks, joined_bytes, map_to_columns, run_bounds
-from haulsight.llm.words import NOT_ALPHANUMERIC, split_words
+from haulsight.llm.arrays import as_binary, in_blocks, joined_bytes, map_to_columns, run_bounds, sorted_distinct
+from haulsight.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
 VIEWS = ("content", "metadata")
 FEATURE_SPACE = 2**22
@@ -27,6 +28,8 @@ FEATURE_SPACE = 2**22
 _SHARE_STEPS = np.array([0.005, 0.01, 0.02, 0.04, 0.06, 0.09, 0.13, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99])
 _SIZE_STEPS = 2.0 ** np.arange(1, 17)
 _FIRST_HASHED = 1024
+# The start of a word stands for its inflected forms, which few labels would never all show.
+_STEM_BYTES = 5
 _CHARACTER_CLASSES = (
     string.ascii_uppercase,
     string.digits,
@@ -45,11 +48,11 @@ def views(documents: DataFrame) -> DataFrame:
     A null text counts as empty. Null is a source or language like any other.
     """
 
-    def category(name: str):
+    def category(name: str) -> Column:
         hashed = F.xxhash64(F.lit(name), F.col(name).cast("string"))
         return (F.pmod(hashed, F.lit(FEATURE_SPACE - _FIRST_HASHED)) + _FIRST_HASHED).alias(name)
 
-    rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), category("source"), category("lang"))
+    rows = documents.select(F.expr("bigint(doc_id)"), F.expr("string(text)"), category("source"), category("lang"))
     return map_to_columns(rows, _extract, "doc_id bigint, content binary, metadata binary")
 
 
@@ -72,17 +75,24 @@ def _extract(batches) -> Iterator[list]:
 def _content(texts: pa.Array, histograms: np.ndarray) -> pa.Array:
     words = split_words(texts, NOT_ALPHANUMERIC)
     n_bytes, n_words = np.maximum(histograms.sum(axis=1), 1), np.diff(words.offsets)
-    features = (words.hashes() % np.uint64(FEATURE_SPACE - _FIRST_HASHED)).view(np.int64) + _FIRST_HASHED
-    entries = np.sort(np.repeat(np.arange(len(texts)) * FEATURE_SPACE, n_words) + features)
-    bounds = run_bounds(entries)
-    entries, counts = entries[bounds[:-1]], np.diff(bounds)
-    rows = entries // FEATURE_SPACE
+    entries, counts = _hashed(words)
+    stems, _ = _hashed(words._replace(vocabulary=pc.binary_slice(words.vocabulary, 0, _STEM_BYTES)))
 
-    repeats = n_words - np.bincount(rows, minlength=len(texts))
-    equal_pairs = np.bincount(rows, counts * (counts - 1.0), len(texts))
+    rows = entries // FEATURE_SPACE
+    repeats = (n_words - np.bincount(rows, minlength=len(texts))) / np.maximum(n_words, 1)
+    equal_pairs = np.bincount(rows, counts * (counts - 1.0), len(texts)) / np.maximum(n_words * (n_words - 1.0), 1)
     shares = [histograms[:, list(members.encode())].sum(axis=1) / n_bytes for members in _CHARACTER_CLASSES]
-    shares += [n_words / n_bytes, repeats / np.maximum(n_words, 1), equal_pairs / np.maximum(n_words * (n_words - 1.0), 1)]
-    return _packed(len(texts), [share[:, None] >= _SHARE_STEPS for share in shares], entries)
+    shares += [n_words / n_bytes, repeats, equal_pairs]
+    return _packed(len(texts), [share[:, None] >= _SHARE_STEPS for share in shares], entries, stems)
+
+
+def _hashed(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct words as ``row * FEATURE_SPACE + feature``, and how often it has them."""
+    features = (words.hashes() % np.uint64(FEATURE_SPACE - _FIRST_HASHED)).view(np.int64) + _FIRST_HASHED
+    n_words = np.diff(words.offsets)
+    entries = np.sort(np.repeat(np.arange(len(n_words)) * FEATURE_SPACE, n_words) + features)
+    bounds = run_bounds(entries)
+    return entries[bounds[:-1]], np.diff(bounds)
 
 
 def _metadata(block: pa.RecordBatch, histograms: np.ndarray, compressed: np.ndarray) -> pa.Array:
@@ -98,6 +108,6 @@ def _metadata(block: pa.RecordBatch, histograms: np.ndarray, compressed: np.ndar
 def _packed(n_rows: int, steps: list[np.ndarray], *hashed: np.ndarray) -> pa.Array:
     """Join the reached steps with hashed features, which are given as ``row * FEATURE_SPACE + feature``."""
     rows, reached = np.hstack(steps).nonzero()
-    entries = np.sort(np.concatenate([rows * FEATURE_SPACE + reached, *hashed]), kind="stable")
+    entries = sorted_distinct(np.concatenate([rows * FEATURE_SPACE + reached, *hashed]))
     offsets = np.searchsorted(entries, np.arange(n_rows + 1) * FEATURE_SPACE)
     return as_binary((entries % FEATURE_SPACE).astype("<u4"), offsets)

@@ -1,22 +1,26 @@
 """A calibrated logistic regression on one view's features, fitted on a bounded sample."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from haulsight.llm.arrays import run_bounds
+from haulsight.llm.arrays import byte_lengths, portions, run_bounds
 from haulsight.llm.quality_views import FEATURE_SPACE, unpack
 
-_MAX_FEATURES = 2000
-# The L1 penalty. It leaves a few features that explain the labels, where thousands of words merely go with them.
-_PENALTY = 0.5
-_SWEEPS = 60
-_FULL_SWEEP_EVERY = 15
+# How many features each pass adds. The second looks only at what the first left unexplained, so that the words
+# of one large family of near copies can't crowd out all others.
+_FEATURES_PER_PASS = (200, 50)
+_L1_PENALTY = 0.1
+_L2_PENALTY = 0.1
+_SWEEPS = 30
 _CALIBRATION_STEPS = 30
 _CALIBRATION_PULL = 4.0
 
+View = pa.Array | pa.ChunkedArray
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * log_odds))
@@ -24,7 +28,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def prior_log_odds(labels: np.ndarray) -> float:
     """Finite even if a class is missing, and 0 without labels."""
-    return math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
+    return math.log((np.sum(labels == 1) + 0.5) / (np.sum(labels == 0) + 0.5))
 
 
 @dataclass(frozen=True)
@@ -34,70 +38,94 @@ class SparseLogistic:
     intercept: float
 
     @classmethod
-    def fit(cls, view: pa.Array, labels: np.ndarray) -> "SparseLogistic":
-        """Coordinate descent over the features that say most about ``labels``, which are 0 or 1."""
-        candidates, holders = _telling_features(view, labels)
-        weights, intercept = np.zeros(len(candidates)), prior_log_odds(labels)
+    def fit(cls, view: View, labels: np.ndarray) -> "SparseLogistic":
+        """Coordinate descent over the features that say most about ``labels``: 0, 1, or NaN for a row to pass over."""
+        features, weights, holders = np.zeros(0, np.int64), np.zeros(0), []
+        intercept, labelled = prior_log_odds(labels), np.flatnonzero(~np.isnan(labels))
         margins = np.full(len(labels), intercept)
-        for sweep in range(_SWEEPS if len(candidates) else 0):
-            for index in np.flatnonzero(weights) if sweep % _FULL_SWEEP_EVERY else range(len(candidates)):
-                rows = holders[index]
-                step = _newton_step(margins[rows], labels[rows], weights[index], _PENALTY)
-                weights[index] += step
-                margins[rows] += step
-            step = _newton_step(margins, labels, intercept, 0)
-            intercept += step
-            margins += step
-        return cls(candidates[weights != 0], weights[weights != 0], float(intercept))
-
-    def log_odds(self, view: pa.Array) -> np.ndarray:
-        features, rows = unpack(view)
-        is_used = np.zeros(FEATURE_SPACE, bool)
-        is_used[self.features] = True
-        used = np.flatnonzero(is_used[features])
-        order = np.argsort(self.features)
-        weights = self.weights[order[np.searchsorted(self.features, features[used], sorter=order)]]
-        return np.bincount(rows[used], weights, len(view)) + self.intercept
-
-    def calibrated(self, log_odds: np.ndarray, labels: np.ndarray) -> "SparseLogistic":
-        """Platt scaling: stretch and shift the model as held-out ``log_odds`` must be to fit their ``labels``.
+        for count in _FEATURES_PER_PASS if 0 in labels and 1 in labels else ():
+            added = _telling_features(view, labels - sigmoid(margins), features, count)
+            features, weights = np.append(features, added), np.append(weights, np.zeros(len(added)))
+            holders += _holders(view, added, ~np.isnan(labels))
+            for _ in range(_SWEEPS):
+                for index, rows in enumerate(holders):
+                    step = _newton_step(margins[rows], labels[rows], weights[index], _L1_PENALTY, _L2_PENALTY)
+                    weights[index] += step
+                    margins[rows] += step
+                step = _newton_step(margins[labelled], labels[labelled], intercept, 0, 0)
+                intercept += step
+                margins += step
+        return cls(features[weights != 0], weights[weights != 0], float(intercept))
+
+    def log_odds(self, view: View) -> np.ndarray:
+        places, totals = _places(self.features), np.full(len(view), self.intercept)
+        for features, rows in _entries(view):
+            used = np.flatnonzero(places[features])
+            np.add.at(totals, rows[used], self.weights[places[features[used]] - 1])
+        return totals
+
+    def calibrated(self, log_odds: np.ndarray, labels: np.ndarray, prior: float) -> "SparseLogistic":
+        """Platt scaling: stretch the model around ``prior`` and shift it, until held-out ``log_odds`` fit ``labels``.
 
         A pull towards no change keeps a handful of labels from overturning the model.
         """
-        inputs, unchanged = np.column_stack([log_odds, np.ones(len(labels))]), np.array([1.0, 0.0])
+        inputs, unchanged = np.column_stack([log_odds - prior, np.ones(len(labels))]), np.array([1.0, 0.0])
         fitted = unchanged.copy()
         for _ in range(_CALIBRATION_STEPS):
-            chances = sigmoid(inputs @ fitted)
+            chances = sigmoid(prior + inputs @ fitted)
             slope = inputs.T @ (chances - labels) + _CALIBRATION_PULL * (fitted - unchanged)
             curvature = (inputs.T * (chances * (1 - chances))) @ inputs + _CALIBRATION_PULL * np.eye(2)
             step = np.linalg.solve(curvature, slope)
             fitted -= step / max(1, 4 * np.abs(step).max())
         scale, shift = fitted
-        return replace(self, weights=scale * self.weights, intercept=float(scale * self.intercept + shift))
+        intercept = float(prior + scale * (self.intercept - prior) + shift)
+        return replace(self, weights=scale * self.weights, intercept=intercept)
 
 
-def _newton_step(margins: np.ndarray, labels: np.ndarray, weight: float, penalty: float) -> float:
+def _newton_step(margins: np.ndarray, labels: np.ndarray, weight: float, l1: float, l2: float) -> float:
     """The change of one weight that the rows with its feature ask for, shrunk towards 0 and at most 1."""
     chances = sigmoid(margins)
     curvature = float(chances @ (1 - chances)) + 0.01
     pulled = weight * curvature - float((chances - labels).sum())
-    best = math.copysign(max(abs(pulled) - penalty, 0), pulled) / curvature
+    best = math.copysign(max(abs(pulled) - l1, 0), pulled) / (curvature + l2)
     return min(1.0, max(-1.0, best - weight))
 
 
-def _telling_features(view: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The features with the highest chi-square against the labels, best first, and the rows that have each."""
-    features, rows = unpack(view)
-    if labels.all() or not labels.any():
-        return features[:0], []
-    totals = np.bincount(features, minlength=FEATURE_SPACE)
-    seen = np.flatnonzero((totals > 1) & (totals < len(labels)))
-    totals, positives = totals[seen], np.bincount(features[labels[rows] > 0], minlength=FEATURE_SPACE)[seen]
-    surprise = (positives - totals * labels.mean()) ** 2 / (totals * (len(labels) - totals))
-    chosen = seen[np.argsort(-surprise, kind="stable")[:_MAX_FEATURES]]
-
-    places = np.full(FEATURE_SPACE, -1, np.int16)
-    places[chosen] = np.arange(len(chosen))
-    kept = np.flatnonzero(places[features] >= 0)
-    kept = kept[np.argsort(places[features[kept]], kind="stable")]
-    return chosen, np.split(rows[kept].astype(np.intp), run_bounds(features[kept])[1:-1])
+def _entries(view: View) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The view's features and the row of each, a block at a time."""
+    first = 0
+    for chunk in getattr(view, "chunks", [view]):
+        for some in portions(byte_lengths(chunk), 2**20):
+            features, rows = unpack(chunk[some])
+            yield features, rows + (first + some.start)
+        first += len(chunk)
+
+
+def _places(features: np.ndarray) -> np.ndarray:
+    """For every possible feature, its place among ``features`` counted from 1, or else 0."""
+    places = np.zeros(FEATURE_SPACE, np.min_scalar_type(len(features)))
+    places[features] = np.arange(1, len(features) + 1)
+    return places
+
+
+def _telling_features(view: View, errors: np.ndarray, taken: np.ndarray, count: int) -> np.ndarray:
+    """The further features that have the highest chi-square against the rows' ``errors``, best first."""
+    labelled, errors = ~np.isnan(errors), np.nan_to_num(errors).astype(np.float32)
+    totals, sums = np.zeros((2, FEATURE_SPACE), np.float32)
+    for features, rows in _entries(view):
+        np.add.at(totals, features, labelled[rows].astype(np.float32))
+        np.add.at(sums, features, errors[rows])
+    totals[taken] = 0
+    seen = np.flatnonzero((totals > 1) & (totals < labelled.sum()))
+    surprise = sums[seen] ** 2 / (totals[seen] * (labelled.sum() - totals[seen]))
+    return seen[np.argsort(-surprise, kind="stable")[:count]]
+
+
+def _holders(view: View, chosen: np.ndarray, labelled: np.ndarray) -> list[np.ndarray]:
+    """For each chosen feature, the labelled rows that have it."""
+    places, found = _places(chosen), []
+    for features, rows in _entries(view):
+        used = np.flatnonzero(places[features] * labelled[rows])
+        found.append(places[features[used]] * np.int64(len(view)) + rows[used])
+    place_and_row = np.sort(np.concatenate(found))
+    return np.split(place_and_row % len(view), run_bounds(place_and_row // len(view)))[1:-1]
