@@ -17,7 +17,7 @@ from haulsight.operators.sequence import with_previous
 from haulsight.plans.daily import DailyJob, loaded, loaded_on
 from haulsight.plans.speeding import SPEEDING_SCHEMA, speeding_alerts
 from haulsight.plans.steps import LOG_ORDER, stamped, with_speeds
-from haulsight.session import materialize, materialize_if_large, run_concurrently
+from haulsight.session import looks_small, materialize, materialize_if_large, run_concurrently
 from haulsight.sources.tables import AppendTable, MergeTable, PeriodTable
 from haulsight.sources.views import define_view, qualified
 from haulsight.thresholds import SPEED_LIMIT
@@ -170,7 +170,7 @@ class LateRowUpsert(DailyJob):
         near = materialize_if_large(touched(stored, "id", "period"))
         ends = near.select("id", F.inline(F.array_distinct(F.array("first", "last"))))
         hours = touched(stored.where("load_day IS NOT NULL"), "id", "period", "span")
-        reopened = materialize(hours.select("id", "span", "load_day"))
+        reopened = materialize_if_large(hours.select("id", "span", "load_day"))
         days = reopened.agg(F.collect_set("load_day")).first()[0]
         if not days:
             return ends
@@ -181,9 +181,11 @@ class LateRowUpsert(DailyJob):
         steps = with_previous(rows, "id", LOG_ORDER, ("timestamp", "lon", "lat", "is_new"), derive=with_coordinates)
         is_alert = F.coalesce(F.col("speed") > self.threshold, F.lit(False))
         may_change = F.when(F.col("is_new"), is_alert).otherwise(F.col("previous_is_new"))
-        affected = materialize(with_speeds(steps).where(may_change))
-        overtaken = broadcast_if_small(affected.where("NOT is_new").select("log_id"))
-        standing = self._alerts.read(only=lambda alerts: alerts.join(overtaken, "log_id", "semi"))
+        affected, standing = with_speeds(steps).where(may_change), self._alerts.read()
+        if not looks_small(standing):
+            affected = materialize(affected)
+            overtaken = broadcast_if_small(affected.where("NOT is_new").select("log_id"))
+            standing = self._alerts.read(only=lambda alerts: alerts.join(overtaken, "log_id", "semi"))
         standing = standing.where("action != 'delete'").select("log_id", F.lit(True).alias("stands"))
         judged = affected.join(standing, "log_id", "left")
         changes = judged.withColumns({"action": self._action(is_alert), "speed": F.when(is_alert, F.col("speed"))})
