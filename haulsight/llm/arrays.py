@@ -10,11 +10,14 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 BLOCK_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_BATCH = 1024
 
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
@@ -90,8 +93,18 @@ def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_PER_BATCH).columns))
 
 
+def _limit_batch_bytes(spark: SparkSession) -> None:
+    """Spark's default lets a batch of texts reach 64 MB, which each task then holds three times outside its heap.
+
+    The setting is read when a plan runs, so it has to stay lowered in the session. A value that the user chose stands.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_to_columns(rows: DataFrame, produce, schema: str) -> DataFrame:
     """``mapInArrow`` for a ``produce(batches)`` that yields lists of columns, which are given the schema's types."""
+    _limit_batch_bytes(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def as_batches(batches):

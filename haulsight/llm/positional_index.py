@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.llm.arrays import (
+    BATCH_BYTES,
     as_binary,
     in_blocks,
     joined_bytes,
@@ -34,7 +35,8 @@ from haulsight.llm.tables import identified_texts
 from haulsight.llm.words import NOT_ALPHANUMERIC, split_words
 from haulsight.operators.rows import union_all
 
-SEGMENT_BYTES = 4 * 2**20
+# A batch ends with the row that fills it, and should make one segment all the same.
+SEGMENT_BYTES = 2 * BATCH_BYTES
 QUERY_BLOCK_BYTES = 4 * 2**20
 
 _SEGMENT_SCHEMA = """

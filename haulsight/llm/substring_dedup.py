@@ -124,7 +124,9 @@ def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFra
     """
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     marked = rows.join(_by_document(repeated_spans(documents, length)), "doc_id", "left")
-    kept = F.arrow_udf(_kept_characters, "binary")(F.col("row.text").cast("binary"), "spans").cast("string")
+    # Marked so that a filter on the new text isn't pushed down, which would cut it again in a second Python worker.
+    cut = F.arrow_udf(_kept_characters, "binary").asNondeterministic()
+    kept = cut(F.col("row.text").cast("binary"), "spans").cast("string")
     return marked.select(F.col("row").withField("text", kept).alias("row")).select("row.*")
 
 

@@ -83,3 +83,8 @@ def test_cut_texts_keep_whole_characters_and_all_columns(spark):
 
 def test_empty_table(spark):
     assert without_repeats(documents(spark, [])).count() == 0
+
+
+def test_a_filter_on_the_cut_text_does_not_cut_it_twice(spark, capsys):
+    without_repeats(documents(spark, ["text"])).where("text != ''").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
