@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulsight.session import looks_small, task_slots
 from haulsight.sources.folders import Folder, staging_name
 from haulsight.sources.views import define_view, quoted, update_view
 
@@ -348,7 +349,10 @@ class PeriodTable(_Table):
         return {slot: _stored_steps(self.folder, f"slot={slot}") for slot in slots}
 
     def _write_slots(self, rows: DataFrame, parts: dict[int, str]) -> None:
-        slotted = rows.withColumn("slot", F.pmod("period", F.lit(self._SLOTS))).hint("rebalance", "slot")
+        slotted = rows.withColumn("slot", F.pmod("period", F.lit(self._SLOTS)))
+        # Rebalancing splits a large slot, but would leave all the files of a small step to one task.
+        tasks = min(len(parts), task_slots(self.spark))
+        slotted = slotted.repartition(tasks, "slot") if looks_small(rows) else slotted.hint("rebalance", "slot")
         staging = staging_name()
         try:
             slotted.write.partitionBy("slot").parquet(self.folder.path_of(staging))
