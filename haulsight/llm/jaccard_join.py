@@ -139,6 +139,19 @@ class JaccardJoin:
         schema = "doc_id bigint, other_id bigint, overlap bigint, jaccard double"
         return map_to_tuples(_in_tile_order(_block_pairs(members)), search, schema).distinct()
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``doc_id`` and ``n_links``, how many other documents it is linked with, copies included.
+
+        Copies are counted, not paired. Links between different texts cost what they do in :meth:`links`.
+        """
+        members = stage(self.membership())
+        classes = stage(members.groupBy("representative").agg(F.count("*").alias("copies")))
+        both_ways = F.expr("stack(2, doc_id, other_id, other_id, doc_id) AS (representative, partner)")
+        partners = stage(self.links()).select(both_ways).join(classes.toDF("partner", "copies"), "partner")
+        linked = partners.drop("partner").unionByName(classes.withColumn("copies", F.col("copies") - 1))
+        totals = stage(linked.groupBy("representative").agg(F.sum("copies").alias("n_links")))
+        return members.join(totals, "representative").select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to."""
         roots = self._roots(self._blocks_with_pivots())

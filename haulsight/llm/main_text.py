@@ -4,8 +4,10 @@ The style tree knows what a site repeats. It can't know that adverts and reader
 page, aren't content, and it knows nothing of a host with one page. There the page's own markup decides.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from haulsight.llm.page_layout import ARTICLE, FURNITURE, HEADER, MAIN, STORY, SUSPECT, TITLE, Block, Box, Layout
 
@@ -15,6 +17,17 @@ _MIN_ARTICLE_SHARE = 1 / 3
 _MIN_ARTICLE_LENGTH = 300
 # Without a headline it takes this share.
 _DOMINANT_SHARE = 0.6
+# Bylines, dates and mottoes are shorter than this.
+_MIN_PROSE_LENGTH = 80
+_MAX_ADVERT_LENGTH = 300
+
+# What English, German, French and Spanish sites write above adverts, and above comments and further reading.
+_ADVERT_CAPTION = re.compile("advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad", re.IGNORECASE)
+_APPENDAGE_CAPTION = re.compile(
+    r"(?:\d+ |readers?'? |user )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|you (?:may|might) also like",
+    re.IGNORECASE,
+)
 
 
 def main_text(layout: Layout, importance: Sequence[float], threshold: float) -> str:
@@ -24,7 +37,8 @@ def main_text(layout: Layout, importance: Sequence[float], threshold: float) ->
     relative so that a site whose pages are all copies of one keeps its text.
     """
     boxes = layout.boxes
-    blocks = _without_link_lists(_without_furniture(layout))
+    blocks = _without_captioned_adverts(boxes, _without_furniture(layout))
+    blocks = _without_replies(boxes, _without_link_lists(_without_appendages(boxes, blocks)))
     blocks = _marked(MAIN, boxes, blocks) or blocks
     marked = _marked(ARTICLE, boxes, blocks)
     blocks = marked or blocks
@@ -57,15 +71,49 @@ def _lengths_below(boxes: list[Box], blocks: list[Block]) -> list[int]:
     return lengths
 
 
+def _extents(boxes: list[Box], blocks: list[Block]) -> list[range]:
+    """The places of the blocks in and below each box."""
+    starts, stops = [len(blocks)] * len(boxes), [0] * len(boxes)
+    for place, block in enumerate(blocks):
+        starts[block.box], stops[block.box] = min(starts[block.box], place), place + 1
+    for index in range(len(boxes) - 1, 0, -1):
+        parent = boxes[index].parent
+        starts[parent], stops[parent] = min(starts[parent], starts[index]), max(stops[parent], stops[index])
+    return list(map(range, starts, stops))
+
+
+def _surroundings(boxes: list[Box], extents: list[range], block: Block) -> range:
+    """The extent of the smallest box that holds the block and something else."""
+    box = block.box
+    while box and len(extents[box]) == 1:
+        box = boxes[box].parent
+    return extents[box]
+
+
+def _after_opening(blocks: list[Block]) -> int:
+    """The first place that has the headline, if there is one, and then some prose before it."""
+    headline = next((place for place, block in enumerate(blocks) if block.heading == "h1"), 0)
+    lengths = accumulate(0 if block.heading else len(block.text) - block.link_length for block in blocks[headline:])
+    return next((place for place, seen in enumerate(lengths, headline + 1) if seen >= _MIN_PROSE_LENGTH), len(blocks))
+
+
+def _other_than(places: set[int], blocks: list[Block]) -> list[Block]:
+    return [block for place, block in enumerate(blocks) if place not in places]
+
+
 def _headline(blocks: list[Block]) -> Block | None:
     return next((block for block in blocks if block.heading == "h1"), None)
 
 
+def _is_prose(block: Block) -> bool:
+    return len(block.text) >= _MIN_PROSE_LENGTH and block.text.endswith((".", "!", "?"))
+
+
 def _without_furniture(layout: Layout) -> list[Block]:
     """Drop what the markup itself calls a menu, an advert, a comment and so on.
 
     Names can mislead, as on a wrapper called ``sidebar-layout``, so those of the boxes around the main content
-    or the headline aren't believed. Of an article's own header, the headings stay.
+    or the headline aren't believed. Of an article's own header, the headings and the lead stay.
     """
     boxes = layout.boxes
     in_content = _handed_down(boxes, [box.kind in (ARTICLE, MAIN) for box in boxes])
@@ -74,7 +122,7 @@ def _without_furniture(layout: Layout) -> list[Block]:
     furniture = [box.kind == FURNITURE or (box.kind == HEADER and not inner) for box, inner in zip(boxes, in_story)]
     in_furniture = _handed_down(boxes, furniture)
     blocks = [block for block in layout.blocks if not in_furniture[block.box]]
-    blocks = [block for block in blocks if block.heading or not in_header[block.box]]
+    blocks = [block for block in blocks if block.heading or not in_header[block.box] or _is_prose(block)]
 
     def unsuspected(trusted: Sequence[int]) -> list[Block]:
         marks = [box.kind == SUSPECT for box in boxes]
@@ -90,6 +138,76 @@ def _without_furniture(layout: Layout) -> list[Block]:
     return kept
 
 
+def _without_captioned_adverts(boxes: list[Box], blocks: list[Block]) -> list[Block]:
+    """Drop each small box that opens with a caption like "Advertisement". Elsewhere, just the caption goes."""
+    captions = [place for place, block in enumerate(blocks) if _ADVERT_CAPTION.fullmatch(block.text)]
+    if not captions:
+        return blocks
+    extents, offsets = _extents(boxes, blocks), [0, *accumulate(len(block.text) for block in blocks)]
+    dropped: set[int] = set()
+    for place in captions:
+        around = _surroundings(boxes, extents, blocks[place])
+        is_small = offsets[around.stop] - offsets[around.start] < min(_MAX_ADVERT_LENGTH, offsets[-1] / 2)
+        if around.start == place and is_small and not _headline(blocks[place : around.stop]):
+            dropped.update(around)
+        elif not blocks[place].heading:
+            dropped.add(place)
+    return _other_than(dropped, blocks)
+
+
+def _without_appendages(boxes: list[Box], blocks: list[Block]) -> list[Block]:
+    """Drop what stands under a heading like "3 comments", unless an ordinary chapter of the same make follows it."""
+    captions = {
+        place for place, block in enumerate(blocks) if block.heading and _APPENDAGE_CAPTION.fullmatch(block.text)
+    }
+    if not captions:
+        return blocks
+
+    def make(block: Block) -> tuple:
+        return block.heading, boxes[block.box].label, boxes[block.box].parent
+
+    extents, opened = _extents(boxes, blocks), _after_opening(blocks)
+    dropped: set[int] = set()
+    for place in captions:
+        caption = blocks[place]
+        stop = _surroundings(boxes, extents, caption).stop
+        end = next((at for at in range(place + 1, stop) if (blocks[at].heading or "h7") <= caption.heading), stop)
+        is_chapter = end < len(blocks) and end not in captions and make(blocks[end]) == make(caption)
+        if place >= opened and not is_chapter:
+            dropped.update(range(place, end))
+    return _other_than(dropped, blocks)
+
+
+def _without_replies(boxes: list[Box], blocks: list[Block]) -> list[Block]:
+    """Drop the untitled ``article`` elements after an article's opening, which is how HTML marks up comments.
+
+    A single one that stands in no other may be the article's body. A box left with only its heading goes too.
+    """
+    articles = [index for index, box in enumerate(boxes) if box.kind == ARTICLE]
+    if len(articles) < 2:
+        return blocks
+    extents, opened = _extents(boxes, blocks), _after_opening(blocks)
+    titles = _lengths_below(boxes, [block for block in blocks if block.heading in ("h1", "h2")])
+    untitled = [index for index in articles if extents[index] and extents[index].start >= opened and not titles[index]]
+    # For each box, where the nearest article around it starts.
+    outer_starts = [len(blocks)]
+    for box in boxes[1:]:
+        outer_starts.append(extents[box.parent].start if boxes[box.parent].kind == ARTICLE else outer_starts[box.parent])
+    prose_before = [0, *accumulate(0 if block.heading else len(block.text) for block in blocks)]
+
+    def follows_outer_prose(index: int) -> bool:
+        return prose_before[extents[index].start] - prose_before[outer_starts[index]] >= _MIN_PROSE_LENGTH
+
+    story = _surroundings(boxes, extents, headline) if (headline := _headline(blocks)) else extents[0]
+    thread = {index for index in untitled if opened <= story.stop <= extents[index].start}
+    replies = {index for index in untitled if follows_outer_prose(index)} | (thread if len(thread) > 1 else set())
+    in_reply = _handed_down(boxes, [index in replies for index in range(len(boxes))])
+    lost = _lengths_below(boxes, [block for block in blocks if in_reply[block.box]])
+    left = _lengths_below(boxes, [block for block in blocks if not (in_reply[block.box] or block.heading)])
+    emptied = _handed_down(boxes, [bool(gone and not kept) for gone, kept in zip(lost, left)])
+    return [block for block in blocks if not emptied[block.box]]
+
+
 def _without_link_lists(blocks: list[Block]) -> list[Block]:
     """Drop boxes that are mostly links. A headline may well link to its own page."""
     surplus: Counter[int] = Counter()

@@ -67,6 +67,7 @@ def test_links_and_components_equal_brute_force(spark, width, threshold, tile):
     assert tuples(join.components()) == [(n, len(sets[n]), components[n]) for n in range(len(texts))]
     between_representatives = [link for link in links if all(texts.index(texts[n]) == n for n in link[:2])]
     assert tuples(join.links(), "doc_id", "other_id", "overlap") == between_representatives
+    assert tuples(join.link_counts()) == [(n, sum(n in link[:2] for link in links)) for n in range(len(texts))]
 
 
 def test_the_threshold_itself_links_and_very_long_texts_are_read_whole(spark):
@@ -77,6 +78,13 @@ def test_the_threshold_itself_links_and_very_long_texts_are_read_whole(spark):
     assert tuples(found) == [(0, 10, 0), (1, 9, 0), (2, 8, 2), (3, 200_000, 3), (4, 179_999, 4)]
 
 
+def test_link_counts_take_in_copies_but_not_repeated_rows_or_empty_texts(spark):
+    rows = [(1, "a b"), (1, "a b"), (2, "a b"), (3, "A  b"), (4, None), (5, None), (6, ""), (7, "c"), (None, "c")]
+    counts = JaccardJoin(with_clashing_columns(table(spark, "documents", rows), "copies", "partner")).link_counts()
+    assert tuples(counts) == [(1, 2), (2, 2), (3, 2), (4, 0), (5, 0), (6, 0), (7, 0)]
+    assert JaccardJoin(documents(spark, [])).link_counts().count() == 0
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     nodes = random.Random(2).sample(range(1, 301), 300)
     links = [*zip(nodes, nodes[1:]), *((999, leaf) for leaf in range(500, 600)), (7, 7)]

@@ -46,6 +46,45 @@ def test_markup_is_read_as_a_browser_would(html, expected):
     assert by_markup_alone(html) == expected
 
 
+PROSE = f"{BODY} {BODY}"
+REPLIES = f"<article>{'First! ' * 60}</article><article>{'Me too. ' * 50}</article>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article><h1>T</h1><p>{PROSE}<section><h2>Your views</h2>{REPLIES}</section></article>",
+        f"<article><h1>T</h1><p>{PROSE}<article>The only reply</article></article>",
+        f"<div><h1>T</h1><p>{PROSE}</div><section><h2>Your views</h2>{REPLIES}</section>",
+        f"<article><h1>T</h1><p>{PROSE}<div><h3 class=x>Leave a reply</h3><div>Be kind</div></div></article>",
+        f"<article><h1>T</h1><p>{PROSE}<h2>2 Kommentare</h2><h4>Kim</h4><p>Gut<h2>Related posts</h2><p>More</article>",
+        f"<article><h1>T</h1><div><small>Advertisement</small><p>Buy now</div><p>{PROSE}</article>",
+        f"<article><div>Advertisement</div><h1>T</h1><p>{PROSE}</article>",
+        f"<article><header><h1>T</h1><p>by me<p>{PROSE}</header></article>",
+        f"<article><h1>T</h1><article><p>{PROSE}</article></article>",
+    ],
+    ids=range(9),
+)
+def test_comments_and_adverts_go_even_without_telling_names(html):
+    assert by_markup_alone(html) == f"T\n{PROSE}"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article><h1>T</h1><p>{PROSE}<h2>Comments</h2><p>They start with #<h2>Loops</h2><p>They repeat</article>",
+        f"<article><h1>T</h1>{PROSE}<section><h2>Comments</h2>a</section><section><h2>Loops</h2>b</section></article>",
+        f"<article><h1>Comments</h1><p>{PROSE}</article>",
+        f"<article><h1>Advertisement</h1><p>{PROSE}</article>",
+        f"<article><h1>T</h1><p>{PROSE}<table><tr><th>Comments<th>Score<tr><td>good<td>3</table></article>",
+        f"<article><h1>T</h1>{PROSE}<article><h2>Noon</h2>a</article><article><h2>Night</h2>b</article></article>",
+    ],
+    ids=range(6),
+)
+def test_an_article_keeps_the_parts_that_only_resemble_them(html):
+    assert by_markup_alone(html).split("\n") == [block.text for block in read_layout(html).blocks]
+
+
 def unmarked_page(number, article):
     """Nothing in the markup tells the template from the article."""
     paragraphs = "".join(f"<p>{line}</p>" for line in article)
