@@ -22,7 +22,7 @@ _MIN_PROSE_LENGTH = 80
 _MAX_ADVERT_LENGTH = 300
 
 # What English, German, French and Spanish sites write above adverts, and above comments and further reading.
-_ADVERT_CAPTION = re.compile("advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad", re.IGNORECASE)
+_ADVERT_CAPTION = re.compile("(?i)advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad")
 _APPENDAGE_CAPTION = re.compile(
     r"(?:\d+ |readers?'? |user )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
     r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|you (?:may|might) also like",
@@ -181,7 +181,8 @@ def _without_appendages(boxes: list[Box], blocks: list[Block]) -> list[Block]:
 def _without_replies(boxes: list[Box], blocks: list[Block]) -> list[Block]:
     """Drop the untitled ``article`` elements after an article's opening, which is how HTML marks up comments.
 
-    A single one that stands in no other may be the article's body. A box left with only its heading goes too.
+    A single one may be the article's body, unless it follows that body in an enclosing ``article``. A box left
+    with only its heading goes too.
     """
     articles = [index for index, box in enumerate(boxes) if box.kind == ARTICLE]
     if len(articles) < 2:
@@ -192,8 +193,10 @@ def _without_replies(boxes: list[Box], blocks: list[Block]) -> list[Block]:
     # For each box, where the nearest article around it starts.
     outer_starts = [len(blocks)]
     for box in boxes[1:]:
-        outer_starts.append(extents[box.parent].start if boxes[box.parent].kind == ARTICLE else outer_starts[box.parent])
-    prose_before = [0, *accumulate(0 if block.heading else len(block.text) for block in blocks)]
+        in_article = boxes[box.parent].kind == ARTICLE
+        outer_starts.append(extents[box.parent].start if in_article else outer_starts[box.parent])
+    in_header = _handed_down(boxes, [box.kind in (HEADER, TITLE) for box in boxes])
+    prose_before = [0, *accumulate(0 if block.heading or in_header[block.box] else len(block.text) for block in blocks)]
 
     def follows_outer_prose(index: int) -> bool:
         return prose_before[extents[index].start] - prose_before[outer_starts[index]] >= _MIN_PROSE_LENGTH

@@ -78,8 +78,9 @@ def test_comments_and_adverts_go_even_without_telling_names(html):
         f"<article><h1>Advertisement</h1><p>{PROSE}</article>",
         f"<article><h1>T</h1><p>{PROSE}<table><tr><th>Comments<th>Score<tr><td>good<td>3</table></article>",
         f"<article><h1>T</h1>{PROSE}<article><h2>Noon</h2>a</article><article><h2>Night</h2>b</article></article>",
+        f"<article><header><h1>T</h1><p>{PROSE}</header><article><p>{BODY}</article></article>",
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_an_article_keeps_the_parts_that_only_resemble_them(html):
     assert by_markup_alone(html).split("\n") == [block.text for block in read_layout(html).blocks]
