@@ -5,6 +5,9 @@ the multivariate hypergeometric distribution. So the root of a binary tree over
 hands them to its left child and the rest to its right, and so on down. Every source keeps its exact quota, and
 shards differ by at most one block.
 
+A row holds one node's shares of a bounded *group* of sources. Adding up kinds keeps the distribution, so a node
+with several groups first draws among the groups, in the same way, and then within each.
+
 Everything is a Spark SQL expression, and the random numbers are hashes, so that a task which is run again
 draws the same.
 """
@@ -12,10 +15,12 @@ draws the same.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.llm.staging import stage
+from haulsight.llm.staging import stage, stage_as_table
 from haulsight.operators.rows import with_computed_once
 from haulsight.session import task_slots
 
+GROUP_SOURCES = 256
+
 _LEVELS_PER_PASS = 6
 _TAIL_DEVIATIONS = 9
 _SWAPS = 32
@@ -85,31 +90,56 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAPS)), index, maybe_swap)
 
 
-def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """Divide ``quotas``, with a ``source_number`` and its ``n_blocks``, among ``n_shards``.
+def split_quotas(quotas: DataFrame, n_shards: int, seed: int, group_sources: int = GROUP_SOURCES) -> DataFrame:
+    """Divide ``quotas``, with a ``source_number`` from 0 upwards and its ``n_blocks``, among ``n_shards``.
 
     Returns ``shard``, ``source_number``, ``first_draw`` and ``n_draws``. A source's rows divide the draws
-    ``0 .. n_blocks - 1`` among them. A node holds its sources in one array, which suits some thousands of them.
+    ``0 .. n_blocks - 1`` among them. No row on the way holds more than ``group_sources`` sources; like ``seed``,
+    that number changes the draws but not their distribution.
     """
-    share = F.struct("source_number", F.lit(0).cast("bigint").alias("first_draw"), F.col("n_blocks").alias("n_draws"))
-    nodes = quotas.where("n_blocks > 0").agg(
-        F.lit(0).alias("shard"), F.lit(n_shards).alias("n_shards"), F.sort_array(F.collect_list(share)).alias("shares")
-    )
+    if group_sources < 2:
+        raise ValueError("a group must be able to hold two sources")
+    shares = quotas.where("n_blocks > 0").selectExpr("source_number", "0L AS first_draw", "n_blocks AS n_draws")
+    last_number, tiers = shares.agg(F.max("source_number")).first()[0] or 0, 1
+    while group_sources**tiers <= last_number:
+        tiers += 1
+
+    nodes = _grouped(shares.withColumns({"shard": F.lit(0), "n_shards": F.lit(n_shards)}), group_sources)
     for level in range((n_shards - 1).bit_length()):
-        if level and level % _LEVELS_PER_PASS == 0:
+        if tiers > 1:
+            nodes = stage_as_table(nodes, "splitting-tree")
+        elif level and level % _LEVELS_PER_PASS == 0:
             nodes = stage(nodes).repartition(task_slots(nodes.sparkSession), "shard")
-        nodes = _children(nodes, seed)
+        nodes = _children(_with_draws(nodes, seed, tiers, group_sources))
     return nodes.select("shard", F.inline("shares"))
 
 
-def _children(nodes: DataFrame, seed: int) -> DataFrame:
-    """Split each node, which covers ``n_shards`` from ``shard`` on. A single shard has only a right child, itself."""
-    sizes = F.col("shares.n_draws")
+def _grouped(shares: DataFrame, group_sources: int) -> DataFrame:
+    group = F.expr(f"source_number div {group_sources}").alias("group")
+    listed = F.sort_array(F.collect_list(F.struct("source_number", "first_draw", "n_draws")))
+    return shares.groupBy("shard", "n_shards", group).agg(listed.alias("shares"))
+
+
+def _with_draws(nodes: DataFrame, seed: int, tiers: int, group_sources: int) -> DataFrame:
+    """Add ``to_left``, how much of each share goes to the left child. With one tier, a node has a single group."""
+    sizes, place = F.col("shares.n_draws"), ["shard", "n_shards", "group"]
     nodes = with_computed_once(nodes, "total", F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b))
+    if tiers == 1:
+        nodes = nodes.withColumn("left_total", F.expr("CAST(total AS decimal(20)) * (n_shards div 2) div n_shards"))
+    else:
+        groups = nodes.selectExpr("shard", "n_shards", "group AS source_number", "0L AS first_draw", "total AS n_draws")
+        drawn = _with_draws(_grouped(groups, group_sources), seed, tiers - 1, group_sources)
+        left_totals = F.inline(F.arrays_zip("shares.source_number", "to_left")).alias("group", "left_total")
+        nodes = nodes.repartition(task_slots(nodes.sparkSession), *place)
+        nodes = nodes.join(drawn.select("shard", "n_shards", left_totals), place)
+    key = F.xxhash64(F.lit(seed), F.lit(tiers), *place)
+    to_left = multivariate_hypergeometric(sizes, F.col("total"), F.col("left_total"), key)
+    return with_computed_once(nodes, "to_left", to_left)
+
+
+def _children(nodes: DataFrame) -> DataFrame:
+    """Split each node, which covers ``n_shards`` from ``shard`` on. A single shard has only a right child, itself."""
     left_shards = F.expr("int(n_shards div 2)")
-    left_total = F.expr("CAST(total AS decimal(20)) * (n_shards div 2) div n_shards")
-    key = F.xxhash64(F.lit(seed), "shard", "n_shards")
-    nodes = with_computed_once(nodes, "to_left", multivariate_hypergeometric(sizes, F.col("total"), left_total, key))
 
     def first_part(share: Column, count: Column) -> Column:
         return share.withField("n_draws", count)
@@ -123,4 +153,4 @@ def _children(nodes: DataFrame, seed: int) -> DataFrame:
 
     left = child(F.col("shard"), left_shards, first_part)
     right = child(F.col("shard") + left_shards, F.col("n_shards") - left_shards, remainder)
-    return nodes.select(F.inline(F.array(left, right))).where("n_shards > 0")
+    return nodes.select("group", F.inline(F.array(left, right))).where("size(shares) > 0")

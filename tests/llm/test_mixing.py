@@ -46,6 +46,22 @@ def test_the_tree_gives_out_every_draw_once_and_fills_shards_evenly(spark, n_sha
     assert sorted(filled) == list(range(n_shards)) and max(filled.values()) - min(filled.values()) <= 1
 
 
+def test_sources_in_many_groups_are_divided_as_by_one_shuffle(spark):
+    n_sources, quota, n_shards = 400, 90, 3
+    quotas = frame(spark, "source_number int, n_blocks bigint", [(number, quota) for number in range(n_sources)])
+    leaves = split_quotas(quotas, n_shards, seed=1, group_sources=8)
+    given, filled, squares = Counter(), Counter(), 0
+    for source, first_draw, n_draws, shard in tuples(leaves, "source_number", "first_draw", "n_draws", "shard"):
+        assert first_draw == given[source]
+        given[source] += n_draws
+        filled[shard] += n_draws
+        squares += (n_draws - quota / n_shards) ** 2
+    assert given == dict.fromkeys(range(n_sources), quota)
+    assert filled == dict.fromkeys(range(n_shards), n_sources * quota // n_shards)
+    chi_square, degrees_of_freedom = squares / (quota / n_shards), (n_sources - 1) * (n_shards - 1)
+    assert abs(chi_square - degrees_of_freedom) < 4 * math.sqrt(2 * degrees_of_freedom)
+
+
 def test_targets_stop_at_the_limit_and_the_excess_is_shared_again(spark):
     # Of 1000 words, B and the null source fill up at once, and then a does with what they leave.
     rows = sized_documents(spark, {"B": [10], "a": [50, 50], "é": [10] * 87, None: [20, 0]})
