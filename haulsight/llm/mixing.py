@@ -166,10 +166,13 @@ def _with_targets(sources: DataFrame, weights: Weights, share: float, max_repeat
     """
     weight = F.greatest(weights(F.col("source")).cast("double"), F.lit(0.0))
     weighed = sources.withColumn("weight", weight).withColumn("limit", F.col("source_size") * max_repeats)
-    filling = Window.orderBy(F.try_divide("limit", "weight").asc_nulls_last(), "source")
+    full_at = F.try_divide("limit", "weight")
+    filling = Window.orderBy(full_at.asc_nulls_last(), "source")
+    # Spark would add up a frame from the current row to the last anew for every row.
+    backwards = Window.orderBy(full_at.desc_nulls_first(), F.desc("source"))
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     filled = F.sum("limit").over(filling.rowsBetween(Window.unboundedPreceding, 0)) - F.col("limit")
-    open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
+    open_weight = F.sum("weight").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     level = F.try_divide(F.sum("source_size").over(everything) * share - filled, open_weight)
     target = F.least("limit", F.coalesce(F.max("level").over(everything), F.lit(0.0)) * F.col("weight"))
     return weighed.withColumn("level", level).select("source", "source_size", "weight", target.alias("target"))
