@@ -6,7 +6,7 @@ of a source equally often give or take one, and the source misses its target by
 
 The taken stream is cut into blocks. A splitting tree (:mod:`haulsight.llm.splitting_tree`) gives each shard an
 exact number of each source's blocks, a permutation says which ones, and each shard is shuffled on its own.
-No step sorts or windows a whole source, and all of it is Spark SQL.
+No task sorts or windows a whole source, or all sources, and all of it is Spark SQL.
 """
 
 import math
@@ -26,16 +26,18 @@ SHARD_WORDS = 2**21
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _BUCKETS_PER_TASK = 8
+# Unlike doubles, decimals add up to the same in any order.
+_EXACT_WEIGHT = "decimal(38, 18)"
 
-# Given the ``source`` column of a table with one row per source, the weight of each.
-Weights = Callable[[Column], Column]
+# The weight of a source, given its name and its place from 0 in order of code points with null last.
+Weights = Callable[[Column, Column], Column]
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """Weights by the source's name. ``None`` names the documents without a source."""
     entries = [F.lit(part) for name, weight in weights.items() if name is not None for part in (name, float(weight))]
 
-    def weigh(source: Column) -> Column:
+    def weigh(source: Column, place: Column) -> Column:
         listed = F.try_element_at(F.create_map(*entries).cast("map<string, double>"), source)
         return F.when(source.isNull(), weights.get(None, default)).otherwise(F.coalesce(listed, F.lit(default)))
 
@@ -45,8 +47,7 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 def repeating_weights(pattern: Sequence[float]) -> Weights:
     """The weights of ``pattern``, over and over, for the sources in order of code points with null last."""
 
-    def weigh(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
+    def weigh(source: Column, place: Column) -> Column:
         return F.lit([float(weight) for weight in pattern])[place % len(pattern)]
 
     return weigh
@@ -80,17 +81,11 @@ class Mixture:
         sized = documents.where("doc_id IS NOT NULL").select("doc_id", F.col("source").cast("string"), size)
         self._sized = stage(sized.distinct())
 
-        sources = self._sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-        self.sources = stage(
-            _with_targets(sources, weights, share, max_repeats).withColumns(
-                {
-                    "source_number": F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())),
-                    "n_blocks": F.ceil(F.col("target") / block_words),
-                }
-            )
-        )
+        sources = _numbered(self._sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+        targets = _with_targets(sources, weights, share, max_repeats)
+        self.sources = targets.withColumn("n_blocks", F.ceil(F.col("target") / block_words))
         self._sources = F.broadcast(self.sources) if fits_broadcast(self.sources) else self.sources
-        self.n_shards = max(1, math.ceil((self.sources.agg(F.sum("target")).first()[0] or 0) / shard_words))
+        self.n_shards = max(1, math.ceil(round(self.sources.agg(F.sum("target")).first()[0] or 0) / shard_words))
 
     def placements(self) -> DataFrame:
         """One row for each time that a document is taken: ``doc_id``, ``epoch`` (from 0) and ``shard``."""
@@ -157,22 +152,42 @@ class Mixture:
         )
 
 
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add ``source_number``, from 1 in order of code points with null last. Each task numbers one range of names."""
+    order = F.col("source").asc_nulls_last()
+    ranged = sources.repartitionByRange(task_slots(sources.sparkSession), order)
+    # The borders of the ranges come from a sample; the checkpoint fixes them.
+    ranged = stage(ranged.withColumn("range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    one_per_task = F.broadcast(ranged.groupBy("range").count().select("range", before.alias("before")))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(order))
+    return ranged.join(one_per_task, "range").select(*sources.columns, number.cast("int").alias("source_number"))
+
+
 def _with_targets(sources: DataFrame, weights: Weights, share: float, max_repeats: int) -> DataFrame:
-    """Add ``weight`` and ``target`` to a table with one row per source.
+    """Add ``weight`` and ``target`` to a table with one numbered row per source."""
+    weight = weights(F.col("source"), F.col("source_number") - 1)
+    weighed = stage(sources.withColumn("weight", F.greatest(weight, F.lit(0)).cast(_EXACT_WEIGHT)))
+    limit = F.col("source_size") * max_repeats
+    target = F.least(limit, F.col("weight") * _level(weighed, limit, share))
+    return weighed.withColumns({"weight": F.col("weight").cast("double"), "target": target})
+
+
+def _level(weighed: DataFrame, limit: Column, share: float) -> float:
+    """The words per unit of weight at which the targets, ``least(limit, level * weight)``, add up to the mix.
 
-    Targets are ``least(limit, level * weight)`` for the level at which they add up. Sources reach their limits
-    in the order of ``limit / weight``. Supposing that just those before some source do gives a level that is
-    never too high, and one such supposition is right, so the greatest is the true one.
+    Each pass is one aggregate, which shares what the full sources leave among the others. That is Newton's
+    method on a concave function: the level only rises, and after a few passes it fills no further source.
     """
-    weight = F.greatest(weights(F.col("source")).cast("double"), F.lit(0.0))
-    weighed = sources.withColumn("weight", weight).withColumn("limit", F.col("source_size") * max_repeats)
-    full_at = F.try_divide("limit", "weight")
-    filling = Window.orderBy(full_at.asc_nulls_last(), "source")
-    # Spark would add up a frame from the current row to the last anew for every row.
-    backwards = Window.orderBy(full_at.desc_nulls_first(), F.desc("source"))
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filled = F.sum("limit").over(filling.rowsBetween(Window.unboundedPreceding, 0)) - F.col("limit")
-    open_weight = F.sum("weight").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-    level = F.try_divide(F.sum("source_size").over(everything) * share - filled, open_weight)
-    target = F.least("limit", F.coalesce(F.max("level").over(everything), F.lit(0.0)) * F.col("weight"))
-    return weighed.withColumn("level", level).select("source", "source_size", "weight", target.alias("target"))
+    level, n_full_before = 0.0, -1
+    while True:
+        is_full = (F.col("weight") > 0) & (limit <= F.col("weight") * level)
+        n_full, words, filled, open_weight = weighed.agg(
+            F.count_if(is_full),
+            F.sum("source_size"),
+            F.sum(F.when(is_full, limit).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if n_full == n_full_before or not open_weight:
+            return level
+        level, n_full_before = max(level, (share * words - filled) / float(open_weight)), n_full

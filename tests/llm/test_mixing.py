@@ -72,6 +72,31 @@ def test_targets_stop_at_the_limit_and_the_excess_is_shared_again(spark):
     assert taken[:3] + taken[-2:] == [30, 150, 150, 60, 0] and Counter(taken[3:-2]) == {10: 61, 0: 26}
 
 
+def reshared_targets(sizes, weights, words):
+    """Fill one overfull source at a time, and share out the rest anew."""
+    targets, left = dict.fromkeys(sizes, 0), {source for source in sizes if weights[source] > 0}
+    while left:
+        level = words / sum(weights[source] for source in left)
+        full = next((source for source in left if level * weights[source] > 3 * sizes[source]), False)
+        if full is False:
+            return targets | {source: level * weights[source] for source in left}
+        targets[full], words, left = 3 * sizes[full], words - 3 * sizes[full], left - {full}
+    return targets
+
+
+@pytest.mark.parametrize("share", [0, 1, 1.9, 50])
+def test_targets_of_many_unequal_sources_equal_brute_force(spark, share):
+    rng, pattern = random.Random(3), (5, 0.1, 0, 1)
+    names = [*sorted({f"{rng.choice('aZé𐐀ｚ')}{rng.randrange(10**4)}" for _ in range(300)}), None]
+    sizes = {name: int(2 ** rng.uniform(-1, 11)) for name in names}
+    weights = {name: pattern[place % len(pattern)] for place, name in enumerate(names)}
+    rows = sized_documents(spark, {name: [size] for name, size in sizes.items()})
+    sources = records(Mixture(rows, repeating_weights(pattern), share).sources)
+    assert {row["source"]: row["source_number"] for row in sources} == {name: n for n, name in enumerate(names, 1)}
+    expected = reshared_targets(sizes, weights, share * sum(sizes.values()))
+    assert {row["source"]: row["target"] for row in sources} == pytest.approx(expected)
+
+
 def test_the_mix_meets_its_targets_in_shuffled_shards_whatever_the_partitioning(spark):
     rng = random.Random(1)
     counts = {"web": 900, "books": 150, "code": 200, "spam": 50}
