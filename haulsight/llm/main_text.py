@@ -9,7 +9,19 @@ from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
-from haulsight.llm.page_layout import ARTICLE, FURNITURE, HEADER, MAIN, STORY, SUSPECT, TITLE, Block, Box, Layout
+from haulsight.llm.page_layout import (
+    ARTICLE,
+    FURNITURE,
+    HEADER,
+    MAIN,
+    PLAIN,
+    STORY,
+    SUSPECT,
+    TITLE,
+    Block,
+    Box,
+    Layout,
+)
 
 _MAX_LINK_SHARE = 0.7
 # A box with a headline is an article, not a teaser or a byline, if it has this share of the text or this length.
@@ -20,6 +32,7 @@ _DOMINANT_SHARE = 0.6
 # Bylines, dates and mottoes are shorter than this.
 _MIN_PROSE_LENGTH = 80
 _MAX_ADVERT_LENGTH = 300
+_MAX_NOTICE_LENGTH = 160
 
 # What English, German, French and Spanish sites write above adverts, and above comments and further reading.
 _ADVERT_CAPTION = re.compile("(?i)advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad")
@@ -28,6 +41,14 @@ _APPENDAGE_CAPTION = re.compile(
     r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|you (?:may|might) also like",
     re.IGNORECASE,
 )
+# How a copyright notice begins, or ends, in those languages.
+_COPYRIGHT_NOTICE = re.compile(
+    r"^(?:©|copyright (?:©|\(c\)|\d{4})|\(c\) \d{4})"
+    r"|(?:^|[.,|·–-] )(?:all rights reserved|alle rechte vorbehalten|tous droits réservés"
+    r"|todos los derechos reservados)\.?$",
+    re.IGNORECASE,
+)
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def main_text(layout: Layout, importance: Sequence[float], threshold: float) -> str:
@@ -44,7 +65,9 @@ def main_text(layout: Layout, importance: Sequence[float], threshold: float) ->
     blocks = marked or blocks
     floor = threshold * max((importance[block.box] for block in blocks), default=0)
     blocks = [block for block in blocks if importance[block.box] >= floor]
-    return "\n".join(block.text for block in (blocks if marked else _unmarked_article(boxes, blocks)))
+    if not marked:
+        blocks = _unmarked_article(boxes, _without_closing_notices(blocks))
+    return "\n".join(block.text for block in blocks)
 
 
 def _ancestry(boxes: list[Box], box: int) -> list[int]:
@@ -112,8 +135,8 @@ def _is_prose(block: Block) -> bool:
 def _without_furniture(layout: Layout) -> list[Block]:
     """Drop what the markup itself calls a menu, an advert, a comment and so on.
 
-    Names can mislead, as on a wrapper called ``sidebar-layout``, so those of the boxes around the main content
-    or the headline aren't believed. Of an article's own header, the headings and the lead stay.
+    Names can mislead, as on a wrapper called ``sidebar-layout``, so those of chapters and of the boxes around the
+    main content or the headline aren't believed. Of an article's own header, the headings and the lead stay.
     """
     boxes = layout.boxes
     in_content = _handed_down(boxes, [box.kind in (ARTICLE, MAIN) for box in boxes])
@@ -132,12 +155,34 @@ def _without_furniture(layout: Layout) -> list[Block]:
         return [block for block in blocks if not suspected[block.box]]
 
     trusted = _ancestry(boxes, next((index for index, box in enumerate(boxes) if box.kind == MAIN), 0))
+    trusted += _chapters(boxes, blocks)
     kept = unsuspected(trusted)
     if not any(block.heading == "h1" or in_content[block.box] for block in kept) and (headline := _headline(blocks)):
         return unsuspected(trusted + _ancestry(boxes, headline.box))
     return kept
 
 
+def _chapters(boxes: list[Box], blocks: list[Block]) -> list[int]:
+    """The boxes that are named after their own heading, like ``social-history``, beside or in a plain one that is."""
+    named = set()
+    for block in blocks:
+        if block.heading and not (_APPENDAGE_CAPTION.fullmatch(block.text) or _ADVERT_CAPTION.fullmatch(block.text)):
+            name = _LETTERS.findall(boxes[block.box].label.partition(".")[2].lower())
+            if name and name == _LETTERS.findall(block.text.lower()):
+                named.add(block.box)
+    plain = {index for index in named if boxes[index].kind == PLAIN}
+    holders = plain | {boxes[index].parent for index in plain}
+    return [index for index in named if boxes[index].parent in holders]
+
+
+def _without_closing_notices(blocks: list[Block]) -> list[Block]:
+    """Drop the copyright lines with which a page ends, for want of a footer to hold them."""
+    end = len(blocks)
+    while end and len(blocks[end - 1].text) <= _MAX_NOTICE_LENGTH and _COPYRIGHT_NOTICE.search(blocks[end - 1].text):
+        end -= 1
+    return blocks[:end]
+
+
 def _without_captioned_adverts(boxes: list[Box], blocks: list[Block]) -> list[Block]:
     """Drop each small box that opens with a caption like "Advertisement". Elsewhere, just the caption goes."""
     captions = [place for place, block in enumerate(blocks) if _ADVERT_CAPTION.fullmatch(block.text)]

@@ -86,6 +86,33 @@ def test_an_article_keeps_the_parts_that_only_resemble_them(html):
     assert by_markup_alone(html).split("\n") == [block.text for block in read_layout(html).blocks]
 
 
+def chapter(name, heading, inner=""):
+    return f"<section id={name}><h2>{heading}</h2><p>{BODY}</p>{inner}</section>"
+
+
+def test_a_chapter_stays_whose_id_merely_spells_its_heading():
+    social = chapter("social-history", "2. Social history")
+    others = chapter("comments", "Comments") + chapter("social", "Follow us") + chapter("sponsored", "Sponsored")
+    expected = f"T\nEarly years\n{BODY}\n2. Social history\n{BODY}"
+    for chapters in (chapter("early-years", "Early years") + social, chapter("early-years", "Early years", social)):
+        assert by_markup_alone(f"<article><h1>T</h1>{chapters}{others}</article>") == expected
+    lone = chapter("share-this", "Share this")
+    assert by_markup_alone(f"<article><h1>T</h1><p>{PROSE}</p>{lone}</article>") == f"T\n{PROSE}"
+
+
+@pytest.mark.parametrize("notice", ["&copy; Site", "Copyright 2020 Site", "Site GmbH. Alle Rechte vorbehalten."])
+def test_a_copyright_line_goes_only_from_the_end_of_a_page_without_an_article(notice):
+    assert by_markup_alone(f"<h1>T</h1><p>{PROSE}<p>{notice}<p>All rights reserved") == f"T\n{PROSE}"
+    assert by_markup_alone(f"<p>{notice}") == ""
+    for html in (f"<h1>T</h1><p>{notice}<p>{PROSE}", f"<article><h1>T</h1><p>{PROSE}<p>{notice}</article>"):
+        assert by_markup_alone(html).count("\n") == 2
+
+
+@pytest.mark.parametrize("last", ["Copyright lasts 70 years.", "Few books still say all rights reserved."])
+def test_prose_about_copyright_stays(last):
+    assert by_markup_alone(f"<h1>T</h1><p>{PROSE}<p>{last}") == f"T\n{PROSE}\n{last}"
+
+
 def unmarked_page(number, article):
     """Nothing in the markup tells the template from the article."""
     paragraphs = "".join(f"<p>{line}</p>" for line in article)
