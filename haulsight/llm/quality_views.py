@@ -2,7 +2,7 @@
 
 Each view is a set of yes-or-no features, numbered below ``FEATURE_SPACE`` and stored as packed 32-bit numbers.
 
-* ``content`` reads the text: its words and their stems, how often it repeats them, and its kinds of characters.
+* ``content`` reads the text: its words, their stems, its themes, how repetitive it is, and its kinds of characters.
 * ``metadata`` is what a crawl records of a page without reading it: its source and language, its size in
   characters, bytes and lines, and how far it compresses.
 """
@@ -18,7 +18,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulsight.llm.arrays import as_binary, in_blocks, joined_bytes, map_to_columns, run_bounds, sorted_distinct
+from haulsight.llm.arrays import (
+    MULTIPLIER,
+    as_binary,
+    in_blocks,
+    joined_bytes,
+    map_to_columns,
+    run_bounds,
+    sorted_distinct,
+)
 from haulsight.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
 VIEWS = ("content", "metadata")
@@ -30,6 +38,9 @@ _SIZE_STEPS = 2.0 ** np.arange(1, 17)
 _FIRST_HASHED = 1024
 # The start of a word stands for its inflected forms, which few labels would never all show.
 _STEM_BYTES = 5
+# A theme is how a text's words keep beginning: at least two of them, and this share of all.
+_THEME_BYTES = range(3, 9)
+_THEME_SHARE = 0.01
 _CHARACTER_CLASSES = (
     string.ascii_uppercase,
     string.digits,
@@ -83,7 +94,7 @@ def _content(texts: pa.Array, histograms: np.ndarray) -> pa.Array:
     equal_pairs = np.bincount(rows, counts * (counts - 1.0), len(texts)) / np.maximum(n_words * (n_words - 1.0), 1)
     shares = [histograms[:, list(members.encode())].sum(axis=1) / n_bytes for members in _CHARACTER_CLASSES]
     shares += [n_words / n_bytes, repeats, equal_pairs]
-    return _packed(len(texts), [share[:, None] >= _SHARE_STEPS for share in shares], entries, stems)
+    return _packed(len(texts), [share[:, None] >= _SHARE_STEPS for share in shares], entries, stems, *_themes(words))
 
 
 def _hashed(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +106,28 @@ def _hashed(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return entries[bounds[:-1]], np.diff(bounds)
 
 
+def _themes(words: Words) -> Iterator[np.ndarray]:
+    """For each length, the texts' themes as ``row * FEATURE_SPACE + feature``.
+
+    Any long text has a given stem somewhere; a theme tells the text that dwells on it from one that mentions it.
+    Once a text's words are sorted, those that begin alike stand together, whatever the length.
+    """
+    data, offsets = joined_bytes(words.vocabulary)
+    places = offsets[:-1, None] + np.arange(8)
+    first_bytes = np.where(places < offsets[1:, None], data.take(places, mode="clip"), np.uint8(0))
+    heads, ranks = np.unique(first_bytes.view(">u8").ravel().astype(np.uint64), return_inverse=True)
+    n_words = np.diff(words.offsets)
+    ordered = np.sort(np.repeat(np.arange(len(n_words)) << 32, n_words) | ranks[words.ids])
+    bounds = run_bounds(ordered)
+    rows, ranks = np.divmod(ordered[bounds[:-1]], 2**32)
+    for length in _THEME_BYTES:
+        hashes = ((heads >> np.uint64(64 - 8 * length)) * np.uint64(MULTIPLIER) >> np.uint64(32)).view(np.int64)
+        entries = rows * FEATURE_SPACE + (hashes % (FEATURE_SPACE - _FIRST_HASHED) + _FIRST_HASHED)[ranks]
+        runs = run_bounds(entries)
+        needed = np.maximum(2, _THEME_SHARE * n_words)[rows[runs[:-1]]]
+        yield entries[runs[:-1]][np.diff(bounds[runs]) >= needed]
+
+
 def _metadata(block: pa.RecordBatch, histograms: np.ndarray, compressed: np.ndarray) -> pa.Array:
     n_bytes = histograms.sum(axis=1)
     n_chars = n_bytes - histograms[:, 0x80:0xC0].sum(axis=1)

@@ -53,6 +53,21 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     assert abs(separation(exchanges=0)) < 0.2 and separation(exchanges=2) > 0.7
 
 
+def test_dwelling_on_a_family_of_words_is_told_from_mentioning_one(spark):
+    """Every text has the stem, in forms that no other text has. Only the toxic ones come back to it."""
+    rng = random.Random(4)
+    truth = [(doc_id, 1, int(doc_id % 3 == 0)) for doc_id in range(300)]
+    mentions = [[f"blockhead{doc_id}x{n}" for n in range(1 + 2 * toxic)] for doc_id, _, toxic in truth]
+    texts = [" ".join(words(rng, rng.randint(40, 150)) + forms) for forms in mentions]
+    scores = score_quality(documents(spark, texts), table(spark, "labels", truth[:200]), CoTraining(exchanges=0))
+    assert [round(toxic) for _, toxic in tuples(scores, "doc_id", "toxic")][200:] == [row[2] for row in truth[200:]]
+
+
+def test_the_views_of_a_text_do_not_depend_on_the_texts_beside_it(spark):
+    rows = documents(spark, ["ab ab abc", "ab", None, "abcdefghi abcdefghj", "", "élan élans", "!"])
+    assert tuples(views(rows.coalesce(1))) == tuples(views(rows.repartition(16, "doc_id")))
+
+
 def test_odd_rows_and_labels(spark):
     long = prose(random.Random(3), 300_000)
     rows = [(1, None), (2, ""), (3, long), (4, "twice"), (4, "twice"), (None, "no id")]
