@@ -17,7 +17,7 @@ from haulsight.operators.sequence import with_previous
 from haulsight.plans.daily import DailyJob, loaded, loaded_on
 from haulsight.plans.speeding import SPEEDING_SCHEMA, speeding_alerts
 from haulsight.plans.steps import LOG_ORDER, stamped, with_speeds
-from haulsight.session import looks_small, materialize, materialize_if_large, run_concurrently
+from haulsight.session import materialize, materialize_if_large, run_concurrently
 from haulsight.sources.tables import AppendTable, MergeTable, PeriodTable
 from haulsight.sources.views import define_view, qualified
 from haulsight.thresholds import SPEED_LIMIT
@@ -68,7 +68,8 @@ class LateRowUpsert(DailyJob):
     without sorting the history again, each run stores an *outline* of its load: every machine's first and last
     reading per hour, per day and per 32 days. The ends of the hours are filed under their day, and those of the
     days under their 32 days. A run opens only the periods that its own readings fall into, and takes from the
-    log only their hours, from the days on which those were loaded.
+    log only their hours, from the days on which those were loaded. The same neighbours tell which alerts stood
+    before the run, so it doesn't search the stored ones; all runs on a table must have the same ``threshold``.
     """
 
     CHANGES = (
@@ -178,16 +179,14 @@ class LateRowUpsert(DailyJob):
         return union_all([ends, materialize_if_large(old)])
 
     def _changes(self, rows: DataFrame) -> DataFrame:
+        """An old row that now follows new ones used to follow the old row before them, which is a neighbour too."""
         steps = with_previous(rows, "id", LOG_ORDER, ("timestamp", "lon", "lat", "is_new"), derive=with_coordinates)
         is_alert = F.coalesce(F.col("speed") > self.threshold, F.lit(False))
         may_change = F.when(F.col("is_new"), is_alert).otherwise(F.col("previous_is_new"))
-        affected, standing = with_speeds(steps).where(may_change), self._alerts.read()
-        if not looks_small(standing):
-            affected = materialize(affected)
-            overtaken = broadcast_if_small(affected.where("NOT is_new").select("log_id"))
-            standing = self._alerts.read(only=lambda alerts: alerts.join(overtaken, "log_id", "semi"))
-        standing = standing.where("action != 'delete'").select("log_id", F.lit(True).alias("stands"))
-        judged = affected.join(standing, "log_id", "left")
+        old = rows.where("NOT is_new")
+        former_steps = with_previous(old, "id", LOG_ORDER, ("timestamp", "lon", "lat"), derive=with_coordinates)
+        standing = with_speeds(former_steps).where(is_alert).select("log_id", F.lit(True).alias("stands"))
+        judged = with_speeds(steps).where(may_change).join(standing, "log_id", "left")
         changes = judged.withColumns({"action": self._action(is_alert), "speed": F.when(is_alert, F.col("speed"))})
         return changes.where("action IS NOT NULL")
 

@@ -124,6 +124,23 @@ def test_late_readings_correct_and_withdraw_alerts_even_after_a_stopped_run(spar
     assert tuples(job.speeding(), "log_id") == [(4,)] and job.processed_through() == days[2]
 
 
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_alerts_are_corrected_without_reading_the_stored_ones(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    rows = [log_row(1, 0), log_row(2, 20, north_metres=1_000), log_row(3, 40, north_metres=2_000)]
+    rows += [log_row(4, 10, north_metres=100, loaded_at=at(DAY)), log_row(5, 30, north_metres=1_990, loaded_at=at(DAY))]
+    log, job = frame(spark, "iot_log", rows), LateRowUpsert(spark, tmp_path)
+    first_day, second_day = load_days(log)
+    job.run(log, first_day)
+    stored = list(tmp_path.glob("speeding*/*/*.parquet"))
+    for file in stored:
+        # Corrupted on purpose for this test: any read of the file fails.
+        file.write_text("unreadable")
+    job.run(log, second_day)
+    changes = tuples(job.changes.read_loads([second_day]), "log_id", "action")
+    assert stored and changes == [(2, "update"), (3, "delete"), (5, "insert")]
+
+
 def test_rows_that_are_not_of_their_load_day_are_set_aside(spark, tmp_path):
     rows = [log_row(1, 0), log_row(2, 5, id=None), log_row(3, 9, timestamp=None), log_row(4, -9, loaded_at=at(9))]
     job = TheftCarryOver(spark, tmp_path)
