@@ -19,7 +19,7 @@ def contamination(index: PositionalIndex, benchmark: DataFrame, window: int = WI
     * ``item_ids``: the distinct items that occur, as sorted text. An item without an id hits but isn't listed.
     * ``contaminated``: whether any word is hit. With an empty benchmark none is.
     """
-    matches = index.search(benchmark, window, slop)
+    matches = index.search(benchmark, window, slop, once_per_item=True)
     earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     new_words = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
     hits = (

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from haulsight.llm.arrays import (
     BATCH_BYTES,
+    MULTIPLIER,
     as_binary,
     in_blocks,
     joined_bytes,
@@ -80,7 +81,12 @@ class PositionalIndex:
         return counts.withColumn("n_words", F.col("n_words").cast("bigint"))
 
     def search(
-        self, items: DataFrame, window: int | None = None, slop: int = 0, block_bytes: int = QUERY_BLOCK_BYTES
+        self,
+        items: DataFrame,
+        window: int | None = None,
+        slop: int = 0,
+        block_bytes: int = QUERY_BLOCK_BYTES,
+        once_per_item: bool = False,
     ) -> DataFrame:
         """Every occurrence of the phrases of ``items``, which has ``item_id`` and ``text``.
 
@@ -90,6 +96,9 @@ class PositionalIndex:
 
         Returns ``item_id`` as text, ``item_start`` (the phrase's first word in the item), ``doc_id``, and the
         shortest such stretch of the document's words from ``start`` to before ``end``, counted from 0.
+
+        With ``once_per_item``, a phrase that an item repeats is searched for only at its first ``item_start``.
+        Otherwise every window of a row of zeros is paired with every place of another.
         """
         if slop < 0 or (window is not None and window < 1):
             raise ValueError("window must be positive and slop must not be negative")
@@ -99,11 +108,12 @@ class PositionalIndex:
         if n_blocks > 1:
             items = stage(items)
         block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        return union_all(self._search_block(items.where(block_of == block), window, slop) for block in range(n_blocks))
+        blocks = (items.where(block_of == block) for block in range(n_blocks))
+        return union_all(self._search_block(block, window, slop, once_per_item) for block in blocks)
 
-    def _search_block(self, items: DataFrame, window: int | None, slop: int) -> DataFrame:
+    def _search_block(self, items: DataFrame, window: int | None, slop: int, once_per_item: bool) -> DataFrame:
         shipped = items.sparkSession.sparkContext.broadcast(items.toArrow())
-        search = partial(_search_segments, items=shipped, window=window, slop=slop)
+        search = partial(_search_segments, items=shipped, window=window, slop=slop, once_per_item=once_per_item)
         matches = stage(map_to_columns(self.segments, search, _MATCH_SCHEMA))
         shipped.unpersist()
         return matches
@@ -143,6 +153,16 @@ class _Phrases(NamedTuple):
     items: np.ndarray
     item_starts: np.ndarray
 
+    def without_repeats(self) -> "_Phrases":
+        """The first of each item's equal phrases. A hash brings them together, and their words decide."""
+        rows = np.column_stack([self.items.astype(self.words.dtype), self.words])
+        hashes = rows.astype(np.uint64) @ np.full(rows.shape[1], MULTIPLIER, np.uint64).cumprod()
+        order = np.argsort(hashes, kind="stable")
+        ties = np.flatnonzero(np.diff(hashes[order]) == 0)
+        earlier, later = order[ties], order[ties + 1]
+        repeats = later[(rows[earlier] == rows[later]).all(axis=1)]
+        return _Phrases(self.vocabulary, *(np.delete(column, repeats, axis=0) for column in self[1:]))
+
 
 def _phrases(texts: pa.Array, window: int | None) -> Iterator[_Phrases]:
     """The texts' phrases in groups of like length, so that one long phrase doesn't pad all the others."""
@@ -226,9 +246,9 @@ class _Segment:
         return ends
 
 
-def _search_segments(batches, items: Broadcast, window: int | None, slop: int) -> Iterator[list]:
+def _search_segments(batches, items: Broadcast, window: int | None, slop: int, once_per_item: bool) -> Iterator[list]:
     item_ids, texts = (column.combine_chunks() for column in items.value.columns)
-    phrase_groups = list(_phrases(texts, window))
+    phrase_groups = [group.without_repeats() if once_per_item else group for group in _phrases(texts, window)]
     for batch in batches:
         for row in range(len(batch)):
             segment = _Segment(batch.slice(row, 1))

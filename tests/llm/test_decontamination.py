@@ -78,3 +78,12 @@ def test_empty_tables(spark):
     assert without_contaminated(documents(spark, []), table(spark, "benchmark", [(1, "a")])).count() == 0
     assert without_contaminated(documents(spark, ["a", None]), table(spark, "benchmark", [])).count() == 2
     assert without_contaminated(documents(spark, [None]), table(spark, "benchmark", [(1, "a")])).count() == 1
+
+
+def test_a_repetitive_item_is_not_paired_window_by_window_with_a_repetitive_text(spark):
+    index = PositionalIndex.build(table(spark, "documents", [(1, "0 " * 50_000), (2, "x 0 1 0 1 0 1 0 1 0 1 0 y")]))
+    items = table(spark, "benchmark", [(7, "0 " * 20_000), (8, "0 " * 10), (9, "1 0 " * 5_000)])
+    matches = index.search(items, window=10, once_per_item=True).groupBy("item_id", "item_start", "doc_id").count()
+    assert tuples(matches) == [("7", 0, 1, 49_991), ("8", 0, 1, 49_991), ("9", 0, 2, 1), ("9", 1, 2, 1)]
+    report = tuples(contamination(index, items), "doc_id", "n_hit", "item_ids")
+    assert report == [(1, 50_000, ["7", "8"]), (2, 11, ["9"])]
