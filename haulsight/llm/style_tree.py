@@ -9,34 +9,35 @@ site's template makes is the same on every page, and what its authors write isn'
 * The *composite* importance of a box blends its presentation with its children's composite importance.
 
 Entropies are to the base of the node's number of pages, so all three run from 0 to 1. The counts behind them are
-summed over all pages with partial aggregation, so a huge host is no burden to any one task.
+summed over all pages with partial aggregation, and the tree is worked up by joins, so a huge host is no burden to
+any one task.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulsight.llm.arrays import map_to_tuples, tuples
 from haulsight.llm.main_text import main_text
 from haulsight.llm.page_layout import DIGITS, Layout, read_layout
-from haulsight.llm.staging import stage
+from haulsight.llm.staging import stage, stage_as_table
 from haulsight.llm.url_filter import url_host
-from haulsight.operators.joins import lookup
+from haulsight.operators.joins import broadcast_if_small, fits_broadcast, lookup
 
 THRESHOLD = 0.3
 
 # The paper's attenuation: the more styles a box has, the more they count against its children.
 _ATTENUATION = 0.9
-# A node on fewer pages than these says too little: they may all be copies of one. The share of the host's pages
-# also bounds its tree, to a hundred times the size of its average page.
+# A node on fewer pages than these says too little: they may all be copies of one.
 _ENOUGH_PAGES = 4
-_MIN_SHARE_OF_HOST = 0.01
-_MIN_SHARE_OF_PARENT = 0.1
+# Nodes on this share of a host's pages, at most a hundred times those of its average page, are sent to all its pages.
+# The others are joined to the pages that have them. The share changes no result.
+_WIDESPREAD_SHARE = 0.01
 # Bare ``div`` and ``td`` siblings have only their order to tell them apart. Later ones are one node.
 _NUMBERED_SIBLINGS = 12
 # In a block of such a length, numbers are taken for dates and counters that a template fills in. A shorter one,
@@ -57,7 +58,8 @@ def style_trees(pages: DataFrame) -> DataFrame:
 
     A row has ``host``, ``node``, ``parent``, ``depth``, ``label``, ``pages``, the node's own ``importance``,
     its ``composite`` importance, and ``branch``, the greatest composite importance from it downwards. A box's
-    own text is its child ``#text``. Hosts with a single page and pages without a host have no tree.
+    own text is its child ``#text``. A tree has every node that is on four pages, or on all pages of a smaller host.
+    Hosts with a single page and pages without a host have no tree.
     """
     with_hosts = pages.select(url_host(F.col("url")).alias("host"), F.col("html").cast("binary")).where("host != ''")
     counts = map_to_tuples(with_hosts, _count_features, _COUNT_SCHEMA)
@@ -75,19 +77,7 @@ def style_trees(pages: DataFrame) -> DataFrame:
     sameness = F.coalesce("block_mean", F.col("style_sum") / F.col("pages")) / F.log("pages")
     measures = ("pages", "n_styles", "weight", F.round(1 - sameness, 6).alias("importance"))
     nodes = stage(sums.where("pages > 1").select(*_NODE, *measures))
-
-    hosts = nodes.where("depth = 0").selectExpr("host", "pages AS host_pages")
-    common = lookup(nodes, hosts, ["host"]).where(
-        (F.col("pages") >= _MIN_SHARE_OF_HOST * F.col("host_pages"))
-        & (F.col("pages") >= F.least("host_pages", F.lit(_ENOUGH_PAGES)))
-    )
-    node = F.struct("depth", "node", "parent", "label", "pages", "n_styles", "weight", "importance")
-    return map_to_tuples(
-        common.groupBy("host").agg(F.sort_array(F.collect_list(node))),
-        _compose,
-        """host string, node bigint, parent bigint, depth int, label string, pages bigint,
-        importance double, composite double, branch double""",
-    )
+    return _compose(_with_host_pages(nodes).where(F.col("pages") >= F.least("host_pages", F.lit(_ENOUGH_PAGES))))
 
 
 def extract_text(pages: DataFrame, trees: DataFrame | None = None, threshold: float = THRESHOLD) -> DataFrame:
@@ -98,12 +88,18 @@ def extract_text(pages: DataFrame, trees: DataFrame | None = None, threshold: fl
     from ``pages`` by default. ``text`` is empty for null ``html`` and if nothing is left. Repeated rows stay.
     """
     trees = style_trees(pages) if trees is None else trees
-    listed = trees.groupBy("host").agg(F.collect_list(F.struct("node", "branch")))
-    packed = stage(map_to_tuples(listed, _pack, "host string, tree binary"))
+    widespread = (F.col("pages") >= _WIDESPREAD_SHARE * F.col("host_pages")).alias("widespread")
+    nodes = stage_as_table(_with_host_pages(trees).select("host", "node", "branch", widespread), "style-branches")
     rows = pages.select(
         F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("binary")
-    ).withColumn("host", url_host(F.col("url")))
-    with_trees = lookup(rows, packed, ["host"]).select("page_id", "url", "html", "tree")
+    ).withColumns({"host": url_host(F.col("url")), "digest": F.xxhash64("html")})
+    with_trees = lookup(rows, _packed(nodes.where("widespread"), ["host"], "tree"), ["host"])
+    rare = nodes.where("NOT widespread").drop("widespread")
+    if not rare.isEmpty():
+        own = _packed(_found_on_pages(rare, rows), ["host", "digest"], "own")
+        whole = F.concat("tree", F.coalesce("own", F.lit(b"")))
+        with_trees = lookup(with_trees, own, ["host", "digest"]).withColumn("tree", whole)
+    with_trees = with_trees.select("page_id", "url", "html", "tree")
     prune = partial(_prune, threshold=threshold)
     return map_to_tuples(with_trees, prune, "page_id bigint, url string, text string", _PAGES_AT_ONCE)
 
@@ -161,31 +157,75 @@ def _count_features(batches) -> Iterator[tuple]:
     yield from ((*feature, pages) for feature, pages in counts.items())
 
 
-def _compose(batches) -> Iterator[tuple]:
-    """Work up a host's tree, whose nodes come in order of depth.
+def _with_host_pages(nodes: DataFrame) -> DataFrame:
+    return lookup(nodes, nodes.where("depth = 0").selectExpr("host", "pages AS host_pages"), ["host"])
+
+
+def _compose(nodes: DataFrame) -> DataFrame:
+    """Work up the trees. A node's *shortfall* is 1 less its composite importance.
 
     A child weighs in its parent by its mean share of the parent's children. The share of children too rare to
     be in the tree counts as fully important.
     """
-    for host, listed in tuples(batches):
-        tree = {0: listed[0]}
-        for node in listed[1:]:
-            if node["parent"] in tree and node["pages"] >= _MIN_SHARE_OF_PARENT * tree[node["parent"]]["pages"]:
-                tree[node["node"]] = node
-        shortfall: Counter[int] = Counter()
-        best_below: Counter[int] = Counter()
-        for key, node in reversed(tree.items()):
-            blend = 0 if node["label"] == _TEXT else _ATTENUATION ** node["n_styles"]
-            composite = (1 - blend) * node["importance"] + blend * max(0, 1 - shortfall[key] / node["pages"])
-            branch = max(composite, best_below[key])
-            shortfall[node["parent"]] += node["weight"] * (1 - composite)
-            best_below[node["parent"]] = max(best_below[node["parent"]], branch)
-            yield host, *(node[name] for name in (*_NODE[1:], "pages", "importance")), composite, branch
+    blend = F.when(F.col("label") == _TEXT, 0.0).otherwise(F.pow(F.lit(_ATTENUATION), "n_styles"))
+    nodes = stage_as_table(nodes.withColumn("blend", blend), "style-nodes")
+    height = nodes.agg(F.max("depth")).first()[0] or 0
+    described = (*_NODE, "pages", "importance")
+    parents = nodes.selectExpr("host", "node AS parent", "blend / pages AS uptake")
+    shortfalls = nodes.join(parents, ["host", "parent"]).selectExpr(
+        *described, "(1 - blend) * (1 - importance) AS value", "weight * uptake AS factor"
+    )
+    composite = F.round(F.greatest(1 - F.col("value"), F.lit(0.0)), 12)
+    composites = _gather_upwards(shortfalls, F.sum, height).select(
+        *described, composite.alias("composite"), composite.alias("value"), F.lit(1.0).alias("factor")
+    )
+    return _gather_upwards(composites, F.max, height).selectExpr(*described, "composite", "value AS branch")
+
+
+def _gather_upwards(nodes: DataFrame, aggregate: Callable[[str], Column], height: int) -> DataFrame:
+    """Aggregate into each node's ``value`` those below it, each multiplied by every ``factor`` on its way up.
+
+    Each pass doubles the number of levels that a value covers, so a page nested a thousand deep takes ten.
+    """
+    nodes = nodes.withColumn("above", F.when(F.col("depth") > 0, F.col("parent")))
+    for _ in range(height.bit_length()):
+        sent = nodes.where("above IS NOT NULL").selectExpr("host", "above AS node", "factor * value AS value")
+        values = nodes.select("host", "node", "value").unionByName(sent)
+        gathered = values.groupBy("host", "node").agg(aggregate("value").alias("value"))
+        onward = nodes.selectExpr("host", "node AS above", "above AS next_above", "factor AS next_factor")
+        moved = nodes.drop("value").join(onward, ["host", "above"], "left").join(gathered, ["host", "node"])
+        moved = moved.withColumns({"above": F.col("next_above"), "factor": F.col("factor") * F.col("next_factor")})
+        nodes = stage_as_table(moved.select(*nodes.columns), "style-nodes")
+    return nodes
+
+
+def _found_on_pages(nodes: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each of ``nodes`` with the ``digest`` of every page that has it.
+
+    Different pages with one digest merely get each other's nodes as well, and never ask for them.
+    """
+    hosts = broadcast_if_small(stage(nodes.select("host").distinct()))
+    concerned = pages.join(hosts, "host", "left_semi").select("host", "digest", "html")
+    listed = map_to_tuples(concerned, _list_nodes, "host string, digest bigint, nodes array<bigint>", _PAGES_AT_ONCE)
+    asked = stage_as_table(listed, "page-nodes").select("host", "digest", F.explode("nodes").alias("node"))
+    return lookup(asked, nodes, ["host", "node"], fits_broadcast(nodes)).where("branch IS NOT NULL")
+
+
+def _list_nodes(batches) -> Iterator[tuple]:
+    for host, digest, html in tuples(batches):
+        layout = _layout(html)
+        nodes = _node_ids(layout)
+        yield host, digest, list({*nodes, *(_hash(_TEXT, nodes[block.box]) for block in layout.blocks)})
+
+
+def _packed(nodes: DataFrame, keys: list[str], name: str) -> DataFrame:
+    listed = nodes.groupBy(*keys).agg(F.collect_set(F.struct("node", "branch")))
+    return stage(map_to_tuples(listed, _pack, f"{nodes.select(*keys).schema.toDDL()}, {name} binary"))
 
 
 def _pack(batches) -> Iterator[tuple]:
-    for host, nodes in tuples(batches):
-        yield host, np.array([tuple(node.values()) for node in nodes], _PACKED_NODE).tobytes()
+    for *keys, nodes in tuples(batches):
+        yield *keys, np.array([tuple(node.values()) for node in nodes], _PACKED_NODE).tobytes()
 
 
 def _prune(batches, threshold: float) -> Iterator[tuple]:

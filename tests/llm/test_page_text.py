@@ -134,6 +134,27 @@ def test_the_style_tree_removes_what_a_site_repeats_and_only_on_that_site(large_
     assert texts[30].count("\n") == 3
 
 
+@pytest.mark.parametrize("sizes", [(91, 9), (600, 4), (5,) * 12], ids=["small section", "tiny section", "many layouts"])
+def test_every_layout_of_a_site_loses_its_template(large_spark, sizes):
+    rng = random.Random(3)
+    wrappers = [f"layout-{letter}" for letter, size in zip("abcdefghijkl", sizes) for _ in range(size)]
+    articles = [[prose(rng, 20) for _ in range(rng.randint(1, 4))] for _ in wrappers]
+    pages = [
+        (n, f"https://site.test/{n}", f"<div class={wrapper}>{unmarked_page(n, article)}</div>")
+        for n, (wrapper, article) in enumerate(zip(wrappers, articles))
+    ]
+    found = tuples(extract_text(table(large_spark, "pages", [*pages, pages[-1]])), "page_id", "text")
+    assert [text for _, text in found] == ["\n".join(article) for article in [*articles, articles[-1]]]
+
+
+def test_importance_is_handed_up_from_any_depth(spark):
+    pages = [(n, "http://s.test", "<div>" * 15 + word) for n, word in enumerate(["one", "two", "six", "ten"])]
+    nodes = records(style_trees(table(spark, "pages", pages)))
+    expected = {depth: 0.9 ** (16 - depth) for depth in range(17)}
+    assert {node["depth"]: node["composite"] for node in nodes} == pytest.approx(expected)
+    assert {node["branch"] for node in nodes} == {1}
+
+
 def test_the_figures_in_a_table_are_content(spark):
     pages = [(n, "http://s.test", f"<p>{'word ' * n}end<table><tr><td>{n} kg</table>") for n in range(8)]
     assert all(text.endswith(f"end\n{n} kg") for n, _, text in tuples(extract_text(table(spark, "pages", pages))))
