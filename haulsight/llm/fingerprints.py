@@ -4,6 +4,9 @@ A piece ends wherever the rolling hash of the last seven bytes falls in the lowe
 range, and each piece is hashed to one character. An edit changes only the characters of the pieces that it
 touches, so the edit distance of two signatures shows how much of the texts is the same.
 
+A word or line that is repeated over and over may trigger each time. Its pieces are joined to about the block size,
+so that they don't swamp the rest of the signature. Every piece has its character, however many there are.
+
 A fingerprint reads ``block size:signature:signature at twice the block size``. The hashes are this library's
 own, so its fingerprints can't be compared with those of other tools.
 """
@@ -51,6 +54,7 @@ def compare(one: str | None, other: str | None) -> float | None:
 
 def edit_distance(one: str, other: str) -> int:
     """The fewest insertions and deletions between two strings, with a row of the usual table in one integer."""
+    one, other = sorted((one, other), key=len)
     places: dict[str, int] = {}
     for place, character in enumerate(one):
         places[character] = places.get(character, 0) | 1 << place
@@ -109,20 +113,41 @@ def _fingerprint_block(rolling: RollingHash, offsets: np.ndarray) -> list[str]:
         sizes.append(MIN_BLOCK_SIZE << level)
         fine.append(ends)
         coarse.append(ends[own[triggers] <= limits[level + 1]])
-    signatures = (_signatures(rolling, offsets, triggers) for triggers in (fine, coarse))
+    signatures = (_signatures(rolling, offsets, ends, n * np.array(sizes)) for n, ends in ((1, fine), (2, coarse)))
     return [":".join(parts) for parts in zip(map(str, sizes), *signatures)]
 
 
-def _signatures(rolling: RollingHash, offsets: np.ndarray, triggers: list[np.ndarray]) -> list[str]:
-    """One character per piece. If a text has far more triggers than expected, its last piece takes the rest."""
-    triggers = [ends[: 2 * SIGNATURE_LENGTH - 1] for ends in triggers]
+def _signatures(rolling: RollingHash, offsets: np.ndarray, triggers: list[np.ndarray], sizes: np.ndarray) -> list[str]:
+    """One character per piece, from the start of each text to its end."""
     counts = np.array([len(ends) for ends in triggers])
     firsts = offsets_of(counts + 1)
     bounds = np.empty(firsts[-1] + 1, np.int64)
     bounds[firsts] = offsets
     bounds[ranges(firsts[:-1] + 1, counts)] = np.concatenate(triggers)
+    opens = _opens_piece(rolling, bounds, np.repeat(np.arange(len(counts)), counts + 1), sizes)
+    bounds, firsts = bounds[np.append(opens, True)], offsets_of(opens)[firsts]
 
-    hashes = (rolling.spans(bounds[:-1], bounds[1:]) + np.diff(bounds).view(np.uint64)) * np.uint64(MULTIPLIER)
-    characters = np.frombuffer(_ALPHABET, np.uint8)[hashes >> np.uint64(58)].tobytes().decode()
+    characters = np.frombuffer(_ALPHABET, np.uint8)[_piece_hashes(rolling, bounds) >> np.uint64(58)].tobytes().decode()
     stretches = zip(firsts[:-1].tolist(), firsts[1:].tolist(), np.diff(offsets).tolist())
     return [characters[first:after] if n_bytes else "" for first, after, n_bytes in stretches]
+
+
+def _piece_hashes(rolling: RollingHash, bounds: np.ndarray) -> np.ndarray:
+    return (rolling.spans(bounds[:-1], bounds[1:]) + np.diff(bounds).view(np.uint64)) * np.uint64(MULTIPLIER)
+
+
+def _opens_piece(rolling: RollingHash, bounds: np.ndarray, texts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each stretch between ``bounds`` opens a piece, rather than being joined to the one before it.
+
+    An *echo* equals a stretch of its text that began at most a block size earlier. Echoes in a row are one piece
+    if they begin in the same block, counted from the first of them.
+    """
+    starts, hashes, sizes = bounds[:-1], _piece_hashes(rolling, bounds), sizes[texts]
+    order = np.argsort(hashes, kind="stable")
+    earlier, later = order[:-1], order[1:]
+    equal = (hashes[earlier] == hashes[later]) & (texts[earlier] == texts[later])
+    echoes = np.zeros(len(starts), bool)
+    echoes[later] = equal & (starts[later] - starts[earlier] <= sizes[later])
+    goes_on = echoes & np.append(False, echoes[:-1])
+    blocks = (starts - np.maximum.accumulate(np.where(goes_on, 0, starts))) // sizes
+    return ~goes_on | (np.diff(blocks, prepend=0) > 0)

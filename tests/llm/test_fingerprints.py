@@ -22,7 +22,16 @@ def one_byte_at_a_time(data: bytes) -> str:
         return [end for end in range(7, len(data)) if hashed(data[end - 7 : end]) <= (2**64 - 1) // size]
 
     def signature(size):
-        bounds = [0, *triggers(size)[:127], len(data)]
+        cuts, bounds, seen, first_echo = [0, *triggers(size), len(data)], [], {}, None
+        for start, end in zip(cuts, cuts[1:]):
+            is_echo = start - seen.get(data[start:end], -size - 1) <= size
+            seen[data[start:end]] = start
+            if not is_echo or first_echo is None:
+                first_echo = start if is_echo else None
+                bounds.append(start)
+            elif (start - first_echo) // size > (bounds[-1] - first_echo) // size:
+                bounds.append(start)
+        bounds.append(len(data))
         pieces = [data[start:end] for start, end in zip(bounds, bounds[1:]) if end > start]
         return bytes(fingerprints._ALPHABET[(hashed(p) + len(p)) * MULTIPLIER % 2**64 >> 58] for p in pieces).decode()
 
@@ -41,6 +50,26 @@ def test_blockwise_fingerprints_equal_the_definition():
     assert fingerprints._fingerprints(pa.array(texts)).to_pylist() == expected
 
 
+def test_repetitive_texts_equal_the_definition():
+    rng = random.Random(6)
+    texts = [f"{prose(rng, rng.randint(1, 5))} " * 150 + prose(rng, rng.choice([0, 90])) for _ in range(12)]
+    texts += ["", texts[-1], texts[-1]]
+    expected = [one_byte_at_a_time(text.encode()) for text in texts]
+    assert fingerprints._fingerprints(pa.array(texts)).to_pylist() == expected
+
+
+def test_an_edited_end_shows_after_a_repetitive_start():
+    rng = random.Random(7)
+    for _ in range(100):
+        # Made-up junk: two words over and over, before a last third of prose.
+        start = (f"{prose(rng, 2)} " * 1000)[:4000]
+        texts = [start + prose(rng, 500)[:2000] for _ in range(2)]
+        prints = fingerprints._fingerprints(pa.array(texts)).to_pylist()
+        assert compare(*prints) < 0.9
+        for size, signature, _ in (found.split(":") for found in prints):
+            assert len(signature) < 2 * 6000 / int(size)
+
+
 def test_edit_distance_equals_the_full_table():
     rng = random.Random(2)
     for _ in range(300):
