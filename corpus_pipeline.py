@@ -20,8 +20,9 @@ from haulsight.llm.substring_dedup import without_repeats
 from haulsight.llm.tables import for_all_cores, read_table
 from haulsight.session import fresh_folder, get_session
 
-# Fifty words of three letters, so that no longer passage of ordinary words escapes.
+# A repeat is cut if it is as long as fifty words of three letters, or has over fifty words of any length.
 REPEAT_BYTES = 200
+REPEAT_WORDS = 51
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage that occurs twice or more, correct ``n_chars``, and drop documents that are left blank."""
-    shortened = without_repeats(docs, REPEAT_BYTES).where(F.col("text").rlike(r"\S"))
+    shortened = without_repeats(docs, REPEAT_BYTES, REPEAT_WORDS).where(F.col("text").rlike(r"\S"))
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

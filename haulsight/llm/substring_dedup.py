@@ -13,7 +13,9 @@ built in parallel, so the windows are divided among many collections in a way th
 4. If very many different passages have one anchor, as around a licence line, they are divided again by longer
    anchors.
 
-Two passages count as equal if two independent 64-bit hashes agree. All other comparisons are of bytes.
+A *phrase* is a given number of consecutive words. Those that are shorter than a window are rare, and are counted.
+
+Two passages or phrases count as equal if 128 bits of hashes agree. All other comparisons are of bytes.
 """
 
 from collections.abc import Iterator
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from haulsight.llm.arrays import (
     RollingHash,
+    byte_lengths,
     in_blocks,
     joined_bytes,
     map_to_columns,
@@ -42,6 +45,7 @@ from haulsight.llm.arrays import (
 from haulsight.llm.collection_bwt import sort_suffixes
 from haulsight.llm.staging import stage
 from haulsight.llm.tables import identified_texts
+from haulsight.llm.words import WHITE_SPACE
 from haulsight.operators.rows import union_all
 
 REPEAT_BYTES = 400
@@ -55,6 +59,8 @@ _PLACE_MASK = np.uint64(2**32 - 1)
 _PASSAGE_SCHEMA = "anchor bigint, digest bigint, doc_id bigint, base int, start int, windows int, lead int, copies int"
 _RIVAL_SCHEMA = "anchor bigint, doc_id bigint, start int, lead int, data binary, crowded boolean"
 _RUN_SCHEMA = "doc_id bigint, start int, windows int"
+_PHRASE_SCHEMA = "high bigint, low bigint, doc_id bigint, start int, end int, copies int"
+_IS_WORD_BYTE = bytes(byte not in WHITE_SPACE for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -74,6 +80,7 @@ def repeated_spans(
     length: int = REPEAT_BYTES,
     max_rivals: int = MAX_RIVALS,
     collection_bytes: int = COLLECTION_BYTES,
+    words: int | None = None,
 ) -> DataFrame:
     """The maximal runs of bytes that are covered by a ``length``-byte string which also starts elsewhere.
 
@@ -82,15 +89,21 @@ def repeated_spans(
     empty and short texts have no spans. A repeated row is a copy like any other. Rows without a ``doc_id``
     take no part.
 
+    With ``words``, a repeat of that many whole words counts as well, however few its bytes. White space parts words.
+
     An anchor with more than ``max_rivals`` different passages is divided further, and a task sorts about
     ``collection_bytes`` at a time. Neither changes the result. Tasks keep their working files in the shared
     folder, which PyArrow must be able to open.
     """
     if length < 1:
         raise ValueError("length must be positive")
+    if words is not None and words < 2:
+        raise ValueError("words must be at least 2")
     texts = identified_texts(documents).selectExpr("doc_id", "0 AS base", "binary(text) AS data")
     search = _Search(length, min(_MAX_REACH, length // 2 + 1), max_rivals, collection_bytes)
     covered = _repeated_windows(texts, search).withColumn("end", F.col("start") + F.col("windows") + (length - 1))
+    if words:
+        covered = covered.drop("windows").unionByName(_repeated_phrases(texts, words, length))
 
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -117,13 +130,13 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES, words: int | None = None) -> DataFrame:
     """The rows with their :func:`repeated_spans` cut out of ``text``, and all other columns as they were.
 
     A character goes if any of its bytes does. A text that repeats as a whole becomes empty; null stays null.
     """
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    marked = rows.join(_by_document(repeated_spans(documents, length)), "doc_id", "left")
+    marked = rows.join(_by_document(repeated_spans(documents, length, words=words)), "doc_id", "left")
     # Marked so that a filter on the new text isn't pushed down, which would cut it again in a second Python worker.
     cut = F.arrow_udf(_kept_characters, "binary").asNondeterministic()
     kept = cut(F.col("row.text").cast("binary"), "spans").cast("string")
@@ -154,6 +167,35 @@ def _kept_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array((pieces and whole(pieces) for pieces in _pieces_outside(texts, spans)), pa.binary())
 
 
+def _repeated_phrases(texts: DataFrame, words: int, length: int) -> DataFrame:
+    """Where the phrases of under ``length`` bytes repeat. Longer ones are covered by their windows."""
+    phrases = stage(map_to_columns(texts, partial(_short_phrases, words=words, length=length), _PHRASE_SCHEMA))
+    counts = phrases.groupBy("high", "low").agg(F.sum("copies").alias("copies"))
+    repeated = phrases.join(stage(counts.where("copies > 1")), ["high", "low"], "left_semi")
+    return repeated.select("doc_id", "start", "end")
+
+
+def _short_phrases(batches, words: int, length: int) -> Iterator[list]:
+    """``high`` and ``low`` are the halves of a phrase's hash. A run of one word has ``copies`` phrases in a row."""
+    for block in in_blocks(batches, "data"):
+        data = b" ".join([*block["data"].fill_null(b"").to_pylist(), b""])
+        offsets = offsets_of(byte_lengths(block["data"]) + 1)
+        edges = np.flatnonzero(np.diff(np.frombuffer(data.translate(_IS_WORD_BYTE), bool), prepend=False))
+        ends = edges[2 * words - 1 :: 2]
+        starts = edges[::2][: len(ends)]
+        short = np.flatnonzero(ends - starts < length)
+        rows = np.searchsorted(offsets, starts[short], "right") - 1
+        within_text = ends[short] < offsets[rows + 1]
+        short, rows = short[within_text], rows[within_text]
+        if len(short):
+            starts, ends = starts[short], ends[short]
+            phrases = map(data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+            high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, phrases)), np.int64).reshape(-1, 2).T
+            alike = run_bounds(rows, high, low, short - np.arange(len(short)))
+            columns = high, low, block["doc_id"].to_numpy()[rows], starts - offsets[rows]
+            yield [*(column[alike[:-1]] for column in columns), (ends - offsets[rows])[alike[1:] - 1], np.diff(alike)]
+
+
 def _repeated_windows(texts: DataFrame, search: _Search) -> DataFrame:
     """Runs of repeated windows. Each of ``texts`` is the ``data`` at offset ``base`` of document ``doc_id``."""
     passages = _shared_passages(texts, search)

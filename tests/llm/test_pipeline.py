@@ -2,7 +2,7 @@ import random
 
 import corpus_pipeline
 from haulsight.llm.tables import read_table
-from tests.llm.corpus import prose, with_clashing_columns, write_tables
+from tests.llm.corpus import documents, prose, with_clashing_columns, write_tables
 
 
 def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
@@ -30,6 +30,16 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     assert all(abs(share - weight / 8) < 0.06 for share, weight in zip(shares, (5, 2, 1)))
 
 
+def test_a_repeat_of_over_fifty_words_goes_however_short_they_are(spark):
+    rng = random.Random(3)
+    # Made-up junk: words of one or two letters.
+    shared, fifty, single = (" ".join(rng.choices("abcdefgh", k=count)) for count in (51, 50, 60))
+    texts = [f"one {shared} two", shared, f"x {fifty}", f"y {fifty}", f"y {single}", None, "is " + "in " * 52 + "it"]
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "").collect()
+    expected = {0: "one  two", 2: texts[2], 3: texts[3], 4: texts[4], 6: "is  it"}
+    assert {row.doc_id: row.text for row in kept} == expected
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mix = corpus_pipeline.run(spark, write_tables(tmp_path))
     assert mix.count() == 0 and mix.columns[-3:] == ["shard", "position", "epoch"]
