@@ -45,15 +45,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its bytes that lie in a 400-byte string found elsewhere too, and a digest of the rest."""
+    """Per document, its bytes that lie in a 400-byte string found elsewhere too, and a digest of the rest.
+
+    A repeat of over fifty words is often too short to be removed. ``n_phrase_bytes`` counts the bytes that lie in
+    such repeats, removed or not.
+    """
     documents = _documents(spark, data_dir)
-    return substring_dedup.cut_spans(documents, substring_dedup.repeated_spans(documents)).select(
+    digests = substring_dedup.cut_spans(documents, substring_dedup.repeated_spans(documents)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    phrases = substring_dedup.repeated_phrase_spans(documents)
+    sizes = phrases.groupBy("doc_id").agg(F.sum(F.col("end") - F.col("start")).alias("n_phrase_bytes"))
+    return digests.join(sizes, "doc_id", "left").fillna(0, "n_phrase_bytes")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

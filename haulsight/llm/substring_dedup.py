@@ -14,10 +14,12 @@ built in parallel, so the windows are divided among many collections in a way th
    anchors.
 
 A *phrase* is a given number of consecutive words. Those that are shorter than a window are rare, and are counted.
+A search for phrases of any size first takes steps 1 and 2 with words for bytes, and counts those that are left over.
 
 Two passages or phrases count as equal if 128 bits of hashes agree. All other comparisons are of bytes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -49,6 +51,7 @@ from haulsight.llm.words import WHITE_SPACE
 from haulsight.operators.rows import union_all
 
 REPEAT_BYTES = 400
+PHRASE_WORDS = 51
 MAX_RIVALS = 512
 COLLECTION_BYTES = 2 * 2**20
 
@@ -60,6 +63,7 @@ _PASSAGE_SCHEMA = "anchor bigint, digest bigint, doc_id bigint, base int, start
 _RIVAL_SCHEMA = "anchor bigint, doc_id bigint, start int, lead int, data binary, crowded boolean"
 _RUN_SCHEMA = "doc_id bigint, start int, windows int"
 _PHRASE_SCHEMA = "high bigint, low bigint, doc_id bigint, start int, end int, copies int"
+_WORD_PASSAGE_SCHEMA = "anchor bigint, digest bigint, doc_id bigint, start int, end int, copies int"
 _IS_WORD_BYTE = bytes(byte not in WHITE_SPACE for byte in range(256))
 
 
@@ -99,21 +103,33 @@ def repeated_spans(
         raise ValueError("length must be positive")
     if words is not None and words < 2:
         raise ValueError("words must be at least 2")
-    texts = identified_texts(documents).selectExpr("doc_id", "0 AS base", "binary(text) AS data")
+    texts = _whole_texts(documents)
     search = _Search(length, min(_MAX_REACH, length // 2 + 1), max_rivals, collection_bytes)
     covered = _repeated_windows(texts, search).withColumn("end", F.col("start") + F.col("windows") + (length - 1))
     if words:
         covered = covered.drop("windows").unionByName(_repeated_phrases(texts, words, length))
+    return _merged(covered)
 
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        covered.withColumn("opens_span", F.when(F.col("start") <= reached, 0).otherwise(1))
-        .withColumn("span", F.sum("opens_span").over(in_order))
-        .groupBy("doc_id", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("span")
-    )
+
+def repeated_phrase_spans(documents: DataFrame, words: int = PHRASE_WORDS) -> DataFrame:
+    """The maximal runs of bytes that are covered by ``words`` whole words which also stand elsewhere.
+
+    White space parts words, and that between them must repeat too. The columns, the occurrences that count and
+    the rows that take part are those of :func:`repeated_spans`.
+    """
+    if words < 2:
+        raise ValueError("words must be at least 2")
+    texts = _whole_texts(documents)
+    passages = _shared_passages(texts, partial(_cut_into_word_passages, words=words), _WORD_PASSAGE_SCHEMA)
+    first = F.min(F.struct("doc_id", "start", "end")).alias("first")
+    variants = stage(passages.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), first))
+    copied = passages.join(variants.where("copies > 1"), ["anchor", "digest"], "left_semi")
+
+    contested = stage(variants.groupBy("anchor").count().where("count > 1"))
+    wanted = _by_document(variants.join(contested, "anchor", "left_semi").select("first.*"))
+    pieces = "transform(spans, s -> struct(s.start AS base, substring(data, s.start + 1, s.end - s.start) AS data))"
+    rivals = texts.join(wanted, "doc_id").select("doc_id", F.inline(F.expr(pieces)))
+    return _merged(copied.select("doc_id", "start", "end").unionByName(_repeated_phrases(rivals, words, math.inf)))
 
 
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
@@ -143,6 +159,22 @@ def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES, words: int
     return marked.select(F.col("row").withField("text", kept).alias("row")).select("row.*")
 
 
+def _whole_texts(documents: DataFrame) -> DataFrame:
+    return identified_texts(documents).selectExpr("doc_id", "0 AS base", "binary(text) AS data")
+
+
+def _merged(covered: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        covered.withColumn("opens_span", F.when(F.col("start") <= reached, 0).otherwise(1))
+        .withColumn("span", F.sum("opens_span").over(in_order))
+        .groupBy("doc_id", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("span")
+    )
+
+
 def _by_document(spans: DataFrame) -> DataFrame:
     listed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     # Hashing the short lists spares sorting the texts.
@@ -167,7 +199,7 @@ def _kept_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array((pieces and whole(pieces) for pieces in _pieces_outside(texts, spans)), pa.binary())
 
 
-def _repeated_phrases(texts: DataFrame, words: int, length: int) -> DataFrame:
+def _repeated_phrases(texts: DataFrame, words: int, length: float) -> DataFrame:
     """Where the phrases of under ``length`` bytes repeat. Longer ones are covered by their windows."""
     phrases = stage(map_to_columns(texts, partial(_short_phrases, words=words, length=length), _PHRASE_SCHEMA))
     counts = phrases.groupBy("high", "low").agg(F.sum("copies").alias("copies"))
@@ -175,12 +207,17 @@ def _repeated_phrases(texts: DataFrame, words: int, length: int) -> DataFrame:
     return repeated.select("doc_id", "start", "end")
 
 
-def _short_phrases(batches, words: int, length: int) -> Iterator[list]:
+def _word_edges(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts with a space after each, their offsets, and by turns where a word begins and where it ends."""
+    data = b" ".join([*texts.fill_null(b"").to_pylist(), b""])
+    edges = np.flatnonzero(np.diff(np.frombuffer(data.translate(_IS_WORD_BYTE), bool), prepend=False))
+    return data, offsets_of(byte_lengths(texts) + 1), edges
+
+
+def _short_phrases(batches, words: int, length: float) -> Iterator[list]:
     """``high`` and ``low`` are the halves of a phrase's hash. A run of one word has ``copies`` phrases in a row."""
     for block in in_blocks(batches, "data"):
-        data = b" ".join([*block["data"].fill_null(b"").to_pylist(), b""])
-        offsets = offsets_of(byte_lengths(block["data"]) + 1)
-        edges = np.flatnonzero(np.diff(np.frombuffer(data.translate(_IS_WORD_BYTE), bool), prepend=False))
+        data, offsets, edges = _word_edges(block["data"])
         ends = edges[2 * words - 1 :: 2]
         starts = edges[::2][: len(ends)]
         short = np.flatnonzero(ends - starts < length)
@@ -192,13 +229,37 @@ def _short_phrases(batches, words: int, length: int) -> Iterator[list]:
             phrases = map(data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
             high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, phrases)), np.int64).reshape(-1, 2).T
             alike = run_bounds(rows, high, low, short - np.arange(len(short)))
-            columns = high, low, block["doc_id"].to_numpy()[rows], starts - offsets[rows]
+            origins = offsets[rows] - block["base"].to_numpy()[rows]
+            columns = high, low, block["doc_id"].to_numpy()[rows], starts - origins
+            yield [*(column[alike[:-1]] for column in columns), (ends - origins)[alike[1:] - 1], np.diff(alike)]
+
+
+def _cut_into_word_passages(batches, words: int) -> Iterator[list]:
+    """A phrase's anchor is its least-hashed half. One row spans the ``copies`` equal passages of periodic text."""
+    rolling, anchor_words = RollingHash(), words // 2
+    for block in in_blocks(batches, "data"):
+        data, offsets, edges = _word_edges(block["data"])
+        word_starts, word_ends = edges[::2], edges[1::2]
+        row_of = np.repeat(np.arange(len(block)), np.diff(np.searchsorted(word_starts, offsets)))
+        phrases = np.flatnonzero(row_of[: 1 - words] == row_of[words - 1 :])
+        if len(phrases):
+            rolling.load(np.frombuffer(data, np.uint8))
+            hashes = rolling.spans(word_starts[: len(row_of) - anchor_words + 1], word_ends[anchor_words - 1 :])
+            places = _anchor_places(hashes, words - anchor_words + 1)
+            bounds = run_bounds(places[phrases])
+            firsts, lasts = phrases[bounds[:-1]], phrases[bounds[1:] - 1]
+            rows, starts, ends = row_of[firsts], word_starts[firsts], word_ends[lasts + words - 1]
+
+            passages = map(data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+            digests = np.fromiter(map(xxhash.xxh3_64_intdigest, passages), np.uint64).view(np.int64)
+            anchors, alike = hashes[places[firsts]].view(np.int64), run_bounds(rows, digests)
+            columns = anchors, digests, block["doc_id"].to_numpy()[rows], starts - offsets[rows]
             yield [*(column[alike[:-1]] for column in columns), (ends - offsets[rows])[alike[1:] - 1], np.diff(alike)]
 
 
 def _repeated_windows(texts: DataFrame, search: _Search) -> DataFrame:
     """Runs of repeated windows. Each of ``texts`` is the ``data`` at offset ``base`` of document ``doc_id``."""
-    passages = _shared_passages(texts, search)
+    passages = _shared_passages(texts, partial(_cut_into_passages, search=search), _PASSAGE_SCHEMA)
     first = F.min(F.struct("doc_id", "base", "start", "windows", "lead")).alias("first")
     variants = stage(passages.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), first))
     copied = passages.join(variants.where("copies > 1"), ["anchor", "digest"], "left_semi")
@@ -217,9 +278,9 @@ def _repeated_windows(texts: DataFrame, search: _Search) -> DataFrame:
     return union_all(runs)
 
 
-def _shared_passages(texts: DataFrame, search: _Search) -> DataFrame:
+def _shared_passages(texts: DataFrame, cut, schema: str) -> DataFrame:
     """The passages whose anchor occurs again. Cutting the texts twice costs less than storing all passages."""
-    passages = map_to_columns(texts, partial(_cut_into_passages, search=search), _PASSAGE_SCHEMA)
+    passages = map_to_columns(texts, cut, schema)
     counts = passages.groupBy("anchor").agg(F.sum("copies").alias("copies"))
     return stage(passages.join(stage(counts.where("copies > 1").select("anchor")), "anchor", "left_semi"))
 

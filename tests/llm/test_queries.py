@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -13,7 +14,8 @@ from haulsight.llm import queries
 from haulsight.llm.quality import score_quality
 from haulsight.llm.tables import SCHEMAS, read_table
 from tests.building import records, tuples
-from tests.llm.test_substring_dedup import brute_force_spans
+from tests.llm.corpus import prose, write_tables
+from tests.llm.test_substring_dedup import brute_force_phrase_spans, brute_force_spans
 
 
 @pytest.fixture(scope="module")
@@ -40,16 +42,29 @@ def test_repeated_substrings_equal_brute_force(spark, sample_tables):
     documents, spans = stored(data_dir, "documents"), defaultdict(list)
     for place, start, end in brute_force_spans([row["text"] for row in documents], 400):
         spans[place].append((start, end))
+    in_phrases = Counter()
+    for place, start, end in brute_force_phrase_spans([row["text"] for row in documents], 51):
+        in_phrases[place] += end - start
     expected = []
     for place, row in enumerate(documents):
         kept = bytearray(data := row["text"].encode())
         for start, end in reversed(spans[place]):
             del kept[start:end]
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((row["doc_id"], len(data), len(data) - len(kept), len(spans[place]), digest))
+        expected.append((row["doc_id"], len(data), len(data) - len(kept), len(spans[place]), digest, in_phrases[place]))
     assert tuples(queries.repeated_substrings(spark, data_dir)) == sorted(expected)
 
 
+def test_a_repeat_of_over_fifty_words_is_reported_though_too_short_to_remove(spark, tmp_path):
+    rng = random.Random(5)
+    shared, fifty = prose(rng, 51), prose(rng, 50)
+    texts = [f"one {shared} two", f"three {shared}", f"x {fifty}", f"y {fifty}", prose(rng, 200), None]
+    found = queries.repeated_substrings(spark, write_tables(tmp_path, documents=list(enumerate(texts))))
+    assert tuples(found, "doc_id", "n_removed", "n_phrase_bytes") == [
+        (doc_id, 0, len(shared) if doc_id < 2 else 0) for doc_id in range(len(texts))
+    ]
+
+
 def test_page_texts_are_the_articles(spark, data_dir):
     expected = []
     for page in stored(data_dir, "pages"):

@@ -8,7 +8,7 @@ import pytest
 
 from haulsight.llm.arrays import offsets_of
 from haulsight.llm.collection_bwt import sort_suffixes
-from haulsight.llm.substring_dedup import cut_spans, repeated_spans, without_repeats
+from haulsight.llm.substring_dedup import cut_spans, repeated_phrase_spans, repeated_spans, without_repeats
 from tests.building import tuples
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
@@ -26,6 +26,21 @@ def brute_force_spans(texts, length):
     return spans
 
 
+def brute_force_phrase_spans(texts, words):
+    encoded = [(text or "").encode() for text in texts]
+    found = [list(re.finditer(rb"\S+", data)) for data in encoded]
+    phrases = [[(first.start(), last.end()) for first, last in zip(own, own[words - 1 :])] for own in found]
+    counts = Counter(data[start:end] for data, own in zip(encoded, phrases) for start, end in own)
+    spans = []
+    for doc_id, data in enumerate(encoded):
+        covered = bytearray(len(data))
+        for start, end in phrases[doc_id]:
+            if counts[data[start:end]] > 1:
+                covered[start:end] = b"x" * (end - start)
+        spans += [(doc_id, *run.span()) for run in re.finditer(b"x+", covered)]
+    return spans
+
+
 @pytest.mark.parametrize(("n_symbols", "longest", "block"), [(1, 9, 3), (3, 12, 1), (3, 40, 16), (256, 300, 500)])
 def test_transform_prefixes_and_suffix_array_equal_sorting(tmp_path, n_symbols, longest, block):
     rng = random.Random(n_symbols)
@@ -60,6 +75,17 @@ def test_spans_equal_brute_force_on_a_tiny_alphabet(spark, length):
     assert tuples(repeated_spans(documents(spark, texts), length)) == brute_force_spans(texts, length)
 
 
+@pytest.mark.parametrize("words", [2, 8, 51])
+def test_phrase_spans_equal_brute_force(spark, words):
+    rng = random.Random(words)
+    base, shared, too_few = prose(rng, 300), prose(rng, words, "cc"), prose(rng, words - 1, "bb")
+    texts = [base, base, base[:900] + "#" + base[901:], base.replace(" ", "\n", 70), None, "", " \t", shared]
+    texts += [f"{prose(rng, rng.randint(0, 60))} {shared}\n{prose(rng, rng.randint(0, 60))}" for _ in range(30)]
+    texts += [f"x{shared}", f"< {too_few} >", f"[ {too_few} ]", "in " * words, "on " * (words + 1), "up to " * 200]
+    texts += [" ".join(rng.choices("ab", k=rng.randint(0, 70))) for _ in range(10)]
+    assert tuples(repeated_phrase_spans(documents(spark, texts), words)) == brute_force_phrase_spans(texts, words)
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     rng = random.Random(4)
     passage, filler = prose(rng, 100)[:450], prose(rng, 220_000)
