@@ -13,7 +13,7 @@ from haulsight.session import BACKLOG_BATCH_BYTES, BACKLOG_BYTES_PER_CORE
 from haulsight.sources.folders import Folder
 from haulsight.sources.inputs import SCHEMAS, read_input
 from haulsight.sources.messages import file_stream
-from haulsight.sources.tables import AppendTable, LoadName
+from haulsight.sources.tables import MAX_OPEN_FILES, AppendTable, LoadName
 
 _WAITING, _RELEASED = "waiting", "released"
 
@@ -35,9 +35,12 @@ class PortionQueue:
     def loads(self) -> list[str]:
         return [load for load in self._table.loads() if load != _RELEASED]
 
-    def add(self, rows: DataFrame, load: LoadName) -> None:
-        """Portion numbers must rise from load to load."""
-        self._table.append(rows, load)
+    def add(self, rows: DataFrame, load: LoadName, portions: int | None = None) -> None:
+        """Portion numbers must rise from load to load. Rows that are known to form few ``portions`` aren't shuffled."""
+        if portions is not None and portions <= MAX_OPEN_FILES:
+            self._table.append_unshuffled(rows, load)
+        else:
+            self._table.append(rows, load)
 
     def release(self) -> Iterator[str]:
         """The folder to follow: once if an earlier run released anything, and again after each further portion."""

@@ -89,5 +89,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._entry(name), target):
             raise OSError(f"could not create {self.path_of(new_name)}; is another run writing to the table?")
 
+    def move_to(self, name: str, other: "Folder", new_name: str) -> None:
+        """Make an entry one of ``other``, an existing folder on the same file system, in one step."""
+        if other.exists(new_name) or not self._fs.rename(self._entry(name), other._entry(new_name)):
+            raise OSError(f"could not create {other.path_of(new_name)}; is another run writing to the table?")
+
     def remove(self, name: str) -> None:
         self._fs.delete(self._entry(name), True)

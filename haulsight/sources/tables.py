@@ -8,12 +8,14 @@ per table. Nothing is overwritten, and nothing that an earlier run wrote is ever
 
 import datetime as dt
 import json
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import partial
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,24 @@ _NAMING = Lock()
 
 LoadName = int | str | dt.date
 
+# How many files a task may fill side by side. Each has its own buffers, so many would take more memory than a sort.
+MAX_OPEN_FILES = 4
+
+
+def _fan_out(rows: DataFrame, by: Sequence[str], path: str, file_format: str) -> None:
+    """Write a folder for each of the few values of ``by``, without shuffling or sorting the rows.
+
+    Spark offers this only as a setting of the session, so the write runs in a copy and no other write is affected.
+    """
+    spark, view = rows.sparkSession, f"fan_out_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        own.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+        own.table(view).write.format(file_format).partitionBy(*by).save(path)
+    finally:
+        spark.catalog.dropTempView(view)
+
 
 class _Table:
     def __init__(
@@ -128,6 +148,39 @@ class NameableTable(_Table, ABC):
         return f"SELECT {columns} FROM {self._format}.{quoted(f'{self.folder.uri()}/{pattern}')}"
 
 
+class Share(NamedTuple):
+    """What a table takes in :func:`write_shares`: the rows that meet ``condition``, as the ``part`` of a ``write``."""
+
+    table: _Table
+    part: str
+    condition: Column
+    write: Callable[[DataFrame], None]
+
+
+def write_shares(rows: DataFrame, *shares: Share) -> None:
+    """Give several tables their share of ``rows`` in one pass. A row may go to any number of them.
+
+    The tables have one schema and one file system, and are neither partitioned nor sorted. The shares appear
+    whole and in the order given, and repeating a stopped write fills in those that are missing.
+    """
+    home, staging = shares[0].table, staging_name()
+    missing = {slot: share for slot, share in enumerate(shares) if not share.table.folder.exists(share.part)}
+    try:
+        if missing:
+            slots = F.array(*(F.when(share.condition, slot) for slot, share in missing.items()))
+            dealt = rows.withColumn("slot", F.explode(slots)).where("slot IS NOT NULL")
+            schema = StructType([*home.schema, dealt.schema["slot"]])
+            _fan_out(dealt.select(*schema.names).to(schema), ["slot"], home.folder.path_of(staging), home._format)
+        for slot, share in enumerate(shares):
+            if home.folder.exists(f"{staging}/slot={slot}"):
+                home.folder.move_to(f"{staging}/slot={slot}", share.table.folder, share.part)
+                share.table._written.add(share.part)
+            # This makes an empty part for a share without rows, and otherwise only completes the write.
+            share.write(rows.limit(0))
+    finally:
+        home.folder.remove(staging)
+
+
 class AppendTable(NameableTable):
     """A table that grows by named loads, one ``load=<name>`` folder each. Any Parquet reader can read it."""
 
@@ -144,6 +197,21 @@ class AppendTable(NameableTable):
         self._write(rows, f"load={load}")
         self._update_names()
 
+    def append_unshuffled(self, rows: DataFrame, load: LoadName) -> None:
+        """:meth:`append` for rows that fall into ``MAX_OPEN_FILES`` partitions at most: each task writes its own."""
+        if not self.has(load):
+            rows, staging = rows.select(*self.schema.names).to(self.schema), staging_name()
+            try:
+                _fan_out(rows, self._partition_by, self.folder.path_of(staging), self._format)
+                self.folder.rename(staging, f"load={load}")
+            finally:
+                self.folder.remove(staging)
+        self._update_names()
+
+    def share(self, condition: Column, load: LoadName) -> Share:
+        """:meth:`append` the rows that meet ``condition``, as part of :func:`write_shares`."""
+        return Share(self, f"load={load}", condition, partial(self.append, load=load))
+
     def has(self, load: LoadName) -> bool:
         return self.folder.exists(f"load={load}")
 

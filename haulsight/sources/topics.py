@@ -3,10 +3,11 @@
 A record has a ``topic``, a ``key``, a ``value``, a ``timestamp`` and ``headers``, as in Spark's Kafka connector.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from haulsight.operators.sequence import with_running_sums
@@ -26,6 +27,7 @@ _RECORD_SCHEMA = (
 )
 _OFFSET_BITS = 48
 _SOURCE_HEADER = "log_id"
+_END_FILE = "_end_offset"
 
 
 @dataclass(frozen=True)
@@ -107,8 +109,13 @@ class TopicFolder:
     def records(self) -> DataFrame:
         return self._table.read()
 
+    def _last_load(self) -> int:
+        return max(map(int, self._table.loads()), default=-1)
+
     def end_offset(self) -> int:
-        return self.records().count()
+        """The next record's offset, as the last publish noted it. Without that note the records are counted."""
+        folder, note = self._table.folder, f"load={self._last_load()}/{_END_FILE}"
+        return int(folder.read_text(note)) if folder.exists(note) else self.records().count()
 
     def publish(self, records: DataFrame) -> None:
         """Add all of ``records`` or none, in order of time and source, after those that are there."""
@@ -116,7 +123,11 @@ class TopicFolder:
         rows = materialize_if_large(records.withColumns({"partition": F.lit(0), "source_id": F.expr(_source_id())}))
         sliced = Slicing.plan(rows, "partition", order).assign(rows)
         ranked = with_running_sums(sliced, "partition", order, rank=F.lit(1))
-        self._table.append(ranked.withColumn("offset", F.col("rank") - 1 + self.end_offset()), len(self._table.loads()))
+        load, written = self._last_load() + 1, Observation()
+        start = self.end_offset() if load else 0
+        ranked = ranked.observe(written, F.max("rank").alias("records"))
+        self._table.append(ranked.withColumn("offset", F.col("rank") - 1 + start), load)
+        self._table.folder.write_once(f"load={load}/{_END_FILE}", str(start + (written.get["records"] or 0)))
 
 
 @dataclass(frozen=True)
@@ -138,8 +149,9 @@ class TopicBacklog(Replay):
         queue = PortionQueue(self.spark, folder, _RECORD_SCHEMA)
         start, offset = max(map(int, queue.loads()), default=first), F.col("offset")
         if start < end:
-            portion = offset - (offset - start) % self.subscription.records_per_portion
-            queue.add(topic.records().where(offset.between(start, end - 1)).withColumn("portion", portion), end)
+            size, waiting = self.subscription.records_per_portion, topic.records().where(offset.between(start, end - 1))
+            portion = offset - (offset - start) % size
+            queue.add(waiting.withColumn("portion", portion), end, portions=math.ceil((end - start) / size))
         for released in queue.release():
             reader = self.spark.readStream.schema(_RECORD_SCHEMA).options(**self.subscription.options)
             yield from_kafka(reader.parquet(released, recursiveFileLookup=True), self.with_envelope)

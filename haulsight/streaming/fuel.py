@@ -10,7 +10,7 @@ from haulsight.functions.times import plus_seconds
 from haulsight.operators import decode
 from haulsight.operators.rows import latest_time
 from haulsight.plans.steps import stamped
-from haulsight.sources.tables import AppendTable, VersionedTable
+from haulsight.sources.tables import AppendTable, VersionedTable, write_shares
 from haulsight.streaming.job import BatchwiseJob
 from haulsight.streaming.memory import LastLevels, SeenMessages
 from haulsight.thresholds import THEFT_DROP
@@ -103,8 +103,11 @@ class TopicTheftStream(BatchwiseJob):
 
         def store() -> None:
             change = {"portion": F.lit(batch + 1), "fuel_diff": arrival_fuel_diff()}
-            self.readings.append(self._last.with_previous(readings, batch).withColumns(change), batch)
-            self.fuel_theft.append(self.readings.read_loads([batch]).where(F.col("fuel_diff") < self._threshold), batch)
+            write_shares(
+                self._last.with_previous(readings, batch).withColumns(change),
+                self.readings.share(F.lit(True), batch),
+                self.fuel_theft.share(F.col("fuel_diff") < self._threshold, batch),
+            )
 
         self.write_all(lambda: self._last.remember(readings, batch), store)
 

@@ -46,6 +46,23 @@ def crowded_spark(spark):
     return _tuned(spark, {session.CELL_POINTS: 6})
 
 
+@pytest.fixture
+def plans_run_by(spark):
+    """``plans_run_by(action)`` calls ``action`` and returns the physical plan of each query that it ran."""
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {query.executionId(): query for query in map(listed.apply, range(listed.size()))}
+
+    def run(action) -> list[str]:
+        before = executions()
+        action()
+        return [query.physicalPlanDescription() for number, query in executions().items() if number not in before]
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables in three sizes."""

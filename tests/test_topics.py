@@ -1,12 +1,14 @@
 """Readings go through a topic in bounded portions, and none is lost or doubled on the way."""
 
 import json
+import re
 import shutil
 
 import pytest
 
 from haulsight.operators import decode
 from haulsight.plans.messages import as_messages
+from haulsight.sources.tables import MAX_OPEN_FILES
 from haulsight.sources.topics import Subscription, TopicBacklog, TopicFolder, from_kafka, to_kafka
 from haulsight.streaming.fuel import TopicTheftStream
 from tests.building import at, frame, log_row, records, tuples
@@ -64,3 +66,60 @@ def test_a_stopped_replay_resumes_and_takes_up_a_later_publish(spark, tmp_path):
     assert found == [(1, 1, None), (2, 1, -1.0), (3, 2, -19.0), (4, 3, -20.0)]
     assert tuples(job.fuel_theft.read(), "log_id") == [(3,), (4,)]
     assert tuples(consume("newest", "latest").readings.read(), "log_id") == [(4,)]
+
+
+def readings_as_records(spark, numbers):
+    return to_kafka(as_messages(frame(spark, "iot_log", [log_row(number, number) for number in numbers])))
+
+
+def test_a_backlog_is_cut_into_portions_by_one_scan_without_shuffle_or_sort(spark, tmp_path, plans_run_by):
+    TopicFolder(spark, tmp_path).publish(readings_as_records(spark, range(9)))
+    settings, backlog = spark.conf.getAll, TopicBacklog(spark, tmp_path, Subscription(records_per_portion=3))
+    plans = plans_run_by(lambda: list(backlog.deliveries(tmp_path / "queue")))
+    (plan,) = (plan for plan in plans if "Scan parquet" in plan)
+    assert "Exchange" not in plan and "Sort" not in plan
+    assert spark.conf.getAll == settings and not spark.catalog.listTables(pattern="fan_out*")
+
+
+def test_many_portions_are_shuffled_so_that_no_task_keeps_many_files_open(spark, tmp_path, plans_run_by):
+    TopicFolder(spark, tmp_path).publish(readings_as_records(spark, range(9)))
+    backlog = TopicBacklog(spark, tmp_path, Subscription(records_per_portion=1))
+    assert any("REBALANCE" in plan for plan in plans_run_by(lambda: next(backlog.deliveries(tmp_path / "queue"))))
+
+
+@pytest.mark.parametrize("size", [1, MAX_OPEN_FILES])
+def test_many_or_few_portions_hold_consecutive_offsets(large_spark, tmp_path, size):
+    offsets = range(2 * MAX_OPEN_FILES + 1)
+    TopicFolder(large_spark, tmp_path).publish(readings_as_records(large_spark, offsets))
+    next(TopicBacklog(large_spark, tmp_path, Subscription(records_per_portion=size)).deliveries(tmp_path / "queue"))
+    queued = large_spark.read.parquet(str(tmp_path / "queue"))
+    assert tuples(queued, "offset", "portion") == [(offset, offset - offset % size) for offset in offsets]
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_offsets_stay_consecutive_over_empty_odd_and_stopped_publishes(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    topic, nothing = TopicFolder(spark, tmp_path), readings_as_records(spark, [])
+    blank = frame(spark, "message_id bigint, publish_time timestamp, payload binary, id bigint", [(1, at(0))])
+    repeats = readings_as_records(spark, [1, 2] * 10)
+    assert topic.end_offset() == 0
+    for sent, end in [(nothing, 0), (repeats, 20), (to_kafka(blank), 21), (nothing, 21)]:
+        topic.publish(sent)
+        assert topic.end_offset() == end
+
+    # As if the last publish had stopped before noting where it ended.
+    next(tmp_path.glob("*/load=3/_end_offset")).unlink()
+    topic.publish(readings_as_records(spark, [3]))
+    assert topic.end_offset() == 22 and tuples(topic.records(), "offset") == [(offset,) for offset in range(22)]
+
+
+def test_alerts_are_stored_without_reading_the_readings_back(spark, tmp_path, plans_run_by):
+    rows = [log_row(n, n, level) for n, level in enumerate([90.0, 89.0, None, 70.0, 60.0])] + [log_row(5, 5, id=None)]
+    TopicFolder(spark, tmp_path).publish(to_kafka(as_messages(frame(spark, "iot_log", [*rows, rows[3]]))))
+    job = TopicTheftStream(spark, tmp_path / "job")
+    backlog = TopicBacklog(spark, tmp_path, Subscription(records_per_portion=2), with_envelope=True)
+    plans = plans_run_by(lambda: job.drain(backlog))
+    assert not any(re.search("ReadSchema: .*fuel_diff", plan) for plan in plans)
+    assert tuples(job.readings.read(), "log_id", "fuel_diff") == [(0, None), (1, -1), (3, -19), (3, 0), (4, -10)]
+    assert tuples(job.fuel_theft.read(), "log_id", "portion") == [(3, 2)]
+    assert job.fuel_theft.loads() == ["0", "1", "2"] and not list(tmp_path.rglob("_staging*"))
