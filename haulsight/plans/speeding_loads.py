@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from haulsight.functions.geo import with_coordinates
 from haulsight.functions.numbers import floor_divide
 from haulsight.functions.times import HOUR, period_number, utc_day
-from haulsight.operators.joins import broadcast_if_small
+from haulsight.operators.joins import broadcast_if_small, fits_broadcast
 from haulsight.operators.rows import last_per, latest_time, union_all
 from haulsight.operators.sequence import with_previous
 from haulsight.plans.daily import DailyJob, loaded, loaded_on
@@ -168,15 +168,19 @@ class LateRowUpsert(DailyJob):
         def touched(rows: DataFrame, *keys: str) -> DataFrame:
             return rows.join(broadcast_if_small(outline.select(*keys)), list(keys), "semi")
 
-        near = materialize_if_large(touched(stored, "id", "period"))
+        # These results are kept however small they are: each is read several times beside the new rows.
+        near = materialize(touched(stored, "id", "period"))
         ends = near.select("id", F.inline(F.array_distinct(F.array("first", "last"))))
-        hours = touched(stored.where("load_day IS NOT NULL"), "id", "period", "span")
-        reopened = materialize_if_large(hours.select("id", "span", "load_day"))
+        # A day that loaded just one reading of an hour has nothing to add to the ends.
+        hours = touched(near.where("load_day IS NOT NULL AND first != last"), "id", "period", "span")
+        reopened = materialize(hours.select("id", "span", "load_day"))
         days = reopened.agg(F.collect_set("load_day")).first()[0]
         if not days:
             return ends
-        old = self._by_hour(loaded_on(log, days)).join(broadcast_if_small(reopened), reopened.columns, "semi")
-        return union_all([ends, materialize_if_large(old)])
+        # Left to itself, Spark shuffles the whole days before it sees how few the hours are.
+        wanted = F.broadcast(reopened) if fits_broadcast(reopened) else reopened
+        old = self._by_hour(loaded_on(log, days)).join(wanted, reopened.columns, "semi")
+        return union_all([ends, materialize(old)])
 
     def _changes(self, rows: DataFrame) -> DataFrame:
         """An old row that now follows new ones used to follow the old row before them, which is a neighbour too."""

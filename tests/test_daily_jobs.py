@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 import shutil
 
 import pytest
@@ -11,7 +12,7 @@ from haulsight.plans.daily import load_days
 from haulsight.plans.fuel_loads import FuelDiffLoad, TheftCarryOver
 from haulsight.plans.speeding_loads import HighWatermarkLoad, LateRowUpsert, audit
 from haulsight.sources.inputs import Inputs
-from tests.building import at, frame, log_row, message, tuples
+from tests.building import at, frame, log_row, message, tuples, write_tables
 from tests.comparing import assert_matches_sql
 
 DAY = 86_400
@@ -141,6 +142,42 @@ def test_alerts_are_corrected_without_reading_the_stored_ones(request, tmp_path,
     assert stored and changes == [(2, "update"), (3, "delete"), (5, "insert")]
 
 
+def test_a_run_reads_its_outlines_and_reopened_days_once_and_joins_those_in_place(spark, tmp_path, plans_run_by):
+    rows = [log_row(1, 0), log_row(2, 20, north_metres=1_000), log_row(3, 10, north_metres=100, loaded_at=at(DAY))]
+    unhinted = spark.newSession()
+    unhinted.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    log, job = Inputs(unhinted, write_tables(tmp_path, iot_log=rows)).log(), LateRowUpsert(unhinted, tmp_path / "out")
+    first_day, second_day = load_days(log)
+    job.run(log, first_day)
+    plans = plans_run_by(lambda: job.run(log, second_day))
+    assert len([plan for plan in plans if re.search("ReadSchema: .*period", plan)]) == 1
+    (reopening,) = (plan for plan in plans if "LessThan(loaded_at" in plan and "LeftSemi" in plan)
+    assert "BroadcastHashJoin" in reopening and "hashpartitioning" not in reopening
+    assert tuples(job.changes.read_loads([second_day]), "log_id", "action") == [(2, "update")]
+
+
+def test_a_lone_reading_is_corrected_without_reopening_its_day(spark, tmp_path, plans_run_by):
+    rows = [log_row(1, 20, north_metres=1_000), log_row(2, 10, loaded_at=at(DAY))]
+    log, job = Inputs(spark, write_tables(tmp_path, iot_log=rows)).log(), LateRowUpsert(spark, tmp_path / "out")
+    plans = plans_run_by(lambda: job.catch_up(log))
+    assert not any("LessThan(loaded_at" in plan and "LeftSemi" in plan for plan in plans)
+    assert tuples(job.changes.read(), "log_id", "action") == [(1, "insert")]
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_late_readings_beside_copies_and_rows_with_nulls(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    rows = [log_row(1, -10), *[log_row(2, 10, north_metres=1_000)] * 2, log_row(3, 0, id=None)]
+    rows += [log_row(4, 0, timestamp=None), log_row(5, 0, id=2, location=None), log_row(6, 10, id=2)]
+    rows += [log_row(7, 30, id=2, location=None), log_row(8, 20, id=2, north_metres=900, loaded_at=at(DAY))]
+    rows += [log_row(9, 0, north_metres=990, loaded_at=at(DAY)), log_row(10, 0, id=None, loaded_at=at(2 * DAY))]
+    job = LateRowUpsert(spark, tmp_path)
+    job.catch_up(frame(spark, "iot_log", rows))
+    changes = tuples(job.changes.read(), "log_id", "action")
+    assert changes == [(2, "delete"), (2, "insert"), (8, "insert"), (9, "insert")]
+    assert tuples(job.speeding(), "log_id") == [(8,), (9,)]
+
+
 def test_rows_that_are_not_of_their_load_day_are_set_aside(spark, tmp_path):
     rows = [log_row(1, 0), log_row(2, 5, id=None), log_row(3, 9, timestamp=None), log_row(4, -9, loaded_at=at(9))]
     job = TheftCarryOver(spark, tmp_path)
