Archive retired machines in one pass over each table

Symptom: retired_machine_archive read the log seven times and decoded every message three times.
Evidence: On 2.8 million log rows, each table was scanned once for its archive and again for its live part, and the log was searched three times for the machines of reviewed readings.
Fix: One pass writes both parts of a table, without shuffle or sort, and the archive still appears first. The reviewed readings are found once and serve both the move and the counts, which still come from the stored tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 877 -> 733 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.18 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 47 -> 48 MB; at 6 GB of input CPU 3082 -> 2841 s, shuffle 1.74 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 30.51 -> 19.09 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 852 -> 588 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.17 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 47 -> 48 MB.

@@ -10,7 +10,7 @@ from haulsight.operators.joins import broadcast_if_small, lookup
 from haulsight.operators.rows import last_per, union_all
 from haulsight.session import materialize, run_concurrently
 from haulsight.sources.inputs import SCHEMAS
-from haulsight.sources.tables import AppendTable, VersionedTable
+from haulsight.sources.tables import AppendTable, VersionedTable, write_shares
 
 TABLES = ("iot_log", "gps_messages", "theft_reviews")
 
@@ -34,6 +34,7 @@ class RetirementArchive:
         self.live = {name: VersionedTable(spark, f"{folder}/{name}", SCHEMAS[name]) for name in TABLES}
         self.archive = {name: AppendTable(spark, f"{folder}/{name}_archive", SCHEMAS[name]) for name in TABLES}
         self._retired = AppendTable(spark, f"{folder}/retired", "id bigint, retired_at timestamp")
+        self._reviewed: dict[tuple, DataFrame] = {}
 
     def start_from(self, log: DataFrame, messages: DataFrame, reviews: DataFrame) -> None:
         """Fill the live tables. This has no effect on those that have been filled before."""
@@ -52,9 +53,9 @@ class RetirementArchive:
 
     def account(self) -> DataFrame:
         """Per table and machine, its live and its archived rows. Rows of no machine have a null ``id``."""
-        log = self._whole_log()
+        reviewed = self._reviewed_machines()
         places = (
-            self._with_machine(name, table.read(), log).select(
+            self._with_machine(name, table.read(), reviewed).select(
                 F.lit(name).alias("table_name"), F.col("machine").alias("id"), F.lit(is_live).alias("is_live")
             )
             for name in TABLES
@@ -70,25 +71,39 @@ class RetirementArchive:
     def _whole_log(self) -> DataFrame:
         return self.live["iot_log"].read().unionByName(self.archive["iot_log"].read())
 
+    def _versions(self) -> tuple:
+        return tuple(table.version() for table in self.live.values())
+
+    def _reviewed_machines(self) -> DataFrame:
+        """The ``machine`` of each reviewed ``log_id``. The log is searched anew only if a live table has changed."""
+        versions = self._versions()
+        if versions not in self._reviewed:
+            reviews = union_all(place["theft_reviews"].read() for place in (self.live, self.archive))
+            readings = self._whole_log().join(broadcast_if_small(reviews.select("log_id").distinct()), "log_id", "semi")
+            self._reviewed = {versions: materialize(readings.selectExpr("log_id", "id AS machine").distinct())}
+        return self._reviewed[versions]
+
     def _divide(self, run: int) -> None:
+        undivided = [name for name in TABLES if self.live[name].version() == run]
+        if not undivided:
+            return
         retired = self._retired.read_loads([run]).withColumnRenamed("id", "machine")
-        log = self._whole_log()
+        reviewed, moves = self._reviewed_machines(), F.col("retired_at").isNotNull()
 
         def divide(name: str) -> None:
-            if self.live[name].version() == run:
-                marked = lookup(self._with_machine(name, self.live[name].read(), log), retired, ["machine"])
-                self.archive[name].append(marked.where("retired_at IS NOT NULL"), run)
-                self.live[name].replace(marked.where("retired_at IS NULL"), run + 1)
+            marked = lookup(self._with_machine(name, self.live[name].read(), reviewed), retired, ["machine"])
+            write_shares(marked, self.archive[name].share(moves, run), self.live[name].share(~moves, run + 1))
 
-        run_concurrently(self._spark, *(partial(divide, name) for name in TABLES))
+        run_concurrently(self._spark, *(partial(divide, name) for name in undivided))
+        # Moving rows into the archives changes no reading's machine.
+        self._reviewed = {self._versions(): reviewed}
 
     @staticmethod
-    def _with_machine(name: str, rows: DataFrame, log: DataFrame) -> DataFrame:
+    def _with_machine(name: str, rows: DataFrame, reviewed: DataFrame) -> DataFrame:
         """Add ``machine``: the row's own id, that of its valid payload, or that of the reading it reviews."""
         if name == "iot_log":
             return rows.withColumn("machine", F.col("id"))
         if name == "gps_messages":
             decoded = decode(rows.withColumn("raw", F.col("payload")))
             return decoded.selectExpr("message_id", "publish_time", "raw AS payload", "if(valid, id, NULL) AS machine")
-        reviewed = log.join(broadcast_if_small(rows.select("log_id").distinct()), "log_id", "semi")
-        return lookup(rows, materialize(reviewed.selectExpr("log_id", "id AS machine").distinct()), ["log_id"])
+        return lookup(rows, reviewed, ["log_id"])

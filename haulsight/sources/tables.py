@@ -241,6 +241,10 @@ class VersionedTable(NameableTable):
         self._update_names()
         self._remove_own({f"table_version={old}" for old in self._versions()[:-2]})
 
+    def share(self, condition: Column, version: int) -> Share:
+        """:meth:`replace` the contents by the rows that meet ``condition``, as part of :func:`write_shares`."""
+        return Share(self, f"table_version={version}", condition, partial(self.replace, version=version))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the rows with the same ``keys`` and keep the others, by writing the table anew."""
         self.replace(self.read().join(rows, list(keys), "anti").unionByName(rows))

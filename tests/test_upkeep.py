@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 import shutil
 
 import pytest
@@ -12,7 +13,7 @@ from haulsight.sources.inputs import Inputs
 from haulsight.sources.messages import MessageFiles, file_stream
 from haulsight.sources.tables import VersionedTable, superseded_folders
 from haulsight.streaming.deduplicate import DeduplicationStream
-from tests.building import at, frame, log_row, records, tuples
+from tests.building import at, frame, log_row, message, records, tuples
 from tests.comparing import assert_matches_sql, assert_same_rows, run_view
 
 
@@ -141,3 +142,34 @@ def test_a_stopped_retirement_is_finished_and_every_row_stays_unchanged(spark, i
         assert_same_rows(stored.live[name].read().union(stored.archive[name].read()).toArrow(), rows.toArrow())
     moved = stored.account().where("archived_rows > 0 OR id IN (3, 7)")
     assert tuples(moved, "id", "live_rows") == [(3, 0)] * 3 + [(7, 0)] * 3
+
+
+def test_retiring_divides_each_table_in_one_pass_and_finds_reviewed_rows_once(spark, inputs, tmp_path, plans_run_by):
+    stored = retirement.RetirementArchive(spark, tmp_path)
+    stored.start_from(inputs.log(), inputs.messages(), inputs.theft_reviews())
+    plans = plans_run_by(lambda: (stored.run(inputs.equipment_updates()), stored.account()))
+    for columns in ("location", "payload", "is_theft", "<log_id:bigint,id:bigint>"):
+        (plan,) = (plan for plan in plans if re.search(f"ReadSchema: .*{columns}", plan))
+        assert columns != "location" or not re.search("Sort|hashpartitioning", plan)
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_retiring_accounts_for_nulls_copies_and_tables_that_move_whole_or_not_at_all(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    log = frame(spark, "iot_log", [log_row(1, 0), log_row(1, 0), log_row(2, 0, id=None), log_row(3, 0, id=2)])
+    reviews = frame(spark, "theft_reviews", [(1, 2, at(0)), (2, 3, at(0)), (3, 99, at(0)), (4, None, at(0))])
+    stored = retirement.RetirementArchive(spark, tmp_path)
+    stored.start_from(log, frame(spark, "gps_messages", [message(1, 0, 0)] * 2), reviews)
+    stored.run(frame(spark, "equipment_updates", [(1, 1, at(0), True), (2, None, at(0), True)]))
+    assert tuples(stored.account(), "table_name", "id", "live_rows", "archived_rows") == [
+        ("gps_messages", 1, 0, 2),
+        ("iot_log", None, 1, 0),
+        ("iot_log", 1, 0, 2),
+        ("iot_log", 2, 1, 0),
+        ("theft_reviews", None, 3, 0),
+        ("theft_reviews", 2, 1, 0),
+    ]
+    assert stored.archive["theft_reviews"].has(0) and not list(tmp_path.rglob("_staging*"))
+
+    stored.live["theft_reviews"].replace(frame(spark, "theft_reviews", [(5, 1, at(0))]))
+    assert tuples(stored.account().where("table_name = 'theft_reviews'"), "id", "live_rows") == [(1, 1)]
